@@ -1,0 +1,218 @@
+"""Run the warehouse's jobs. The exit status is 1 if a file, a load or a data test failed."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+import uuid
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from walletlake.datasets import CUSTOMERS, TRANSACTIONS
+from walletlake.plans import warehouse
+from walletlake.plans.bronze.zone import Bronze
+from walletlake.plans.gold.build import TEST_RESULTS, run_tests, table_summary
+from walletlake.plans.gold.star import Dimensions
+from walletlake.plans.lake import Lake
+from walletlake.plans.periods import CALENDAR_END, CALENDAR_START
+from walletlake.plans.silver.build import read_silver, row_accounts
+from walletlake.plans.silver.incremental import replay_quarantine
+from walletlake.plans.staging.load import SCHEMA, load_catalog, load_database
+from walletlake.queries import all_queries
+from walletlake.runtime import build_session
+from walletlake.sources.csv_folders import batch_files
+from walletlake.sources.deliveries import LANDING_SCHEMA
+from walletlake.sources.folders import Folder
+from walletlake.sources.jdbc import SETTINGS_PREFIX, configured_database
+from walletlake.streaming.alerts import MirrorAlerts, VelocityAlerts
+from walletlake.streaming.jobs import read_arrivals
+from walletlake.streaming.volume import HourlyVolume
+from walletlake.streaming.warehouse import (
+    BronzeIngest,
+    CustomerHistory,
+    FactEnrichment,
+    SilverUpsert,
+)
+
+Arguments = argparse.Namespace
+
+_SHOWN_ROWS = 50
+_STREAMS = (
+    BronzeIngest,
+    SilverUpsert,
+    CustomerHistory,
+    FactEnrichment,
+    VelocityAlerts,
+    MirrorAlerts,
+    HourlyVolume,
+)
+
+logger = logging.getLogger(__name__)
+
+
+def _show(rows: DataFrame) -> int:
+    rows.show(_SHOWN_ROWS, truncate=100)
+    return 0
+
+
+def _conclude(report: DataFrame) -> int:
+    """Show a report with its failures first, and return the exit status that it earns."""
+    failed = F.col("status").isin("FAILED", "fail")
+    _show(report.orderBy(failed.desc(), *report.columns))
+    return 0 if report.where(failed).isEmpty() else 1
+
+
+def _files(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    if arguments.landing:
+        return spark.read.schema(LANDING_SCHEMA).parquet(arguments.landing)
+    return batch_files(Folder(spark, arguments.csv), arguments.batch_id, arguments.delivery_date)
+
+
+def _conclude_files(lake: Lake, files: DataFrame) -> int:
+    outcomes = Bronze(lake.bronze).outcomes()
+    return _conclude(outcomes.join(files.select("file_id"), "file_id", "left_semi"))
+
+
+def ingest(lake: Lake, arguments: Arguments) -> int:
+    """Ingest a batch of CSV files into bronze."""
+    files = _files(lake.spark, arguments)
+    Bronze(lake.bronze).ingest(files)
+    return _conclude_files(lake, files)
+
+
+def silver(lake: Lake, arguments: Arguments) -> int:
+    """Clean bronze into the silver and quarantine folders."""
+    warehouse.clean_bronze(lake, arguments.run_date, arguments.incremental)
+    return _show(row_accounts(lake, Bronze(lake.bronze).raw))
+
+
+def replay(lake: Lake, arguments: Arguments) -> int:
+    """Release the quarantined transactions whose agent has arrived since."""
+    outcomes = replay_quarantine(lake, warehouse.bronze_registry(lake))
+    return _show(outcomes.groupBy("outcome").count())
+
+
+def stage(lake: Lake, arguments: Arguments) -> int:
+    """Replace the staging tables in Spark's catalog."""
+    return _conclude(load_catalog(lake, arguments.schema))
+
+
+def export(lake: Lake, arguments: Arguments) -> int:
+    """Replace the staging tables in a relational database."""
+    database = configured_database(lake.spark)
+    if database is None:
+        raise SystemExit(f"Name the database in the Spark setting {SETTINGS_PREFIX}url.")
+    return _conclude(load_database(lake, database, arguments.schema))
+
+
+def gold(lake: Lake, arguments: Arguments) -> int:
+    """Update the customer history and rebuild the star schema from staging."""
+    warehouse.build_gold(lake, arguments.snapshot_at, arguments.calendar)
+    return _show(table_summary(lake))
+
+
+def check(lake: Lake, arguments: Arguments) -> int:
+    """Run the data tests on the star schema."""
+    return _conclude(run_tests(lake))
+
+
+def run(lake: Lake, arguments: Arguments) -> int:
+    """Do everything from the CSV files to the data tests, skipping finished stages."""
+    files = _files(lake.spark, arguments)
+    for name in warehouse.run_stages(
+        lake, files, arguments.run_date, arguments.snapshot_at, arguments.schema, arguments.calendar
+    ):
+        logger.info("Finished the %s stage", name)
+    return max(_conclude_files(lake, files), _conclude(lake.report(TEST_RESULTS).read()))
+
+
+def stream(lake: Lake, arguments: Arguments) -> int:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    kind = {job.name: job for job in _STREAMS}[arguments.job]
+    if kind is BronzeIngest:
+        job, schema = kind(lake), LANDING_SCHEMA
+    elif kind is SilverUpsert:
+        job, schema = kind(lake, warehouse.bronze_registry(lake)), TRANSACTIONS.raw_schema
+    elif kind is CustomerHistory:
+        job, schema = kind(lake, arguments.run_date), CUSTOMERS.raw_schema
+    elif kind is FactEnrichment:
+        job, schema = kind(lake, Dimensions.stored(lake)), read_silver(lake, TRANSACTIONS).schema
+    else:
+        job, schema = kind(lake), TRANSACTIONS.raw_schema
+    arrivals = read_arrivals(Folder(lake.spark, arguments.inbox), schema, arguments.most_bytes)
+    job.start(arrivals, arguments.every).awaitTermination()
+    return 0
+
+
+def query(lake: Lake, arguments: Arguments) -> int:
+    """Run a ready-made query on a lake or on a folder of delivered tables."""
+    rows = all_queries()[arguments.name](lake.spark, lake.root.path)
+    if not arguments.output:
+        return _show(rows)
+    rows.write.parquet(arguments.output)
+    return 0
+
+
+def _instant(text: str) -> datetime:
+    value = datetime.fromisoformat(text)
+    return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="walletlake", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    parsers: dict[Callable, argparse.ArgumentParser] = {}
+    for action in (ingest, silver, replay, stage, export, gold, check, run, stream, query):
+        summary = action.__doc__
+        parsers[action] = commands.add_parser(action.__name__, help=summary, description=summary)
+        parsers[action].add_argument("folder", help="the root folder of the lake")
+        parsers[action].set_defaults(action=action)
+
+    def option(actions: Sequence[Callable], name: str, text: str, **settings: object) -> None:
+        for action in actions:
+            parsers[action].add_argument(name, help=text, **settings)
+
+    for action in (ingest, run):
+        source = parsers[action].add_mutually_exclusive_group(required=True)
+        source.add_argument("--csv", help="a folder with transactions.csv, customers.csv and so on")
+        source.add_argument("--landing", help="a Parquet table with one delivered file per row")
+    today = datetime.now(timezone.utc).date().isoformat()
+    day = {"type": date.fromisoformat, "default": today}
+    option([ingest, run], "--batch-id", "repeat it to resume a batch", default=str(uuid.uuid4()))
+    option([ingest, run], "--delivery-date", "the day the CSV files came (default: today)", **day)
+    option([silver, run, stream], "--run-date", "the latest valid birth date (default: today)", **day)
+    option([silver], "--incremental", "merge only the new transactions", action="store_true")
+    option([stage, export, run], "--schema", "the schema of the staging tables", default=SCHEMA)
+    option(
+        [gold, run],
+        "--snapshot-at",
+        "when changed customers' new versions start (default: 00:00 UTC today)",
+        type=_instant,
+        default=today,
+    )
+    option(
+        [gold, run],
+        "--calendar",
+        "the range of the date dimension",
+        type=date.fromisoformat,
+        nargs=2,
+        metavar=("FIRST", "LAST"),
+        default=(CALENDAR_START, CALENDAR_END),
+    )
+    option([stream], "job", "what to keep current", choices=[job.name for job in _STREAMS])
+    option([stream], "--inbox", "the folder in which files arrive", required=True)
+    option([stream], "--every", "keep running at an interval such as '1 minute'")
+    option([stream], "--most-bytes", "how much to read per increment", type=int)
+    option([query], "name", "one of: %(choices)s", choices=list(all_queries()), metavar="NAME")
+    option([query], "--output", "write the whole result to this new Parquet folder")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("walletlake").setLevel(logging.INFO)
+    return arguments.action(Lake.at(spark or build_session(), arguments.folder), arguments)

@@ -5,6 +5,7 @@ No step gathers the neighbours of a node in one place, so a hub may touch any sh
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 
 from walletlake.functions.measures import total
 from walletlake.operators import joins
-from walletlake.operators.frames import as_rows, union_all
+from walletlake.operators.frames import as_rows
 from walletlake.operators.joins import balanced_join
-from walletlake.runtime import materialize, reusable, shuffle_width
+from walletlake.runtime import materialize, reusable, shuffle_width, small_frame
 
 # In the search for triangles, nodes with up to this many edges all count as equally small.
 _SMALL_DEGREE = 16
+# PageRank stores its scores after this many iterations, which is the most a failure can cost.
+_ITERATIONS_PER_STORE = 5
+# The id of the extra node through which PageRank spreads score over all others.
+_POOL = -1
 
 
 def link_sharers(members: DataFrame) -> DataFrame:
@@ -122,14 +127,44 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     those of a hub in several slices, and only the scores move in each iteration.
     """
     edges = reusable(edges)
-    ends = as_rows(
-        [
-            {"node": F.col("source"), "outgoing": True},
-            {"node": F.col("target"), "outgoing": False},
-        ]
+    nodes = materialize(_degrees(edges))
+    size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_degree") == 0)).first()
+    size = max(size, 1)
+    pool_slices, even_share = math.ceil(size / joins.ROWS_PER_SLICE), 1 / size
+    pool = small_frame(
+        edges.sparkSession,
+        [(_POOL, pool_slices, dead_ends * even_share)],
+        "id bigint, slices bigint, score double",
     )
+    scores = nodes.select("id", "slices", F.lit(even_share).alias("score")).unionByName(pool)
+    keys = ["id", "slice"] if pool_slices > 1 else ["id"]
+    routes = materialize(_routes(edges, nodes, scores, pool_slices, damping))
+    routes = routes.repartition(shuffle_width(edges.sparkSession), *keys).sortWithinPartitions(keys)
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    routes.persist()
+    try:
+        for done in range(1, iterations + 1):
+            scores = (
+                scores.withColumn("slice", every_slice)
+                .join(routes.hint("merge"), keys)
+                .groupBy(F.col("to_id").alias("id"))
+                .agg(
+                    F.max("to_slices").alias("slices"),
+                    F.sum(damping * F.col("score") * F.col("share") + F.col("base")).alias("score"),
+                )
+            )
+            if done % _ITERATIONS_PER_STORE == 0 or done == iterations:
+                scores = materialize(scores)
+    finally:
+        routes.unpersist()
+    return nodes.join(scores, "id").select("node", "score", "in_degree", "out_degree")
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
     outgoing = F.col("outgoing")
-    nodes = materialize(
+    ends = as_rows({"node": F.col(end), "outgoing": end == "source"} for end in ("source", "target"))
+    slices = F.greatest(F.ceil(F.col("out_degree") / joins.ROWS_PER_SLICE), F.lit(1))
+    return (
         edges.select("weight", ends)
         .groupBy("node")
         .agg(
@@ -137,46 +172,41 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             F.count_if(outgoing).alias("out_degree"),
             total("weight", outgoing).alias("out_weight"),
         )
-        .withColumn("slices", F.ceil(F.col("out_degree") / joins.ROWS_PER_SLICE))
-    )
-    even_share = 1 / max(nodes.count(), 1)
-    senders = nodes.select(F.col("node").alias("source"), "out_weight", "slices")
-    routes = (
-        balanced_join(edges, senders, ["source"], "inner")
-        .select(
-            "source",
-            (F.pmod(F.xxhash64("target"), "slices") + 1).alias("slice"),
-            "target",
-            (F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-        .repartition(shuffle_width(edges.sparkSession), "source", "slice")
-        .sortWithinPartitions("source", "slice")
-        .persist()
+        .withColumns({"id": F.monotonically_increasing_id(), "slices": slices})
     )
-    scores = nodes.select("node", "slices", F.lit(even_share).alias("score"))
-    try:
-        for _ in range(iterations):
-            scores = materialize(_pass_scores(scores, routes, damping, even_share))
-    finally:
-        routes.unpersist()
-    return scores.join(nodes, "node").select("node", "score", "in_degree", "out_degree")
 
 
-def _pass_scores(
-    scores: DataFrame, routes: DataFrame, damping: float, even_share: float
+def _routes(
+    edges: DataFrame, nodes: DataFrame, start: DataFrame, pool_slices: int, damping: float
 ) -> DataFrame:
-    slices = F.col("slices")
-    stranded = scores.agg(total("score", slices == 0)).scalar()
-    offers = scores.where(slices > 0).select(
-        F.col("node").alias("source"), F.explode(F.sequence(F.lit(1), slices)).alias("slice"), "score"
+    """List the ``share`` of its score, and the fixed ``base``, that one node passes to another.
+
+    The pool node holds the total score of the dead ends: it gets a copy of whatever they get, and
+    hands its score out in the proportions of the ``start``. An iteration thus needs no global sum.
+    """
+    senders = nodes.select(F.col("node").alias("source"), "id", "slices", "out_weight")
+    receivers = nodes.select("node", "id", "slices", F.col("out_degree") == 0)
+    receivers = receivers.toDF("target", "target_id", "target_slices", "is_dead_end")
+    linked = balanced_join(edges, senders, ["source"], "inner")
+    linked = balanced_join(linked, receivers, ["target"], "inner", weigh=edges)
+    destinations = as_rows(
+        [
+            {"to_id": F.col("target_id"), "to_slices": F.col("target_slices"), "applies": True},
+            {"to_id": _POOL, "to_slices": pool_slices, "applies": F.col("is_dead_end")},
+        ]
     )
-    received = routes.join(offers, ["source", "slice"]).select(
-        F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
+    from_nodes = linked.select(
+        "id",
+        F.pmod(F.xxhash64("target_id"), "slices").alias("slice"),
+        destinations,
+        (F.col("weight") / F.col("out_weight")).alias("share"),
+        F.lit(0.0).alias("base"),
     )
-    base = (1 - damping + damping * stranded) * even_share
-    return (
-        union_all([received, scores.select("node", "slices")])
-        .groupBy("node")
-        .agg(F.max(slices).alias("slices"), total("received").alias("received"))
-        .select("node", "slices", (base + damping * F.col("received")).alias("score"))
+    from_pool = start.toDF("to_id", "to_slices", "share").withColumns(
+        {
+            "id": F.lit(_POOL),
+            "slice": F.pmod(F.xxhash64("to_id"), F.lit(pool_slices)),
+            "base": (1 - damping) * F.col("share"),
+        }
     )
+    return from_nodes.where("applies").drop("applies").unionByName(from_pool)

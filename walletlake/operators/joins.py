@@ -12,8 +12,8 @@ from walletlake.functions.times import micros, shifted, time_block, time_blocks
 from walletlake.operators.frames import union_all
 from walletlake.runtime import fits_broadcast, needs_shuffle, reusable, shuffle_width, small_frame
 
-# A key is split over several tasks when it has more rows than this. In a band join every row meets
-# many others, so splitting starts much earlier.
+# A key is split over several tasks when it has more rows than this. Where each row has many
+# partners, as in a band join, splitting starts much earlier.
 ROWS_PER_SLICE = 50_000
 BAND_ROWS_PER_SLICE = 500
 # Only the heaviest keys are split. Any other holds under 1/10,000 of the rows and is joined whole.
@@ -78,7 +78,7 @@ def balanced_join(
     *,
     where: Column | None = None,
     weigh: DataFrame | None = None,
-    rows_per_slice: int | None = None,
+    many_partners: bool = False,
 ) -> DataFrame:
     """Join skewed ``rows`` to ``other`` on equal ``keys`` and the further condition ``where``.
 
@@ -93,7 +93,7 @@ def balanced_join(
         return _join(rows, F.broadcast(other), keys, how, where)
     if weigh is None or needs_shuffle(weigh):
         weigh = rows = reusable(rows)
-    heavy = heavy_keys(weigh, keys, rows_per_slice or ROWS_PER_SLICE)
+    heavy = heavy_keys(weigh, keys, BAND_ROWS_PER_SLICE if many_partners else ROWS_PER_SLICE)
     if heavy is None:
         return _join(rows, other, keys, how, where)
     rows, other = _salt(rows, other, keys, heavy, "_salt")
@@ -121,7 +121,7 @@ def band_join(
         [*keys, "_block"],
         "inner",
         where=F.abs(F.unix_micros(left_time) - F.unix_micros(right_time)) <= micros(within),
-        rows_per_slice=BAND_ROWS_PER_SLICE,
+        many_partners=True,
     ).drop("_block")
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.datasets import DATASETS, Dataset
-from walletlake.operators.frames import union_all
-from walletlake.runtime import concurrently, materialize, small_frame
+from walletlake.operators.frames import labelled
+from walletlake.runtime import batched_listing, concurrently, materialize, small_frame
 from walletlake.sources.csv_files import read_columns, split_records
+from walletlake.sources.csv_folders import scan_records
 from walletlake.sources.folders import Folder
 from walletlake.sources.tables import Table
 
@@ -56,12 +57,13 @@ class Bronze:
     def ingest(self, files: DataFrame) -> None:
         """Store the landing ``files`` that are not in the log yet, as one load.
 
-        A bad file is logged and affects no other. A file is known by its ``file_id``, so a corrected
-        file needs a new one.
+        Each row holds a file's ``content`` or its ``path``. A bad file is logged and affects no
+        other. A file is known by its ``file_id``, so a corrected file needs a new one.
         """
         pending = files.join(self.outcomes().select("file_id"), "file_id", "left_anti")
-        records = materialize(split_records(pending), partition_by=["dataset"])
-        per_file = records.where(F.col("record_number").isNull() | (F.col("record_number") == 1))
+        take_apart = scan_records if "path" in files.columns else split_records
+        records = materialize(take_apart(pending), partition_by=["dataset"])
+        per_file = records.where(F.col("record").isNull())
         datasets = per_file.groupBy("dataset").agg(F.sum("rows_read")).collect()
         if not datasets:
             return
@@ -80,7 +82,8 @@ class Bronze:
         loads = self.loads() if loads is None else loads
         if not loads or not folder.exists():
             return small_frame(spark, [], schema).drop("_load")
-        stored = spark.read.schema(schema).parquet(folder.path)
+        with batched_listing(spark):
+            stored = spark.read.schema(schema).parquet(folder.path)
         return stored.where(F.col("_load").isin(*loads)).drop("_load")
 
     def raw(self, dataset: Dataset, loads: Sequence[str] | None = None) -> DataFrame:
@@ -92,11 +95,8 @@ class Bronze:
         """Return the ``dataset``, ``ingestion_date`` and lineage of every stored record."""
         stored = self.outcomes().where(F.col("status") == "SUCCESS").select("dataset").distinct()
         names = [row.dataset for row in stored.collect()] or [DATASETS[0].name]
-
-        def of(name: str) -> DataFrame:
-            return self.read(name).select(F.lit(name).alias("dataset"), "ingestion_date", *LINEAGE)
-
-        return union_all(concurrently(self.folder.spark, of, names))
+        columns = ["ingestion_date", *LINEAGE]
+        return labelled("dataset", {name: self.read(name).select(columns) for name in names})
 
     def _dataset_folder(self, dataset: str) -> Folder:
         """The name comes from the data, so it is escaped and cannot point outside the zone."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from walletlake.functions.times import shifted, time_block, time_blocks
 from walletlake.operators.graphs import directed_triangles
-from walletlake.operators.joins import BAND_ROWS_PER_SLICE, balanced_join
+from walletlake.operators.joins import balanced_join
 from walletlake.plans.fraud.mirrors import transfer_legs
 from walletlake.runtime import materialize, reusable
 
@@ -46,7 +46,7 @@ def circles(transactions: DataFrame, within: timedelta = CIRCLE_WINDOW) -> DataF
             [*_SCOPE, *_WALLETS],
             "inner",
             where=(F.col(previous) < F.col(time)) & (F.col(time) <= shifted("started_at", within)),
-            rows_per_slice=BAND_ROWS_PER_SLICE,
+            many_partners=True,
         )
     return found.select(
         "first_id", "second_id", "third_id", *_WALLETS, "amount", "started_at", "ended_at"

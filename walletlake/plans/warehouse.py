@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date, datetime
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.datasets import AGENTS, CUSTOMERS, OPERATORS, TRANSACTIONS
+from walletlake.datasets import AGENTS, CUSTOMERS, DATASETS, OPERATORS, TRANSACTIONS
 from walletlake.functions.times import midnight
 from walletlake.plans.bronze.zone import Bronze
 from walletlake.plans.gold.build import FACT, build_star, run_tests, staging_views
@@ -16,10 +17,34 @@ from walletlake.plans.gold.snapshot import snapshot_customers
 from walletlake.plans.lake import Lake
 from walletlake.plans.periods import CALENDAR_END, CALENDAR_START, PERIOD_START, RUN_DATE
 from walletlake.plans.silver.build import build_silver
+from walletlake.plans.silver.incremental import merge_increment
+from walletlake.plans.silver.validation import Registry
 from walletlake.plans.staging.load import SCHEMA, load_catalog, scratch_schema
 from walletlake.sources.deliveries import Deliveries
 
 
+def bronze_registry(lake: Lake) -> Registry:
+    """Return the agents and operators that bronze holds now."""
+    bronze = Bronze(lake.bronze)
+    return Registry.from_raw(bronze.raw(AGENTS), bronze.raw(OPERATORS))
+
+
+def clean_bronze(lake: Lake, run_date: date, incremental: bool = False) -> None:
+    """Rebuild silver from bronze. If ``incremental``, merge only the new loads of transactions."""
+    bronze = Bronze(lake.bronze)
+    loads = bronze.loads()
+    read_raw = cache(partial(bronze.raw, loads=loads))
+    transactions = lake.cleaned(TRANSACTIONS)
+    if not incremental or not transactions.exists():
+        build_silver(lake, read_raw, run_date, DATASETS, loads)
+        return
+    others = [dataset for dataset in DATASETS if dataset is not TRANSACTIONS]
+    build_silver(lake, read_raw, run_date, others, loads)
+    if new_loads := sorted(set(loads) - set(transactions.labels())):
+        increment = bronze.raw(TRANSACTIONS, new_loads)
+        merge_increment(lake, increment, bronze_registry(lake), *new_loads)
+
+
 def build_gold(
     lake: Lake, snapshot_at: datetime, calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END)
 ) -> None:
@@ -52,16 +77,13 @@ def run_stages(
     bronze = Bronze(lake.bronze)
     bronze.ingest(files)
     yield "bronze"
-    loads = bronze.loads()
     stages = {
-        "silver": lambda: build_silver(
-            lake, lambda dataset: bronze.raw(dataset, loads), run_date, loads=loads
-        ),
+        "silver": lambda: clean_bronze(lake, run_date),
         "staging": lambda: _stage_all(lake, schema),
         "gold": lambda: build_gold(lake, snapshot_at, calendar),
         "tests": lambda: run_tests(lake),
     }
-    inputs = (len(loads), run_date, snapshot_at.timestamp(), *calendar)
+    inputs = (len(bronze.loads()), run_date, snapshot_at.timestamp(), *calendar)
     markers = lake.root / "progress" / "_".join(map(str, inputs))
     for name, run in stages.items():
         if not (markers / name).exists():

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -20,6 +22,9 @@ from walletlake.sources.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "walletlake", master: str | None = None, settings: dict | None = None
@@ -53,6 +58,23 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return Folder(spark, _shared_root(spark)).make_temporary(f"walletlake-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have tables opened in this block listed by one task per core, not one per folder.
+
+    Starting a task costs far more than listing a folder. A setting of the user's is respected.
+    """
+    with _listing_lock:
+        if spark.conf.get(_LISTING_TASKS, None) is not None:
+            yield
+            return
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_LISTING_TASKS)
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 

@@ -1,12 +1,8 @@
-"""Judge and split delivered CSV files with Spark's string functions.
+"""Judge delivered CSV files and take them apart into records and columns.
 
 Spark's CSV reader judges single records and repairs bad bytes and open quotes silently. A delivery
 has to be accepted or refused as a whole file, with a reason, and each file brings its own column
-order, so the files are handled as rows and taken apart with expressions.
-
-The dialect: UTF-8 with an optional byte order mark, a header, commas, LF or CRLF, empty lines
-skipped. A field that starts with a quote may hold commas, line breaks and doubled quotes; any other
-quote is an ordinary character.
+order, so the files are taken apart with expressions instead.
 """
 
 from __future__ import annotations
@@ -16,109 +12,90 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The spellings of "no value" that the exporting systems use (the default set of pandas).
-NULL_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
-
-# Possessive quantifiers keep matching linear in time and flat on the stack for any file size.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE_END = r"(?:\r?\n|\z)"
-_MARK = r"(?:\A\uFEFF)?+"
-_NEXT_RECORD = rf"\G{_MARK}(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+){_LINE_END}"
-
-
-def _made_of_records(text: Column, further_fields: Column) -> Column:
-    """Test a whole file; ``further_fields`` is the quantifier for the fields after the first."""
-    before, after = rf"\A{_MARK}(?:{_FIELD}(?:,{_FIELD})", rf"+{_LINE_END})*+\z"
-    return F.regexp_like(text, F.concat(F.lit(before), further_fields, F.lit(after)))
+from walletlake.functions import csv_text
 
+# What can be wrong with a file, in order of precedence: its failure code and its message.
+_PROBLEMS = {
+    "missing": ("MISSING", "was not delivered"),
+    "unreadable": ("MALFORMED", "is not valid UTF-8"),
+    "blank": ("EMPTY", "has no header"),
+    "unclosed": ("MALFORMED", "ends inside a quoted field"),
+    "too_wide": ("MALFORMED", "has a record with more fields than its header"),
+    "header_only": ("NO_ROWS", "has a header but no records"),
+}
 
-def _unquote(field: Column) -> Column:
-    quoted = rf'\A"({_INSIDE_QUOTES})"'
-    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
-    unquoted = F.concat(inside, F.regexp_replace(field, quoted, ""))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
+def verdict(rows_read: Column, **problems: Column) -> Column:
+    """Return a file's ``failure``, ``error_message`` and ``rows_read``, given a test per problem."""
 
-def _fields(record: Column) -> Column:
-    spelt = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    plain = F.split(record, ",")
-    return F.when(record.contains('"'), F.transform(spelt, _unquote)).otherwise(plain)
-
+    def outcome(failure: str | None, message: Column, rows: Column) -> Column:
+        return F.struct(
+            F.lit(failure).alias("failure"),
+            message.alias("error_message"),
+            rows.cast("bigint").alias("rows_read"),
+        )
 
-def _problem(failure: str, message: str) -> Column:
-    return F.struct(
-        F.lit(failure).alias("failure"),
-        F.concat("file_name", F.lit(f" {message}")).alias("error_message"),
-    )
+    failures = [
+        F.when(problems[name], outcome(code, F.concat("file_name", F.lit(f" {text}")), F.lit(0)))
+        for name, (code, text) in _PROBLEMS.items()
+    ]
+    return F.coalesce(*failures, outcome(None, F.lit(None), rows_read))
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """Replace the ``content`` of each file by one row per data record.
+    """Replace the ``content`` of small files by their ``header``, their verdict and each ``record``.
 
-    Adds ``header``, ``record``, ``record_number`` (from 1), the file's ``rows_read``, and its
-    ``failure`` and ``error_message``. A failed file gives one row, without a record.
+    Every file gives one row without a record; a failed file gives no other.
     """
-    text, lines = F.col("content").cast("string"), F.col("_lines")
-    readable = F.is_valid_utf8(text)
-    fits_header = _made_of_records(text, F.format_string("{0,%s}", F.size("header") - 1))
-    is_blank = text.rlike(rf"\A{_MARK}(?:\r?\n)*+\z")
-    broken = F.when(
-        _made_of_records(text, F.lit("*")),
-        _problem("MALFORMED", "has a record with more fields than its header"),
-    ).otherwise(_problem("MALFORMED", "ends inside a quoted field"))
-    problem = (
-        F.when(text.isNull(), _problem("MISSING", "was not delivered"))
-        .when(~readable, _problem("MALFORMED", "is not valid UTF-8"))
-        .when(
-            F.size(lines) == 0,
-            F.when(is_blank, _problem("EMPTY", "has no header")).otherwise(broken),
-        )
-        .when(~fits_header, broken)
-        .when(F.size(lines) == 1, _problem("NO_ROWS", "has a header but no records"))
+    text, found, fits = F.col("content").cast("string"), F.col("_records"), F.col("_fits")
+    judged = verdict(
+        F.size(found) - 1,
+        missing=text.isNull(),
+        unreadable=found.isNull(),
+        blank=(F.size(found) == 0) & csv_text.is_blank(text),
+        unclosed=~fits & csv_text.ends_in_quotes(text),
+        too_wide=~fits,
+        header_only=F.size(found) == 1,
     )
-    accepted = F.col("_problem").isNull()
-    records = F.when(accepted, F.slice(lines, 2, F.size(lines)))
+    width = F.array_size("header")
+    accepted = F.when(F.col("_verdict.failure").isNull(), found)
     return (
-        files.withColumn("_lines", F.when(readable, F.regexp_extract_all(text, F.lit(_NEXT_RECORD))))
-        .withColumn("header", _fields(F.get(lines, 0)))
-        .withColumn("_problem", problem)
-        .withColumn("rows_read", F.when(accepted, F.size(lines) - 1).otherwise(0).cast("bigint"))
-        .select("*", "_problem.*", F.posexplode_outer(records).alias("_position", "record"))
-        .withColumn("record_number", F.col("_position") + 1)
-        .drop("content", "_lines", "_problem", "_position")
+        files.withColumn("_records", F.when(F.is_valid_utf8(text), csv_text.records(text)))
+        .withColumn("header", csv_text.fields(F.get(found, 0)))
+        .withColumn("_fits", F.when(width > 0, csv_text.fits_width(text, width)).otherwise(False))
+        .withColumn("_verdict", judged)
+        .select("*", "_verdict.*", F.posexplode_outer(accepted).alias("_position", "record"))
+        .withColumn("record", F.when(F.col("_position") > 0, F.col("record")))
+        .drop("content", "_records", "_fits", "_verdict", "_position")
     )
 
 
 def read_columns(records: DataFrame, columns: Sequence[str], *carried: Column) -> DataFrame:
-    """Turn the output of ``split_records`` into text ``columns``, followed by ``carried``.
+    """Turn each ``record`` into text ``columns``, followed by ``carried``.
 
-    Columns are matched by header name, the first if it repeats, and are null where a file or a
+    Columns are matched by ``header`` name, the first if it repeats, and are null where a file or a
     record lacks them. Whatever else a file holds is kept in ``_extra_fields``.
     """
-    header, fields, positions = F.col("header"), F.col("_fields"), F.col("_positions")
-    expected = F.lit(list(columns)).cast("array<string>")
+    header, positions = F.col("header"), F.col("_positions")
 
     def value(position: Column) -> Column:
-        text = F.get(fields, position)
-        return F.when(~text.isin(*NULL_TOKENS), text)
+        return csv_text.field_value(F.get("_fields", position))
 
+    expected = F.lit(list(columns)).cast("array<string>")
+    in_order = F.lit(list(range(len(columns)))).cast("array<int>")
+    looked_up = F.transform(expected, lambda name: (F.array_position(header, name) - 1).cast("int"))
     others = F.array_except(F.sequence(F.lit(0), F.size(header) - 1), positions)
     extra = F.transform(
         others, lambda at: F.struct(F.get(header, at).alias("name"), value(at).alias("value"))
     )
-    in_order = F.lit(list(range(len(columns)))).cast("array<int>")
-    looked_up = F.transform(expected, lambda name: (F.array_position(header, name) - 1).cast("int"))
     return (
         records.where(F.col("record").isNotNull())
-        .withColumn("_fields", _fields(F.col("record")))
-        .withColumn("_positions", F.when(header == expected, in_order).otherwise(looked_up))
+        .withColumn("_fields", csv_text.fields(F.col("record")))
+        .withColumn("_is_usual", header == expected)
+        .withColumn("_positions", F.when(F.col("_is_usual"), in_order).otherwise(looked_up))
         .select(
             *[value(positions[index]).alias(name) for index, name in enumerate(columns)],
-            F.when(F.size(others) > 0, extra).alias("_extra_fields"),
+            F.when(~F.col("_is_usual") & (F.size(others) > 0), extra).alias("_extra_fields"),
             *carried,
         )
     )

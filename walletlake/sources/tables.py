@@ -16,7 +16,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from walletlake.runtime import small_frame
+from walletlake.runtime import batched_listing, small_frame
 from walletlake.sources.folders import Folder
 
 _WRITE = "write"
@@ -149,7 +149,9 @@ class Table:
         if not folders:
             return small_frame(spark, [], schema)
         reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[(self.folder / name).path for name in folders]).select(schema.names)
+        with batched_listing(spark):
+            rows = reader.parquet(*[(self.folder / name).path for name in folders])
+        return rows.select(schema.names)
 
     def _publish(
         self, base: _Commit, rows: DataFrame, retired: Iterable[str], labels: Sequence[str]
