@@ -11,14 +11,13 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.datasets import CUSTOMERS, TRANSACTIONS
 from walletlake.plans import warehouse
 from walletlake.plans.bronze.zone import Bronze
 from walletlake.plans.gold.build import TEST_RESULTS, run_tests, table_summary
 from walletlake.plans.gold.star import Dimensions
 from walletlake.plans.lake import Lake
 from walletlake.plans.periods import CALENDAR_END, CALENDAR_START
-from walletlake.plans.silver.build import read_silver, row_accounts
+from walletlake.plans.silver.build import row_accounts
 from walletlake.plans.silver.incremental import replay_quarantine
 from walletlake.plans.staging.load import SCHEMA, load_catalog, load_database
 from walletlake.queries import all_queries
@@ -28,7 +27,7 @@ from walletlake.sources.deliveries import LANDING_SCHEMA
 from walletlake.sources.folders import Folder
 from walletlake.sources.jdbc import SETTINGS_PREFIX, configured_database
 from walletlake.streaming.alerts import MirrorAlerts, VelocityAlerts
-from walletlake.streaming.jobs import read_arrivals
+from walletlake.streaming.jobs import StreamJob
 from walletlake.streaming.volume import HourlyVolume
 from walletlake.streaming.warehouse import (
     BronzeIngest,
@@ -40,15 +39,15 @@ from walletlake.streaming.warehouse import (
 Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 50
-_STREAMS = (
-    BronzeIngest,
-    SilverUpsert,
-    CustomerHistory,
-    FactEnrichment,
-    VelocityAlerts,
-    MirrorAlerts,
-    HourlyVolume,
-)
+_STREAMS: dict[str, Callable[[Lake, Arguments], StreamJob]] = {
+    BronzeIngest.name: lambda lake, _: BronzeIngest(lake),
+    SilverUpsert.name: lambda lake, _: SilverUpsert(lake, warehouse.bronze_registry(lake)),
+    CustomerHistory.name: lambda lake, arguments: CustomerHistory(lake, arguments.run_date),
+    FactEnrichment.name: lambda lake, _: FactEnrichment(lake, Dimensions.stored(lake)),
+    VelocityAlerts.name: lambda lake, _: VelocityAlerts(lake),
+    MirrorAlerts.name: lambda lake, _: MirrorAlerts(lake),
+    HourlyVolume.name: lambda lake, _: HourlyVolume(lake),
+}
 
 logger = logging.getLogger(__name__)
 
@@ -131,19 +130,8 @@ def run(lake: Lake, arguments: Arguments) -> int:
 
 def stream(lake: Lake, arguments: Arguments) -> int:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    kind = {job.name: job for job in _STREAMS}[arguments.job]
-    if kind is BronzeIngest:
-        job, schema = kind(lake), LANDING_SCHEMA
-    elif kind is SilverUpsert:
-        job, schema = kind(lake, warehouse.bronze_registry(lake)), TRANSACTIONS.raw_schema
-    elif kind is CustomerHistory:
-        job, schema = kind(lake, arguments.run_date), CUSTOMERS.raw_schema
-    elif kind is FactEnrichment:
-        job, schema = kind(lake, Dimensions.stored(lake)), read_silver(lake, TRANSACTIONS).schema
-    else:
-        job, schema = kind(lake), TRANSACTIONS.raw_schema
-    arrivals = read_arrivals(Folder(lake.spark, arguments.inbox), schema, arguments.most_bytes)
-    job.start(arrivals, arguments.every).awaitTermination()
+    job = _STREAMS[arguments.job](lake, arguments)
+    job.start(Folder(lake.spark, arguments.inbox), arguments.every, arguments.most_bytes).awaitTermination()
     return 0
 
 
@@ -202,7 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
         metavar=("FIRST", "LAST"),
         default=(CALENDAR_START, CALENDAR_END),
     )
-    option([stream], "job", "what to keep current", choices=[job.name for job in _STREAMS])
+    option([stream], "job", "what to keep current", choices=list(_STREAMS))
     option([stream], "--inbox", "the folder in which files arrive", required=True)
     option([stream], "--every", "keep running at an interval such as '1 minute'")
     option([stream], "--most-bytes", "how much to read per increment", type=int)

@@ -5,6 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 
+def text_schema(*columns: str) -> str:
+    """Declare columns that hold text as it was delivered."""
+    return ", ".join(f"{name} string" for name in columns)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """One kind of delivered file.
@@ -27,7 +32,7 @@ class Dataset:
     @property
     def raw_schema(self) -> str:
         """The delivered text columns, followed by the day of delivery."""
-        return ", ".join([*(f"{name} string" for name in self.columns), "delivery_date date"])
+        return f"{text_schema(*self.columns)}, delivery_date date"
 
     @property
     def recency(self) -> tuple[str, ...]:

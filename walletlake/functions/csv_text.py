@@ -20,7 +20,7 @@ NULL_TOKENS = (
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE_END = r"(?:\r?\n|\z)"
-_EMPTY_LINES = r"(?:\A﻿)?+(?:\r?\n)*+"
+_EMPTY_LINES = r"(?:\A\uFEFF)?+(?:\r?\n)*+"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 

@@ -2,46 +2,47 @@
 
 The winner has the greatest ``recency`` columns, then the smallest remaining columns from left to
 right. Null loses to any value. That order is total, so the choice never depends on row order.
-Both operators reduce each key to one row per task before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """Keep the winning row of each key."""
+    """Keep the winning row of each key.
+
+    Spark applies a limit on ``row_number`` before the shuffle too, so each task sends one row per key,
+    however many copies of it there are.
+    """
     others = [name for name in rows.columns if name not in (*keys, *recency)]
     order = [*map(F.desc_nulls_last, recency), *map(F.asc_nulls_last, others)]
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def keep_latest_with(
-    rows: DataFrame, keys: Sequence[str], recency: Sequence[str], **tallies: Column
+    rows: DataFrame, key: str, recency: Sequence[str], **tallies: Callable[[str], Column]
 ) -> DataFrame:
-    """Keep the winning row of each key, with aggregates over all rows of that key.
+    """Keep the winning row of each non-null key, with some columns aggregated over all its rows.
 
-    The ``recency`` columns are dates or timestamps. A tally replaces a column of its name.
+    ``tallies`` maps those columns to aggregates that leave a single value as it is, such as ``sum``.
+    They take a second, narrow pass that is partitioned like the winners, so no wide row moves twice.
     """
-    kept = [name for name in rows.columns if name not in tallies]
-    ascending = []
-    for name in recency:
-        ticks = F.unix_date if rows.schema[name].dataType == DateType() else F.unix_micros
-        ascending += [F.isnull(name), -ticks(name)]
-    for name in kept:
-        if name not in (*keys, *recency):
-            ascending += [F.isnull(name), F.col(name)]
-    return (
-        rows.groupBy(*keys)
+    repeated = (
+        rows.groupBy(key)
         .agg(
-            F.min(F.struct(*ascending, *recency)).alias("_winner"),
-            *[tally.alias(name) for name, tally in tallies.items()],
+            F.count("*").alias("_rows"),
+            *[tally(name).alias(f"_all_{name}") for name, tally in tallies.items()],
         )
-        .select(*[name if name in keys else f"_winner.{name}" for name in kept], *tallies)
+        .where("_rows > 1")
+    )
+    return (
+        keep_latest(rows, [key], recency)
+        .join(repeated.hint("merge"), key, "left")
+        .withColumns({name: F.coalesce(f"_all_{name}", name) for name in tallies})
+        .select(rows.columns)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from walletlake.functions.times import micros, shifted, time_block, time_blocks
 from walletlake.operators.frames import union_all
-from walletlake.runtime import fits_broadcast, needs_shuffle, reusable, shuffle_width, small_frame
+from walletlake.runtime import fits_broadcast, is_plain_scan, reusable, shuffle_width, small_frame
 
 # A key is split over several tasks when it has more rows than this. Where each row has many
 # partners, as in a band join, splitting starts much earlier.
@@ -91,7 +91,7 @@ def balanced_join(
         other = reusable(other)
     if fits_broadcast(other):
         return _join(rows, F.broadcast(other), keys, how, where)
-    if weigh is None or needs_shuffle(weigh):
+    if weigh is None or not is_plain_scan(weigh):
         weigh = rows = reusable(rows)
     heavy = heavy_keys(weigh, keys, BAND_ROWS_PER_SLICE if many_partners else ROWS_PER_SLICE)
     if heavy is None:

@@ -10,6 +10,7 @@ from walletlake.functions.times import utc_day, utc_month
 from walletlake.operators.joins import balanced_join
 from walletlake.operators.ordered import running_totals
 from walletlake.plans.vocabulary import succeeded
+from walletlake.runtime import reusable
 
 
 def _spending(transactions: DataFrame) -> DataFrame:
@@ -34,23 +35,30 @@ def daily_breaches(transactions: DataFrame, operators: DataFrame) -> DataFrame:
 
 
 def monthly_crossings(transactions: DataFrame, operators: DataFrame) -> DataFrame:
-    """Find the transaction that first takes a sender's month above the operator's monthly limit."""
+    """Find the transaction that first takes a sender's month above the operator's monthly limit.
+
+    Clean amounts are never negative, so only the months that end above the limit need to be sorted.
+    """
     keys, order = ["sender_msisdn", "operator_code", "month_start"], ["initiated_at", "transaction_id"]
+    limit = F.col("transaction_limit_monthly")
     rows = _spending(transactions).withColumn("month_start", utc_month("initiated_at"))
-    rows = rows.select(*keys, *order, "cents", F.lit(1).alias("rows"))
-    over = balanced_join(
-        running_totals(rows, keys, order, ["cents", "rows"]),
-        operators.select("operator_code", "transaction_limit_monthly"),
+    rows = reusable(rows.select(*keys, *order, "cents"))
+    excessive = balanced_join(
+        rows.groupBy(keys).agg(from_cents(F.sum("cents")).alias("month_total")),
+        operators.select("operator_code", limit),
         ["operator_code"],
         "inner",
-        where=from_cents(F.col("running_cents")) > F.col("transaction_limit_monthly"),
+        where=F.col("month_total") > limit,
     )
+    rows = balanced_join(rows, excessive, keys, "inner").withColumn("rows", F.lit(1))
+    over = running_totals(rows, keys, order, ["cents", "rows"])
+    over = over.where(from_cents(F.col("running_cents")) > limit)
     crossing = F.struct(
         "transaction_id",
         F.col("initiated_at").alias("crossed_at"),
         from_cents(F.col("running_cents")).alias("total_at_crossing"),
         (F.col("total_rows") - F.col("running_rows")).alias("later_transactions"),
-        from_cents(F.col("total_cents")).alias("month_total"),
+        "month_total",
     )
     first = over.groupBy(keys).agg(F.min_by(crossing, "running_rows").alias("crossing"))
     return first.select(*keys, "crossing.*")

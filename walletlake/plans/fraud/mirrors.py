@@ -20,14 +20,14 @@ from walletlake.operators.windows import sliding_totals
 from walletlake.plans.vocabulary import has_type
 
 MIRROR_WINDOW = timedelta(seconds=60)
+LEG_COLUMNS = ("transaction_id", "sender_msisdn", "receiver_msisdn", "amount", "initiated_at")
 
 _ROUTE = ["low", "high", "amount"]
 
 
 def transfer_legs(transactions: DataFrame) -> DataFrame:
     """Keep the id, parties, amount and time of the transfers that have them all."""
-    columns = ["transaction_id", "sender_msisdn", "receiver_msisdn", "amount", "initiated_at"]
-    return transactions.where(has_type("TRANSFER")).select(columns).dropna()
+    return transactions.where(has_type("TRANSFER")).select(*LEG_COLUMNS).dropna()
 
 
 def _upward() -> Column:
@@ -107,8 +107,7 @@ def count_mirror_pairs(transactions: DataFrame, within: timedelta = MIRROR_WINDO
 
 def mirrored(transactions: DataFrame, within: timedelta = MIRROR_WINDOW) -> DataFrame:
     """Keep the transfers that have a mirror. ``transactions`` has one row per id and is read twice."""
-    complete = ["sender_msisdn", "receiver_msisdn", "amount", "initiated_at"]
-    routed = _routed(transactions.where(has_type("TRANSFER")).dropna(subset=complete))
+    routed = _routed(transactions.where(has_type("TRANSFER")).dropna(subset=LEG_COLUMNS))
     instants = _mirror_instants(routed, within).select(*_ROUTE, "initiated_at")
     flagged = balanced_join(routed, instants, [*_ROUTE, "initiated_at"], "left_semi")
     return flagged.select(transactions.columns)

@@ -19,7 +19,7 @@ def wallet_groups(transactions: DataFrame) -> DataFrame:
     rows = transactions.select("sender_msisdn", "device_imei_hash", *used)
     rows = reusable(rows.where(F.col("sender_msisdn").isNotNull()))
     mirrors = materialize(mirror_links(rows))
-    handsets = rows.where(has_real_device()).select("sender_msisdn", "device_imei_hash")
+    handsets = rows.where(has_real_device()).select("sender_msisdn", "device_imei_hash").distinct()
     groups = connected_components(mirrors.unionByName(link_sharers(handsets.toDF("node", "token"))))
     mirroring = mirrors.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     return groups.join(mirroring.withColumn("mirrors", F.lit(True)), "node", "left").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from walletlake.functions.times import shifted, time_block, time_blocks, utc_day
 from walletlake.operators.joins import balanced_join
 from walletlake.operators.windows import sliding_totals
-from walletlake.runtime import reusable
+from walletlake.runtime import materialize, reusable
 
 # A burst is this many transactions of one sender within this time.
 BURST_SIZE = 25
@@ -24,6 +24,21 @@ def _counts(transactions: DataFrame, **window: timedelta) -> DataFrame:
     return sliding_totals(senders, [_SENDER], _TIME, {"rows": F.count(_TIME)}, **window)
 
 
+def near_bursts(
+    transactions: DataFrame, size: int = BURST_SIZE, window: timedelta = BURST_WINDOW
+) -> DataFrame:
+    """Keep every row that is part of a burst, and few others. The rows are read twice.
+
+    A burst lies in two adjacent window-long slots, so one of them holds half of it or more. Finding
+    such slots takes one count and no sort, and spares the sliding windows all ordinary traffic.
+    """
+    slot = F.col("slot")
+    slotted = transactions.dropna(subset=[_SENDER, _TIME]).withColumn("slot", time_block(_TIME, window))
+    busy = slotted.groupBy(_SENDER, slot).count().where(2 * F.col("count") >= size)
+    around = busy.select(_SENDER, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
+    return balanced_join(slotted, around, [_SENDER, "slot"], "left_semi").drop("slot")
+
+
 def busiest_windows(
     transactions: DataFrame, size: int = BURST_SIZE, window: timedelta = BURST_WINDOW
 ) -> DataFrame:
@@ -86,10 +101,11 @@ def in_bursts(
     transactions: DataFrame, size: int = BURST_SIZE, window: timedelta = BURST_WINDOW
 ) -> DataFrame:
     """Keep the transactions inside a burst, with the sender's ``episode``. They are read twice."""
+    candidates = materialize(near_bursts(transactions, size, window))
     slots = F.explode(time_blocks("span_start", "span_end", window))
     return balanced_join(
-        transactions.withColumn("slot", time_block(_TIME, window)),
-        _burst_spans(transactions, size, window).withColumn("slot", slots),
+        candidates.withColumn("slot", time_block(_TIME, window)),
+        _burst_spans(candidates, size, window).withColumn("slot", slots),
         [_SENDER, "slot"],
         "inner",
         where=F.col(_TIME).between(F.col("span_start"), F.col("span_end")),

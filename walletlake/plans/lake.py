@@ -43,8 +43,8 @@ class Lake:
         return Table(self.root / "cleaned" / dataset.name, ["layer"])
 
     def cleaned_by_delivery(self) -> Table:
-        """The cleaned transactions, laid out so that an upsert rewrites only the days it touches."""
-        return Table(self.cleaned(TRANSACTIONS).folder, ["layer", "delivery_date"], cluster=True)
+        """The cleaned transactions, laid out so that an upsert rewrites only the weeks it touches."""
+        return Table(self.cleaned(TRANSACTIONS).folder, ["layer", "delivery_week"], cluster=True)
 
     def staging(self, dataset: Dataset) -> Table:
         return Table(self.root / "staging" / f"stg_{dataset.name}")

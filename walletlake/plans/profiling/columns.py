@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from walletlake.datasets import TRANSACTIONS
 from walletlake.functions.parsing import as_number, as_time, is_integer
-from walletlake.operators.frames import as_rows, union_all
+from walletlake.operators.frames import union_all
 from walletlake.runtime import small_frame
 
 # 2^14 registers give a standard error of 0.8%.
@@ -24,22 +24,33 @@ def cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.unpivot([], list(columns), "column_name", "value")
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
+def _per_column(values: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
     """Aggregate each column's cells. One extra row per column keeps those of an empty table."""
     positions = small_frame(
-        rows.sparkSession, enumerate(columns, start=1), "column_position int, column_name string"
+        values.sparkSession, enumerate(columns, start=1), "column_position int, column_name string"
     )
     return (
-        union_all([cells(rows, columns), positions])
+        union_all([values, positions])
         .groupBy("column_name")
         .agg(F.max("column_position").alias("column_position"), *measures)
     )
 
 
+def _reading(value: Column) -> Column:
+    """Name what a text reads as. One that sorts after the digits needs no closer look."""
+    return (
+        F.when(value.isNull(), "missing")
+        .when(value >= ":", "text")
+        .when(is_integer(value), "integer")
+        .when(as_number(value).isNotNull(), "fraction")
+        .when(value.contains("-") & as_time(value).isNotNull(), "time")
+        .otherwise("text")
+    )
+
+
 def column_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the values that read as numbers or times, and name the type that all of them support."""
-    value, filled = F.col("value"), F.col("filled_values")
-    numeral = value.rlike(r"\A\s*+[-+.\d]")
+    reading, filled = F.col("reading"), F.col("filled_values")
     inferred = (
         F.when(filled == 0, "empty")
         .when(F.col("integers") == filled, "integer")
@@ -47,13 +58,13 @@ def column_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .otherwise("text")
     )
     counts = _per_column(
-        rows,
+        cells(rows, columns).withColumn("reading", _reading(F.col("value"))),
         columns,
-        (F.count("*") - 1).alias("row_count"),
-        F.count(value).alias("filled_values"),
-        F.count_if(numeral & as_number(value).isNotNull()).alias("number_values"),
-        F.count_if(numeral & value.contains("-") & as_time(value).isNotNull()).alias("time_values"),
-        F.count_if(is_integer(value)).alias("integers"),
+        F.count(reading).alias("row_count"),
+        F.count_if(reading != "missing").alias("filled_values"),
+        F.count_if(reading.isin("integer", "fraction")).alias("number_values"),
+        F.count_if(reading == "time").alias("time_values"),
+        F.count_if(reading == "integer").alias("integers"),
     )
     return counts.withColumn("inferred_type", inferred).drop("integers")
 
@@ -106,7 +117,7 @@ def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     value = F.col("value")
     sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_BITS)
     return _per_column(
-        rows,
+        cells(rows, columns),
         columns,
         F.count(value).alias("filled_values"),
         F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias("distinct_estimate"),

@@ -57,7 +57,8 @@ def collapse(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
     Rows without a key are not versions of one another. They all stay, and skip the shuffle.
     """
-    latest = keep_latest_with(
-        keyed(rows, dataset), _keys(dataset), dataset.recency, rows_seen=F.sum("rows_seen")
-    )
-    return latest.unionByName(rows.where(F.col(dataset.key).isNull())) if dataset.key else latest
+    if not dataset.key:
+        valued = rows.withColumn("_values", F.struct(*dataset.columns))
+        return keep_latest_with(valued, "_values", dataset.recency, rows_seen=F.sum).drop("_values")
+    latest = keep_latest_with(keyed(rows, dataset), dataset.key, dataset.recency, rows_seen=F.sum)
+    return latest.unionByName(rows.where(F.col(dataset.key).isNull()))

@@ -32,7 +32,8 @@ def merge_increment(lake: Lake, raw: DataFrame, registry: Registry, *labels: str
     table = lake.cleaned_by_delivery()
     if labels and set(labels) <= set(table.labels()):
         return
-    incoming = registry.judge(counted(raw, TRANSACTIONS), raw)
+    judged = registry.judge(counted(raw, TRANSACTIONS), raw)
+    incoming = judged.withColumn("delivery_week", F.trunc("delivery_date", "week"))
     table.merge(incoming, [TRANSACTIONS.key], lambda rows: collapse(rows, TRANSACTIONS), *labels)
 
 

@@ -22,6 +22,7 @@ from walletlake.sources.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_COSTLY_STEP = re.compile(r"^\W*(Aggregate|Deduplicate|Join|Repartition|Sort|Window)", re.MULTILINE)
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = threading.Lock()
 
@@ -86,15 +87,14 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def needs_shuffle(rows: DataFrame) -> bool:
-    """Tell whether computing ``rows`` takes more than one pass over stored files."""
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    return re.search(r"\bExchange\b", plan) is not None
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Tell whether ``rows`` come from stored files by row-wise steps alone."""
+    return not _COSTLY_STEP.search(rows._jdf.queryExecution().analyzed().toString())
 
 
 def reusable(rows: DataFrame) -> DataFrame:
-    """Return ``rows`` in a form that is cheap to read again, storing them only if they shuffle."""
-    return materialize(rows) if needs_shuffle(rows) else rows
+    """Return ``rows`` in a form that is cheap to read again, storing them unless they already are."""
+    return rows if is_plain_scan(rows) else materialize(rows)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -124,8 +124,9 @@ class Table:
             matched = self._scan(commit, commit.folders).join(wanted, list(keys), "left_semi")
             places = matched.select(*levels).distinct().collect()
             touched = ["/".join(map(_directory, levels, place)) for place in places]
-        if touched:
-            incoming = self._scan(commit, touched).drop(_WRITE).unionByName(incoming)
+        if commit.schema:
+            stored = self._scan(commit, touched).drop(_WRITE)
+            incoming = stored.unionByName(incoming, allowMissingColumns=True)
         base = replace(commit, partition_by=self.partition_by, cluster=self.cluster)
         self._publish(base, resolve(incoming), touched, labels)
 

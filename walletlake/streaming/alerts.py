@@ -6,44 +6,63 @@ of its old and new figures, and applying an increment twice or out of order does
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.datasets import TRANSACTIONS
+from walletlake.datasets import TRANSACTIONS, text_schema
 from walletlake.functions.times import shifted, utc_day
 from walletlake.operators.frames import distinct_days
 from walletlake.operators.joins import balanced_join
-from walletlake.plans.fraud.mirrors import MIRROR_WINDOW, transfer_legs, with_answers
-from walletlake.plans.fraud.velocity import BURST_WINDOW, daily_alerts
+from walletlake.plans.fraud.mirrors import LEG_COLUMNS, MIRROR_WINDOW, transfer_legs, with_answers
+from walletlake.plans.fraud.velocity import BURST_WINDOW, daily_alerts, near_bursts
 from walletlake.plans.lake import Lake
 from walletlake.plans.silver.cleaning import typed
 from walletlake.runtime import materialize
 from walletlake.sources.tables import Table
 from walletlake.streaming.jobs import StreamJob
+from walletlake.streaming.memory import EventLog
 
-_DAY = "event_day"
+_TIME = "initiated_at"
 
 
 class _EventAlerts(StreamJob):
-    """A job that remembers events by their own day, to compare them with those still to come."""
+    """A job that remembers events by their own day, to compare them with those still to come.
+
+    ``keys`` identify an alert, and ``best`` picks the stronger of two values of each of its figures.
+    """
+
+    keys: Sequence[str]
+    best: Mapping[str, Callable[[str], Column]]
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
-        self.events = Table(self.folder / "events", [_DAY], cluster=True)
+        self.events = EventLog(self.folder / "events")
         # Alerts stay with the increment that raised them, so a revision rewrites only that part.
         self.alerts = Table(self.folder / "alerts", ["raised_in"])
 
-    def _remember(self, events: DataFrame, label: str) -> None:
-        if label not in self.events.labels():
-            self.events.append(events.withColumn(_DAY, utc_day("initiated_at")), label)
+    @abstractmethod
+    def events_in(self, transactions: DataFrame) -> DataFrame:
+        """Pick the events to remember from typed transactions."""
 
-    def _raise(self, alerts: DataFrame, keys: list[str], best: dict, label: str) -> None:
-        figures = [pick(name).alias(name) for name, pick in best.items()]
-        first = F.coalesce(F.min(F.nullif(F.col("raised_in"), F.lit(label))), F.lit(label))
+    @abstractmethod
+    def alerts_around(self, events: DataFrame) -> DataFrame:
+        """Work out the alerts that new events, which are already remembered, may have changed."""
+
+    def apply(self, increment: DataFrame, label: str) -> None:
+        if label in self.alerts.labels():
+            return
+        events = materialize(self.events_in(typed(increment, TRANSACTIONS)))
+        self.events.add(events, utc_day(_TIME), label)
+        alerts = materialize(self.alerts_around(events).select(*self.keys, *self.best))
+        first_raised = F.coalesce(F.min("raised_in"), F.lit(label)).alias("raised_in")
+        figures = [pick(name).alias(name) for name, pick in self.best.items()]
         self.alerts.merge(
-            materialize(alerts.select(*keys, *best)).withColumn("raised_in", F.lit(label)),
-            keys,
-            lambda rows: rows.groupBy(keys).agg(*figures, first.alias("raised_in")),
+            alerts.withColumn("raised_in", F.lit(None).cast("string")),
+            self.keys,
+            lambda rows: rows.groupBy(*self.keys).agg(*figures, first_raised),
             label,
         )
 
@@ -55,33 +74,34 @@ class VelocityAlerts(_EventAlerts):
     """Keep one alert per sender and day on which an event completes a burst."""
 
     name = "velocity_alerts"
+    columns = ("transaction_id", "sender_msisdn", _TIME)
+    schema = text_schema(*columns)
+    keys = ("sender_msisdn", "alert_date")
+    best = {"first_alert_at": F.min, "alerting_events": F.max, "peak_in_window": F.max}
 
-    def apply(self, increment: DataFrame, label: str) -> None:
-        columns = ["transaction_id", "sender_msisdn", "initiated_at"]
-        events = typed(increment.select(columns), TRANSACTIONS).dropna()
-        self._remember(events, label)
+    def events_in(self, transactions: DataFrame) -> DataFrame:
+        return transactions.select(*self.columns).dropna()
+
+    def alerts_around(self, events: DataFrame) -> DataFrame:
         # An event counts towards the alerts of its own day and perhaps the next. Working out a day
         # again takes the end of the day before.
-        reach = F.sequence(
-            F.date_sub(utc_day("initiated_at"), 1), utc_day(shifted("initiated_at", BURST_WINDOW))
-        )
-        touched = materialize(events.select("sender_msisdn", F.explode(reach).alias(_DAY)).distinct())
-        context = balanced_join(
-            self.events.read(distinct_days(touched, _DAY)), touched, touched.columns, "left_semi"
-        )
-        best = {"first_alert_at": F.min, "alerting_events": F.max, "peak_in_window": F.max}
-        self._raise(daily_alerts(context.distinct()), ["sender_msisdn", "alert_date"], best, label)
+        days = F.explode(F.sequence(F.date_sub(utc_day(_TIME), 1), utc_day(shifted(_TIME, BURST_WINDOW))))
+        crowded = near_bursts(self.events.on(distinct_days(events, days)))
+        senders = events.select("sender_msisdn").distinct()
+        return daily_alerts(balanced_join(crowded, senders, senders.columns, "left_semi").distinct())
 
 
 class MirrorAlerts(_EventAlerts):
     """Keep one alert per pair of mirrored transfers, raised as soon as both halves are in."""
 
     name = "mirror_alerts"
+    schema = text_schema("transaction_type", *LEG_COLUMNS)
+    keys = ("transaction_id_a", "transaction_id_b")
+    best = {"amount": F.max, "delta_seconds": F.min}
 
-    def apply(self, increment: DataFrame, label: str) -> None:
-        legs = materialize(transfer_legs(typed(increment, TRANSACTIONS)).distinct())
-        self._remember(legs, label)
-        reach = F.array(*[utc_day(shifted("initiated_at", side * MIRROR_WINDOW)) for side in (-1, 1)])
-        known = self.events.read(distinct_days(legs, F.explode(reach))).drop(_DAY)
-        best = {"amount": F.max, "delta_seconds": F.min}
-        self._raise(with_answers(legs, known), ["transaction_id_a", "transaction_id_b"], best, label)
+    def events_in(self, transactions: DataFrame) -> DataFrame:
+        return transfer_legs(transactions).distinct()
+
+    def alerts_around(self, events: DataFrame) -> DataFrame:
+        days = F.explode(F.array(*[utc_day(shifted(_TIME, side * MIRROR_WINDOW)) for side in (-1, 1)]))
+        return with_answers(events, self.events.on(distinct_days(events, days)))

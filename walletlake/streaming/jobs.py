@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from walletlake.operators.frames import distinct_days
 from walletlake.plans.lake import Lake
 from walletlake.sources.folders import Folder
 
+# A backfill cuts each increment into one file per core, unless they would be smaller than this.
+_LEAST_ROWS_PER_FILE = 10_000
+
 
 class StreamJob(ABC):
-    """A job that applies each increment of a stream to stored tables exactly once."""
+    """A job that applies each increment of a stream to stored tables exactly once.
+
+    ``schema`` declares the columns that the job reads from the arriving files.
+    """
 
     name: str
+    schema: str
 
     def __init__(self, lake: Lake) -> None:
         self.lake = lake
@@ -32,35 +38,46 @@ class StreamJob(ABC):
     def apply(self, increment: DataFrame, label: str) -> None:
         """Apply an increment. After a stop it comes again, with the same ``label``."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint. Without an interval, stop once the backlog is worked off."""
+    def start(self, inbox: Folder, every: str | None = None, most_bytes: int | None = None) -> StreamingQuery:
+        """Resume from the checkpoint, on the Parquet files that appear anywhere under ``inbox``.
+
+        An increment takes about ``most_bytes``. Without an interval such as ``every="1 minute"``, the
+        job stops once the backlog is worked off.
+        """
+        reader = self.lake.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        if most_bytes:
+            reader = reader.option("maxBytesPerTrigger", most_bytes)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
+            reader.parquet(inbox.path)
+            .writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(lambda increment, number: self.apply(increment, f"{self.name}-{number}"))
             .trigger(**trigger)
             .start()
         )
 
 
-def read_arrivals(inbox: Folder, schema: StructType | str, most_bytes: int | None = None) -> DataFrame:
-    """Read the Parquet files that appear in ``inbox``, about ``most_bytes`` per increment."""
-    reader = inbox.spark.readStream.schema(schema)
-    if most_bytes:
-        reader = reader.option("maxBytesPerTrigger", most_bytes)
-    return reader.parquet(inbox.path)
-
-
 def backfill(job: StreamJob, history: DataFrame, increments: int = 3) -> None:
     """Stream a stored table through a new job in order of delivery, whole days at a time.
 
-    The job stops after each increment and resumes from its checkpoint for the next.
+    The table is split in one pass. The job stops after each increment and resumes from its
+    checkpoint for the next.
     """
-    inbox = job.folder / "inbox"
-    days = distinct_days(history, "delivery_date") or [None]
-    size = math.ceil(len(days) / increments)
-    for start in range(0, len(days), size):
-        period = days[start : start + size]
-        delivered = history.where(F.col("delivery_date").between(period[0], period[-1]))
-        delivered.write.mode("append").parquet(inbox.path)
-        job.start(read_arrivals(inbox, history.schema)).awaitTermination()
+    backlog, inbox = job.folder / "backlog", job.folder / "inbox"
+    _split_by_delivery(history, StructType.fromDDL(job.schema).names, increments, backlog)
+    for name in backlog.find("first_day=*"):
+        (backlog / name).move_to(inbox / name)
+        job.start(inbox).awaitTermination()
+
+
+def _split_by_delivery(history: DataFrame, columns: list[str], increments: int, target: Folder) -> None:
+    rows_by_day = dict(history.groupBy("delivery_date").count().collect())
+    if not rows_by_day:
+        history.select(columns).write.parquet((target / "first_day=none").path)
+        return
+    first_days = sorted(rows_by_day)[:: math.ceil(len(rows_by_day) / increments)]
+    first_day = F.coalesce(*[F.when(F.col("delivery_date") >= day, day) for day in reversed(first_days)])
+    files = len(first_days) * target.spark.sparkContext.defaultParallelism
+    rows_per_file = max(math.ceil(sum(rows_by_day.values()) / files), _LEAST_ROWS_PER_FILE)
+    writer = history.select(*columns, first_day.alias("first_day")).write.partitionBy("first_day")
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(target.path)

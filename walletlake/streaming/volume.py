@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.datasets import TRANSACTIONS
+from walletlake.datasets import TRANSACTIONS, text_schema
 from walletlake.functions.measures import total
 from walletlake.functions.parsing import as_number, as_time
 from walletlake.functions.times import hour_start, utc_day
@@ -15,6 +15,7 @@ from walletlake.plans.vocabulary import has_status, succeeded
 from walletlake.runtime import materialize
 from walletlake.sources.tables import Table
 from walletlake.streaming.jobs import StreamJob
+from walletlake.streaming.memory import EventLog
 
 _GROUP = ["hour_start", "operator_code", "currency"]
 _TOTALS = ["record_count", "failed_records", "success_amount"]
@@ -28,48 +29,51 @@ class HourlyVolume(StreamJob):
     """
 
     name = "hourly_volume"
+    schema = text_schema(*TRANSACTIONS.columns)
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
         self.totals = Table(self.folder / "totals")
         self.untimed = Table(self.folder / "untimed")
-        self.seen = Table(self.folder / "seen", ["event_day"], cluster=True)
+        self.seen = EventLog(self.folder / "seen")
 
     def apply(self, increment: DataFrame, label: str) -> None:
-        if label in self.seen.labels():
+        if self.seen.holds(label):
             return
-        fresh = materialize(self._unseen(increment))
+        fresh = self._unseen(materialize(_contributions(increment)))
         is_timed = F.col("hour_start").isNotNull()
         if label not in self.totals.labels():
             self.totals.replace(self._added_up(fresh.where(is_timed)), label)
         if label not in self.untimed.labels():
-            self.untimed.append(fresh.where(~is_timed).select(*TRANSACTIONS.columns), label)
+            self.untimed.append(fresh.where(~is_timed).select("untimed.*"), label)
         # This comes last, so that a repeat after a stop finds the same records fresh.
-        self.seen.append(fresh.select("fingerprint", "event_day"), label)
+        self.seen.add(fresh.select("fingerprint", "hour_start"), utc_day("hour_start"), label)
 
-    def _unseen(self, increment: DataFrame) -> DataFrame:
-        records = (
-            increment.select(*TRANSACTIONS.columns)
-            .withColumn("fingerprint", F.unhex(F.sha2(F.to_json(F.array(*TRANSACTIONS.columns)), 256)))
-            .withColumn("hour_start", hour_start(as_time(F.col("initiated_at"))))
-            .withColumn("event_day", utc_day("hour_start"))
-        )
-        distinct = records.dropDuplicates(["fingerprint"])
-        if not self.seen.exists():
-            return distinct
-        seen = self.seen.read(distinct_days(records, "event_day"))
-        # Spark would move an anti join below the deduplication and send all copies to one task.
-        marked = distinct.join(seen.select("fingerprint", F.lit(True).alias("known")), "fingerprint", "left")
-        return marked.where(F.col("known").isNull()).drop("known")
+    def _unseen(self, records: DataFrame) -> DataFrame:
+        if self.seen.is_new():
+            return records
+        seen = self.seen.on(distinct_days(records, utc_day("hour_start")))
+        return materialize(records.join(seen, "fingerprint", "left_anti"))
 
     def _added_up(self, records: DataFrame) -> DataFrame:
-        amount = as_number(F.col("amount"))
-        rows = records.select(
+        rows = records.select(*_GROUP, *_TOTALS)
+        if self.totals.exists():
+            rows = rows.unionByName(self.totals.read())
+        return rows.groupBy(_GROUP).agg(*[total(name).alias(name) for name in _TOTALS])
+
+
+def _contributions(increment: DataFrame) -> DataFrame:
+    """Reduce each distinct record to its fingerprint and what it adds. Only untimed ones stay whole."""
+    amount = F.greatest(as_number(F.col("amount")), F.lit(0.0))
+    return (
+        increment.withColumn("hour_start", hour_start(as_time(F.col("initiated_at"))))
+        .select(
+            F.unhex(F.sha2(F.to_json(F.array(*TRANSACTIONS.columns)), 256)).alias("fingerprint"),
             *_GROUP,
             F.lit(1).alias("record_count"),
             has_status("FAILED").cast("int").alias("failed_records"),
-            F.when(succeeded(), F.greatest(amount, F.lit(0.0))).alias("success_amount"),
+            F.when(succeeded(), amount).alias("success_amount"),
+            F.when(F.col("hour_start").isNull(), F.struct(*TRANSACTIONS.columns)).alias("untimed"),
         )
-        if self.totals.exists():
-            rows = rows.unionByName(self.totals.read())
-        return rows.groupBy(_GROUP).agg(*[total(name).alias(name) for name in _TOTALS])
+        .distinct()
+    )

@@ -5,14 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from walletlake.datasets import CUSTOMERS, TRANSACTIONS
 from walletlake.plans.bronze.zone import Bronze
 from walletlake.plans.gold.snapshot import snapshot_extracts
 from walletlake.plans.gold.star import Dimensions, enrich
 from walletlake.plans.lake import Lake
 from walletlake.plans.silver.incremental import merge_increment
 from walletlake.plans.silver.validation import Registry
+from walletlake.sources.deliveries import LANDING_SCHEMA
 from walletlake.sources.tables import Table
 from walletlake.streaming.jobs import StreamJob
 
@@ -21,6 +22,7 @@ class BronzeIngest(StreamJob):
     """Ingest landing files as they arrive. The bronze log already knows which ones are done."""
 
     name = "bronze_ingest"
+    schema = LANDING_SCHEMA
 
     def apply(self, increment: DataFrame, label: str) -> None:
         Bronze(self.lake.bronze).ingest(increment)
@@ -30,6 +32,7 @@ class SilverUpsert(StreamJob):
     """Upsert raw transactions into silver and quarantine, in whatever order their versions come."""
 
     name = "silver_upsert"
+    schema = TRANSACTIONS.raw_schema
 
     def __init__(self, lake: Lake, registry: Registry) -> None:
         super().__init__(lake)
@@ -43,6 +46,7 @@ class CustomerHistory(StreamJob):
     """Merge customer extracts, which arrive whole and in order, into the stored history."""
 
     name = "customer_history"
+    schema = CUSTOMERS.raw_schema
 
     def __init__(self, lake: Lake, run_date: date) -> None:
         super().__init__(lake)
@@ -56,6 +60,10 @@ class FactEnrichment(StreamJob):
     """Append clean transactions with the customer, agent and operator attributes of their own time."""
 
     name = "fact_enrichment"
+    schema = (
+        "transaction_id string, initiated_at timestamp, amount double, "
+        "sender_msisdn string, agent_id string, operator_code string"
+    )
 
     def __init__(self, lake: Lake, dimensions: Dimensions) -> None:
         super().__init__(lake)
@@ -65,10 +73,7 @@ class FactEnrichment(StreamJob):
     def apply(self, increment: DataFrame, label: str) -> None:
         if label in self.enriched.labels():
             return
-        own = ["transaction_id", "initiated_at", "amount"]
         customer = ["customer_id", "kyc_level", "customer_status"]
-        narrow = increment.select(*own, "sender_msisdn", "agent_id", "operator_code")
-        rows = enrich(narrow, self.dimensions, customer, ["city"], ["operator_name"])
-        self.enriched.append(
-            rows.select(*own, *customer, F.col("city").alias("agent_city"), "operator_name"), label
-        )
+        rows = enrich(increment, self.dimensions, customer, agent=["city"], operator=["operator_name"])
+        rows = rows.drop("sender_msisdn", "agent_id", "operator_code")
+        self.enriched.append(rows.withColumnRenamed("city", "agent_city"), label)
