@@ -5,7 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlake.datasets import AGENTS, CUSTOMERS, DATASETS, OPERATORS, TRANSACTIONS, Dataset
+from walletlake.plans.silver.cleaning import typed
 from walletlake.plans.silver.validation import Registry
 
 DELIVERED = date(2026, 1, 2)
@@ -131,3 +132,18 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
         rows = pa.Table.from_pylist(list(tables.get(name, ())), schema)
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
+
+
+def at(seconds: float) -> str:
+    """Spell the time that lies some seconds after that of the usual transaction."""
+    return str(datetime(2026, 1, 1, 10) + timedelta(seconds=seconds))
+
+
+def transfer(transaction_id: str, sender: int, receiver: int, seconds: float = 0, **changes) -> dict:
+    parties = {"sender_msisdn": phone(sender), "receiver_msisdn": phone(receiver)}
+    return transaction(transaction_id, **parties, initiated_at=at(seconds), **changes)
+
+
+def clean_frame(spark: SparkSession, dataset: Dataset, rows: Iterable[dict]) -> DataFrame:
+    """Return raw rows as silver would hold them if all were current and valid."""
+    return typed(frame(spark, dataset, rows), dataset).select(*dataset.columns)

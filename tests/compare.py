@@ -41,6 +41,18 @@ def records(table: pa.Table | DataFrame) -> list[dict]:
     return _plain(table).to_pylist()
 
 
+def values(table: pa.Table | DataFrame, *columns: str) -> list:
+    """Return some columns as sorted tuples, or one column as sorted values. Nulls come last."""
+    rows = _sorted_rows(_plain(table.select(list(columns))))
+    return rows if len(columns) > 1 else [value for (value,) in rows]
+
+
+def by_key(table: pa.Table | DataFrame, key: str, column: str) -> dict:
+    pairs = values(table, key, column)
+    assert len(dict(pairs)) == len(pairs), f"{key} is not unique"
+    return dict(pairs)
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     inexact = [pa.types.is_floating(kind) for kind in table.schema.types]
     order = sorted(range(len(inexact)), key=inexact.__getitem__)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
-from walletlake.operators import joins
+from tests.conditions import large_data_plans
 from walletlake.plans.lake import Lake
 from walletlake.runtime import build_session
 
@@ -33,33 +32,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
-@contextmanager
-def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Send small tables down the paths for large ones: no broadcasts, salted keys, many chunks."""
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 8)
-    monkeypatch.setattr(joins, "BAND_ROWS_PER_SLICE", 2)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with changed_settings(spark, settings):
+def as_if_large(spark) -> Iterator[None]:
+    with large_data_plans(spark):
         yield
 
 
@@ -73,11 +53,6 @@ def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def tiny_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -1,8 +1,12 @@
 """Every query returns what its SQL specification says."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_same, specified
+from tests.conditions import large_data_plans
 from walletlake.queries import all_queries
 from walletlake.specs import has_spec
 
@@ -10,20 +14,52 @@ QUERIES = all_queries()
 SPECIFIED = [name for name in QUERIES if has_spec(name)]
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_tables(spark, tiny_tables, name):
-    assert_same(QUERIES[name](spark, tiny_tables), specified(tiny_tables, name))
+def run_selected(request, spark, folder: str) -> Iterator[dict[str, Future]]:
+    """Start the queries of the selected tests that use this fixture. Alone, each would use one core."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def on_sample(request, spark, sample_tables):
+    yield from run_selected(request, spark, sample_tables)
+
+
+@pytest.fixture(scope="class")
+def on_awkward(request, spark, awkward_tables):
+    with large_data_plans(spark):
+        yield from run_selected(request, spark, awkward_tables)
+
+
+@pytest.fixture(scope="class")
+def on_empty(request, spark, empty_tables):
+    yield from run_selected(request, spark, empty_tables)
+
+
+class TestSampleTables:
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_result(self, on_sample, sample_tables, name):
+        assert_same(on_sample[name].result(), specified(sample_tables, name))
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_tables, as_if_large, name):
-    expected = specified(awkward_tables, name)
-    assert expected.num_rows, "the tables should give every query something to find"
-    assert_same(QUERIES[name](spark, awkward_tables), expected)
+class TestAwkwardTablesWithThePlansForLargeData:
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_result(self, on_awkward, awkward_tables, name):
+        expected = specified(awkward_tables, name)
+        assert expected.num_rows, "the tables should give every query something to find"
+        assert_same(on_awkward[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables).toArrow()
-    if has_spec(name):
-        assert_same(result, specified(empty_tables, name))
+class TestEmptyTables:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, on_empty, empty_tables, name):
+        result = on_empty[name].result()
+        if has_spec(name):
+            assert_same(result, specified(empty_tables, name))
+        elif name == "approx_column_cardinality":
+            assert result["distinct_estimate"].to_pylist() == [0] * 49
+        else:
+            assert result.num_rows == 0

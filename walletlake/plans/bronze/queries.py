@@ -6,27 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.datasets import TRANSACTIONS
-from walletlake.plans.bronze.zone import Bronze, inventory
+from walletlake.plans.bronze.reports import header_drift, inventory
+from walletlake.plans.bronze.zone import Bronze
 from walletlake.plans.lake import Lake
 from walletlake.sources.deliveries import Deliveries
 
 
+def _ingested(files: DataFrame) -> Bronze:
+    bronze = Bronze(Lake.scratch(files.sparkSession).bronze)
+    bronze.ingest(files)
+    return bronze
+
+
 def bronze_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every delivered CSV file and report what became of each."""
-    bronze = Bronze(Lake.scratch(spark).bronze)
-    bronze.ingest(Deliveries(spark, folder).landing_files())
-    return bronze.outcomes().drop("file_name", "delivery_date", "error_message")
+    outcomes = _ingested(Deliveries(spark, folder).landing_files()).outcomes()
+    return outcomes.drop("file_name", "delivery_date", "header", "error_message")
 
 
 def bronze_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Land the transaction files as text with lineage, and read all partitions back."""
-    files = Deliveries(spark, folder).landing_files()
-    bronze = Bronze(Lake.scratch(spark).bronze)
-    bronze.ingest(files.where(F.col("dataset") == TRANSACTIONS.name))
-    stored = bronze.read(TRANSACTIONS.name)
+    files = Deliveries(spark, folder).landing_files().where(F.col("dataset") == TRANSACTIONS.name)
+    stored = _ingested(files).read(TRANSACTIONS.name)
     return stored.select(*TRANSACTIONS.columns, "_source_file", "_batch_id", "ingestion_date")
 
 
+def bronze_header_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the accepted files with missing, unknown or reordered columns, which fail no ingestion."""
+    return header_drift(_ingested(Deliveries(spark, folder).landing_files()))
+
+
 def bronze_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a recovery: stop half-way, resume, run once more, and list what bronze holds."""
     files = Deliveries(spark, folder).landing_files()

@@ -32,7 +32,8 @@ _ADDED_COLUMNS = (
 )
 _LOG_SCHEMA = (
     "file_id bigint, batch_id string, dataset string, file_name string, delivery_date date, "
-    "status string, failure string, error_message string, rows_read bigint, output_partition string"
+    "header array<string>, status string, failure string, error_message string, rows_read bigint, "
+    "output_partition string"
 )
 
 
@@ -126,37 +127,10 @@ def _log_entries(files: DataFrame) -> DataFrame:
         "dataset",
         "file_name",
         "delivery_date",
+        F.when(accepted, F.col("header")).alias("header"),
         F.when(accepted, "SUCCESS").otherwise("FAILED").alias("status"),
         "failure",
         "error_message",
         "rows_read",
         F.when(accepted, partition).alias("output_partition"),
     ).hint("rebalance")
-
-
-def inventory(bronze: Bronze) -> DataFrame:
-    """Count the batches and records that are stored for each dataset and day."""
-    return (
-        bronze.lineage()
-        .groupBy("dataset", "ingestion_date")
-        .agg(F.count_distinct("_batch_id").alias("batches"), F.count("*").alias("row_count"))
-    )
-
-
-def batch_summary(bronze: Bronze) -> DataFrame:
-    """Set each batch's logged files beside its stored records. It fails if any of its files did."""
-    failed = F.col("status") == "FAILED"
-    files = bronze.outcomes().groupBy("batch_id").agg(
-        F.count_if(~failed).alias("files_ingested"),
-        F.count_if(failed).alias("files_failed"),
-        F.sort_array(F.collect_set(F.when(failed, F.col("dataset")))).alias("failed_datasets"),
-    )
-    stored = bronze.lineage().groupBy(F.col("_batch_id").alias("batch_id")).count()
-    return files.join(stored, "batch_id", "left").select(
-        "batch_id",
-        "files_ingested",
-        "files_failed",
-        F.coalesce("count", F.lit(0)).alias("rows_stored"),
-        "failed_datasets",
-        F.when(F.col("files_failed") > 0, "FAILED").otherwise("SUCCESS").alias("status"),
-    )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from walletlake.functions.measures import total
 from walletlake.functions.times import utc_day
 from walletlake.operators.history import occupancy
 from walletlake.operators.joins import balanced_join, holds_at
 from walletlake.plans.gold.star import FACT_KEYS
+from walletlake.plans.vocabulary import succeeded
 from walletlake.runtime import reusable
 
 
@@ -98,3 +100,20 @@ def calendar_coverage(calendar: DataFrame, transactions: DataFrame) -> DataFrame
         F.col("year").isNotNull().alias("in_calendar"),
         F.coalesce("count", F.lit(0)).alias("transactions"),
     )
+
+
+def unregistered_senders(transactions: DataFrame, versions: DataFrame) -> DataFrame:
+    """Total, by currency, the successes of each sender whose number no customer version has ever held."""
+    senders = (
+        transactions.where(succeeded() & F.col("sender_msisdn").isNotNull())
+        .groupBy(F.col("sender_msisdn").alias("msisdn"), "currency")
+        .agg(
+            F.count("*").alias("transactions"),
+            total("amount").alias("total_amount"),
+            F.min("initiated_at").alias("first_at"),
+            F.max("initiated_at").alias("last_at"),
+        )
+    )
+    # Spark would move an anti join below the grouping, where a hot sender is not yet reduced.
+    registered = versions.select("msisdn", F.lit(True).alias("is_registered")).distinct()
+    return senders.join(registered, "msisdn", "left").where(F.isnull("is_registered")).select(senders.columns)

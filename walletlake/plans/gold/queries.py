@@ -112,3 +112,9 @@ def dim_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Build the date dimension and show its silent days and the transaction days that it lacks."""
     calendar = _stored("dim_date", star.date_dimension(spark, CALENDAR_START, CALENDAR_END))
     return audit.calendar_coverage(calendar, open_layers(spark, folder).transactions())
+
+
+def unregistered_wallets(spark: SparkSession, folder: str) -> DataFrame:
+    """List the wallets that move money but appear in no customer record, so that they can be verified."""
+    layers = open_layers(spark, folder)
+    return audit.unregistered_senders(layers.transactions(), layers.customer_versions())

@@ -29,7 +29,8 @@ def in_reporting_currency(transactions: DataFrame, rates: DataFrame) -> DataFram
         F.lead("rate_date").over(Window.orderBy("rate_date")).alias("valid_to"),
         "exchange_rate",
     )
-    months = F.sequence(F.trunc("valid_from", "month"), F.coalesce("valid_to", "valid_from"), F.expr("interval 1 month"))
+    last_day = F.coalesce("valid_to", "valid_from")
+    months = F.sequence(F.trunc("valid_from", "month"), last_day, F.expr("interval 1 month"))
     day, currency = utc_day("initiated_at"), F.col("currency")
     last_rate_day = rates.agg(F.max("rate_date")).first()[0]
     month = F.when(currency == "GNF", F.trunc(F.least(day, F.lit(last_rate_day)), "month"))

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletlake.datasets import TRANSACTIONS
+from walletlake.datasets import OPERATORS, TRANSACTIONS, Dataset
 from walletlake.functions.measures import percent, total
-from walletlake.functions.times import utc_day
+from walletlake.functions.times import day_start, utc_day
 from walletlake.operators.dedup import keep_latest_with
 from walletlake.operators.frames import as_rows, labelled, union_all
+from walletlake.operators.history import to_versions
+from walletlake.operators.joins import point_in_time_join
 from walletlake.operators.rules import passes
-from walletlake.plans.silver.cleaning import current_versions, keyed, parsed, typed
+from walletlake.plans.silver.cleaning import current_versions, keyed, parsed, readers, typed
 from walletlake.plans.silver.validation import (
     QUARANTINE,
     REASONS,
@@ -119,3 +121,53 @@ def arrival_lags(raw: DataFrame, registry: Registry) -> DataFrame:
         .agg(F.count("*").alias("transactions"))
         .withColumn("arrived_share", arrived / F.sum("transactions").over(operator))
     )
+
+
+def parse_losses(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Count the delivered values that typing turns into null, by column and shape of the text.
+
+    A shape has ``9`` for each run of digits and ``a`` for each run of ASCII letters, so that one faulty
+    export format shows as one row.
+    """
+    unreadable = as_rows(
+        {"column_name": name, "text": F.when(read(F.col(name)).isNull(), F.col(name))}
+        for name, read in readers(dataset).items()
+    )
+    shape = F.regexp_replace(F.regexp_replace("text", "[0-9]+", "9"), "[A-Za-z]+", "a")
+    return (
+        raw.select("delivery_date", unreadable)
+        .where(F.col("text").isNotNull())
+        .groupBy("column_name", shape.alias("text_shape"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("text").alias("example"),
+            F.min("delivery_date").alias("first_delivery"),
+            F.max("delivery_date").alias("last_delivery"),
+        )
+    )
+
+
+def verdicts_of_the_time(cleaned: DataFrame, raw_operators: DataFrame) -> DataFrame:
+    """List the transactions that the daily limit of their own time judges otherwise than today's.
+
+    Cleaning applies each operator's latest limit to all its history. Here a limit holds from the start
+    of the day on which it was delivered; transactions before the first delivery are not listed.
+    """
+    states = current_versions(raw_operators, OPERATORS, per=["delivery_date"]).select(
+        OPERATORS.key,
+        F.col("transaction_limit_daily").alias("limit_then"),
+        day_start("delivery_date").alias("valid_from"),
+    )
+    limits = to_versions(states, OPERATORS.key, ["limit_then"])
+    described = ["transaction_id", OPERATORS.key, "initiated_at", "amount", "layer"]
+    limit_now = F.col("transaction_limit_daily").alias("limit_now")
+    rows = keyed(cleaned, TRANSACTIONS).select(*described, limit_now)
+
+    def exceeds(limit: str) -> Column:
+        return F.coalesce(F.col("amount") > F.col(limit), F.lit(False))
+
+    return (
+        point_in_time_join(rows, limits, OPERATORS.key, "initiated_at", "inner")
+        .where(exceeds("limit_then") != exceeds("limit_now"))
+        .select(*described, "limit_then", "limit_now")
+    )

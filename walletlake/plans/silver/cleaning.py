@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.datasets import Dataset
@@ -13,15 +13,19 @@ from walletlake.functions.parsing import as_date, as_number, as_time
 from walletlake.operators.dedup import keep_latest, keep_latest_with
 
 
-def parsed(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Read the numbers, dates and times among the columns. Unreadable text becomes null."""
-    readers = {
+def readers(dataset: Dataset) -> dict[str, Callable[[Column], Column]]:
+    """Map each column that is not text to the function that reads it."""
+    return {
         **dict.fromkeys(dataset.numbers, as_number),
         **dict.fromkeys(dataset.dates, as_date),
         **dict.fromkeys(dataset.times, as_time),
     }
+
+
+def parsed(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Read the numbers, dates and times among the columns. Unreadable text becomes null."""
     return raw.withColumns(
-        {name: read(F.col(name)) for name, read in readers.items() if name in raw.columns}
+        {name: read(F.col(name)) for name, read in readers(dataset).items() if name in raw.columns}
     )
 
 

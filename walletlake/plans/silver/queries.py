@@ -13,6 +13,7 @@ from walletlake.datasets import (
     TRANSACTIONS,
     Dataset,
 )
+from walletlake.operators.frames import labelled
 from walletlake.plans.lake import Lake
 from walletlake.plans.layers import open_layers
 from walletlake.plans.periods import RUN_DATE
@@ -114,3 +115,15 @@ def late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how late each operator's transactions arrive, to choose how far back to reprocess."""
     layers = open_layers(spark, folder)
     return audit.arrival_lags(layers.raw_for(TRANSACTIONS, "operator_code"), layers.registry())
+
+
+def silver_parse_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which spellings of numbers, dates and times are lost in typing, which no rule reports."""
+    raw = open_layers(spark, folder).raw
+    return labelled("dataset", {each.name: audit.parse_losses(raw(each), each) for each in DATASETS})
+
+
+def limit_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """List the transactions that pass or break the daily limit only because it changed after them."""
+    layers = open_layers(spark, folder)
+    return audit.verdicts_of_the_time(layers.cleaned(TRANSACTIONS, "initiated_at"), layers.raw(OPERATORS))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlake.datasets import TRANSACTIONS
-from walletlake.plans.bronze.zone import Bronze, batch_summary
+from walletlake.plans.bronze.reports import batch_summary
+from walletlake.plans.bronze.zone import Bronze
 from walletlake.plans.gold.snapshot import TRACKED, read_snapshot
 from walletlake.plans.lake import Lake
 from walletlake.plans.layers import open_layers
