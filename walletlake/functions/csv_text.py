@@ -7,6 +7,8 @@ ordinary character.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +26,14 @@ _EMPTY_LINES = r"(?:\A\uFEFF)?+(?:\r?\n)*+"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
+@cache
+def text_array(texts: tuple[str, ...]) -> Column:
+    """Return constant texts as one array. It is built once, since each item costs a call into the JVM."""
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def is_blank(text: Column) -> Column:
+    """Test for a text of nothing but empty lines."""
     return text.rlike(rf"\A{_EMPTY_LINES}\z")
 
 
@@ -60,4 +69,4 @@ def fields(record: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """Return a field's exact text, or null if it spells "no value"."""
-    return F.when(~field.isin(*NULL_TOKENS), field)
+    return F.when(~F.array_contains(text_array(NULL_TOKENS), field), field)

@@ -24,8 +24,13 @@ def day_start(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _DAY_SECONDS)
 
 
+def day_number(instant: Column | str) -> Column:
+    """Count the days since 1970. Unlike a date, the day before year 1 can then reach Python too."""
+    return F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int")
+
+
 def utc_day(instant: Column | str) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
+    return F.date_from_unix_date(day_number(instant))
 
 
 def utc_month(instant: Column | str) -> Column:

@@ -20,6 +20,11 @@ from walletlake.runtime import small_frame
 _IDENTITY = ("table_name", "column_name", "test_kind")
 
 
+def _as_literal(text: Column) -> Column:
+    quote = F.lit("'")
+    return F.coalesce(F.concat(quote, F.replace(text, quote, F.lit("''")), quote), F.lit("NULL"))
+
+
 @dataclass(frozen=True)
 class Values:
     """Some columns of a table, in the rows that meet the SQL condition ``where``."""
@@ -30,9 +35,9 @@ class Values:
 
     @property
     def text(self) -> Column:
-        """The value as text. A combination is never null, so its nulls equal each other."""
+        """The value as text. A combination is spelt like ``'a', NULL``, so its nulls equal each other."""
         parts = [F.col(name).cast("string") for name in self.columns]
-        return parts[0] if len(parts) == 1 else F.to_json(F.array(*parts))
+        return parts[0] if len(parts) == 1 else F.concat_ws(", ", *map(_as_literal, parts))
 
 
 @dataclass(frozen=True)

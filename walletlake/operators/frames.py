@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +28,7 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> list[date | None]:
+def distinct_days(rows: DataFrame, day: Column | str) -> list:
     """Fetch the days that occur, ascending with null last. The calendar bounds their number."""
     days = [row[0] for row in rows.select(day).distinct().collect()]
     return sorted(days, key=lambda value: (value is None, value))

@@ -21,7 +21,7 @@ def _ingested(files: DataFrame) -> Bronze:
 def bronze_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest every delivered CSV file and report what became of each."""
     outcomes = _ingested(Deliveries(spark, folder).landing_files()).outcomes()
-    return outcomes.drop("file_name", "delivery_date", "header", "error_message")
+    return outcomes.drop("file_name", "delivery_date", "unusual_header", "error_message")
 
 
 def bronze_transactions(spark: SparkSession, folder: str) -> DataFrame:

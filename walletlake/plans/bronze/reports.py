@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlake.datasets import DATASETS
 from walletlake.plans.bronze.zone import Bronze
+from walletlake.sources.csv_files import usual_header
 
 
 def inventory(bronze: Bronze) -> DataFrame:
@@ -39,14 +39,13 @@ def batch_summary(bronze: Bronze) -> DataFrame:
 
 def header_drift(bronze: Bronze) -> DataFrame:
     """Group the accepted files whose header is not their dataset's by the way in which it differs."""
-    header, dataset = F.col("header"), F.col("dataset")
-    expected = F.coalesce(*[F.when(dataset == each.name, F.lit(list(each.columns))) for each in DATASETS])
+    header, expected = F.col("unusual_header"), usual_header()
     is_reordered = F.array_intersect(header, expected) != F.array_intersect(expected, header)
     return (
         bronze.outcomes()
         .where(header != expected)
         .groupBy(
-            dataset,
+            "dataset",
             F.array_except(expected, header).alias("missing_columns"),
             F.array_sort(F.array_except(header, expected)).alias("unknown_columns"),
             is_reordered.alias("is_reordered"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from walletlake.datasets import DATASETS, Dataset
 from walletlake.operators.frames import labelled
-from walletlake.runtime import batched_listing, concurrently, materialize, small_frame
+from walletlake.runtime import batched_listing, concurrently, materialize, scratch_scope, small_frame
 from walletlake.sources.csv_files import read_columns, split_records
 from walletlake.sources.csv_folders import scan_records
 from walletlake.sources.folders import Folder
@@ -32,8 +32,8 @@ _ADDED_COLUMNS = (
 )
 _LOG_SCHEMA = (
     "file_id bigint, batch_id string, dataset string, file_name string, delivery_date date, "
-    "header array<string>, status string, failure string, error_message string, rows_read bigint, "
-    "output_partition string"
+    "unusual_header array<string>, status string, failure string, error_message string, "
+    "rows_read bigint, output_partition string"
 )
 
 
@@ -63,18 +63,9 @@ class Bronze:
         """
         pending = files.join(self.outcomes().select("file_id"), "file_id", "left_anti")
         take_apart = scan_records if "path" in files.columns else split_records
-        records = materialize(take_apart(pending), partition_by=["dataset"])
-        per_file = records.where(F.col("record").isNull())
-        datasets = per_file.groupBy("dataset").agg(F.sum("rows_read")).collect()
-        if not datasets:
-            return
-        load, now = uuid.uuid4().hex, datetime.now(timezone.utc).isoformat()
-        concurrently(
-            files.sparkSession,
-            lambda name: self._append(records, name, load, now),
-            [name for name, rows_read in datasets if rows_read],
-        )
-        self._log.append(_log_entries(per_file), load)
+        if not pending.select("file_id").isEmpty():
+            with scratch_scope(files.sparkSession):
+                self._store(materialize(take_apart(pending), partition_by=["dataset"]))
 
     def read(self, dataset: str, loads: Sequence[str] | None = None) -> DataFrame:
         """Read all partitions of a dataset, from all finished loads or from the given ones."""
@@ -94,15 +85,24 @@ class Bronze:
 
     def lineage(self) -> DataFrame:
         """Return the ``dataset``, ``ingestion_date`` and lineage of every stored record."""
-        stored = self.outcomes().where(F.col("status") == "SUCCESS").select("dataset").distinct()
-        names = [row.dataset for row in stored.collect()] or [DATASETS[0].name]
-        columns = ["ingestion_date", *LINEAGE]
-        return labelled("dataset", {name: self.read(name).select(columns) for name in names})
+        names = _datasets_with_records(self.outcomes()) or [DATASETS[0].name]
+        columns, loads = ["ingestion_date", *LINEAGE], self.loads()
+        return labelled("dataset", {name: self.read(name, loads).select(columns) for name in names})
 
     def _dataset_folder(self, dataset: str) -> Folder:
         """The name comes from the data, so it is escaped and cannot point outside the zone."""
         return self.folder / (quote(dataset, safe="").replace(".", "%2E") or "%")
 
+    def _store(self, records: DataFrame) -> None:
+        per_file = records.where(F.col("record").isNull())
+        load, now = uuid.uuid4().hex, datetime.now(timezone.utc).isoformat()
+        concurrently(
+            records.sparkSession,
+            lambda name: self._append(records, name, load, now),
+            _datasets_with_records(per_file),
+        )
+        self._log.append(_log_entries(per_file), load)
+
     def _append(self, records: DataFrame, dataset: str, load: str, now: str) -> None:
         rows = read_columns(
             records.where(F.col("dataset") == dataset),
@@ -118,6 +118,11 @@ class Bronze:
         writer.parquet(self._dataset_folder(dataset).path)
 
 
+def _datasets_with_records(files: DataFrame) -> list[str]:
+    accepted = files.where(F.col("failure").isNull())
+    return [row.dataset for row in accepted.select("dataset").distinct().collect()]
+
+
 def _log_entries(files: DataFrame) -> DataFrame:
     accepted = F.col("failure").isNull()
     partition = F.concat_ws("/ingestion_date=", "dataset", F.col("delivery_date").cast("string"))
@@ -127,7 +132,7 @@ def _log_entries(files: DataFrame) -> DataFrame:
         "dataset",
         "file_name",
         "delivery_date",
-        F.when(accepted, F.col("header")).alias("header"),
+        F.when(accepted, F.col("unusual_header")).alias("unusual_header"),
         F.when(accepted, "SUCCESS").otherwise("FAILED").alias("status"),
         "failure",
         "error_message",

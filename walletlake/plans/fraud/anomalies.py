@@ -10,8 +10,11 @@ from walletlake.operators.frames import union_all
 from walletlake.operators.joins import balanced_join
 from walletlake.plans.fraud.mirrors import mirrored
 from walletlake.plans.fraud.velocity import in_bursts
+from walletlake.plans.lake import Lake
 from walletlake.plans.silver.validation import QUARANTINE, REASONS, SILVER
-from walletlake.runtime import reusable
+from walletlake.runtime import reusable, scratch_scope
+
+ANOMALY_FACT = "fact_anomaly"
 
 
 def anomaly_fact(cleaned: DataFrame, dim_operator: DataFrame) -> DataFrame:
@@ -35,3 +38,11 @@ def anomaly_fact(cleaned: DataFrame, dim_operator: DataFrame) -> DataFrame:
         "sender_msisdn",
         "amount",
     )
+
+
+def build_anomaly_fact(lake: Lake, cleaned: DataFrame, dim_operator: DataFrame) -> DataFrame:
+    """Replace the gold table of anomalies and return it."""
+    table = lake.gold(ANOMALY_FACT)
+    with scratch_scope(lake.spark):
+        table.replace(anomaly_fact(cleaned, dim_operator))
+    return table.read()

@@ -41,10 +41,9 @@ def velocity_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     """Build the gold table of transactions that were rejected, mirrored or part of a burst."""
-    layers, table = open_layers(spark, folder), Lake.scratch(spark).gold("fact_anomaly")
+    layers = open_layers(spark, folder)
     cleaned = layers.cleaned(TRANSACTIONS, "initiated_at")
-    table.replace(anomalies.anomaly_fact(cleaned, layers.dim_operator()))
-    return table.read()
+    return anomalies.build_anomaly_fact(Lake.scratch(spark), cleaned, layers.dim_operator())
 
 
 def daily_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,10 @@ from walletlake.plans.gold import star
 from walletlake.plans.gold.snapshot import read_snapshot
 from walletlake.plans.lake import Lake
 from walletlake.plans.periods import CALENDAR_END, CALENDAR_START
-from walletlake.runtime import concurrently
+from walletlake.runtime import concurrently, scratch_scope
 
 FACT = "fact_transaction"
+STAR_TABLES = ("dim_customer", "dim_agent", "dim_operator", "dim_date", FACT)
 TEST_RESULTS = "gold_tests"
 
 _IDENTIFIERS = (
@@ -61,9 +62,9 @@ def build_star(
         "dim_operator": lambda: star.operator_dimension(staging[OPERATORS]),
         "dim_date": lambda: star.date_dimension(lake.spark, *calendar),
     }
-    concurrently(lake.spark, lambda name: lake.gold(name).replace(dimensions[name]()), dimensions)
-    fact = star.transaction_fact(staging[TRANSACTIONS], star.Dimensions.stored(lake))
-    lake.gold(FACT).replace(fact)
+    with scratch_scope(lake.spark):
+        concurrently(lake.spark, lambda name: lake.gold(name).replace(dimensions[name]()), dimensions)
+        lake.gold(FACT).replace(star.transaction_fact(staging[TRANSACTIONS], star.Dimensions.stored(lake)))
 
 
 def table_summary(lake: Lake) -> DataFrame:
@@ -94,7 +95,6 @@ def table_summary(lake: Lake) -> DataFrame:
 
 def run_tests(lake: Lake) -> DataFrame:
     """Run every test on the stored star schema, store the verdicts and return them."""
-    names = {values.table for test in GOLD_TESTS for values in (test.subject, test.domain)}
     results = lake.report(TEST_RESULTS)
-    results.replace(verdicts({name: lake.gold(name).read() for name in names}, GOLD_TESTS))
+    results.replace(verdicts({name: lake.gold(name).read() for name in STAR_TABLES}, GOLD_TESTS))
     return results.read()

@@ -17,6 +17,7 @@ from walletlake.plans.silver.validation import Registry
 from walletlake.runtime import materialize
 
 _ID = [TRANSACTIONS.key]
+_DAY = "transaction_date"
 
 
 def _facts(raw: DataFrame, registry: Registry, dimensions: Dimensions) -> DataFrame:
@@ -38,33 +39,38 @@ def refresh_fact(
     those of the stored facts: a new version or agent renumbers the keys and calls for a full load.
     """
     table = lake.fact_by_day()
+    table.lay_out()
     before = table.read()
     is_new = F.col("delivery_date") > loaded_through
     mentioned = materialize(raw.where(is_new).select(_ID).distinct())
     earlier = balanced_join(raw.where(~is_new), mentioned, _ID, "left_semi")
-    fresh = _facts(union_all([raw.where(is_new), earlier]), registry, dimensions)
-    stale = balanced_join(before, mentioned, _ID, "left_semi")
-    changes = materialize(
-        union_all([fresh.withColumn("change", F.lit(1)), stale.withColumn("change", F.lit(-1))])
-        .groupBy(before.columns)
-        .agg(F.sum("change").alias("change"))
-        .where(F.col("change") != 0)
+    added, removed = _differences(
+        _facts(union_all([raw.where(is_new), earlier]), registry, dimensions),
+        balanced_join(before, mentioned, _ID, "left_semi"),
     )
-    added, removed = (changes.where(sign).drop("change") for sign in ("change > 0", "change < 0"))
-    if days := distinct_days(changes, "transaction_date"):
+    # As text, because an offset can carry a time past the last day that Python knows.
+    if days := distinct_days(union_all([added, removed]), F.col(_DAY).cast("string")):
         row_key = F.struct(*_ID, "customer_key").alias("row_key")
         rewritten = table.read(days).select("*", row_key)
         kept = rewritten.join(removed.select(row_key), "row_key", "left_anti").drop("row_key")
         table.replace_partitions(kept.unionByName(added), days)
+    return _daily_counts(rows_before=before, rows_after=table.read(), rows_added=added, rows_removed=removed)
+
+
+def _differences(fresh: DataFrame, stale: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the rows that only ``fresh`` has and those that only ``stale`` has, from one shuffle."""
+    changes = materialize(
+        union_all([fresh.withColumn("change", F.lit(1)), stale.withColumn("change", F.lit(-1))])
+        .groupBy(stale.columns)
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("change") != 0)
+    )
+    return changes.where("change > 0").drop("change"), changes.where("change < 0").drop("change")
+
 
-    counted = {
-        "rows_before": before,
-        "rows_after": table.read(),
-        "rows_added": added,
-        "rows_removed": removed,
-    }
+def _daily_counts(**counted: DataFrame) -> DataFrame:
     return (
-        labelled("kind", {kind: rows.select("transaction_date") for kind, rows in counted.items()})
-        .groupBy("transaction_date")
+        labelled("kind", {kind: rows.select(_DAY) for kind, rows in counted.items()})
+        .groupBy(_DAY)
         .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in counted])
     )

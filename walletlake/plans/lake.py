@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from walletlake.datasets import TRANSACTIONS, Dataset
 from walletlake.runtime import scratch_folder
 from walletlake.sources.folders import Folder
-from walletlake.sources.tables import Table
+from walletlake.sources.tables import Table, find_tables
 
 
 @dataclass(frozen=True)
@@ -66,3 +66,7 @@ class Lake:
     def stream(self, name: str) -> Folder:
         """The checkpoint and the tables of one streaming job, which must be kept together."""
         return self.root / "streams" / name
+
+    def tables(self) -> dict[str, Table]:
+        """Return every table that has been written, by its path in the lake."""
+        return {**find_tables(self.root, "*/*"), **find_tables(self.root, "streams/*/*")}

@@ -69,6 +69,19 @@ def column_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("inferred_type", inferred).drop("integers")
 
 
+def with_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Read as numbers or as times those of the text ``columns`` in which every value is one.
+
+    This is for a first look at a file. Phone numbers pass for numbers, so leave them out of ``columns``.
+    """
+    readings = {}
+    for found in column_types(rows, columns).where("filled_values > 0").collect():
+        if found.filled_values in (found.number_values, found.time_values):
+            read = as_number if found.number_values else as_time
+            readings[found.column_name] = read(F.col(found.column_name))
+    return rows.withColumns(readings)
+
+
 def missing_values(rows: DataFrame) -> DataFrame:
     """Rank the columns that miss at least 0.005% of their values."""
     counts = rows.agg(

@@ -22,7 +22,7 @@ from walletlake.plans.silver.validation import (
     key_rules,
     with_verdict,
 )
-from walletlake.runtime import concurrently
+from walletlake.runtime import concurrently, scratch_scope
 
 RawReader = Callable[[Dataset], DataFrame]
 
@@ -47,11 +47,12 @@ def build_silver(
 
     ``loads`` names the increments that the raw data holds, so that a later merge skips them.
     """
-    concurrently(
-        lake.spark,
-        lambda dataset: lake.cleaned(dataset).replace(clean(read_raw, dataset, run_date), *loads),
-        datasets,
-    )
+
+    def rebuild(dataset: Dataset) -> None:
+        lake.cleaned(dataset).replace(clean(read_raw, dataset, run_date), *loads)
+
+    with scratch_scope(lake.spark):
+        concurrently(lake.spark, rebuild, datasets)
 
 
 def quarantine_columns(dataset: Dataset) -> list[str]:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,10 @@ from walletlake.functions.msisdn import normalize_msisdn
 from walletlake.functions.parsing import as_date, as_number, as_time
 from walletlake.operators.dedup import keep_latest, keep_latest_with
 
+Reader = Callable[[Column], Column]
 
-def readers(dataset: Dataset) -> dict[str, Callable[[Column], Column]]:
+
+def readers(dataset: Dataset) -> dict[str, Reader]:
     """Map each column that is not text to the function that reads it."""
     return {
         **dict.fromkeys(dataset.numbers, as_number),
@@ -22,17 +25,24 @@ def readers(dataset: Dataset) -> dict[str, Callable[[Column], Column]]:
     }
 
 
+@cache
+def _reading(read: Reader, name: str) -> Column:
+    """Building one of these takes hundreds of calls into the JVM, too many to repeat per increment."""
+    return read(F.col(name))
+
+
+def _read_with(raw: DataFrame, wanted: Mapping[str, Reader]) -> DataFrame:
+    return raw.withColumns({name: _reading(wanted[name], name) for name in raw.columns if name in wanted})
+
+
 def parsed(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Read the numbers, dates and times among the columns. Unreadable text becomes null."""
-    return raw.withColumns(
-        {name: read(F.col(name)) for name, read in readers(dataset).items() if name in raw.columns}
-    )
+    return _read_with(raw, readers(dataset))
 
 
 def typed(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Parse the columns and normalise the phone numbers."""
-    phones = [name for name in dataset.phones if name in raw.columns]
-    return parsed(raw, dataset).withColumns({name: normalize_msisdn(F.col(name)) for name in phones})
+    return _read_with(raw, {**readers(dataset), **dict.fromkeys(dataset.phones, normalize_msisdn)})
 
 
 def _keys(dataset: Dataset) -> list[str]:

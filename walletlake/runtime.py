@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ Result = TypeVar("Result")
 _COSTLY_STEP = re.compile(r"^\W*(Aggregate|Deduplicate|Join|Repartition|Sort|Window)", re.MULTILINE)
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = threading.Lock()
+_scope_folder: ContextVar[Folder | None] = ContextVar("scope_folder", default=None)
 
 
 def build_session(
@@ -43,20 +45,33 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return Folder(spark, root)
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="walletlake-"))
-    return context.getCheckpointDir()
+    return Folder(spark, context.getCheckpointDir())
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application exits."""
-    return Folder(spark, _shared_root(spark)).make_temporary(f"walletlake-{uuid.uuid4().hex}")
+    return _shared_root(spark).make_temporary()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the rows that are materialized in this block a folder that goes away when it ends.
+
+    A job that has stored its result needs them no longer, and a stream would pile them up for ever.
+    """
+    with _shared_root(spark).temporary() as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 @contextmanager
@@ -82,7 +97,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint()``
     it also lets later steps prune columns and know the true size of the rows.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
+    parent = _scope_folder.get() or scratch_folder(rows.sparkSession)
+    path = (parent / uuid.uuid4().hex).path
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -105,7 +121,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def shuffle_width(spark: SparkSession) -> int:
     """Return the number of tasks that a shuffle feeds."""
-    return spark._jconf.numShufflePartitions()
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
@@ -115,10 +131,10 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str | Struct
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` on every item at once, so that small tables do not wait for large ones."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
+        ]
         return [future.result() for future in running]

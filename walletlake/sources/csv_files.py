@@ -7,11 +7,12 @@ order, so the files are taken apart with expressions instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletlake.datasets import DATASETS
 from walletlake.functions import csv_text
 
 # What can be wrong with a file, in order of precedence: its failure code and its message.
@@ -42,8 +43,20 @@ def verdict(rows_read: Column, **problems: Column) -> Column:
     return F.coalesce(*failures, outcome(None, F.lit(None), rows_read))
 
 
+def usual_header() -> Column:
+    """Return the columns that a file of its ``dataset`` should have; null for an unknown dataset."""
+    return F.coalesce(
+        *[F.when(F.col("dataset") == each.name, csv_text.text_array(each.columns)) for each in DATASETS]
+    )
+
+
+def unusual_header() -> Column:
+    """Return a file's ``header`` unless it is the usual one, which its records need not carry along."""
+    return F.when(~F.col("header").eqNullSafe(usual_header()), F.col("header"))
+
+
 def split_records(files: DataFrame) -> DataFrame:
-    """Replace the ``content`` of small files by their ``header``, their verdict and each ``record``.
+    """Replace the ``content`` of small files by their verdict, ``unusual_header`` and each ``record``.
 
     Every file gives one row without a record; a failed file gives no other.
     """
@@ -63,39 +76,43 @@ def split_records(files: DataFrame) -> DataFrame:
         files.withColumn("_records", F.when(F.is_valid_utf8(text), csv_text.records(text)))
         .withColumn("header", csv_text.fields(F.get(found, 0)))
         .withColumn("_fits", F.when(width > 0, csv_text.fits_width(text, width)).otherwise(False))
-        .withColumn("_verdict", judged)
+        .withColumns({"_verdict": judged, "unusual_header": unusual_header()})
         .select("*", "_verdict.*", F.posexplode_outer(accepted).alias("_position", "record"))
         .withColumn("record", F.when(F.col("_position") > 0, F.col("record")))
-        .drop("content", "_records", "_fits", "_verdict", "_position")
+        .drop("content", "header", "_records", "_fits", "_verdict", "_position")
     )
 
 
-def read_columns(records: DataFrame, columns: Sequence[str], *carried: Column) -> DataFrame:
-    """Turn each ``record`` into text ``columns``, followed by ``carried``.
+def _value_at(position: Column) -> Column:
+    return csv_text.field_value(F.get("_fields", position))
+
+
+@cache
+def _expected_value(index: int) -> Column:
+    return _value_at(F.coalesce(F.get("_positions", index), F.lit(index)))
 
-    Columns are matched by ``header`` name, the first if it repeats, and are null where a file or a
-    record lacks them. Whatever else a file holds is kept in ``_extra_fields``.
-    """
-    header, positions = F.col("header"), F.col("_positions")
 
-    def value(position: Column) -> Column:
-        return csv_text.field_value(F.get("_fields", position))
+def read_columns(records: DataFrame, columns: tuple[str, ...], *carried: Column) -> DataFrame:
+    """Turn each ``record`` of one dataset into its text ``columns``, followed by ``carried``.
 
-    expected = F.lit(list(columns)).cast("array<string>")
-    in_order = F.lit(list(range(len(columns)))).cast("array<int>")
-    looked_up = F.transform(expected, lambda name: (F.array_position(header, name) - 1).cast("int"))
-    others = F.array_except(F.sequence(F.lit(0), F.size(header) - 1), positions)
+    Columns are matched by header name, the first if it repeats, and are null where a file or a record
+    lacks them. Whatever else a file holds is kept in ``_extra_fields``.
+    """
+    header = F.col("unusual_header")
+    positions = F.transform(
+        csv_text.text_array(columns), lambda name: (F.array_position(header, name) - 1).cast("int")
+    )
+    others = F.array_except(F.sequence(F.lit(0), F.array_size(header) - 1), "_positions")
     extra = F.transform(
-        others, lambda at: F.struct(F.get(header, at).alias("name"), value(at).alias("value"))
+        others, lambda at: F.struct(F.get(header, at).alias("name"), _value_at(at).alias("value"))
     )
     return (
         records.where(F.col("record").isNotNull())
         .withColumn("_fields", csv_text.fields(F.col("record")))
-        .withColumn("_is_usual", header == expected)
-        .withColumn("_positions", F.when(F.col("_is_usual"), in_order).otherwise(looked_up))
+        .withColumn("_positions", F.when(header.isNotNull(), positions))
         .select(
-            *[value(positions[index]).alias(name) for index, name in enumerate(columns)],
-            F.when(~F.col("_is_usual") & (F.size(others) > 0), extra).alias("_extra_fields"),
+            *[_expected_value(index).alias(name) for index, name in enumerate(columns)],
+            F.when(F.array_size(others) > 0, extra).alias("_extra_fields"),
             *carried,
         )
     )

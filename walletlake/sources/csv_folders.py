@@ -18,10 +18,10 @@ from walletlake.operators.frames import union_all
 from walletlake.operators.joins import balanced_join
 from walletlake.operators.ordered import running_totals
 from walletlake.runtime import materialize, small_frame
-from walletlake.sources.csv_files import verdict
+from walletlake.sources.csv_files import unusual_header, verdict
 from walletlake.sources.folders import Folder
 
-_LINES = "file_id bigint, block bigint, line bigint, text string"
+_LINES = "file_id bigint, block bigint, line bigint, text string, ends_in_return boolean"
 _ORDER = ["block", "line"]
 
 
@@ -61,8 +61,8 @@ def scan_records(files: DataFrame) -> DataFrame:
     )
     judged = materialize(
         files.join(shapes, "file_id", "left")
-        .withColumn("verdict", outcome)
-        .select(*files.drop("path").columns, "header", "header_place", "verdict.*")
+        .withColumns({"verdict": outcome, "unusual_header": unusual_header()})
+        .select(*files.drop("path").columns, "unusual_header", "header_place", "verdict.*")
     )
     accepted = balanced_join(
         records.select("file_id", text.alias("record"), place.alias("place")),
@@ -79,7 +79,8 @@ def _read_lines(files: DataFrame) -> DataFrame:
     place = [F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
     parts = [small_frame(spark, [], _LINES)]
     for file_id, path in files.select("file_id", "path").dropna().collect():
-        lines = spark.read.text(path, lineSep="\n").select(F.lit(file_id), *place, "value")
+        ends_in_return = F.lit(Folder(spark, path).last_byte() == b"\r")
+        lines = spark.read.text(path, lineSep="\n").select(F.lit(file_id), *place, "value", ends_in_return)
         parts.append(lines.toDF(*parts[0].columns))
     return union_all(parts)
 
@@ -117,20 +118,26 @@ def _lines_with_state(lines: DataFrame) -> DataFrame:
         )
     )
     file = Window.partitionBy("file_id")
-    blocks = lines.groupBy("file_id", "block").agg(*[F.max_by(e, "line").alias(e) for e in effects])
+    blocks = lines.groupBy("file_id", "block").agg(
+        F.max("line").alias("last_line"), *[F.max_by(name, "line").alias(name) for name in effects]
+    )
     blocks = _composed(blocks, file.orderBy("block")).select(
         "file_id",
         "block",
         F.lag("if_outside", default=False).over(file.orderBy("block")).alias("entered_inside"),
         F.max_by("if_outside", "block").over(file).alias("is_unclosed"),
+        F.max_by("last_line", "block").over(file).alias("last_line"),
     )
     entered = F.col("entered_inside")
 
     def state(effect: Column) -> Column:
         return F.when(entered, effect["if_inside"]).otherwise(effect["if_outside"])
 
+    # A carriage return at the very end of a file is data. Doubled, it outlasts the removal of line ends.
+    ends_in_data = F.col("ends_in_return") & (F.col("line") == F.col("last_line"))
     return balanced_join(lines, blocks, ["file_id", "block"], "inner").withColumns(
         {
+            "text": F.when(ends_in_data, F.concat(text, F.lit("\r"))).otherwise(text),
             "starts_inside": F.coalesce(state(F.col("before")), entered),
             "ends_inside": state(F.struct(*effects)),
         }

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,7 +21,8 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _open(self):
+    def _open(self) -> tuple[JavaObject, JavaObject]:
+        """Return Hadoop's ``FileSystem`` and ``Path`` for this folder."""
         location = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
@@ -46,6 +50,16 @@ class Folder:
         finally:
             stream.close()
 
+    def last_byte(self) -> bytes:
+        """Return the last byte of the file at this path, or nothing if it is empty."""
+        system, location = self._open()
+        stream = system.open(location)
+        try:
+            stream.seek(max(system.getFileStatus(location).getLen() - 1, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft = self / f".{uuid.uuid4().hex}.draft"
@@ -67,12 +81,23 @@ class Folder:
         if not system.rename(location, destination):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def make_temporary(self, name: str) -> Folder:
+    def make_temporary(self) -> Folder:
         """Create a new subfolder that is removed again when the application exits."""
-        folder = self / name
+        folder = self / f"walletlake-{uuid.uuid4().hex}"
         system, location = folder._open()
         if system.exists(location):
             raise FileExistsError(folder.path)
         system.mkdirs(location)
         system.deleteOnExit(location)
         return folder
+
+    @contextmanager
+    def temporary(self) -> Iterator[Folder]:
+        """Create a new subfolder that is removed again at the end of the block."""
+        folder = self.make_temporary()
+        try:
+            yield folder
+        finally:
+            system, location = folder._open()
+            system.delete(location, True)
+            system.cancelDeleteOnExit(location)

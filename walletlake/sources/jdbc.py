@@ -6,12 +6,21 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS_PREFIX = "spark.walletlake.jdbc."
 
+_MOST_ATTEMPTS = 3
+
+
+class Counts(NamedTuple):
+    rows: int
+    nulls: int
+
 
 def _quoted(*names: str) -> str:
     return ".".join('"' + name.replace('"', '""') + '"' for name in names)
@@ -37,18 +46,10 @@ class Database:
             if (schema,) not in _listed(connection.getMetaData().getSchemas(), "TABLE_SCHEM"):
                 connection.createStatement().execute(f"CREATE SCHEMA {_quoted(schema)}")
 
-    def replace_table(self, schema: str, table: str, rows: DataFrame) -> None:
-        """Fill a side table and swap it in, so that a failure leaves the old table as it was.
-
-        A task that commits and is then run again inserts its rows twice, so the side table is
-        counted before the swap.
-        """
+    def replace_table(self, schema: str, table: str, rows: DataFrame) -> Counts:
+        """Fill a side table and swap it in, so that a failure leaves the old table as it was."""
         draft = f"{table}__loading"
-        options = {**self.properties, "batchsize": self.batch_size, "numPartitions": self.connections}
-        rows.write.options(**options).jdbc(self.url, _quoted(schema, draft), mode="overwrite")
-        loaded, expected = self.count(schema, draft)[0], rows.count()
-        if loaded != expected:
-            raise OSError(f"{schema}.{draft} received {loaded} rows instead of {expected}")
+        counts = self._fill(schema, draft, rows)
         with self._transaction() as connection:
             found = connection.getMetaData().getTables(None, schema, table, None)
             statement = connection.createStatement()
@@ -57,8 +58,9 @@ class Database:
             is_derby = self.url.startswith("jdbc:derby:")
             rename = "RENAME TABLE {} TO {}" if is_derby else "ALTER TABLE {} RENAME TO {}"
             statement.execute(rename.format(_quoted(schema, draft), _quoted(table)))
+        return counts
 
-    def count(self, schema: str, table: str, columns: Sequence[str] = ()) -> tuple[int, int]:
+    def count(self, schema: str, table: str, columns: Sequence[str] = ()) -> Counts:
         """Have the database count a table's rows, and the nulls in ``columns``."""
         nulls = " + ".join(f"CASE WHEN {_quoted(name)} IS NULL THEN 1 ELSE 0 END" for name in columns)
         with self._transaction() as connection:
@@ -66,13 +68,29 @@ class Database:
                 f"SELECT COUNT(*), SUM(CAST({nulls or 0} AS BIGINT)) FROM {_quoted(schema, table)}"
             )
             result.next()
-            return result.getLong(1), result.getLong(2)
+            return Counts(result.getLong(1), result.getLong(2))
 
     def read(self, schema: str, table: str) -> DataFrame:
+        """Read a small table back, over one connection."""
         return self.spark.read.options(**self.properties).jdbc(self.url, _quoted(schema, table))
 
+    def _fill(self, schema: str, table: str, rows: DataFrame) -> Counts:
+        """Insert the rows and count them.
+
+        A task whose executor is lost just after it commits runs again and inserts its rows twice. The
+        count shows that, and the table is then filled afresh.
+        """
+        options = {**self.properties, "batchsize": self.batch_size, "numPartitions": self.connections}
+        expected = rows.count()
+        for _ in range(_MOST_ATTEMPTS):
+            rows.write.options(**options).jdbc(self.url, _quoted(schema, table), mode="overwrite")
+            counts = self.count(schema, table, rows.columns)
+            if counts.rows == expected:
+                return counts
+        raise OSError(f"{schema}.{table} received {counts.rows} rows instead of {expected}")
+
     @contextmanager
-    def _transaction(self) -> Iterator:
+    def _transaction(self) -> Iterator[JavaObject]:
         jvm = self.spark._jvm
         if "driver" in self.properties:
             registry = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
@@ -90,7 +108,7 @@ class Database:
             connection.close()
 
 
-def _listed(result, *columns: str) -> set[tuple[str, ...]]:
+def _listed(result: JavaObject, *columns: str) -> set[tuple[str, ...]]:
     rows = set()
     while result.next():
         rows.add(tuple(result.getString(name) for name in columns))

@@ -43,8 +43,8 @@ class Table:
 
     A change can carry labels, which are committed with it. A restarted job looks at ``labels()``
     to see which of its increments are already in the table. With ``cluster``, rows are brought
-    together by partition before writing, which keeps the number of files down. Only ``replace`` and
-    ``merge`` change the partitioning of a table that already exists.
+    together by partition before writing, which keeps the number of files down. ``append`` and
+    ``replace_partitions`` keep the partitioning of a table that already exists.
     """
 
     folder: Folder
@@ -75,7 +75,7 @@ class Table:
         return self._scan(commit, folders).drop(_WRITE)
 
     def locations(self) -> list[str]:
-        """Return the folders of plain Parquet files that make up the table now."""
+        """Return the folders of plain Parquet files that make up the table now, for other readers."""
         return [(self.folder / name).uri() for name in self._last_commit().folders]
 
     def unused_folders(self) -> list[str]:
@@ -92,7 +92,14 @@ class Table:
         """Replace the whole table, and its labels."""
         self._publish(_Commit(self.version(), self.partition_by, self.cluster), rows, (), labels)
 
+    def lay_out(self) -> None:
+        """Rewrite the table if it was stored with another partitioning."""
+        commit = self._last_commit()
+        if list(commit.partition_by) != list(self.partition_by):
+            self.replace(self.read(), *commit.labels)
+
     def append(self, rows: DataFrame, *labels: str) -> None:
+        """Add rows and leave the stored ones as they are."""
         self._publish(self._last_commit(), rows, (), labels)
 
     def replace_partitions(
@@ -172,3 +179,9 @@ class Table:
         )
         commits = self.folder / "_commits"
         commits.publish_text(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
+
+
+def find_tables(root: Folder, pattern: str) -> dict[str, Table]:
+    """Return the tables in the folders that match a glob pattern, by their path below ``root``."""
+    paths = [name.removesuffix("/_commits") for name in root.find(f"{pattern}/_commits")]
+    return {path: table for path in paths if (table := Table(root / path)).exists()}

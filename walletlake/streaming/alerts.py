@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.datasets import TRANSACTIONS, text_schema
-from walletlake.functions.times import shifted, utc_day
+from walletlake.functions.times import day_number, shifted
 from walletlake.operators.frames import distinct_days
 from walletlake.operators.joins import balanced_join
 from walletlake.plans.fraud.mirrors import LEG_COLUMNS, MIRROR_WINDOW, transfer_legs, with_answers
@@ -55,7 +55,7 @@ class _EventAlerts(StreamJob):
         if label in self.alerts.labels():
             return
         events = materialize(self.events_in(typed(increment, TRANSACTIONS)))
-        self.events.add(events, utc_day(_TIME), label)
+        self.events.add(events, _TIME, label)
         alerts = materialize(self.alerts_around(events).select(*self.keys, *self.best))
         first_raised = F.coalesce(F.min("raised_in"), F.lit(label)).alias("raised_in")
         figures = [pick(name).alias(name) for name, pick in self.best.items()]
@@ -85,7 +85,7 @@ class VelocityAlerts(_EventAlerts):
     def alerts_around(self, events: DataFrame) -> DataFrame:
         # An event counts towards the alerts of its own day and perhaps the next. Working out a day
         # again takes the end of the day before.
-        days = F.explode(F.sequence(F.date_sub(utc_day(_TIME), 1), utc_day(shifted(_TIME, BURST_WINDOW))))
+        days = F.explode(F.sequence(day_number(_TIME) - 1, day_number(shifted(_TIME, BURST_WINDOW))))
         crowded = near_bursts(self.events.on(distinct_days(events, days)))
         senders = events.select("sender_msisdn").distinct()
         return daily_alerts(balanced_join(crowded, senders, senders.columns, "left_semi").distinct())
@@ -103,5 +103,5 @@ class MirrorAlerts(_EventAlerts):
         return transfer_legs(transactions).distinct()
 
     def alerts_around(self, events: DataFrame) -> DataFrame:
-        days = F.explode(F.array(*[utc_day(shifted(_TIME, side * MIRROR_WINDOW)) for side in (-1, 1)]))
+        days = F.explode(F.array(*[day_number(shifted(_TIME, side * MIRROR_WINDOW)) for side in (-1, 1)]))
         return with_answers(events, self.events.on(distinct_days(events, days)))

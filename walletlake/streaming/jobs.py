@@ -7,6 +7,7 @@ state. The jobs keep their state in tables instead, and open only the days that
 from __future__ import annotations
 
 import math
+import uuid
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from walletlake.plans.lake import Lake
+from walletlake.runtime import scratch_scope
 from walletlake.sources.folders import Folder
 
 # A backfill cuts each increment into one file per core, unless they would be smaller than this.
@@ -47,16 +49,29 @@ class StreamJob(ABC):
         reader = self.lake.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if most_bytes:
             reader = reader.option("maxBytesPerTrigger", most_bytes)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
+        checkpoint = self.folder / "checkpoint"
+        series = _series_name(checkpoint)
+
+        def apply(increment: DataFrame, number: int) -> None:
+            with scratch_scope(self.lake.spark):
+                self.apply(increment, f"{series}-{number}")
+
         return (
             reader.parquet(inbox.path)
-            .writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(lambda increment, number: self.apply(increment, f"{self.name}-{number}"))
-            .trigger(**trigger)
+            .writeStream.option("checkpointLocation", checkpoint.path)
+            .foreachBatch(apply)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
 
+def _series_name(checkpoint: Folder) -> str:
+    """Name a checkpoint's increments. A new one counts from 0 again, which must not look like a repeat."""
+    if not (checkpoint / "series").exists():
+        checkpoint.publish_text("series", uuid.uuid4().hex[:12])
+    return checkpoint.read_text("series")
+
+
 def backfill(job: StreamJob, history: DataFrame, increments: int = 3) -> None:
     """Stream a stored table through a new job in order of delivery, whole days at a time.
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletlake.functions.times import day_number
 from walletlake.sources.folders import Folder
 from walletlake.sources.tables import Table
 
@@ -26,15 +26,16 @@ class EventLog:
     def holds(self, label: str) -> bool:
         return label in self._table.labels()
 
-    def add(self, events: DataFrame, day: Column, label: str) -> None:
-        """File the events of an increment, unless that has been done."""
+    def add(self, events: DataFrame, time: str, label: str) -> None:
+        """File the events of an increment by their ``time``, unless that has been done."""
         if not self.holds(label):
-            self._table.append(events.withColumns({_DAY: day, _WEEK: F.trunc(day, "week")}), label)
+            day = day_number(time)
+            self._table.append(events.withColumns({_DAY: day, _WEEK: F.floor(day / 7)}), label)
 
-    def on(self, days: Sequence[date | None]) -> DataFrame:
-        """Read the events of some days. None stands for the events that have no day."""
-        mondays = {day and day - timedelta(days=day.weekday()) for day in days}
-        wanted = F.col(_DAY).isin([day for day in days if day])
+    def on(self, days: Sequence[int | None]) -> DataFrame:
+        """Read the events of some days, given by ``day_number``. None stands for those without a time."""
+        weeks = {None if day is None else day // 7 for day in days}
+        wanted = F.col(_DAY).isin([day for day in days if day is not None])
         if None in days:
             wanted |= F.col(_DAY).isNull()
-        return self._table.read(mondays).where(wanted).drop(_DAY, _WEEK)
+        return self._table.read(weeks).where(wanted).drop(_DAY, _WEEK)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from walletlake.datasets import TRANSACTIONS, text_schema
 from walletlake.functions.measures import total
 from walletlake.functions.parsing import as_number, as_time
-from walletlake.functions.times import hour_start, utc_day
+from walletlake.functions.times import day_number, hour_start
 from walletlake.operators.frames import distinct_days
 from walletlake.plans.lake import Lake
 from walletlake.plans.vocabulary import has_status, succeeded
@@ -47,12 +47,12 @@ class HourlyVolume(StreamJob):
         if label not in self.untimed.labels():
             self.untimed.append(fresh.where(~is_timed).select("untimed.*"), label)
         # This comes last, so that a repeat after a stop finds the same records fresh.
-        self.seen.add(fresh.select("fingerprint", "hour_start"), utc_day("hour_start"), label)
+        self.seen.add(fresh.select("fingerprint", "hour_start"), "hour_start", label)
 
     def _unseen(self, records: DataFrame) -> DataFrame:
         if self.seen.is_new():
             return records
-        seen = self.seen.on(distinct_days(records, utc_day("hour_start")))
+        seen = self.seen.on(distinct_days(records, day_number("hour_start")))
         return materialize(records.join(seen, "fingerprint", "left_anti"))
 
     def _added_up(self, records: DataFrame) -> DataFrame:
