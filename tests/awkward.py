@@ -25,6 +25,7 @@ _RUSH_HOURS = [
 _ODD_TIMES = [
     "2026-02-30 10:00:00", "2026-02-01 24:00:00", "2026-02-01", " 2026-02-01T00:00:00.1234567Z\n",
     "2026-2-1 1:00:00", "2026-02-01 00:00", "0000-01-01", "1969-12-31 23:59:59.5", "2036-01-01", "",
+    "0001-01-01 00:00:00", "1970-01-01", "9999-12-31 23:59:59",
 ]
 _ODD_NUMBERS = [
     "-5", "0", "1000", "1000.01", "1e2", " 100.00\t", "+.5", "333.335", "1e400", "NaN", "5d", "1,5",

@@ -12,6 +12,7 @@ from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
 from tests.conditions import large_data_plans
 from walletlake.plans.lake import Lake
+from walletlake.plans.staging.load import scratch_schema
 from walletlake.runtime import build_session
 
 
@@ -48,11 +49,22 @@ def lake(spark, tmp_path) -> Lake:
     return Lake.at(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def schema(spark) -> Iterator[str]:
+    with scratch_schema(spark) as name:
+        yield name
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

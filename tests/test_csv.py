@@ -46,7 +46,7 @@ def assert_read_plainly(taken_apart, contents: list) -> None:
     readings = list(enumerate(map(plain_csv.read, contents)))
     verdicts = values(taken_apart.where("record is null"), "file_id", "failure", "rows_read")
     assert verdicts == [(at, reading.failure, len(reading.records)) for at, reading in readings]
-    rows = read_columns(taken_apart, "abcd", F.col("file_id")).drop("_extra_fields")
+    rows = read_columns(taken_apart, tuple("abcd"), F.col("file_id")).drop("_extra_fields")
     expected = [{**row, "file_id": at} for at, reading in readings for row in reading.rows("abcd")]
     assert plain_csv.tally(records(rows)) == plain_csv.tally(expected)
 
@@ -72,7 +72,7 @@ def test_files_on_disk_cut_into_blocks_anywhere(spark, tmp_path):
         path = tmp_path / f"{at}.csv"
         if content is not None:
             path.write_bytes(content)
-        files.append((at, path.name, str(path) if path.exists() else None))
-    listed = small_frame(spark, files, "file_id bigint, file_name string, path string")
+        files.append((at, "letters", path.name, str(path) if path.exists() else None))
+    listed = small_frame(spark, files, "file_id bigint, dataset string, file_name string, path string")
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         assert_read_plainly(scan_records(listed), contents)

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import values
 from tests.conditions import stopped_before_commit
-from walletlake.runtime import is_plain_scan, materialize, reusable, scratch_folder, small_frame
+from walletlake.runtime import (
+    concurrently,
+    is_plain_scan,
+    materialize,
+    reusable,
+    scratch_folder,
+    scratch_scope,
+    small_frame,
+)
 from walletlake.sources.tables import Table
 
 
@@ -77,6 +85,18 @@ def test_intermediates_go_to_the_checkpoint_folder(spark, tmp_path, monkeypatch)
     assert files and all(Path(urlparse(name).path).is_relative_to(tmp_path) for name in files)
 
 
+def test_a_scope_removes_its_own_intermediates_and_no_others(spark):
+    def stored_file(size: int) -> Path:
+        return Path(urlparse(materialize(spark.range(size)).inputFiles()[0]).path)
+
+    before = stored_file(1)
+    with scratch_scope(spark):
+        inside = [stored_file(1), *concurrently(spark, stored_file, [2, 3])]
+        assert all(path.exists() for path in inside)
+    assert not any(path.exists() for path in inside)
+    assert before.exists() and stored_file(1).exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {}.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
