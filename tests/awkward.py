@@ -101,7 +101,7 @@ class _Maker(random.Random):
             "country_code": "XA",
             "region": self.one(["North"], chance=0.4),
             "city": self.one(["Port", "Hill"]),
-            "latitude": self.one(["1.5"], ["north"], 0.4),
+            "latitude": self.one([f"{index * 0.3:.1f}"], ["north", "91"], 0.4),
             "longitude": self.one(["-2.5"], chance=0.2),
             "onboarding_date": self.one(["2025-01-01"], _ODD_DATES, 0.3),
             "agent_status": "ACTIVE",

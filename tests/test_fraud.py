@@ -4,10 +4,10 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import at, clean_frame, frame, operator, phone, transfer
+from tests.builders import agent, at, clean_frame, frame, operator, phone, transfer
 from tests.compare import by_key, values
-from walletlake.datasets import OPERATORS, TRANSACTIONS
-from walletlake.plans.fraud import circles, limits, mirrors, tracing, velocity
+from walletlake.datasets import AGENTS, OPERATORS, TRANSACTIONS
+from walletlake.plans.fraud import circles, flows, limits, mirrors, tracing, travel, velocity
 
 HOUR = 3600
 
@@ -94,3 +94,29 @@ def test_a_trail_lasts_72_hours_from_its_own_fraud(spark, given):
     ]
     reached = tracing.trace_funds(rows, frame(spark, "fraud_reviews", reviews))
     assert by_key(reached, "msisdn", "fewest_hops") == {phone(1): 1, phone(2): 1, phone(3): 3}
+
+
+def test_a_trip_is_impossible_if_it_is_both_far_and_fast(spark, given):
+    longitudes = {"west": "179.5", "east": "-179.5", "next door": "-179.6", "off the map": "200"}
+    outlets = [agent(name, latitude="0", longitude=degrees) for name, degrees in longitudes.items()]
+    visits = [("west", 0), ("off the map", 1), ("east", 444), ("next door", 444), ("west", HOUR)]
+    rows = [transfer(name, 1, 2, time, agent_id=name, transaction_type="DEPOSIT") for name, time in visits]
+    trips = travel.impossible_trips(given(*rows), clean_frame(spark, AGENTS, outlets))
+    assert values(trips, "previous_agent_id", "agent_id", "distance_km") == [("west", "east", 111.2)]
+
+
+def test_every_order_in_a_chain_of_retries_but_the_first_is_a_repeat(given):
+    retries = [transfer("T", 1, 2, seconds) for seconds in (0, 0, 120, 240, 360.5)]
+    others = [transfer("T", 1, 3), transfer("T", 1, 2, 361, transaction_status="FAILED")]
+    found = flows.repeated_orders(given(*retries, *others))
+    assert values(found, "counterparty", "repeats") == [(phone(2), 3)]
+
+
+def test_money_passes_through_only_if_it_leaves_after_it_came(given):
+    rows = given(
+        *[transfer("in", 0, wallet, HOUR) for wallet in (1, 2, 3)],
+        transfer("cashed", 1, 9, 2 * HOUR, amount="90", transaction_type="WITHDRAWAL"),
+        transfer("too little", 2, 9, 2 * HOUR, amount="89.99"),
+        transfer("too early", 3, 9),
+    )
+    assert values(flows.pass_through_days(rows), "msisdn", "received", "moved_on") == [(phone(1), 100, 90)]

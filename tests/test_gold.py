@@ -6,7 +6,7 @@ from hashlib import md5
 import pytest
 
 from tests.builders import agent, clean_frame, customer, frame, operator, phone, registry, transaction
-from tests.compare import assert_same, by_key, records, values
+from tests.compare import assert_same, records, values
 from tests.conditions import stopped_before_commit
 from walletlake.datasets import AGENTS, CUSTOMERS, OPERATORS, TRANSACTIONS
 from walletlake.plans.gold import build, refresh, snapshot, star

@@ -56,6 +56,15 @@ def test_rows_are_numbered_without_gaps_across_chunks(events):
     assert values(numbered, "number", "id") == [(at, event[0]) for at, event in enumerate(expected, start=1)]
 
 
+def test_the_previous_row_is_found_across_chunks_but_not_across_groups(events):
+    expected = {}
+    for key in {event[1] for event in EVENTS}:
+        ids = [event[0] for event in EVENTS if event[1] == key]
+        expected.update(zip(ids, [None, *ids]))
+    found = ordered.with_previous(events, ["key"], ["id"], ["id"])
+    assert by_key(found.withColumn("before", F.col("previous.id")), "id", "before") == expected
+
+
 def test_running_totals_carry_over_the_chunks_of_a_group(events):
     expected = []
     for key in {event[1] for event in EVENTS}:

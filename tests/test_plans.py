@@ -40,7 +40,8 @@ def test_velocity_reads_two_columns_and_splits_senders_by_time(spark, plan, samp
 
 
 def test_the_filter_on_transfers_reaches_the_files(spark, plan, sample_tables):
-    filters = re.findall("PushedFilters: (.*)", plan(fraud.mirror_transfers(spark, sample_tables), "formatted"))
+    steps = plan(fraud.mirror_transfers(spark, sample_tables), "formatted")
+    filters = re.findall("PushedFilters: (.*)", steps)
     assert filters and all("EqualTo(transaction_type,TRANSFER)" in pushed for pushed in filters)
 
 

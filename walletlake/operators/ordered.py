@@ -1,4 +1,4 @@
-"""Row numbers, running totals and medians that never put a table or a group into one task.
+"""Row numbers, previous rows, running totals and medians that never put a whole group into one task.
 
 Rows are cut into chunks of even size by range. Each task works through its own chunk, and a few
 numbers per chunk carry the result across the cuts.
@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from walletlake.runtime import materialize
 
-CHUNK = "_chunk"
+_CHUNK = "_chunk"
 # monotonically_increasing_id() holds the partition above this bit and the row's position below it.
 _POSITION_BITS = 33
 
 
-def in_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add a ``CHUNK`` number that rises with ``order``.
+def _in_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add a ``_CHUNK`` number that rises with ``order``.
 
     The cuts come from a sample, so store the result before using it more than once.
     """
-    return rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id())
+    return rows.repartitionByRange(*order).withColumn(_CHUNK, F.spark_partition_id())
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -39,6 +39,29 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return stored.select((first + position).alias(name), *rows.columns)
 
 
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add ``previous``, a struct of ``columns`` from the row before; null for a group's first row.
+
+    ``order`` is unique within a group. One row per chunk, its last, is handed on to the next chunk.
+    """
+    stored = materialize(_in_chunks(rows, [*keys, *order]))
+    group, values = F.struct(*keys), F.struct(*columns)
+    last = F.max_by(F.struct(group.alias("group"), values.alias("values")), F.struct(*keys, *order))
+    handed_on = (
+        stored.groupBy(_CHUNK)
+        .agg(last.alias("_last"))
+        .withColumn("_last", F.lag("_last").over(Window.orderBy(_CHUNK)))
+    )
+    previous = F.coalesce(
+        F.lag(values).over(Window.partitionBy(*keys, _CHUNK).orderBy(*order)),
+        F.when(F.col("_last.group") == group, F.col("_last.values")),
+    )
+    joined = stored.join(F.broadcast(handed_on), _CHUNK)
+    return joined.select(*rows.columns, previous.alias("previous"))
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
@@ -46,15 +69,15 @@ def running_totals(
 
     ``order`` is unique within a group. Null keys form groups.
     """
-    stored = materialize(in_chunks(rows, [*keys, *order])).withColumn("_group", F.struct(*keys))
-    inside = Window.partitionBy("_group", CHUNK)
+    stored = materialize(_in_chunks(rows, [*keys, *order])).withColumn("_group", F.struct(*keys))
+    inside = Window.partitionBy("_group", _CHUNK)
     so_far = inside.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {}
     for name in values:
         before, outside = (F.coalesce(f"_{part}_{name}", F.lit(0)) for part in ("before", "outside"))
         totals[f"running_{name}"] = before + F.sum(name).over(so_far)
         totals[f"total_{name}"] = outside + F.sum(name).over(inside)
-    carried = stored.join(F.broadcast(_carries(stored, values)), ["_group", CHUNK], "left")
+    carried = stored.join(F.broadcast(_carries(stored, values)), ["_group", _CHUNK], "left")
     return carried.withColumns(totals).select(*rows.columns, *totals)
 
 
@@ -64,13 +87,13 @@ def _carries(chunked: DataFrame, values: Sequence[str]) -> DataFrame:
     Only a chunk's first and last group can reach beyond it, so there are two rows per chunk at most.
     """
     group = Window.partitionBy("_group")
-    earlier = group.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = group.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        chunked.groupBy("_group", CHUNK)
+        chunked.groupBy("_group", _CHUNK)
         .agg(*[F.sum(name).alias(name) for name in values])
         .select(
             "_group",
-            CHUNK,
+            _CHUNK,
             F.count("*").over(group).alias("_chunks"),
             *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in values],
             *[(F.sum(name).over(group) - F.col(name)).alias(f"_outside_{name}") for name in values],

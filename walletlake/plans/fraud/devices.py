@@ -2,47 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.operators.joins import balanced_join
-from walletlake.operators.ordered import CHUNK, in_chunks
+from walletlake.operators.ordered import with_previous
 from walletlake.plans.vocabulary import has_real_device
 from walletlake.runtime import reusable
 
-_DEVICE = "device_imei_hash"
+_DEVICE, _SENDER = "device_imei_hash", "sender_msisdn"
 _ORDER = ["initiated_at", "transaction_id"]
 
 
 def shared_handsets(transactions: DataFrame) -> DataFrame:
     """Count each shared handset's wallets and transactions, and how often it changed hands.
 
-    A handset's history may span many chunks. Changes are counted inside each chunk and then at the
-    seams between them.
+    Most handsets have one owner, so they are left out before anything is put in order of time.
     """
-    sender = F.col("sender_msisdn")
-    uses = reusable(transactions.where(has_real_device()).select(_DEVICE, sender, *_ORDER).dropna())
-    shared = uses.groupBy(_DEVICE).agg(F.count_distinct(sender).alias("wallets")).where("wallets > 1")
-    inside = Window.partitionBy(_DEVICE, CHUNK).orderBy(*_ORDER)
-    seams = Window.partitionBy(_DEVICE).orderBy(CHUNK)
+    uses = reusable(transactions.where(has_real_device()).select(_DEVICE, _SENDER, *_ORDER).dropna())
+    shared = uses.groupBy(_DEVICE).agg(F.count_distinct(_SENDER).alias("wallets")).where("wallets > 1")
     return (
-        in_chunks(balanced_join(uses, shared, [_DEVICE], "inner"), [_DEVICE, *_ORDER])
-        .withColumns({"place": F.row_number().over(inside), "previous": F.lag(sender).over(inside)})
-        .groupBy(_DEVICE, "wallets", CHUNK)
+        with_previous(balanced_join(uses, shared, [_DEVICE], "inner"), [_DEVICE], _ORDER, [_SENDER])
+        .groupBy(_DEVICE, "wallets")
         .agg(
             F.count("*").alias("transactions"),
-            F.count_if(sender != F.col("previous")).alias("switches"),
-            F.min_by(sender, "place").alias("first_sender"),
-            F.max_by(sender, "place").alias("last_sender"),
+            F.count_if(F.col(_SENDER) != F.col("previous")[_SENDER]).alias("switches"),
             F.min("initiated_at").alias("first_seen"),
             F.max("initiated_at").alias("last_seen"),
         )
-        .withColumn("switches_at_seam", F.col("first_sender") != F.lag("last_sender").over(seams))
-        .groupBy(_DEVICE, "wallets")
-        .agg(
-            F.sum("transactions").alias("transactions"),
-            (F.sum("switches") + F.count_if("switches_at_seam")).alias("switches"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
     )

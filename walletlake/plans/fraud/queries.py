@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlake.datasets import CUSTOMERS, OPERATORS, TRANSACTIONS
+from walletlake.datasets import AGENTS, CUSTOMERS, OPERATORS, TRANSACTIONS
 from walletlake.plans.fraud import (
     anomalies,
     circles,
     devices,
+    flows,
     limits,
     mirrors,
     networks,
     tracing,
+    travel,
     velocity,
 )
 from walletlake.plans.lake import Lake
@@ -87,3 +89,19 @@ def fraud_funds_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Follow confirmed fraudulent transfers for 72 hours, to every wallet they could have reached."""
     layers = open_layers(spark, folder)
     return tracing.trace_funds(layers.transactions(), layers.deliveries.fraud_reviews())
+
+
+def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
+    """Find wallets used at two outlets too far apart for one person, a sign of a cloned or shared SIM."""
+    layers = open_layers(spark, folder)
+    return travel.impossible_trips(layers.transactions(), layers.silver(AGENTS))
+
+
+def double_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Find orders that succeeded again under a new id within two minutes, and may need a refund."""
+    return flows.repeated_orders(open_layers(spark, folder).transactions(through="partner_merchant_id"))
+
+
+def pass_through_wallets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find wallets that move on, within the day, about all the money that others send them."""
+    return flows.pass_through_days(open_layers(spark, folder).transactions())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from walletlake.functions.times import utc_hour
 from walletlake.operators.joins import balanced_join
 from walletlake.operators.ordered import number_rows
-from walletlake.plans.vocabulary import has_real_device
+from walletlake.plans.vocabulary import counterparty, has_real_device
 from walletlake.runtime import materialize, reusable
 
 _SENDER = "sender_msisdn"
@@ -27,7 +27,7 @@ def _habits() -> dict[str, Column]:
     return {
         "hour": F.floor(utc_hour("initiated_at") / _HOURS_PER_BAND).cast("string"),
         "handset": F.when(has_real_device(), F.col("device_imei_hash")),
-        "counterparty": F.coalesce("receiver_msisdn", "agent_id", "partner_merchant_id"),
+        "counterparty": counterparty(),
     }
 
 

@@ -19,9 +19,9 @@ HLL_BITS = 14
 _TRACKED_ITEMS = 10_000
 
 
-def cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return one ``column_name`` and ``value`` per cell of some text columns."""
-    return rows.unpivot([], list(columns), "column_name", "value")
+def cells(rows: DataFrame, columns: Sequence[str], *carried: Column) -> DataFrame:
+    """Return one ``column_name`` and ``value`` per cell of some text columns, after ``carried``."""
+    return rows.unpivot(list(carried), list(columns), "column_name", "value")
 
 
 def _per_column(values: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:

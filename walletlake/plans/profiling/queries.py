@@ -11,7 +11,7 @@ from walletlake.operators.assertions import failing_values, not_null, relationsh
 from walletlake.operators.frames import labelled
 from walletlake.plans.layers import open_layers
 from walletlake.plans.periods import RUN_DATE
-from walletlake.plans.profiling import columns, duplicates, summary, values
+from walletlake.plans.profiling import columns, drift, duplicates, summary, values
 
 SOURCE_TESTS = (
     *[test(each.name, each.key) for each in DATASETS if each.key for test in (not_null, unique)],
@@ -20,6 +20,16 @@ SOURCE_TESTS = (
     relationship("transactions", "operator_code", to="operators", field="operator_code"),
     relationship("agents", "operator_code", to="operators", field="operator_code"),
 )
+# The transaction columns that hold one of a few codes.
+CODE_COLUMNS = (
+    "transaction_type",
+    "currency",
+    "operator_code",
+    "country_code",
+    "transaction_status",
+    "channel",
+    "error_code",
+)
 
 
 def _per_dataset(
@@ -124,6 +134,11 @@ def delivery_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     return summary.quality_gate(layers.raw(TRANSACTIONS), layers.registry())
 
 
+def delivery_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how the mix of each code changed from week to week, to notice a feed that was altered."""
+    return drift.weekly_drift(open_layers(spark, folder).raw(TRANSACTIONS), CODE_COLUMNS)
+
+
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the distinct values of every raw column, to tell keys from categories."""
     return _per_dataset(spark, folder, lambda raw, each: columns.cardinalities(raw, each.columns))

@@ -11,16 +11,25 @@ PLACEHOLDER_DEVICE = "0000000000000000"
 
 
 def has_status(*statuses: str) -> Column:
+    """Test for any of SUCCESS, FAILED and PENDING."""
     return F.col("transaction_status").isin(*statuses)
 
 
 def has_type(*types: str) -> Column:
+    """Test for any of the ``TRANSACTION_TYPES``."""
     return F.col("transaction_type").isin(*types)
 
 
 def succeeded() -> Column:
+    """Test that money really moved."""
     return has_status("SUCCESS")
 
 
 def has_real_device() -> Column:
+    """Test for a handset other than the placeholder; null if none was reported."""
     return F.col("device_imei_hash") != PLACEHOLDER_DEVICE
+
+
+def counterparty() -> Column:
+    """Return whom the sender dealt with: a wallet, an agent or a merchant."""
+    return F.coalesce("receiver_msisdn", "agent_id", "partner_merchant_id")
