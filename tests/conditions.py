@@ -8,20 +8,23 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from walletlake.operators import joins
+from walletlake.runtime import ROWS_PER_SLICE
 from walletlake.sources.folders import Folder
 
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -30,10 +33,9 @@ def large_data_plans(spark: SparkSession) -> Iterator[None]:
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        ROWS_PER_SLICE: "8",
     }
-    with pytest.MonkeyPatch.context() as patch, changed_settings(spark, settings):
-        patch.setattr(joins, "ROWS_PER_SLICE", 8)
-        patch.setattr(joins, "BAND_ROWS_PER_SLICE", 2)
+    with changed_settings(spark, settings):
         yield
 
 

@@ -46,7 +46,7 @@ def test_the_latest_version_wins_and_ties_go_to_the_smallest_values(spark):
 
 def test_tallies_cover_the_losing_versions_too(spark):
     rows = small_frame(spark, [(1, 1, 10), (1, 2, 5), (1, 2, 5), (2, 1, 7)], "id int, day int, seen bigint")
-    kept = keep_latest_with(rows, "id", ["day"], seen=F.sum)
+    kept = keep_latest_with(rows, ["id"], ["day"], seen=F.sum)
     assert values(kept, "id", "day", "seen") == [(1, 2, 20), (2, 1, 7)]
 
 

@@ -25,7 +25,7 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) ->
 
 
 def keep_latest_with(
-    rows: DataFrame, key: str, recency: Sequence[str], **tallies: Callable[[str], Column]
+    rows: DataFrame, keys: Sequence[str], recency: Sequence[str], **tallies: Callable[[str], Column]
 ) -> DataFrame:
     """Keep the winning row of each non-null key, with some columns aggregated over all its rows.
 
@@ -33,7 +33,7 @@ def keep_latest_with(
     They take a second, narrow pass that is partitioned like the winners, so no wide row moves twice.
     """
     repeated = (
-        rows.groupBy(key)
+        rows.groupBy(*keys)
         .agg(
             F.count("*").alias("_rows"),
             *[tally(name).alias(f"_all_{name}") for name, tally in tallies.items()],
@@ -41,8 +41,8 @@ def keep_latest_with(
         .where("_rows > 1")
     )
     return (
-        keep_latest(rows, [key], recency)
-        .join(repeated.hint("merge"), key, "left")
+        keep_latest(rows, keys, recency)
+        .join(repeated.hint("merge"), list(keys), "left")
         .withColumns({name: F.coalesce(f"_all_{name}", name) for name in tallies})
         .select(rows.columns)
     )

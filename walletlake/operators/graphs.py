@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.functions.measures import total
-from walletlake.operators import joins
 from walletlake.operators.frames import as_rows
 from walletlake.operators.joins import balanced_join
-from walletlake.runtime import materialize, reusable, shuffle_width, small_frame
+from walletlake.runtime import materialize, reusable, rows_per_slice, shuffle_width, small_frame
 
 # In the search for triangles, nodes with up to this many edges all count as equally small.
 _SMALL_DEGREE = 16
@@ -130,7 +129,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes = materialize(_degrees(edges))
     size, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_degree") == 0)).first()
     size = max(size, 1)
-    pool_slices, even_share = math.ceil(size / joins.ROWS_PER_SLICE), 1 / size
+    pool_slices, even_share = math.ceil(size / rows_per_slice(edges.sparkSession)), 1 / size
     pool = small_frame(
         edges.sparkSession,
         [(_POOL, pool_slices, dead_ends * even_share)],
@@ -163,7 +162,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def _degrees(edges: DataFrame) -> DataFrame:
     outgoing = F.col("outgoing")
     ends = as_rows({"node": F.col(end), "outgoing": end == "source"} for end in ("source", "target"))
-    slices = F.greatest(F.ceil(F.col("out_degree") / joins.ROWS_PER_SLICE), F.lit(1))
+    slices = F.greatest(F.ceil(F.col("out_degree") / rows_per_slice(edges.sparkSession)), F.lit(1))
     return (
         edges.select("weight", ends)
         .groupBy("node")

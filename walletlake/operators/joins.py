@@ -10,27 +10,33 @@ from pyspark.sql import functions as F
 
 from walletlake.functions.times import micros, shifted, time_block, time_blocks
 from walletlake.operators.frames import union_all
-from walletlake.runtime import fits_broadcast, is_plain_scan, reusable, shuffle_width, small_frame
-
-# A key is split over several tasks when it has more rows than this. Where each row has many
-# partners, as in a band join, splitting starts much earlier.
-ROWS_PER_SLICE = 50_000
-BAND_ROWS_PER_SLICE = 500
+from walletlake.runtime import (
+    fits_broadcast,
+    is_plain_scan,
+    reusable,
+    rows_per_slice,
+    shuffle_width,
+    small_frame,
+)
+
+# Where each row has many partners, as in a band join, it weighs as much as this many rows.
+_MANY_PARTNERS = 100
 # Only the heaviest keys are split. Any other holds under 1/10,000 of the rows and is joined whole.
 MOST_SPLIT_KEYS = 10_000
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> DataFrame | None:
+def heavy_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame | None:
     """Return the hash of each heavy key and the number of slices it needs; None if none is heavy.
 
     The result has at most ``MOST_SPLIT_KEYS`` rows of two numbers, so it can be broadcast.
     """
     spark = rows.sparkSession
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(4 * shuffle_width(spark)))
+    slice_size = max(rows_per_slice(spark) // row_weight, 2)
+    slices = F.least(F.ceil(F.col("count") / slice_size), F.lit(4 * shuffle_width(spark)))
     heaviest = (
         rows.groupBy(F.xxhash64(*keys).alias("_hash"))
         .count()
-        .where(F.col("count") > rows_per_slice)
+        .where(F.col("count") > slice_size)
         .orderBy(F.desc("count"))
         .limit(MOST_SPLIT_KEYS)
         .select("_hash", slices)
@@ -39,6 +45,14 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], rows_per_slice: int) -> Dat
     return small_frame(spark, heaviest, "_hash bigint, _slices int") if heaviest else None
 
 
+def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Tell whether rows can be broadcast. Estimates run high, so in doubt they are stored and measured."""
+    if fits_broadcast(rows):
+        return rows, True
+    stored = reusable(rows)
+    return stored, fits_broadcast(stored)
+
+
 def _with_slices(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
     joined = rows.join(F.broadcast(heavy), F.xxhash64(*keys) == F.col("_hash"), "left")
     return joined.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_hash")
@@ -87,13 +101,12 @@ def balanced_join(
     spread of keys for that count. ``how`` is inner, left, left_semi or left_anti. The keys have the
     same names and types on both sides; wrap one in a struct to make null match null.
     """
-    if not fits_broadcast(other):
-        other = reusable(other)
-    if fits_broadcast(other):
+    other, is_small = _measured(other)
+    if is_small:
         return _join(rows, F.broadcast(other), keys, how, where)
     if weigh is None or not is_plain_scan(weigh):
         weigh = rows = reusable(rows)
-    heavy = heavy_keys(weigh, keys, BAND_ROWS_PER_SLICE if many_partners else ROWS_PER_SLICE)
+    heavy = heavy_keys(weigh, keys, _MANY_PARTNERS if many_partners else 1)
     if heavy is None:
         return _join(rows, other, keys, how, where)
     rows, other = _salt(rows, other, keys, heavy, "_salt")
@@ -146,11 +159,8 @@ def point_in_time_join(
     one placeholder number can stand in most customer records.
     """
     holds = holds_at(F.col(time))
-    crowded = None
-    if not fits_broadcast(versions):
-        versions = reusable(versions)
-    if not fits_broadcast(versions):
-        crowded = heavy_keys(versions, [key], ROWS_PER_SLICE)
+    versions, is_small = _measured(versions)
+    crowded = None if is_small else heavy_keys(versions, [key])
     if crowded is None:
         return balanced_join(events, versions, [key], how, where=holds, weigh=weigh)
 

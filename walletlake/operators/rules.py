@@ -22,4 +22,6 @@ def passes(rules: Rules) -> Column:
 
 def reasons(rules: Rules) -> Column:
     """List the names of all rules that apply, in the order of the rules."""
-    return F.array_compact(F.array(*[F.when(applies, name) for name, applies in rules.items()]))
+    # Unlike array_compact, array_remove stays inside Spark's generated code.
+    names = [F.when(applies, name).otherwise("") for name, applies in rules.items()]
+    return F.array_remove(F.array(*names), "")

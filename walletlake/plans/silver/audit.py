@@ -110,7 +110,7 @@ def reason_summary(quarantines: Mapping[str, DataFrame]) -> DataFrame:
 def arrival_lags(raw: DataFrame, registry: Registry) -> DataFrame:
     """Count each operator's valid transactions by the days until their first delivery."""
     rows = typed(keyed(raw, TRANSACTIONS), TRANSACTIONS).withColumn("first_delivery", F.col("delivery_date"))
-    latest = keep_latest_with(rows, TRANSACTIONS.key, TRANSACTIONS.recency, first_delivery=F.min)
+    latest = keep_latest_with(rows, [TRANSACTIONS.key], TRANSACTIONS.recency, first_delivery=F.min)
     lag = F.datediff("first_delivery", utc_day("initiated_at"))
     operator = Window.partitionBy("operator_code")
     arrived = F.sum("transactions").over(operator.orderBy("lag_days"))

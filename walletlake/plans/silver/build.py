@@ -12,7 +12,7 @@ from walletlake.datasets import AGENTS, CUSTOMERS, DATASETS, OPERATORS, TRANSACT
 from walletlake.functions.measures import total
 from walletlake.operators.frames import labelled
 from walletlake.plans.lake import Lake
-from walletlake.plans.silver.cleaning import collapse, counted
+from walletlake.plans.silver.cleaning import current_records
 from walletlake.plans.silver.validation import (
     QUARANTINE,
     REASONS,
@@ -30,7 +30,7 @@ RawReader = Callable[[Dataset], DataFrame]
 def clean(read_raw: RawReader, dataset: Dataset, run_date: date) -> DataFrame:
     """Return a dataset's current versions and keyless rows, with lineage and verdicts."""
     raw = read_raw(dataset)
-    rows = collapse(counted(raw, dataset), dataset)
+    rows = current_records(raw, dataset)
     if dataset is TRANSACTIONS:
         return Registry.from_raw(read_raw(AGENTS), read_raw(OPERATORS)).judge(rows, raw)
     return with_verdict(rows, customer_rules(run_date) if dataset is CUSTOMERS else key_rules(dataset))

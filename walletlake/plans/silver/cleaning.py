@@ -12,6 +12,7 @@ from walletlake.datasets import Dataset
 from walletlake.functions.msisdn import normalize_msisdn
 from walletlake.functions.parsing import as_date, as_number, as_time
 from walletlake.operators.dedup import keep_latest, keep_latest_with
+from walletlake.runtime import reusable
 
 Reader = Callable[[Column], Column]
 
@@ -62,17 +63,20 @@ def current_versions(raw: DataFrame, dataset: Dataset, per: Sequence[str] = ())
 
 
 def counted(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Type the rows and start their ``rows_seen`` at 1, ready for ``collapse``."""
+    """Type the rows and start their ``rows_seen`` at 1."""
     return typed(raw, dataset).withColumn("rows_seen", F.lit(1).cast("bigint"))
 
 
-def collapse(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Keep the latest typed row of each key and add up ``rows_seen``.
+def current_records(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """Type the rows and keep the latest of each key, with the number of its ``rows_seen``.
 
-    Rows without a key are not versions of one another. They all stay, and skip the shuffle.
+    Rows without a key are not versions of one another. Each is told apart by its place in the stored
+    files, which is the same if a task is run again, so they all stay and spread evenly over the tasks.
     """
-    if not dataset.key:
-        valued = rows.withColumn("_values", F.struct(*dataset.columns))
-        return keep_latest_with(valued, "_values", dataset.recency, rows_seen=F.sum).drop("_values")
-    latest = keep_latest_with(keyed(rows, dataset), dataset.key, dataset.recency, rows_seen=F.sum)
-    return latest.unionByName(rows.where(F.col(dataset.key).isNull()))
+    if dataset.key:
+        identity = F.when(F.isnull(dataset.key), F.monotonically_increasing_id()).otherwise(0)
+        keys = [dataset.key, "_identity"]
+    else:
+        identity, keys = F.struct(*dataset.columns), ["_identity"]
+    rows = counted(reusable(raw), dataset).withColumn("_identity", identity)
+    return keep_latest_with(rows, keys, dataset.recency, rows_seen=F.sum).drop("_identity")

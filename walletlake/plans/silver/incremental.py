@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.datasets import TRANSACTIONS
+from walletlake.operators.dedup import keep_latest_with
 from walletlake.operators.frames import distinct_days
 from walletlake.operators.joins import balanced_join
 from walletlake.plans.lake import Lake
-from walletlake.plans.silver.cleaning import collapse, counted
+from walletlake.plans.silver.cleaning import counted, current_records, keyed
 from walletlake.plans.silver.validation import (
     ORPHAN_AGENT,
     QUARANTINE,
@@ -34,7 +35,14 @@ def merge_increment(lake: Lake, raw: DataFrame, registry: Registry, *labels: str
         return
     judged = registry.judge(counted(raw, TRANSACTIONS), raw)
     incoming = judged.withColumn("delivery_week", F.trunc("delivery_date", "week"))
-    table.merge(incoming, [TRANSACTIONS.key], lambda rows: collapse(rows, TRANSACTIONS), *labels)
+    table.merge(incoming, [TRANSACTIONS.key], _winners, *labels)
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    """Keep the latest version of each transaction, and all rows without an id."""
+    key = TRANSACTIONS.key
+    latest = keep_latest_with(keyed(versions, TRANSACTIONS), [key], TRANSACTIONS.recency, rows_seen=F.sum)
+    return latest.unionByName(versions.where(F.isnull(key)))
 
 
 def merge_by_month(lake: Lake, raw: DataFrame, registry: Registry) -> None:
@@ -54,7 +62,7 @@ def _with_agent_arrival(rows: DataFrame, raw_agents: DataFrame) -> DataFrame:
 
 def store_as_delivered(lake: Lake, raw: DataFrame, registry: Registry) -> None:
     """Store the transactions with each one judged by the agents known on its own delivery day."""
-    rows = collapse(counted(raw, TRANSACTIONS), TRANSACTIONS)
+    rows = current_records(raw, TRANSACTIONS)
     known = F.coalesce(F.col("agent_known_on") <= F.col("delivery_date"), F.lit(False))
     annotated = _with_agent_arrival(with_daily_limit(rows, registry.operators), registry.agents)
     annotated = annotated.withColumn("is_orphan", F.col("agent_id").isNotNull() & ~known)

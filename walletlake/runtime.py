@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import threading
 import uuid
@@ -13,6 +12,7 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,7 +23,9 @@ from walletlake.sources.folders import Folder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_COSTLY_STEP = re.compile(r"^\W*(Aggregate|Deduplicate|Join|Repartition|Sort|Window)", re.MULTILINE)
+ROWS_PER_SLICE = "spark.walletlake.rows_per_slice"
+
+_ROW_WISE_STEPS = {"Filter", "Generate", "Project", "SubqueryAlias", "Union", "View"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = threading.Lock()
 _scope_folder: ContextVar[Folder | None] = ContextVar("scope_folder", default=None)
@@ -105,7 +107,13 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 def is_plain_scan(rows: DataFrame) -> bool:
     """Tell whether ``rows`` come from stored files by row-wise steps alone."""
-    return not _COSTLY_STEP.search(rows._jdf.queryExecution().analyzed().toString())
+
+    def is_plain(step: JavaObject) -> bool:
+        children = step.children()
+        inputs = [children.apply(index) for index in range(children.size())]
+        return not inputs or (step.nodeName() in _ROW_WISE_STEPS and all(map(is_plain, inputs)))
+
+    return is_plain(rows._jdf.queryExecution().analyzed())
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -124,6 +132,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """Return how many rows one key may have before a join splits it over several tasks."""
+    return int(spark.conf.get(ROWS_PER_SLICE, "50000"))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
     """Turn a few tuples into a DataFrame of known size, without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

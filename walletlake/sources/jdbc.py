@@ -132,14 +132,15 @@ def configured_database(spark: SparkSession) -> Database | None:
 def in_process_database(spark: SparkSession) -> Iterator[Database]:
     """Provide an empty in-memory Derby database, and drop it afterwards.
 
-    It needs no server, but only this process sees it, so it serves a local session only.
+    It needs no server, but only this process sees it, so it serves a local session only. More than two
+    connections would only wait for each other's locks.
     """
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:walletlake{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:
-        yield Database(spark, url)
+        yield Database(spark, url, connections=2)
     finally:
         # Derby reports a successful drop as an exception.
         with suppress(Py4JJavaError):
