@@ -29,6 +29,7 @@ _ODD_TIMES = [
 ]
 _ODD_NUMBERS = [
     "-5", "0", "1000", "1000.01", "1e2", " 100.00\t", "+.5", "333.335", "1e400", "NaN", "5d", "1,5",
+    "9" * 400,
 ]
 _ODD_DATES = ["1919-12-31", "1920-01-01", "2026-04-01", "2026-04-02", "9999-12-31", "1990", "0000-00-00"]
 

@@ -68,6 +68,7 @@ def test_a_stopped_load_is_invisible_and_a_rerun_doubles_nothing(spark, bronze):
     stored = values(bronze.read("fx_rates"), "_file_id", "ingestion_date")
     assert stored == [(1, DELIVERED), (2, DELIVERED), (3, later)]
     assert len(bronze.loads()) == 2
+    assert (len(bronze.locations()), len(bronze.unused_folders())) == (3, 2)
 
 
 def test_a_dataset_name_cannot_lead_out_of_the_zone(spark, lake, bronze):

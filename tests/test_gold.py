@@ -4,6 +4,7 @@ from datetime import date, datetime
 from hashlib import md5
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import agent, clean_frame, customer, frame, operator, phone, registry, transaction
 from tests.compare import assert_same, records, values
@@ -112,6 +113,17 @@ def test_all_twenty_data_tests_run_though_some_fail(built):
     ]
 
 
+def test_a_build_that_fails_at_the_fact_publishes_no_dimension(spark, built):
+    agents = built.gold("dim_agent")
+    unreadable = clean_frame(spark, TRANSACTIONS, TRANSACTION_ROWS).drop("amount")
+    staged = {AGENTS: [agent("A0")], OPERATORS: [operator()]}
+    staging = {dataset: clean_frame(spark, dataset, rows) for dataset, rows in staged.items()}
+    with pytest.raises(AnalysisException):
+        build.build_star(built, {**staging, TRANSACTIONS: unreadable})
+    assert agents.unused_folders()
+    assert values(agents.read(), "agent_key", "agent_id") == [(1, "A10"), (2, "A2")]
+
+
 def test_the_calendar_starts_its_weeks_on_monday_and_pads_names(spark):
     days = records(star.date_dimension(spark, date(2026, 5, 31), date(2026, 6, 1)))
     assert [tuple(day.values()) for day in days] == [

@@ -60,7 +60,7 @@ def test_the_increments_of_a_new_checkpoint_are_not_taken_for_repeats(spark, lak
     assert values(lake.cleaned(TRANSACTIONS).read(), "transaction_id") == ["first", "second"]
 
 
-@pytest.mark.parametrize("stopped_at", ["events", "alerts"])
+@pytest.mark.parametrize("stopped_at", ["events", "raised"])
 def test_a_late_event_completes_a_burst_across_midnight(lake, stopped_at):
     job = VelocityAlerts(lake)
     first, *others = [transfer(f"T{n}", 1, 2, SECONDS_TO_MIDNIGHT - 300 + 25 * n) for n in range(25)]

@@ -169,7 +169,7 @@ def sql(lake: Lake, arguments: Namespace) -> int:
 
 def folders(lake: Lake, arguments: Namespace) -> int:
     """List the Parquet folders that make up each table now, or those that none uses any more."""
-    for table in lake.tables().values():
+    for table in (Bronze(lake.bronze), *lake.tables().values()):
         for location in table.unused_folders() if arguments.unused else table.locations():
             print(location)
     return 0

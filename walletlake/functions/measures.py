@@ -1,10 +1,13 @@
-"""Totals, percentages and sums of money."""
+"""Totals, percentages, sketches and sums of money."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# 2^14 registers give a standard error of 0.8%.
+_SKETCH_BITS = 14
+
 
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Sum the values, or those that meet ``where``. An empty sum is 0."""
@@ -17,6 +20,11 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
+def distinct_sketch(column: str) -> Column:
+    """Sketch the distinct non-null values. They are hashed first, since the sketch skips empty text."""
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
+
+
 def to_cents(amount: Column) -> Column:
     """Express money in hundredths, keeping fractions down to a millionth of the unit.
 

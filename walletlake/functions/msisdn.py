@@ -14,6 +14,7 @@ _KEPT_AFTER_00 = 20
 
 
 def is_valid_msisdn(number: Column) -> Column:
+    """Test for the international form, with no white space around it."""
     return number.rlike(_E164)
 
 

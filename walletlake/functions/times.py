@@ -11,6 +11,7 @@ _DAY_SECONDS = 86_400
 
 
 def micros(span: timedelta) -> int:
+    """Return a span in whole microseconds, the resolution of Spark's times."""
     return span // timedelta(microseconds=1)
 
 
@@ -30,6 +31,7 @@ def day_number(instant: Column | str) -> Column:
 
 
 def utc_day(instant: Column | str) -> Column:
+    """Return the date. A cast would take it in the session's time zone."""
     return F.date_from_unix_date(day_number(instant))
 
 
@@ -44,6 +46,7 @@ def utc_hour(instant: Column | str) -> Column:
 
 
 def hour_start(instant: Column | str) -> Column:
+    """Cut an instant down to its hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
 
 

@@ -50,6 +50,7 @@ class Assertion:
 
     @property
     def identity(self) -> tuple[str, str, str]:
+        """The table, column and kind that name the test in a report."""
         columns = self.subject.columns
         return self.subject.table, columns[0] if len(columns) == 1 else "*", self.kind
 
@@ -60,6 +61,7 @@ class Assertion:
 
 
 def not_null(table: str, column: str, where: str = "true") -> Assertion:
+    """No row lacks a value in the column."""
     return Assertion("not_null", Values(table, (column,), where))
 
 

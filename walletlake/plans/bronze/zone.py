@@ -39,6 +39,8 @@ _LOG_SCHEMA = (
 
 @dataclass(frozen=True)
 class Bronze:
+    """The bronze zone in ``folder``."""
+
     folder: Folder
 
     @property
@@ -89,6 +91,18 @@ class Bronze:
         columns, loads = ["ingestion_date", *LINEAGE], self.loads()
         return labelled("dataset", {name: self.read(name, loads).select(columns) for name in names})
 
+    def locations(self) -> list[str]:
+        """Return the folders of plain Parquet files that the finished loads wrote."""
+        return self._load_folders(finished=True)
+
+    def unused_folders(self) -> list[str]:
+        """Return the folders left by loads that were stopped, and by any load under way."""
+        return self._load_folders(finished=False)
+
+    def _load_folders(self, finished: bool) -> list[str]:
+        loads, names = set(self.loads()), self.folder.find("*/ingestion_date=*/_load=*")
+        return [(self.folder / name).uri() for name in names if (name.split("=")[-1] in loads) == finished]
+
     def _dataset_folder(self, dataset: str) -> Folder:
         """The name comes from the data, so it is escaped and cannot point outside the zone."""
         return self.folder / (quote(dataset, safe="").replace(".", "%2E") or "%")

@@ -55,7 +55,10 @@ def build_star(
     staging: Mapping[Dataset, DataFrame],
     calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END),
 ) -> None:
-    """Replace the four dimensions and then the fact. The customer snapshot must be up to date."""
+    """Replace the four dimensions and the fact. The customer snapshot must be up to date.
+
+    None is published before all are written, because the old fact does not fit the new keys.
+    """
     dimensions = {
         "dim_customer": lambda: star.customer_dimension(read_snapshot(lake)),
         "dim_agent": lambda: star.agent_dimension(staging[AGENTS]),
@@ -63,8 +66,13 @@ def build_star(
         "dim_date": lambda: star.date_dimension(lake.spark, *calendar),
     }
     with scratch_scope(lake.spark):
-        concurrently(lake.spark, lambda name: lake.gold(name).replace(dimensions[name]()), dimensions)
-        lake.gold(FACT).replace(star.transaction_fact(staging[TRANSACTIONS], star.Dimensions.stored(lake)))
+        customers, agents, operators, dates = concurrently(
+            lake.spark, lambda name: lake.gold(name).draft(dimensions[name]()), dimensions
+        )
+        lookups = star.Dimensions(customers.read(), agents.read(), operators.read())
+        fact = lake.gold(FACT).draft(star.transaction_fact(staging[TRANSACTIONS], lookups))
+    for draft in (customers, agents, operators, dates, fact):
+        draft.publish()
 
 
 def table_summary(lake: Lake) -> DataFrame:

@@ -43,6 +43,7 @@ def customer_versions(states: DataFrame) -> DataFrame:
 
 
 def read_snapshot(lake: Lake) -> DataFrame:
+    """Read every version, open or closed."""
     return lake.snapshot().read().drop("state")
 
 

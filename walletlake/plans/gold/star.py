@@ -49,10 +49,12 @@ def date_dimension(spark: SparkSession, first: date, last: date) -> DataFrame:
 
 
 def agent_dimension(agents: DataFrame) -> DataFrame:
+    """Number the current agents by their id."""
     return number_rows(agents.select(*AGENTS.columns), [AGENTS.key], "agent_key")
 
 
 def operator_dimension(operators: DataFrame) -> DataFrame:
+    """Number the current operators by their code."""
     return number_rows(operators.select(*OPERATORS.columns), [OPERATORS.key], "operator_key")
 
 
@@ -73,6 +75,7 @@ class Dimensions:
 
     @classmethod
     def stored(cls, lake: Lake) -> Dimensions:
+        """Read the dimensions of a lake's last build."""
         return cls(*[lake.gold(name).read() for name in ("dim_customer", "dim_agent", "dim_operator")])
 
 

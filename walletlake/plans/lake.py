@@ -20,6 +20,7 @@ class Lake:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Lake:
+        """Open the lake at a path, which need not exist yet."""
         return cls(Folder(spark, path))
 
     @classmethod
@@ -33,6 +34,7 @@ class Lake:
 
     @property
     def bronze(self) -> Folder:
+        """The folder of the bronze zone."""
         return self.root / "bronze"
 
     def cleaned(self, dataset: Dataset) -> Table:
@@ -47,6 +49,7 @@ class Lake:
         return Table(self.cleaned(TRANSACTIONS).folder, ["layer", "delivery_week"], cluster=True)
 
     def staging(self, dataset: Dataset) -> Table:
+        """The storage behind a dataset's staging table."""
         return Table(self.root / "staging" / f"stg_{dataset.name}")
 
     def snapshot(self) -> Table:
@@ -54,6 +57,7 @@ class Lake:
         return Table(self.root / "snapshots" / "customer_snapshot", ["state"])
 
     def gold(self, name: str) -> Table:
+        """A dimension or a fact."""
         return Table(self.root / "gold" / name)
 
     def fact_by_day(self) -> Table:
@@ -61,6 +65,7 @@ class Lake:
         return Table(self.gold("fact_transaction").folder, ["transaction_date"], cluster=True)
 
     def report(self, name: str) -> Table:
+        """The stored outcome of a check."""
         return Table(self.root / "reports" / name)
 
     def stream(self, name: str) -> Folder:

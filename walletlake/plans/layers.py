@@ -30,6 +30,7 @@ class Layers:
         self.deliveries = Deliveries(spark, folder)
 
     def raw(self, dataset: Dataset) -> DataFrame:
+        """Return every delivered record of a dataset, as text."""
         return self.deliveries.raw(dataset)
 
     def raw_for(self, dataset: Dataset, *columns: str) -> DataFrame:
@@ -45,6 +46,7 @@ class Layers:
         return self.raw(dataset).select(*dataset.columns[: last + 1], "delivery_date")
 
     def registry(self) -> Registry:
+        """Return what transactions are validated against."""
         return Registry.from_raw(self.raw(AGENTS), self.raw(OPERATORS))
 
     def cleaned(self, dataset: Dataset, *columns: str) -> DataFrame:
@@ -56,9 +58,11 @@ class Layers:
         return clean(read_raw, dataset, RUN_DATE)
 
     def quarantine(self, dataset: Dataset, *columns: str) -> DataFrame:
+        """Return the rejected records with their reasons."""
         return self.cleaned(dataset, *columns).where(F.col("layer") == QUARANTINE)
 
     def silver(self, dataset: Dataset, *columns: str) -> DataFrame:
+        """Return the current, valid records."""
         raw = self.raw_for(dataset, *columns)
         rows = current_versions(raw, dataset)
         if dataset is TRANSACTIONS:
@@ -78,9 +82,11 @@ class Layers:
         return snapshot.customer_versions(states)
 
     def dim_operator(self) -> DataFrame:
+        """Return the operator dimension alone."""
         return star.operator_dimension(self.silver(OPERATORS))
 
     def dimensions(self) -> star.Dimensions:
+        """Return the customer, agent and operator dimensions."""
         builders = (
             lambda: star.customer_dimension(self.customer_versions()),
             lambda: star.agent_dimension(self.silver(AGENTS)),
@@ -89,6 +95,7 @@ class Layers:
         return star.Dimensions(*concurrently(self.spark, lambda build: build(), builders))
 
     def fact(self) -> DataFrame:
+        """Return the transaction fact."""
         return star.transaction_fact(self.transactions(through="channel"), self.dimensions())
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,18 +12,13 @@ from walletlake.functions.parsing import as_number, as_time, is_integer
 from walletlake.operators.frames import union_all
 from walletlake.runtime import small_frame
 
-# 2^14 registers give a standard error of 0.8%.
-HLL_BITS = 14
-# A frequent-items sketch of this size is off by under 0.04% of the rows.
-_TRACKED_ITEMS = 10_000
-
 
 def cells(rows: DataFrame, columns: Sequence[str], *carried: Column) -> DataFrame:
     """Return one ``column_name`` and ``value`` per cell of some text columns, after ``carried``."""
     return rows.unpivot(list(carried), list(columns), "column_name", "value")
 
 
-def _per_column(values: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
+def per_column(values: DataFrame, columns: Sequence[str], *measures: Column) -> DataFrame:
     """Aggregate each column's cells. One extra row per column keeps those of an empty table."""
     positions = small_frame(
         values.sparkSession, enumerate(columns, start=1), "column_position int, column_name string"
@@ -41,8 +35,8 @@ def _reading(value: Column) -> Column:
     return (
         F.when(value.isNull(), "missing")
         .when(value >= ":", "text")
-        .when(is_integer(value), "integer")
-        .when(as_number(value).isNotNull(), "fraction")
+        .when(as_number(value).isNotNull(), F.when(is_integer(value), "integer").otherwise("fraction"))
+        .when(is_integer(value), "huge integer")
         .when(value.contains("-") & as_time(value).isNotNull(), "time")
         .otherwise("text")
     )
@@ -57,14 +51,14 @@ def column_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .when(F.col("number_values") == filled, "number")
         .otherwise("text")
     )
-    counts = _per_column(
+    counts = per_column(
         cells(rows, columns).withColumn("reading", _reading(F.col("value"))),
         columns,
         F.count(reading).alias("row_count"),
         F.count_if(reading != "missing").alias("filled_values"),
         F.count_if(reading.isin("integer", "fraction")).alias("number_values"),
         F.count_if(reading == "time").alias("time_values"),
-        F.count_if(reading == "integer").alias("integers"),
+        F.count_if(reading.isin("integer", "huge integer")).alias("integers"),
     )
     return counts.withColumn("inferred_type", inferred).drop("integers")
 
@@ -123,32 +117,3 @@ def unexpected_nulls(transactions: DataFrame) -> DataFrame:
 
     counts = transactions.agg(F.array(*map(nulls, TRANSACTIONS.columns)).alias("counts"))
     return counts.select(F.inline("counts"))
-
-
-def cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Estimate each column's distinct values. They are hashed, since the sketch skips empty text."""
-    value = F.col("value")
-    sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), HLL_BITS)
-    return _per_column(
-        cells(rows, columns),
-        columns,
-        F.count(value).alias("filled_values"),
-        F.least(F.hll_sketch_estimate(sketch), F.count(value)).alias("distinct_estimate"),
-    ).drop("column_position")
-
-
-def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.005) -> DataFrame:
-    """Find every value that fills at least ``share`` of a column; only sketches are shuffled.
-
-    The cut lies a tenth below ``share``, to leave room for the error of the sketch.
-    """
-    cut = 0.9 * share
-    top = F.expr(f"approx_top_k(value, {math.ceil(2 / cut)}, {_TRACKED_ITEMS})")
-    return (
-        cells(rows, columns)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name")
-        .agg(top.alias("top"), F.count("*").alias("column_rows"))
-        .select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "column_rows")
-        .where(F.col("estimated_rows") >= cut * F.col("column_rows"))
-    )

@@ -11,7 +11,7 @@ from walletlake.operators.assertions import failing_values, not_null, relationsh
 from walletlake.operators.frames import labelled
 from walletlake.plans.layers import open_layers
 from walletlake.plans.periods import RUN_DATE
-from walletlake.plans.profiling import columns, drift, duplicates, summary, values
+from walletlake.plans.profiling import columns, drift, duplicates, sketches, summary, values
 
 SOURCE_TESTS = (
     *[test(each.name, each.key) for each in DATASETS if each.key for test in (not_null, unique)],
@@ -141,10 +141,10 @@ def delivery_value_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the distinct values of every raw column, to tell keys from categories."""
-    return _per_dataset(spark, folder, lambda raw, each: columns.cardinalities(raw, each.columns))
+    return _per_dataset(spark, folder, lambda raw, each: sketches.cardinalities(raw, each.columns))
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Find the senders, agents, merchants and handsets that dominate the raw feed."""
     keys = ["sender_msisdn", "agent_id", "partner_merchant_id", "device_imei_hash"]
-    return columns.heavy_values(open_layers(spark, folder).raw(TRANSACTIONS), keys)
+    return sketches.heavy_values(open_layers(spark, folder).raw(TRANSACTIONS), keys)

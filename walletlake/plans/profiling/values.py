@@ -100,6 +100,7 @@ def orphan_agents(transactions: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def birth_class(run_date: date) -> Column:
+    """Name what is wrong with a raw birth date, or call it VALID."""
     born = as_date(F.col("birth_date"))
     return (
         F.when(F.col("birth_date").isNull(), "MISSING")
@@ -130,6 +131,7 @@ def birth_dates(customers: DataFrame, run_date: date) -> DataFrame:
 
 
 def lacks_coordinates() -> Column:
+    """Test for a null coordinate. Unreadable text is not missing."""
     return F.col("latitude").isNull() | F.col("longitude").isNull()
 
 

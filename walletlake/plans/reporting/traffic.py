@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletlake.functions.measures import total
+from walletlake.functions.measures import distinct_sketch, total
 from walletlake.functions.parsing import as_number
 from walletlake.functions.times import seconds_between, utc_day
 from walletlake.operators.joins import balanced_join
@@ -18,12 +18,11 @@ SPIKE_ATTEMPTS = 20
 SPIKE_FACTOR = 2
 BASELINE_DAYS = 7
 
-# 2^14 registers give a standard error of 0.8%; the quantile sketch is off by 1/10,000 in rank at most.
-_HLL_BITS = 14
+# The quantile sketch is off by 1/10,000 in rank at most.
 _QUANTILE_ACCURACY = 10_000
 
 
-def of_known_operators(rows: DataFrame, operators: DataFrame) -> DataFrame:
+def _of_known_operators(rows: DataFrame, operators: DataFrame) -> DataFrame:
     return balanced_join(rows, operators.select("operator_code"), ["operator_code"], "left_semi")
 
 
@@ -67,7 +66,7 @@ def failure_spikes(transactions: DataFrame, operators: DataFrame) -> DataFrame:
     baseline = F.sum(failures).over(before) / F.sum(attempts).over(before)
     is_spike = (attempts >= SPIKE_ATTEMPTS) & (rate > SPIKE_FACTOR * baseline)
     return (
-        of_known_operators(decided, operators)
+        _of_known_operators(decided, operators)
         .groupBy(
             "operator_code",
             utc_day("initiated_at").alias("transaction_date"),
@@ -117,11 +116,11 @@ def active_wallets(transactions: DataFrame, operators: DataFrame) -> DataFrame:
     days = Window.partitionBy("operator_code").orderBy(F.unix_date("activity_date"))
     month = F.hll_union_agg("senders").over(days.rangeBetween(-29, 0))
     return (
-        of_known_operators(active, operators)
+        _of_known_operators(active, operators)
         .groupBy("operator_code", utc_day("initiated_at").alias("activity_date"))
         .agg(
             F.count("*").alias("transactions"),
-            F.hll_sketch_agg("sender_msisdn", _HLL_BITS).alias("senders"),
+            distinct_sketch("sender_msisdn").alias("senders"),
         )
         .withColumn("daily_wallets", F.hll_sketch_estimate("senders"))
         .withColumn("wallets_30d", F.hll_sketch_estimate(month))

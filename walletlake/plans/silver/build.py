@@ -56,6 +56,7 @@ def build_silver(
 
 
 def quarantine_columns(dataset: Dataset) -> list[str]:
+    """List what a reader of the quarantine sees: the record, any limit that applied, and the reasons."""
     limit = ["transaction_limit_daily"] if dataset is TRANSACTIONS else []
     return [*dataset.columns, *limit, REASONS]
 

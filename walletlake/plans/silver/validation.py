@@ -34,6 +34,7 @@ EARLIEST_BIRTH_YEAR = 1920
 
 
 def key_rules(dataset: Dataset) -> Rules:
+    """The rule for every dataset with a business key: a record must have one."""
     return {NULL_KEY: F.col(dataset.key).isNull() if dataset.key else F.lit(False)}
 
 
@@ -50,6 +51,7 @@ def transaction_rules() -> Rules:
 
 
 def customer_rules(run_date: date) -> Rules:
+    """The rules for typed customers: a readable birth date, neither ancient nor after ``run_date``."""
     born = as_date(F.col("birth_date"))
     return {
         INVALID_BIRTH_DATE: born.isNull(),
@@ -97,6 +99,7 @@ class Registry:
 
     @classmethod
     def from_raw(cls, agents: DataFrame, operators: DataFrame) -> Registry:
+        """Use all deliveries of the two files. An agent is known if any of them names it."""
         return cls(agents, current_versions(operators, OPERATORS))
 
     def annotate(self, transactions: DataFrame, raw: DataFrame | None = None) -> DataFrame:

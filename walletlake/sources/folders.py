@@ -43,6 +43,7 @@ class Folder:
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def read_text(self, name: str) -> str:
+        """Return the content of a small file."""
         system, location = (self / name)._open()
         stream = system.open(location)
         try:

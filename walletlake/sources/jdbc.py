@@ -18,6 +18,8 @@ _MOST_ATTEMPTS = 3
 
 
 class Counts(NamedTuple):
+    """What the database found in a table."""
+
     rows: int
     nulls: int
 

@@ -19,10 +19,15 @@ from pyspark.sql.types import StructType
 from walletlake.runtime import batched_listing, small_frame
 from walletlake.sources.folders import Folder
 
+_COMMITS = "_commits"
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _directory(column: str, value: object) -> str:
+    return f"{column}={_NULL_PARTITION if value is None else value}"
+
+
 @dataclass(frozen=True)
 class _Commit:
     number: int = 0
@@ -32,9 +37,37 @@ class _Commit:
     folders: list[str] = field(default_factory=list)
     labels: list[str] = field(default_factory=list)
 
+    def holding(self, partitions: Iterable[object]) -> list[str]:
+        """Return the folders with some values of the first partition column."""
+        wanted = {_directory(self.partition_by[0], value) for value in partitions}
+        return [name for name in self.folders if name.split("/")[1] in wanted]
 
-def _directory(column: str, value: object) -> str:
-    return f"{column}={_NULL_PARTITION if value is None else value}"
+    def scan(self, root: Folder, folders: Sequence[str]) -> DataFrame:
+        """Read some of the folders, with a column that names the write of each row."""
+        schema = StructType.fromJson(self.schema).add(_WRITE, "string")
+        if not folders:
+            return small_frame(root.spark, [], schema)
+        reader = root.spark.read.schema(schema).option("basePath", root.path)
+        with batched_listing(root.spark):
+            rows = reader.parquet(*[(root / name).path for name in folders])
+        return rows.select(schema.names)
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A change that is written but not yet visible, so that related tables can change together."""
+
+    folder: Folder
+    commit: _Commit
+
+    def read(self) -> DataFrame:
+        """Read the table as it will be."""
+        return self.commit.scan(self.folder, self.commit.folders).drop(_WRITE)
+
+    def publish(self) -> None:
+        """Switch readers over. This fails if the table has changed in the meantime."""
+        name = f"{self.commit.number:010d}.json"
+        (self.folder / _COMMITS).publish_text(name, json.dumps(asdict(self.commit)))
 
 
 @dataclass(frozen=True)
@@ -53,7 +86,7 @@ class Table:
 
     def version(self) -> int:
         """Return the number of committed changes, 0 for a table that does not exist."""
-        names = (self.folder / "_commits").find("*.json")
+        names = (self.folder / _COMMITS).find("*.json")
         return int(names[-1].removesuffix(".json")) if names else 0
 
     def exists(self) -> bool:
@@ -71,8 +104,8 @@ class Table:
         commit = self._last_commit()
         if commit.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}")
-        folders = commit.folders if partitions is None else self._holding(commit, partitions)
-        return self._scan(commit, folders).drop(_WRITE)
+        folders = commit.folders if partitions is None else commit.holding(partitions)
+        return commit.scan(self.folder, folders).drop(_WRITE)
 
     def locations(self) -> list[str]:
         """Return the folders of plain Parquet files that make up the table now, for other readers."""
@@ -90,7 +123,11 @@ class Table:
 
     def replace(self, rows: DataFrame, *labels: str) -> None:
         """Replace the whole table, and its labels."""
-        self._publish(_Commit(self.version(), self.partition_by, self.cluster), rows, (), labels)
+        self.draft(rows, *labels).publish()
+
+    def draft(self, rows: DataFrame, *labels: str) -> Draft:
+        """Write a replacement for the whole table, which readers do not see yet."""
+        return self._write(_Commit(self.version(), self.partition_by, self.cluster), rows, (), labels)
 
     def lay_out(self) -> None:
         """Rewrite the table if it was stored with another partitioning."""
@@ -100,14 +137,12 @@ class Table:
 
     def append(self, rows: DataFrame, *labels: str) -> None:
         """Add rows and leave the stored ones as they are."""
-        self._publish(self._last_commit(), rows, (), labels)
+        self._write(self._last_commit(), rows, (), labels).publish()
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[object], *labels: str
-    ) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[object], *labels: str) -> None:
         """Clear some values of the first partition column and add ``rows``."""
         commit = self._last_commit()
-        self._publish(commit, rows, self._holding(commit, partitions), labels)
+        self._write(commit, rows, commit.holding(partitions), labels).publish()
 
     def merge(
         self,
@@ -128,42 +163,26 @@ class Table:
         elif commit.folders:
             levels = [_WRITE, *self.partition_by]
             wanted = incoming.select(*keys).distinct()
-            matched = self._scan(commit, commit.folders).join(wanted, list(keys), "left_semi")
+            matched = commit.scan(self.folder, commit.folders).join(wanted, list(keys), "left_semi")
             places = matched.select(*levels).distinct().collect()
             touched = ["/".join(map(_directory, levels, place)) for place in places]
         if commit.schema:
-            stored = self._scan(commit, touched).drop(_WRITE)
+            stored = commit.scan(self.folder, touched).drop(_WRITE)
             incoming = stored.unionByName(incoming, allowMissingColumns=True)
         base = replace(commit, partition_by=self.partition_by, cluster=self.cluster)
-        self._publish(base, resolve(incoming), touched, labels)
+        self._write(base, resolve(incoming), touched, labels).publish()
 
     def _last_commit(self) -> _Commit:
         number = self.version()
         if not number:
             return _Commit(0, self.partition_by, self.cluster)
-        return _Commit(**json.loads((self.folder / "_commits").read_text(f"{number:010d}.json")))
-
-    def _holding(self, commit: _Commit, partitions: Iterable[object]) -> list[str]:
-        wanted = {_directory(commit.partition_by[0], value) for value in partitions}
-        return [name for name in commit.folders if name.split("/")[1] in wanted]
+        return _Commit(**json.loads((self.folder / _COMMITS).read_text(f"{number:010d}.json")))
 
     def _written(self, write_id: str, partition_by: Sequence[str]) -> list[str]:
         partitions = [_directory(column, "*") for column in partition_by]
         return self.folder.find("/".join([_directory(_WRITE, write_id), *partitions]))
 
-    def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
-        spark = self.folder.spark
-        schema = StructType.fromJson(commit.schema).add(_WRITE, "string")
-        if not folders:
-            return small_frame(spark, [], schema)
-        reader = spark.read.schema(schema).option("basePath", self.folder.path)
-        with batched_listing(spark):
-            rows = reader.parquet(*[(self.folder / name).path for name in folders])
-        return rows.select(schema.names)
-
-    def _publish(
-        self, base: _Commit, rows: DataFrame, retired: Iterable[str], labels: Sequence[str]
-    ) -> None:
+    def _write(self, base: _Commit, rows: DataFrame, retired: Iterable[str], labels: Sequence[str]) -> Draft:
         write_id = uuid.uuid4().hex
         if base.cluster:
             rows = rows.hint("rebalance", *base.partition_by)
@@ -177,11 +196,10 @@ class Table:
             folders=kept + self._written(write_id, base.partition_by),
             labels=[*base.labels, *labels],
         )
-        commits = self.folder / "_commits"
-        commits.publish_text(f"{commit.number:010d}.json", json.dumps(asdict(commit)))
+        return Draft(self.folder, commit)
 
 
 def find_tables(root: Folder, pattern: str) -> dict[str, Table]:
     """Return the tables in the folders that match a glob pattern, by their path below ``root``."""
-    paths = [name.removesuffix("/_commits") for name in root.find(f"{pattern}/_commits")]
+    paths = [name.removesuffix(f"/{_COMMITS}") for name in root.find(f"{pattern}/{_COMMITS}")]
     return {path: table for path in paths if (table := Table(root / path)).exists()}

@@ -36,6 +36,7 @@ def _sources() -> dict[str, str]:
 
 
 def has_spec(name: str) -> bool:
+    """Tell whether a file of this name states a result."""
     return name in _sources()
 
 

@@ -41,7 +41,7 @@ class _EventAlerts(StreamJob):
         super().__init__(lake)
         self.events = EventLog(self.folder / "events")
         # Alerts stay with the increment that raised them, so a revision rewrites only that part.
-        self.alerts = Table(self.folder / "alerts", ["raised_in"])
+        self.alerts = Table(self.folder / "raised", ["raised_in"])
 
     @abstractmethod
     def events_in(self, transactions: DataFrame) -> DataFrame:
@@ -67,6 +67,7 @@ class _EventAlerts(StreamJob):
         )
 
     def result(self) -> DataFrame:
+        """Return the alerts as they stand."""
         return self.alerts.read().drop("raised_in")
 
 

@@ -21,9 +21,11 @@ class EventLog:
         self._table = Table(folder, [_WEEK], cluster=True)
 
     def is_new(self) -> bool:
+        """Tell whether nothing has been filed yet."""
         return not self._table.exists()
 
     def holds(self, label: str) -> bool:
+        """Tell whether an increment has been filed."""
         return label in self._table.labels()
 
     def add(self, events: DataFrame, time: str, label: str) -> None:

@@ -68,7 +68,7 @@ class FactEnrichment(StreamJob):
     def __init__(self, lake: Lake, dimensions: Dimensions) -> None:
         super().__init__(lake)
         self.dimensions = dimensions
-        self.enriched = Table(self.folder / "enriched")
+        self.enriched = Table(self.folder / "rows")
 
     def apply(self, increment: DataFrame, label: str) -> None:
         if label in self.enriched.labels():
