@@ -4,13 +4,18 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tests.conditions import changed_settings
 from walletlake.datasets import TRANSACTIONS
+from walletlake.operators.dedup import keep_latest
+from walletlake.plans.bronze.zone import LINEAGE
 from walletlake.plans.fraud import queries as fraud
 from walletlake.plans.layers import Layers
 from walletlake.plans.periods import RUN_DATE
 from walletlake.plans.profiling import columns
 from walletlake.plans.silver.build import clean
+from walletlake.plans.silver.cleaning import counted
 
 
 @pytest.fixture
@@ -33,6 +38,14 @@ def test_copies_of_an_id_are_dropped_before_the_shuffle(plan, layers):
     assert "rangepartitioning" not in steps and "SinglePartition" not in steps
 
 
+def test_generated_code_for_cleaning_is_small_enough_for_the_jvm_to_compile(spark, plan, layers):
+    raw = layers.raw(TRANSACTIONS).withColumns({name: F.input_file_name() for name in LINEAGE})
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        judged = layers.registry().judge(counted(raw, TRANSACTIONS))
+        code = plan(keep_latest(judged, [TRANSACTIONS.key], TRANSACTIONS.recency), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_velocity_reads_two_columns_and_splits_senders_by_time(spark, plan, sample_tables):
     steps = plan(fraud.sender_velocity(spark, sample_tables), "formatted")
     assert re.findall("ReadSchema: (.*)", steps) == ["struct<sender_msisdn:string,initiated_at:string>"]

@@ -130,6 +130,14 @@ def test_merges_equal_a_rebuild_despite_a_stop_and_a_repeat(spark, lake, awkward
     assert_same(table.read().select(rebuilt.columns), rebuilt)
 
 
+def test_a_merge_after_a_rebuild_files_the_older_rows_by_week_too(spark, lake, delivered):
+    build_silver(lake, delivered.raw, RUN_DATE, [TRANSACTIONS])
+    increment = frame(spark, TRANSACTIONS, [transaction("new", delivery_date=date(2026, 3, 4))])
+    incremental.merge_increment(lake, increment, delivered.registry())
+    weeks = lake.cleaned(TRANSACTIONS).read().select("delivery_week").distinct()
+    assert values(weeks, "delivery_week") == [date(2025, 12, 29), date(2026, 1, 26), date(2026, 3, 2)]
+
+
 def test_a_replay_releases_only_what_waited_for_its_agent(spark, lake):
     rows = [
         transaction("in time", agent_id="A1"),

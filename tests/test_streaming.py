@@ -9,15 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import SCHEMAS, at, phone, registry, transaction, transfer
-from tests.compare import values
+from tests.compare import assert_same, specified, values
 from tests.conditions import stopped_before_commit
 from walletlake.datasets import TRANSACTIONS
 from walletlake.plans.lake import Lake
+from walletlake.plans.layers import Layers
+from walletlake.plans.periods import RUN_DATE
+from walletlake.plans.silver.build import build_silver
 from walletlake.sources.folders import Folder
 from walletlake.streaming.alerts import MirrorAlerts, VelocityAlerts
 from walletlake.streaming.jobs import StreamJob
 from walletlake.streaming.volume import HourlyVolume
-from walletlake.streaming.warehouse import SilverUpsert
+from walletlake.streaming.warehouse import FactEnrichment, SilverUpsert
 
 SECONDS_TO_MIDNIGHT = 14 * 3600
 
@@ -60,6 +63,18 @@ def test_the_increments_of_a_new_checkpoint_are_not_taken_for_repeats(spark, lak
     assert values(lake.cleaned(TRANSACTIONS).read(), "transaction_id") == ["first", "second"]
 
 
+def test_the_silver_folder_is_enriched_once_despite_a_stop(spark, lake, awkward_tables):
+    layers = Layers(spark, awkward_tables)
+    build_silver(lake, layers.raw, RUN_DATE, [TRANSACTIONS])
+    (silver,) = [name for name in lake.cleaned(TRANSACTIONS).locations() if name.endswith("layer=silver")]
+    job = FactEnrichment(lake, layers.dimensions())
+    with stopped_before_commit(job.enriched.folder):
+        job.start(Folder(spark, silver)).awaitTermination()
+    for _ in range(2):
+        job.start(Folder(spark, silver)).awaitTermination()
+    assert_same(job.enriched.read(), specified(awkward_tables, "stream_fact_enrichment"))
+
+
 @pytest.mark.parametrize("stopped_at", ["events", "raised"])
 def test_a_late_event_completes_a_burst_across_midnight(lake, stopped_at):
     job = VelocityAlerts(lake)

@@ -9,8 +9,8 @@ from walletlake.functions.parsing import stripped
 
 # The international form: a plus sign and 10 to 15 digits.
 _E164 = r"\A\+\d{10,15}\z"
-# How many characters are kept after a leading 00.
-_KEPT_AFTER_00 = 20
+# What follows the plus sign: at most 20 characters after a leading 00, or else all but a leading plus.
+_AFTER_PREFIX = r"(?s)\A(?:00(.{0,20}).*|\+?(.*))"
 
 
 def is_valid_msisdn(number: Column) -> Column:
@@ -21,12 +21,7 @@ def is_valid_msisdn(number: Column) -> Column:
 def normalize_msisdn(raw: Column) -> Column:
     """Remove white space and make the number start with ``+``. The result may still be invalid."""
     compact = F.regexp_replace(raw, r"\s+", "")
-    digits = (
-        F.when(compact.startswith("00"), F.substring(compact, 3, _KEPT_AFTER_00))
-        .when(compact.startswith("+"), F.substr(compact, F.lit(2)))
-        .otherwise(compact)
-    )
-    return F.when(is_valid_msisdn(raw), raw).otherwise(F.concat(F.lit("+"), digits))
+    return F.when(is_valid_msisdn(raw), raw).otherwise(F.regexp_replace(compact, _AFTER_PREFIX, "+$1$2"))
 
 
 def msisdn_format(raw: Column) -> Column:

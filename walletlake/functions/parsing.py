@@ -1,6 +1,7 @@
 """Strict readers for delivered text. White space around a value is ignored; the rest reads as null.
 
-Spark's casts alone accept too much: ``1990`` as a date, ``NaN`` and ``5d`` as numbers.
+Spark's casts alone accept too much: ``1990`` as a date, ``NaN`` and ``5d`` as numbers. Each reader
+is one pattern and a cast. Keep them small: the JVM does not compile generated methods over 8,000 bytes.
 """
 
 from __future__ import annotations
@@ -10,14 +11,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from walletlake.functions.times import day_start
-
 _WHITE_SPACE = " \t\n\v\f\r"
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d++)?+"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_SHORT_NUMBER = r"-?+\d{1,30}+(?:\.\d*+)?+"
 
 
 def _spelt(text: Column, pattern: str) -> Column:
@@ -37,10 +35,7 @@ def is_integer(text: Column) -> Column:
 def as_number(text: Column) -> Column:
     """Read digits with an optional sign, point and exponent, within the range of a double."""
     value = text.try_cast("double")
-    # A short number cannot overflow, so nearly every value is converted only once.
-    return F.when(_spelt(text, _SHORT_NUMBER), value).when(
-        _spelt(text, _NUMBER) & (F.abs(value) < math.inf), value
-    )
+    return F.when(_spelt(text, _NUMBER) & (F.abs(value) < math.inf), value)
 
 
 def as_date(text: Column) -> Column:
@@ -50,8 +45,11 @@ def as_date(text: Column) -> Column:
 
 def as_time(text: Column) -> Column:
     """Read a date, optionally with a time of day, a fraction and a zone. The default is UTC."""
-    return (
-        F.when(_spelt(text, _DAY + _CLOCK), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-        .when(_spelt(text, _DAY + _CLOCK + _ZONE), text.try_cast("timestamp"))
-        .otherwise(day_start(as_date(text)))
+    has_third_dash = F.substring_index(text, "-", 3) != text
+    missing = (
+        F.when(text.contains("Z") | text.contains("+") | has_third_dash, "")
+        .when(text.contains(":"), "Z")
+        .otherwise(" 00:00:00Z")
     )
+    instant = F.concat(stripped(text), missing).try_cast("timestamp")
+    return F.when(_spelt(text, f"{_DAY}(?:{_CLOCK}{_ZONE}?+)?+"), instant)

@@ -21,4 +21,5 @@ def distance_km(start: Column, end: Column) -> Column:
 
     narrowing = F.cos(F.radians(start["latitude"])) * F.cos(F.radians(end["latitude"]))
     spread = haversine("latitude") + narrowing * haversine("longitude")
-    return 2 * _EARTH_RADIUS_KM * F.atan2(F.sqrt(spread), F.sqrt(F.abs(1 - spread)))
+    # Between opposite points, rounding can push the spread just above 1.
+    return 2 * _EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(spread)), F.pi() / 2)

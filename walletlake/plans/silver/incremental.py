@@ -33,16 +33,15 @@ def merge_increment(lake: Lake, raw: DataFrame, registry: Registry, *labels: str
     table = lake.cleaned_by_delivery()
     if labels and set(labels) <= set(table.labels()):
         return
-    judged = registry.judge(counted(raw, TRANSACTIONS), raw)
-    incoming = judged.withColumn("delivery_week", F.trunc("delivery_date", "week"))
-    table.merge(incoming, [TRANSACTIONS.key], _winners, *labels)
+    table.merge(registry.judge(counted(raw, TRANSACTIONS), raw), [TRANSACTIONS.key], _winners, *labels)
 
 
 def _winners(versions: DataFrame) -> DataFrame:
-    """Keep the latest version of each transaction, and all rows without an id."""
+    """Keep the latest version of each transaction, and all rows without an id, filed by delivery week."""
     key = TRANSACTIONS.key
     latest = keep_latest_with(keyed(versions, TRANSACTIONS), [key], TRANSACTIONS.recency, rows_seen=F.sum)
-    return latest.unionByName(versions.where(F.isnull(key)))
+    kept = latest.unionByName(versions.where(F.isnull(key)))
+    return kept.withColumn("delivery_week", F.trunc("delivery_date", "week"))
 
 
 def merge_by_month(lake: Lake, raw: DataFrame, registry: Registry) -> None:
