@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same
 from tests.conditions import changed_settings
 from walletlake.datasets import TRANSACTIONS
 from walletlake.operators.dedup import keep_latest
@@ -70,3 +71,12 @@ def test_all_columns_are_profiled_in_one_scan(plan, layers):
     raw = layers.raw(TRANSACTIONS)
     for profile in (columns.missing_values(raw), columns.column_types(raw, TRANSACTIONS.columns)):
         assert plan(profile).count("FileScan") == 1
+
+
+def test_missing_values_can_be_counted_from_file_footers(spark, plan, layers):
+    scanned = columns.missing_values(layers.raw(TRANSACTIONS)).toArrow()
+    pushdown = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+    with changed_settings(spark, pushdown):
+        pushed = columns.missing_values(layers.raw(TRANSACTIONS))
+        assert "PushedAggregation: [COUNT(" in plan(pushed, "formatted")
+        assert_same(pushed, scanned)

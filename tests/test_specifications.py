@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -39,6 +40,11 @@ def on_empty(request, spark, empty_tables):
     yield from run_selected(request, spark, empty_tables)
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
+
+
 class TestSampleTables:
     @pytest.mark.parametrize("name", SPECIFIED)
     def test_result(self, on_sample, sample_tables, name):

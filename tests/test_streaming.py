@@ -20,7 +20,7 @@ from walletlake.sources.folders import Folder
 from walletlake.streaming.alerts import MirrorAlerts, VelocityAlerts
 from walletlake.streaming.jobs import StreamJob
 from walletlake.streaming.volume import HourlyVolume
-from walletlake.streaming.warehouse import FactEnrichment, SilverUpsert
+from walletlake.streaming.warehouse import CustomerHistory, FactEnrichment, SilverUpsert
 
 SECONDS_TO_MIDNIGHT = 14 * 3600
 
@@ -63,6 +63,11 @@ def test_the_increments_of_a_new_checkpoint_are_not_taken_for_repeats(spark, lak
     assert values(lake.cleaned(TRANSACTIONS).read(), "transaction_id") == ["first", "second"]
 
 
+def test_extracts_are_never_read_in_parts(lake):
+    with pytest.raises(ValueError, match="split an extract"):
+        CustomerHistory(lake, RUN_DATE).start(lake.root / "inbox", most_bytes=1)
+
+
 def test_the_silver_folder_is_enriched_once_despite_a_stop(spark, lake, awkward_tables):
     layers = Layers(spark, awkward_tables)
     build_silver(lake, layers.raw, RUN_DATE, [TRANSACTIONS])

@@ -72,6 +72,22 @@ def test_a_merge_leaves_the_files_of_other_partitions_alone(table, rows):
     assert table.read(["b"]).inputFiles() == untouched
 
 
+def test_a_new_layout_keeps_the_rows_and_labels(table):
+    by_id = Table(table.folder, ["id"])
+    for _ in range(2):
+        by_id.lay_out()
+    assert (by_id.version(), by_id.labels()) == (2, ["first"])
+    assert values(by_id.read([2, 3]), "id", "value", "part") == [(2, 20, "b"), (3, 30, None)]
+
+
+def test_a_draft_cannot_undo_a_change_made_after_it(table, rows):
+    draft = table.draft(rows((4, 40, "a")))
+    table.append(rows((5, 50, "a")))
+    with pytest.raises(FileExistsError):
+        draft.publish()
+    assert values(table.read(), "id") == [1, 2, 3, 5]
+
+
 def test_a_published_file_is_never_replaced(lake):
     lake.root.publish_text("marker", "first")
     with pytest.raises(FileExistsError):

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import plain_csv
-from tests.builders import agent, csv_bytes, customer, operator, transaction, write_tables
+from tests.builders import agent, csv_bytes, customer, operator, transaction, transfer, write_tables
 from tests.compare import assert_same, specified, values
 from tests.conditions import stopped_before_commit
 from walletlake.cli import main
@@ -84,6 +84,23 @@ def test_a_stage_before_its_input_says_what_is_missing(command):
         command("check")
 
 
+def test_a_file_of_an_unknown_dataset_can_be_ingested_and_queried(command, tmp_path):
+    (tmp_path / "shops.csv").write_text("id,Daily fee,ID\nM1,0.50,twin\nM2,N/A\n")
+    assert command("ingest", "--file", "merchants", tmp_path / "shops.csv") == 0
+    assert command("sql", "SELECT * FROM bronze_merchants", "--output", tmp_path / "found") == 0
+    assert values(pq.read_table(tmp_path / "found"), "id", "Daily fee", "_source_file") == [
+        ("M1", "0.50", "shops.csv"),
+        ("M2", None, "shops.csv"),
+    ]
+
+
+def test_a_stream_by_command_line(command, tmp_path):
+    tables = write_tables(tmp_path / "tables", wallet_transactions=[transfer("a", 1, 2), transfer("b", 2, 1)])
+    assert command("stream", "mirror_alerts", "--inbox", f"{tables}/*_transactions.parquet") == 0
+    assert command("sql", "SELECT * FROM mirror_alerts_raised", "--output", tmp_path / "found") == 0
+    assert values(pq.read_table(tmp_path / "found"), "transaction_id_a", "transaction_id_b") == [("a", "b")]
+
+
 def test_three_deliveries_by_command_line(spark, lake, schema, command, batch, tmp_path, capsys):
     def levels(output: str) -> list:
         assert command("sql", LEVELS, "--output", tmp_path / output) == 0

@@ -48,6 +48,9 @@ def _add_sources(commands: Parsers) -> None:
     for command in (commands["ingest"], commands["run"]):
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--csv", help="a folder with transactions.csv, customers.csv and so on")
+        source.add_argument(
+            "--file", nargs=2, action="append", metavar=("DATASET", "PATH"), help="one CSV file; repeatable"
+        )
         source.add_argument("--landing", help="a Parquet table with one delivered file per row")
         command.add_argument("--batch-id", default=str(uuid.uuid4()), help="repeat it to resume a batch")
         _add_day(command, "--delivery-date", "the day the CSV files came")

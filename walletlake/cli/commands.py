@@ -23,7 +23,7 @@ from walletlake.plans.silver.validation import Registry
 from walletlake.plans.staging.load import export_star, load_catalog, load_database
 from walletlake.plans.views import register_views
 from walletlake.queries import all_queries
-from walletlake.sources.csv_folders import batch_files
+from walletlake.sources.csv_folders import batch_files, named_files
 from walletlake.sources.deliveries import LANDING_SCHEMA
 from walletlake.sources.folders import Folder
 from walletlake.sources.jdbc import SETTINGS_PREFIX, configured_database
@@ -70,6 +70,10 @@ def _files(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.landing:
         return spark.read.schema(LANDING_SCHEMA).parquet(arguments.landing)
     logger.info("To resume after a stop, pass --batch-id %s", arguments.batch_id)
+    if arguments.file:
+        if len(dict(arguments.file)) < len(arguments.file):
+            raise SystemExit("A batch holds one file per dataset.")
+        return named_files(spark, dict(arguments.file), arguments.batch_id, arguments.delivery_date)
     return batch_files(Folder(spark, arguments.csv), arguments.batch_id, arguments.delivery_date)
 
 

@@ -61,8 +61,8 @@ class Assertion:
 
 
 def not_null(table: str, column: str, where: str = "true") -> Assertion:
-    """No row lacks a value in the column."""
-    return Assertion("not_null", Values(table, (column,), where))
+    """No row lacks a value in the column. Only the rows that do are counted."""
+    return Assertion("not_null", Values(table, (column,), f"({where}) AND `{column}` IS NULL"))
 
 
 def unique(table: str, *columns: str, where: str = "true") -> Assertion:
@@ -88,6 +88,7 @@ def _count_values(
     slots = range(max(map(len, domains.values())))
     return (
         union_all(tables[name].select(as_rows(entries)) for name, entries in wanted.items())
+        .where(F.col("slot").isNotNull())
         .groupBy("domain", "value")
         .agg(*[F.count_if(F.col("slot") == slot).alias(f"rows_{slot}") for slot in slots])
     )
@@ -105,7 +106,7 @@ def failing_values(tables: Mapping[str, DataFrame], suite: Sequence[Assertion])
     for test in suite:
         rows = F.col(f"rows_{domains[test.domain].index(test.subject)}")
         if test.kind == "not_null":
-            fails = ~filled & (rows > 0)
+            fails = rows > 0
         elif test.parent:
             fails = filled & (rows > 0) & (F.col("rows_0") == 0)
         else:

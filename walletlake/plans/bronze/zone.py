@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from walletlake.datasets import DATASETS, Dataset
 from walletlake.operators.frames import labelled
 from walletlake.runtime import batched_listing, concurrently, materialize, scratch_scope, small_frame
-from walletlake.sources.csv_files import read_columns, split_records
+from walletlake.sources.csv_files import extra_field, read_columns, split_records
 from walletlake.sources.csv_folders import scan_records
 from walletlake.sources.folders import Folder
 from walletlake.sources.tables import Table
@@ -80,14 +80,30 @@ class Bronze:
             stored = spark.read.schema(schema).parquet(folder.path)
         return stored.where(F.col("_load").isin(*loads)).drop("_load")
 
+    def read_wide(self, dataset: str) -> DataFrame:
+        """Read a dataset, known or not, with a column for every name in the header of any of its files."""
+        stored = self.read(dataset)
+        names = self.outcomes().where(F.col("dataset") == dataset).select(F.explode("unusual_header"))
+        taken, extra = {"", *map(str.lower, stored.columns)}, []
+        for (name,) in sorted(names.distinct().collect()):
+            # Spark cannot tell names apart by case alone. Such a twin stays in _extra_fields.
+            if name.lower() not in taken:
+                taken.add(name.lower())
+                extra.append(extra_field(name))
+        return stored.select("*", *extra)
+
     def raw(self, dataset: Dataset, loads: Sequence[str] | None = None) -> DataFrame:
         """Read a dataset as the silver jobs expect it: its columns, delivery date and lineage."""
         delivery_date = F.col("ingestion_date").alias("delivery_date")
         return self.read(dataset.name, loads).select(*dataset.columns, delivery_date, *LINEAGE)
 
+    def datasets(self) -> list[str]:
+        """Return the names of the datasets that have records."""
+        return _datasets_with_records(self.outcomes())
+
     def lineage(self) -> DataFrame:
         """Return the ``dataset``, ``ingestion_date`` and lineage of every stored record."""
-        names = _datasets_with_records(self.outcomes()) or [DATASETS[0].name]
+        names = self.datasets() or [DATASETS[0].name]
         columns, loads = ["ingestion_date", *LINEAGE], self.loads()
         return labelled("dataset", {name: self.read(name, loads).select(columns) for name in names})
 

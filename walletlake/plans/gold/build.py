@@ -54,11 +54,14 @@ def build_star(
     lake: Lake,
     staging: Mapping[Dataset, DataFrame],
     calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END),
+    by_day: bool = False,
 ) -> None:
     """Replace the four dimensions and the fact. The customer snapshot must be up to date.
 
-    None is published before all are written, because the old fact does not fit the new keys.
+    None is published before all are written, because the old fact does not fit the new keys. Storing
+    the fact ``by_day`` costs a shuffle, and lets readers and refreshes skip the days they do not need.
     """
+    fact_table = lake.fact_by_day() if by_day else lake.gold(FACT)
     dimensions = {
         "dim_customer": lambda: star.customer_dimension(read_snapshot(lake)),
         "dim_agent": lambda: star.agent_dimension(staging[AGENTS]),
@@ -70,7 +73,7 @@ def build_star(
             lake.spark, lambda name: lake.gold(name).draft(dimensions[name]()), dimensions
         )
         lookups = star.Dimensions(customers.read(), agents.read(), operators.read())
-        fact = lake.gold(FACT).draft(star.transaction_fact(staging[TRANSACTIONS], lookups))
+        fact = fact_table.draft(star.transaction_fact(staging[TRANSACTIONS], lookups))
     for draft in (customers, agents, operators, dates, fact):
         draft.publish()
 

@@ -77,15 +77,17 @@ def with_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
-    """Rank the columns that miss at least 0.005% of their values."""
-    counts = rows.agg(
-        F.count("*").alias("_rows"), *[F.count_if(F.isnull(name)).alias(name) for name in rows.columns]
-    )
+    """Rank the columns that miss at least 0.005% of their values.
+
+    These are plain counts, so a source with aggregate pushdown can answer from its statistics alone.
+    """
+    counts = rows.agg(F.count("*").alias("_rows"), *[F.count(name).alias(name) for name in rows.columns])
     # Whole-number arithmetic, because a half must round up even where a double falls just short.
     hundredths = F.expr("(20000 * missing_rows + _rows) div (2 * nullif(_rows, 0))")
     rank = F.row_number().over(Window.orderBy(F.desc("missing_rows"), "column_name"))
     return (
-        counts.unpivot("_rows", rows.columns, "column_name", "missing_rows")
+        counts.unpivot("_rows", rows.columns, "column_name", "filled")
+        .withColumn("missing_rows", F.col("_rows") - F.col("filled"))
         .select("column_name", "missing_rows", (hundredths / 100).alias("missing_pct"))
         .where(F.col("missing_pct") > 0)
         .withColumn("missing_rank", rank)

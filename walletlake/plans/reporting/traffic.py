@@ -18,8 +18,8 @@ SPIKE_ATTEMPTS = 20
 SPIKE_FACTOR = 2
 BASELINE_DAYS = 7
 
-# The quantile sketch is off by 1/10,000 in rank at most.
-_QUANTILE_ACCURACY = 10_000
+# The quantile sketch is off by 1/2,000 in rank at most. Each task sends one per group, so it is kept small.
+_QUANTILE_ACCURACY = 2_000
 
 
 def _of_known_operators(rows: DataFrame, operators: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from walletlake.datasets import DATASETS
@@ -15,8 +17,9 @@ def stored_frames(lake: Lake) -> dict[str, DataFrame]:
     """Open everything that a lake holds, under the names that SQL knows it by."""
     bronze = Bronze(lake.bronze)
     frames = {"ingestion_log": bronze.outcomes()}
+    for name in bronze.datasets():
+        frames[re.sub(r"\W", "_", f"bronze_{name}", flags=re.ASCII)] = bronze.read_wide(name)
     for dataset in DATASETS:
-        frames[f"bronze_{dataset.name}"] = bronze.read(dataset.name)
         if lake.cleaned(dataset).exists():
             frames[f"silver_{dataset.name}"] = read_silver(lake, dataset)
             frames[f"quarantine_{dataset.name}"] = read_quarantine(lake, dataset)

@@ -52,7 +52,7 @@ def build_gold(
     datasets = (TRANSACTIONS, CUSTOMERS, AGENTS, OPERATORS)
     staging = staging_views({dataset: lake.staging(dataset).read() for dataset in datasets})
     snapshot_customers(lake, staging[CUSTOMERS], snapshot_at)
-    build_star(lake, staging, calendar)
+    build_star(lake, staging, calendar, by_day=True)
 
 
 def _stage_all(lake: Lake, schema: str) -> None:

@@ -116,3 +116,8 @@ def read_columns(records: DataFrame, columns: tuple[str, ...], *carried: Column)
             *carried,
         )
     )
+
+
+def extra_field(name: str) -> Column:
+    """Take a column out of ``_extra_fields``."""
+    return F.get(F.filter("_extra_fields", lambda field: field["name"] == name), 0)["value"].alias(name)

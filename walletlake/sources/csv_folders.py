@@ -7,9 +7,11 @@ within each block and then across one summary row per block.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
+from posixpath import basename
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from walletlake.datasets import DATASETS
@@ -26,14 +28,21 @@ _ORDER = ["block", "line"]
 
 
 def batch_files(folder: Folder, batch_id: str, delivery_date: date) -> DataFrame:
-    """List a batch's five files, ``<dataset>.csv``, with a null ``path`` for any that is missing."""
-    entries = []
-    for dataset in DATASETS:
-        name = f"{dataset.name}.csv"
-        path = (folder / name).path if (folder / name).exists() else None
-        entries.append((batch_id, dataset.name, name, delivery_date, path))
+    """List the five files that a folder should hold, ``<dataset>.csv``, for ingestion."""
+    paths = {dataset.name: (folder / f"{dataset.name}.csv").path for dataset in DATASETS}
+    return named_files(folder.spark, paths, batch_id, delivery_date)
+
+
+def named_files(
+    spark: SparkSession, paths: Mapping[str, str], batch_id: str, delivery_date: date
+) -> DataFrame:
+    """List one file for each of any datasets, with a null ``path`` if it is missing."""
+    entries = [
+        (batch_id, dataset, basename(path), delivery_date, path if Folder(spark, path).is_file() else None)
+        for dataset, path in paths.items()
+    ]
     schema = "batch_id string, dataset string, file_name string, delivery_date date, path string"
-    files = small_frame(folder.spark, entries, schema)
+    files = small_frame(spark, entries, schema)
     return files.select(F.xxhash64("batch_id", "dataset").alias("file_id"), "*")
 
 

@@ -30,6 +30,10 @@ class Folder:
         system, location = self._open()
         return system.exists(location)
 
+    def is_file(self) -> bool:
+        system, location = self._open()
+        return system.exists(location) and system.getFileStatus(location).isFile()
+
     def uri(self) -> str:
         """Return the absolute path, with its scheme."""
         system, location = self._open()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from walletlake.datasets import CUSTOMERS, TRANSACTIONS
 from walletlake.plans.bronze.zone import Bronze
@@ -14,6 +15,7 @@ from walletlake.plans.lake import Lake
 from walletlake.plans.silver.incremental import merge_increment
 from walletlake.plans.silver.validation import Registry
 from walletlake.sources.deliveries import LANDING_SCHEMA
+from walletlake.sources.folders import Folder
 from walletlake.sources.tables import Table
 from walletlake.streaming.jobs import StreamJob
 
@@ -55,6 +57,11 @@ class CustomerHistory(StreamJob):
     def apply(self, increment: DataFrame, label: str) -> None:
         snapshot_extracts(self.lake, increment, self.run_date)
 
+    def start(self, inbox: Folder, every: str | None = None, most_bytes: int | None = None) -> StreamingQuery:
+        if most_bytes:
+            raise ValueError("A limit on bytes could split an extract, whose rest would pass for a repeat.")
+        return super().start(inbox, every)
+
 
 class FactEnrichment(StreamJob):
     """Append clean transactions with the customer, agent and operator attributes of their own time."""
