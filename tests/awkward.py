@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from tests.builders import csv_bytes, landing_file, operator, phone, write_tables
+from tests.builders import agent, csv_bytes, landing_file, operator, phone, transfer, write_tables
 from walletlake.datasets import DATASETS
 
 _DELIVERIES = [date(2026, 1, 31), date(2026, 2, 1), date(2026, 3, 15), date(2026, 3, 16)]
@@ -147,6 +147,13 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             operator(None),
         ],
     }
+    # Chance seldom brings one wallet to several distant outlets in a hurry.
+    for stop, seconds in enumerate([0, 0, 60, 7200, 7260]):
+        outlet = f"far{stop}"
+        tables["wallet_agents"].append(agent(outlet, latitude=str(stop), longitude="0"))
+        visit = transfer(outlet, 3, 4, seconds, agent_id=outlet, transaction_type="WITHDRAWAL")
+        tables["wallet_transactions"].append(visit)
+
     extracts, people = [], maker.with_repeats(maker.customer, 26)
     for day in _EXTRACTS:
         people = [maker.varied(row, maker.customer(index)) for index, row in enumerate(people)]

@@ -8,11 +8,28 @@ import pytest
 
 from tests.compare import assert_same, specified
 from tests.conditions import large_data_plans
+from walletlake.datasets import DATASETS
+from walletlake.plans.bronze.zone import Bronze
+from walletlake.plans.gold.build import build_star
+from walletlake.plans.gold.snapshot import snapshot_extracts
+from walletlake.plans.lake import Lake
+from walletlake.plans.layers import Layers
+from walletlake.plans.periods import RUN_DATE
+from walletlake.plans.silver.build import build_silver, read_silver
 from walletlake.queries import all_queries
 from walletlake.specs import has_spec
 
 QUERIES = all_queries()
 SPECIFIED = [name for name in QUERIES if has_spec(name)]
+ONE_PER_STORED_TABLE = [
+    "agent_monthly_ranking",
+    "amounts_in_xof",
+    "customer_activity_summary",
+    "fact_anomaly",
+    "fact_grain_conflicts",
+    "fact_key_coverage",
+    "rejection_reason_summary",
+]
 
 
 def run_selected(request, spark, folder: str) -> Iterator[dict[str, Future]]:
@@ -35,6 +52,17 @@ def on_awkward(request, spark, awkward_tables):
         yield from run_selected(request, spark, awkward_tables)
 
 
+@pytest.fixture(scope="class")
+def on_lake(request, spark, awkward_tables):
+    """Store the layers of the awkward tables in a lake, which holds none of the delivered tables."""
+    layers, lake = Layers(spark, awkward_tables), Lake.scratch(spark)
+    Bronze(lake.bronze).ingest(layers.deliveries.landing_files())
+    build_silver(lake, layers.raw, RUN_DATE)
+    snapshot_extracts(lake, layers.deliveries.customer_extracts(), RUN_DATE)
+    build_star(lake, {dataset: read_silver(lake, dataset) for dataset in DATASETS}, by_day=True)
+    yield from run_selected(request, spark, lake.root.path)
+
+
 @pytest.fixture(scope="class")
 def on_empty(request, spark, empty_tables):
     yield from run_selected(request, spark, empty_tables)
@@ -59,6 +87,12 @@ class TestAwkwardTablesWithThePlansForLargeData:
         assert_same(on_awkward[name].result(), expected)
 
 
+class TestStoredLake:
+    @pytest.mark.parametrize("name", ONE_PER_STORED_TABLE)
+    def test_result(self, on_lake, awkward_tables, name):
+        assert_same(on_lake[name].result(), specified(awkward_tables, name))
+
+
 class TestEmptyTables:
     @pytest.mark.parametrize("name", QUERIES)
     def test_result(self, on_empty, empty_tables, name):

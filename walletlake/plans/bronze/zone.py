@@ -6,6 +6,7 @@ are committed to the log, so a load that stops half-way shows nothing and is sim
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -36,6 +37,8 @@ _LOG_SCHEMA = (
     "rows_read bigint, output_partition string"
 )
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Bronze:
@@ -83,9 +86,10 @@ class Bronze:
     def read_wide(self, dataset: str) -> DataFrame:
         """Read a dataset, known or not, with a column for every name in the header of any of its files."""
         stored = self.read(dataset)
-        names = self.outcomes().where(F.col("dataset") == dataset).select(F.explode("unusual_header"))
+        headers = self.outcomes().where(F.col("dataset") == dataset).select(F.posexplode("unusual_header"))
+        positions = dict(headers.groupBy("col").min("pos").collect())
         taken, extra = {"", *map(str.lower, stored.columns)}, []
-        for (name,) in sorted(names.distinct().collect()):
+        for name in sorted(positions, key=lambda name: (positions[name], name)):
             # Spark cannot tell names apart by case alone. Such a twin stays in _extra_fields.
             if name.lower() not in taken:
                 taken.add(name.lower())
@@ -99,7 +103,8 @@ class Bronze:
 
     def datasets(self) -> list[str]:
         """Return the names of the datasets that have records."""
-        return _datasets_with_records(self.outcomes())
+        accepted = self.outcomes().where(F.col("status") == "SUCCESS")
+        return [row.dataset for row in accepted.select("dataset").distinct().collect()]
 
     def lineage(self) -> DataFrame:
         """Return the ``dataset``, ``ingestion_date`` and lineage of every stored record."""
@@ -126,12 +131,15 @@ class Bronze:
     def _store(self, records: DataFrame) -> None:
         per_file = records.where(F.col("record").isNull())
         load, now = uuid.uuid4().hex, datetime.now(timezone.utc).isoformat()
+        tallies = per_file.groupBy("dataset", "failure").count().collect()
         concurrently(
             records.sparkSession,
             lambda name: self._append(records, name, load, now),
-            _datasets_with_records(per_file),
+            [dataset for dataset, failure, _ in tallies if not failure],
         )
         self._log.append(_log_entries(per_file), load)
+        if failed := sum(files for _, failure, files in tallies if failure):
+            logger.warning("Refused %d files; the ingestion log gives the reasons", failed)
 
     def _append(self, records: DataFrame, dataset: str, load: str, now: str) -> None:
         rows = read_columns(
@@ -148,11 +156,6 @@ class Bronze:
         writer.parquet(self._dataset_folder(dataset).path)
 
 
-def _datasets_with_records(files: DataFrame) -> list[str]:
-    accepted = files.where(F.col("failure").isNull())
-    return [row.dataset for row in accepted.select("dataset").distinct().collect()]
-
-
 def _log_entries(files: DataFrame) -> DataFrame:
     accepted = F.col("failure").isNull()
     partition = F.concat_ws("/ingestion_date=", "dataset", F.col("delivery_date").cast("string"))

@@ -13,7 +13,7 @@ from walletlake.plans.periods import (
     MONTH_STARTS,
     RUN_DATE,
 )
-from walletlake.plans.reporting import agents, currency, customers, history, traffic
+from walletlake.plans.reporting import agents, currency, customers, history, settlement, traffic
 
 
 def daily_operator_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +96,19 @@ def customer_attribute_transitions(spark: SparkSession, folder: str) -> DataFram
 def month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Report the money held in customer wallets at each month's end."""
     return history.closing_balances(open_layers(spark, folder).customer_versions(), MONTH_ENDS)
+
+
+def merchant_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Total each merchant's payments and fees per day, as the basis for paying them out."""
+    return settlement.merchant_days(open_layers(spark, folder).transactions(through="partner_merchant_id"))
+
+
+def operator_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the daily net position between each pair of operators, from transfers between their wallets."""
+    layers = open_layers(spark, folder)
+    return settlement.operator_positions(layers.transactions(), layers.silver(OPERATORS))
+
+
+def pending_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how much money is stuck in transactions that no later delivery settled, and for how long."""
+    return settlement.pending_by_age(open_layers(spark, folder).transactions(), RUN_DATE)

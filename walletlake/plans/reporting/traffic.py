@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from walletlake.functions.measures import distinct_sketch, total
 from walletlake.functions.parsing import as_number
 from walletlake.functions.times import seconds_between, utc_day
-from walletlake.operators.joins import balanced_join
 from walletlake.operators.ordered import exact_median
+from walletlake.plans.silver.validation import of_known_operators
 from walletlake.plans.vocabulary import has_status, succeeded
 from walletlake.runtime import reusable
 
@@ -22,10 +22,6 @@ BASELINE_DAYS = 7
 _QUANTILE_ACCURACY = 2_000
 
 
-def _of_known_operators(rows: DataFrame, operators: DataFrame) -> DataFrame:
-    return balanced_join(rows, operators.select("operator_code"), ["operator_code"], "left_semi")
-
-
 def daily_kpis(transactions: DataFrame) -> DataFrame:
     """Give the counts, volume, fees and exact median duration of each day, operator and currency."""
     keys = ["transaction_date", "operator_code", "currency"]
@@ -66,7 +62,7 @@ def failure_spikes(transactions: DataFrame, operators: DataFrame) -> DataFrame:
     baseline = F.sum(failures).over(before) / F.sum(attempts).over(before)
     is_spike = (attempts >= SPIKE_ATTEMPTS) & (rate > SPIKE_FACTOR * baseline)
     return (
-        _of_known_operators(decided, operators)
+        of_known_operators(decided, operators)
         .groupBy(
             "operator_code",
             utc_day("initiated_at").alias("transaction_date"),
@@ -116,7 +112,7 @@ def active_wallets(transactions: DataFrame, operators: DataFrame) -> DataFrame:
     days = Window.partitionBy("operator_code").orderBy(F.unix_date("activity_date"))
     month = F.hll_union_agg("senders").over(days.rangeBetween(-29, 0))
     return (
-        _of_known_operators(active, operators)
+        of_known_operators(active, operators)
         .groupBy("operator_code", utc_day("initiated_at").alias("activity_date"))
         .agg(
             F.count("*").alias("transactions"),

@@ -67,6 +67,11 @@ def with_verdict(rows: DataFrame, rules: Rules) -> DataFrame:
     return rows.withColumn(REASONS, reasons(rules)).withColumn("layer", layer)
 
 
+def of_known_operators(rows: DataFrame, operators: DataFrame) -> DataFrame:
+    """Leave out the rows with a mistyped or missing operator, which no rule rejects."""
+    return balanced_join(rows, operators.select("operator_code"), ["operator_code"], "left_semi")
+
+
 def with_daily_limit(rows: DataFrame, operators: DataFrame) -> DataFrame:
     """Add ``transaction_limit_daily`` from the current operators, null for an unknown one."""
     limits = operators.select("operator_code", "transaction_limit_daily")
