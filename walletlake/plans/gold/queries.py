@@ -11,6 +11,7 @@ from walletlake.plans.gold import audit, build, refresh, snapshot, star
 from walletlake.plans.lake import Lake
 from walletlake.plans.layers import open_layers
 from walletlake.plans.periods import CALENDAR_END, CALENDAR_START, FIRST_LOAD_END, RUN_DATE
+from walletlake.runtime import reusable, together
 from walletlake.sources.deliveries import Deliveries
 
 
@@ -31,8 +32,12 @@ def _built(spark: SparkSession, folder: str) -> Lake:
             **{dataset: layers.silver(dataset) for dataset in (TRANSACTIONS, AGENTS, OPERATORS)},
         }
     )
-    snapshot.snapshot_extracts(lake, extracts, RUN_DATE, days)
-    build.build_star(lake, staging)
+    transactions, _ = together(
+        spark,
+        lambda: reusable(staging[TRANSACTIONS].select(*star.FACT_INPUTS)),
+        lambda: snapshot.snapshot_extracts(lake, extracts, RUN_DATE, days),
+    )
+    build.build_star(lake, {**staging, TRANSACTIONS: transactions})
     return lake
 
 

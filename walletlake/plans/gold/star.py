@@ -26,6 +26,7 @@ FACT_ATTRIBUTES = (
     "initiated_at",
     "completed_at",
 )
+FACT_INPUTS = (*FACT_ATTRIBUTES, "sender_msisdn", AGENTS.key, OPERATORS.key)
 
 # Month and day names are padded with blanks to this width, as PostgreSQL spells them.
 _NAME_WIDTH = 9
@@ -112,7 +113,7 @@ def enrich(
 
 def transaction_fact(transactions: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Tie each transaction to its day, agent, operator and the customer as they were at the time."""
-    narrow = transactions.select(*FACT_ATTRIBUTES, "sender_msisdn", AGENTS.key, OPERATORS.key)
+    narrow = transactions.select(*FACT_INPUTS)
     keyed = enrich(narrow, dimensions, ["customer_key"], ["agent_key"], ["operator_key"])
     dated = keyed.withColumn("transaction_date", utc_day("initiated_at"))
     return dated.select(*FACT_KEYS, *FACT_ATTRIBUTES)

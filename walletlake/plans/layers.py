@@ -18,7 +18,7 @@ from walletlake.plans.periods import RUN_DATE
 from walletlake.plans.silver.build import clean, read_silver
 from walletlake.plans.silver.cleaning import current_versions
 from walletlake.plans.silver.validation import QUARANTINE, Registry, customer_rules
-from walletlake.runtime import concurrently
+from walletlake.runtime import materialize, together
 from walletlake.sources.deliveries import Deliveries
 
 
@@ -87,16 +87,18 @@ class Layers:
 
     def dimensions(self) -> star.Dimensions:
         """Return the customer, agent and operator dimensions."""
-        builders = (
+        built = together(
+            self.spark,
             lambda: star.customer_dimension(self.customer_versions()),
             lambda: star.agent_dimension(self.silver(AGENTS)),
             self.dim_operator,
         )
-        return star.Dimensions(*concurrently(self.spark, lambda build: build(), builders))
+        return star.Dimensions(*built)
 
     def fact(self) -> DataFrame:
-        """Return the transaction fact."""
-        return star.transaction_fact(self.transactions(through="channel"), self.dimensions())
+        """Return the transaction fact. Its joins weigh the transactions, so those are stored meanwhile."""
+        clean_rows = self.silver(TRANSACTIONS, *star.FACT_INPUTS)
+        return star.transaction_fact(*together(self.spark, lambda: materialize(clean_rows), self.dimensions))
 
 
 class StoredLayers(Layers):

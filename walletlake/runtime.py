@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -25,6 +25,16 @@ Result = TypeVar("Result")
 
 ROWS_PER_SLICE = "spark.walletlake.rows_per_slice"
 
+_SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task can then fill silver and quarantine side by side, without sorting its rows by layer.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # Every increment repeats the same plans, and more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _ROW_WISE_STEPS = {"Filter", "Generate", "Project", "SubqueryAlias", "Union", "View"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = threading.Lock()
@@ -35,15 +45,7 @@ def build_session(
     app_name: str = "walletlake", master: str | None = None, settings: dict | None = None
 ) -> SparkSession:
     """Return a session for the command line. Sizing is left to ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(app_name).config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -151,3 +153,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items
         ]
         return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """Run jobs that do not depend on each other at once, and return their results in order."""
+    return concurrently(spark, lambda job: job(), jobs)
