@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletlake.runtime import ROWS_PER_SLICE
 from walletlake.sources.folders import Folder
@@ -52,3 +55,13 @@ def stopped_before_commit(table: Folder) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(Folder, "publish_text", publish_or_stop)
         yield
+
+
+def read_while_losing_shuffles(rows: DataFrame) -> list[tuple]:
+    """Fetch the rows task by task, dropping all shuffle output in between, as a lost executor would."""
+    environment = rows.sparkSession.sparkContext._jsc.sc().env()
+    fetched = []
+    for _, of_task in groupby(rows.select("*", F.spark_partition_id()).toLocalIterator(), itemgetter(-1)):
+        fetched += [row[:-1] for row in of_task]
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return fetched

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, by_key, values
+from tests.conditions import read_while_losing_shuffles
 from walletlake.operators import assertions, graphs, joins, ordered
 from walletlake.operators.dedup import keep_latest, keep_latest_with
 from walletlake.operators.windows import sliding_totals
@@ -106,6 +107,12 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark):
     assert largest_share(joins.balanced_join(rows, other, ["key"])) < 0.35
 
 
+def test_a_salted_join_loses_and_doubles_nothing_when_its_tasks_run_again(spark):
+    rows = spark.range(0, 400, 1, 16).withColumn("key", F.lit("hot"))
+    joined = joins.balanced_join(rows, small_frame(spark, [("hot", 1)], "key string, found int"), ["key"])
+    assert sorted(read_while_losing_shuffles(joined)) == [(index, "hot", 1) for index in range(400)]
+
+
 def test_a_band_join_finds_each_close_pair_once(events):
     others = events.select(F.col("id").alias("other_id"), "key", F.col("at").alias("other_at"))
     pairs = joins.band_join(events, others, ["key"], "at", "other_at", timedelta(seconds=3))

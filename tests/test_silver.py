@@ -6,13 +6,14 @@ import pytest
 
 from tests.builders import agent, at, customer, frame, operator, phone, registry, transaction, write_tables
 from tests.compare import assert_same, by_key, values
-from tests.conditions import stopped_before_commit
+from tests.conditions import read_while_losing_shuffles, stopped_before_commit
 from walletlake.datasets import AGENTS, CUSTOMERS, FX_RATES, OPERATORS, TRANSACTIONS
 from walletlake.plans.lake import Lake
 from walletlake.plans.layers import Layers
 from walletlake.plans.periods import RUN_DATE
 from walletlake.plans.silver import incremental
 from walletlake.plans.silver.build import build_silver, clean, read_quarantine, read_silver, row_accounts
+from walletlake.plans.silver.cleaning import current_records
 
 LATER = date(2026, 2, 1)
 TRANSACTION_ROWS = [
@@ -99,7 +100,7 @@ def test_customers_need_a_plausible_birth_date(cleaned):
     }
 
 
-def test_reference_data_is_deduplicated_but_not_validated(cleaned):
+def test_agents_operators_and_rates_are_deduplicated_but_not_validated(cleaned):
     assert values(read_silver(cleaned, AGENTS), "onboarding_date", "latitude") == [(date(2025, 6, 1), None)]
     assert values(read_silver(cleaned, OPERATORS), "transaction_limit_daily") == [1000]
     assert values(read_silver(cleaned, FX_RATES), "exchange_rate") == [0.5, None]
@@ -117,6 +118,12 @@ def test_a_second_run_accounts_for_every_row_once(cleaned, delivered):
     ]
 
 
+def test_rows_without_a_key_all_stay_when_their_tasks_run_again(spark, as_if_large):
+    raw = frame(spark, AGENTS, [agent(None, city=str(index % 50)) for index in range(200)])
+    cities = read_while_losing_shuffles(current_records(raw, AGENTS).select("city", "rows_seen"))
+    assert sorted(cities) == sorted((str(index % 50), 1) for index in range(200))
+
+
 def test_merges_equal_a_rebuild_despite_a_stop_and_a_repeat(spark, lake, awkward_tables):
     layers, table = Layers(spark, awkward_tables), lake.cleaned(TRANSACTIONS)
     raw, known = layers.raw(TRANSACTIONS), layers.registry()

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from walletlake.datasets import DATASETS, Dataset
 from walletlake.operators.frames import labelled
+from walletlake.operators.joins import balanced_join
 from walletlake.runtime import batched_listing, concurrently, materialize, scratch_scope, small_frame
 from walletlake.sources.csv_files import extra_field, read_columns, split_records
 from walletlake.sources.csv_folders import scan_records
@@ -66,7 +67,7 @@ class Bronze:
         Each row holds a file's ``content`` or its ``path``. A bad file is logged and affects no
         other. A file is known by its ``file_id``, so a corrected file needs a new one.
         """
-        pending = files.join(self.outcomes().select("file_id"), "file_id", "left_anti")
+        pending = self._not_logged(files)
         take_apart = scan_records if "path" in files.columns else split_records
         if not pending.select("file_id").isEmpty():
             with scratch_scope(files.sparkSession):
@@ -128,6 +129,13 @@ class Bronze:
         """The name comes from the data, so it is escaped and cannot point outside the zone."""
         return self.folder / (quote(dataset, safe="").replace(".", "%2E") or "%")
 
+    def _not_logged(self, files: DataFrame) -> DataFrame:
+        """The log is first cut down to the offered ids, so that its growth never shuffles their content."""
+        if not self._log.exists():
+            return files
+        finished = self._log.read().select("file_id").join(files.select("file_id"), "file_id", "left_semi")
+        return balanced_join(files, finished, ["file_id"], "left_anti")
+
     def _store(self, records: DataFrame) -> None:
         per_file = records.where(F.col("record").isNull())
         load, now = uuid.uuid4().hex, datetime.now(timezone.utc).isoformat()
