@@ -11,25 +11,10 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlake.runtime import ROWS_PER_SLICE
+from walletlake.runtime import ROWS_PER_SLICE, changed_settings
 from walletlake.sources.folders import Folder
 
 
-@contextmanager
-def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def large_data_plans(spark: SparkSession) -> Iterator[None]:
     """Send small tables down the paths for large ones: no broadcasts, salted keys, many chunks."""

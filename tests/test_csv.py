@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tests import plain_csv
 from tests.builders import frame, landing_file
 from tests.compare import records, values
-from tests.conditions import changed_settings
-from walletlake.runtime import materialize, small_frame
+from walletlake.runtime import changed_settings, materialize, small_frame
 from walletlake.sources.csv_files import read_columns, split_records
 from walletlake.sources.csv_folders import scan_records
 

@@ -6,12 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import by_key
-from tests.conditions import changed_settings
 from walletlake.functions import times
 from walletlake.functions.measures import from_cents, percent, to_cents, total
 from walletlake.functions.msisdn import is_valid_msisdn, msisdn_format, normalize_msisdn
 from walletlake.functions.parsing import as_date, as_number, as_time
-from walletlake.runtime import small_frame
+from walletlake.runtime import changed_settings, small_frame
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

@@ -107,6 +107,19 @@ def test_a_salted_join_spreads_a_hot_key_over_tasks(spark):
     assert largest_share(joins.balanced_join(rows, other, ["key"])) < 0.35
 
 
+def test_a_hot_key_that_is_read_in_one_partition_is_spread_too(spark):
+    rows = spark.range(4000, numPartitions=1).withColumn("key", F.greatest(F.col("id"), F.lit(3900)))
+    assert largest_share(joins.balanced_join(rows, spark.range(4000).toDF("key"), ["key"])) < 0.35
+
+
+def test_heavy_keys_too_many_to_broadcast_are_all_split(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_KEYS", 2)
+    rows = spark.range(1000).withColumn("key", F.col("id") % 50)
+    other = spark.range(50).toDF("key")
+    assert joins.heavy_keys(rows.groupBy("key").count(), ["key"]).count() == 50
+    assert_same(joins.balanced_join(rows, other, ["key"], "inner"), rows)
+
+
 def test_a_salted_join_loses_and_doubles_nothing_when_its_tasks_run_again(spark):
     rows = spark.range(0, 400, 1, 16).withColumn("key", F.lit("hot"))
     joined = joins.balanced_join(rows, small_frame(spark, [("hot", 1)], "key string, found int"), ["key"])

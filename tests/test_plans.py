@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tests.conditions import changed_settings
 from walletlake.datasets import TRANSACTIONS
 from walletlake.operators.dedup import keep_latest
 from walletlake.plans.bronze.zone import LINEAGE
@@ -17,6 +16,7 @@ from walletlake.plans.periods import RUN_DATE
 from walletlake.plans.profiling import columns
 from walletlake.plans.silver.build import clean
 from walletlake.plans.silver.cleaning import counted
+from walletlake.runtime import changed_settings
 
 
 @pytest.fixture

@@ -13,36 +13,37 @@ from walletlake.operators.frames import union_all
 from walletlake.runtime import (
     fits_broadcast,
     is_plain_scan,
+    materialize_counted,
     reusable,
     rows_per_slice,
     shuffle_width,
-    small_frame,
 )
 
 # Where each row has many partners, as in a band join, it weighs as much as this many rows.
 _MANY_PARTNERS = 100
-# Only the heaviest keys are split. Any other holds under 1/10,000 of the rows and is joined whole.
-MOST_SPLIT_KEYS = 10_000
+# Up to this many heavy keys, of twelve bytes each, are broadcast. More are looked up by a shuffle.
+MOST_BROADCAST_KEYS = 1_000_000
 
 
-def heavy_keys(rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame | None:
+def heavy_keys(counts: DataFrame, keys: Sequence[str], row_weight: int = 1) -> DataFrame | None:
     """Return the hash of each heavy key and the number of slices it needs; None if none is heavy.
 
-    The result has at most ``MOST_SPLIT_KEYS`` rows of two numbers, so it can be broadcast.
+    ``counts`` holds the ``count`` of rows for ``keys``, or for their ``_hash``.
     """
-    spark = rows.sparkSession
+    spark = counts.sparkSession
     slice_size = max(rows_per_slice(spark) // row_weight, 2)
-    slices = F.least(F.ceil(F.col("count") / slice_size), F.lit(4 * shuffle_width(spark)))
-    heaviest = (
-        rows.groupBy(F.xxhash64(*keys).alias("_hash"))
-        .count()
-        .where(F.col("count") > slice_size)
-        .orderBy(F.desc("count"))
-        .limit(MOST_SPLIT_KEYS)
-        .select("_hash", slices)
-        .collect()
+    slices = F.least(F.ceil(F.max("count") / slice_size), F.lit(4 * shuffle_width(spark)))
+    hashed = counts if "_hash" in counts.columns else counts.withColumn("_hash", F.xxhash64(*keys))
+    heavy, found = materialize_counted(
+        hashed.where(F.col("count") > slice_size).groupBy("_hash").agg(slices.cast("int").alias("_slices"))
     )
-    return small_frame(spark, heaviest, "_hash bigint, _slices int") if heaviest else None
+    if not found:
+        return None
+    return F.broadcast(heavy) if found <= MOST_BROADCAST_KEYS else heavy
+
+
+def _counted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -54,7 +55,7 @@ def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
-    joined = rows.join(F.broadcast(heavy), F.xxhash64(*keys) == F.col("_hash"), "left")
+    joined = rows.join(heavy, F.xxhash64(*keys) == F.col("_hash"), "left")
     return joined.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_hash")
 
 
@@ -63,10 +64,12 @@ def _salt(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the heavy keys of ``split`` into slices and copy their partners into every slice.
 
-    The slice follows from the partition that a row is read in. That separates identical rows, and
-    unlike a random salt it is the same when a lost task is run again.
+    The slice follows from a row's values, which spreads a key that is read in one partition, and from
+    that partition, which separates identical rows. Unlike a random salt it is the same when a lost
+    task is run again.
     """
-    one = F.spark_partition_id() % F.col("_slices")
+    hashable = [f"`{name}`" for name, kind in split.dtypes if "map<" not in kind and "variant" not in kind]
+    one = F.pmod(F.hash(F.spark_partition_id(), *hashable), "_slices")
     every = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
     return (
         _with_slices(split, keys, heavy).withColumn(name, one).drop("_slices"),
@@ -92,21 +95,25 @@ def balanced_join(
     *,
     where: Column | None = None,
     weigh: DataFrame | None = None,
+    counts: DataFrame | None = None,
     many_partners: bool = False,
 ) -> DataFrame:
     """Join skewed ``rows`` to ``other`` on equal ``keys`` and the further condition ``where``.
 
     ``other`` is broadcast if a check of its size allows. If not, the keys of ``rows`` are counted
     and the heavy ones, null included, are salted. ``weigh`` may offer stored rows with the same
-    spread of keys for that count. ``how`` is inner, left, left_semi or left_anti. The keys have the
-    same names and types on both sides; wrap one in a struct to make null match null.
+    spread of keys for that count, and ``counts`` the keys with their ``count`` if it is known already.
+    ``how`` is inner, left, left_semi or left_anti. The keys have the same names and types on both
+    sides; wrap one in a struct to make null match null.
     """
     other, is_small = _measured(other)
     if is_small:
         return _join(rows, F.broadcast(other), keys, how, where)
-    if weigh is None or not is_plain_scan(weigh):
-        weigh = rows = reusable(rows)
-    heavy = heavy_keys(weigh, keys, _MANY_PARTNERS if many_partners else 1)
+    if counts is None:
+        if weigh is None or not is_plain_scan(weigh):
+            weigh = rows = reusable(rows)
+        counts = _counted(weigh, keys)
+    heavy = heavy_keys(counts, keys, _MANY_PARTNERS if many_partners else 1)
     if heavy is None:
         return _join(rows, other, keys, how, where)
     rows, other = _salt(rows, other, keys, heavy, "_salt")
@@ -160,7 +167,7 @@ def point_in_time_join(
     """
     holds = holds_at(F.col(time))
     versions, is_small = _measured(versions)
-    crowded = None if is_small else heavy_keys(versions, [key])
+    crowded = None if is_small else heavy_keys(_counted(versions, [key]), [key])
     if crowded is None:
         return balanced_join(events, versions, [key], how, where=holds, weigh=weigh)
 
