@@ -8,6 +8,7 @@ a segment. Tasks sort a block of buckets at a time and compare neighbours in the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -22,10 +23,13 @@ from walletlake.llm.documents import KEY, keyed, restored, utf8
 from walletlake.llm.minimizers import Windows, with_shared_stretches
 from walletlake.llm.suffix_array import SuffixSorter
 from walletlake.llm.tasks import Rows, in_groups, map_rows, per_row, stored_result
+from walletlake.operators.frames import union_all
 from walletlake.operators.joins import balanced_join
 from walletlake.runtime import materialize, materialize_counted
 
 _NEIGHBOURS_AT_ONCE = 1 << 14
+# Each time a bucket is split, the part of a window that its anchor leaves out shrinks by this factor.
+_REFINEMENT = 6
 
 
 def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, block_bytes: int = 1 << 20) -> DataFrame:
@@ -52,79 +56,78 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, block_bytes: in
 
 @stored_result
 def _repeated_spans(texts: DataFrame, windows: Windows, block_bytes: int) -> DataFrame:
-    """Return ``KEY`` and the ``spans`` to remove. Copies of a segment are counted and sorted once."""
-    placed = map_rows(
-        with_shared_stretches(texts, windows, within_documents=True),
-        partial(_segments, windows),
-        "id bigint, digest bigint, start bigint, bucket bigint, data binary",
-    )
-    name = F.unhex(F.sha2("data", 256)).alias("segment")
-    placed = materialize(placed)
-    segments = materialize(placed.groupBy("bucket", "data").count().select("bucket", name, "count", "data"))
-    runs = balanced_join(
-        placed.select(*KEY, "start", name),
-        _repeated_suffixes(segments, windows.length, block_bytes),
-        ["segment"],
-        "inner",
-        counts=segments,
-    )
-    start = F.col("start")
-    span = spans.packed_column(start + F.col("first"), start + F.col("last") + windows.length)
+    """Return ``KEY`` and the ``spans`` to remove."""
+    candidates = with_shared_stretches(texts, windows, within_documents=True).withColumn("count", F.lit(1))
+    runs = _repeated_suffixes(candidates, windows, block_bytes)
+    span = spans.packed_column(F.col("first"), F.col("last") + windows.length)
     return runs.groupBy(*KEY).agg(F.collect_set(span).alias("spans"))
 
 
-def _segments(windows: Windows, rows: Rows) -> Iterator[tuple]:
-    for doc_id, digest, data, shared in rows:
-        stretches = windows.stretches(data)
-        starts, ends = spans.unpack(shared := np.sort(shared))
-        buckets = stretches.buckets[np.searchsorted(stretches.spans, shared)]
-        pieces = zip(starts.tolist(), (ends + windows.length - 1).tolist())
-        yield doc_id, digest, starts, buckets, [data[start:end] for start, end in pieces]
-
+def _repeated_suffixes(texts: DataFrame, windows: Windows, block_bytes: int) -> DataFrame:
+    """Return the runs of each text's suffixes, ``first`` to ``last``, whose beginning repeats.
 
-def _repeated_suffixes(segments: DataFrame, length: int, block_bytes: int) -> DataFrame:
-    """Return the runs of a ``segment``'s suffixes, ``first`` to ``last``, whose beginning repeats."""
+    A text stands for ``count`` copies, and so does a segment, which is sorted only once. The segments of
+    a bucket too large for a block are treated as texts in their turn, and cut by longer anchors. That ends
+    at the latest when an anchor is a whole window, for then a bucket holds nothing but copies.
+    """
+    placed = map_rows(
+        texts.select(*KEY, "count", "data", "stretches"),
+        partial(_segments, windows),
+        "id bigint, digest bigint, count bigint, start bigint, bucket bigint, data binary",
+    )
+    placed = materialize(placed)
+    name = {"id": F.xxhash64("data"), "digest": F.xxhash64(F.lit(1), "data")}
+    segments = placed.groupBy("bucket", "data").agg(F.sum("count").alias("count")).withColumns(name)
+    usual = segments = materialize(segments)
     sizes = segments.groupBy("bucket").agg(F.sum(F.length("data")).alias("bytes"))
-    oversized, any_oversized = materialize_counted(sizes.where(F.col("bytes") > block_bytes))
-    usual = balanced_join(segments, oversized, ["bucket"], "left_anti") if any_oversized else segments
-    runs = map_rows(
-        usual.repartition("bucket").sortWithinPartitions("bucket"),
-        partial(_sort_blocks, length, block_bytes),
-        "segment binary, first bigint, last bigint",
+    can_split = windows.anchor < windows.length
+    oversized, any_oversized = materialize_counted(sizes.where((F.col("bytes") > block_bytes) & can_split))
+    runs = []
+    if any_oversized:
+        usual = balanced_join(segments, oversized, ["bucket"], "left_anti")
+        crowded = balanced_join(segments, oversized, ["bucket"], "left_semi")
+        whole = crowded.withColumn("stretches", F.array().cast("array<bigint>"))
+        finer = replace(windows, anchor=windows.length - (windows.length - windows.anchor) // _REFINEMENT)
+        runs.append(_repeated_suffixes(whole, finer, block_bytes))
+    blocks = usual.repartition("bucket").sortWithinPartitions("bucket")["bucket", *KEY, "count", "data"]
+    sort = partial(_sort_blocks, windows.length, block_bytes)
+    runs.append(map_rows(blocks, sort, "id bigint, digest bigint, first bigint, last bigint"))
+    holders = placed.withColumn("holder", F.struct(*KEY)).withColumns(name).select("holder", "start", *KEY)
+    return balanced_join(holders, union_all(runs), KEY, "inner", counts=segments).select(
+        "holder.*", *[(F.col("start") + F.col(end)).alias(end) for end in ("first", "last")]
     )
-    if not any_oversized:
-        return runs
-    crowded = balanced_join(segments, oversized, ["bucket"], "left_semi")
-    return runs.unionByName(_split_by_whole_prefix(crowded, length))
 
 
-def _split_by_whole_prefix(segments: DataFrame, length: int) -> DataFrame:
-    """Deal the suffixes of buckets too large for a block by all their first ``length`` bytes.
+def _segments(windows: Windows, rows: Rows) -> Iterator[tuple]:
+    """Cut out the text of the given stretches, or of all if none is given.
 
-    The suffixes of such a bucket all match, so counting them leaves nothing to sort.
+    Only periodic text has stretches longer than an anchor's reach. They are cut into pieces of that size.
     """
-    first = F.col("first")
-    suffixes = segments.withColumn("first", F.explode(F.sequence(F.lit(0), F.length("data") - length)))
-    prefix = F.unhex(F.sha2(F.substring("data", first + 1, length), 256)).alias("prefix")
-    suffixes = suffixes.select(prefix, "segment", "first", "count")
-    counts = suffixes.groupBy("prefix").agg(F.sum("count").alias("count"))
-    repeated = materialize(counts.where(F.col("count") > 1))
-    found = balanced_join(suffixes.drop("count"), repeated, ["prefix"], "left_semi", counts=repeated)
-    return found.select("segment", "first", first.alias("last"))
+    reach = windows.length - windows.anchor + 1
+    for text_id, digest, count, data, given in rows:
+        stretches = windows.stretches(data)
+        wanted = np.searchsorted(stretches.spans, np.sort(given)) if len(given) else slice(None)
+        starts, ends = spans.unpack(stretches.spans[wanted])
+        pieces = (ends - starts - 1) // reach + 1
+        starts = np.repeat(starts, pieces) + reach * index_ranges(np.zeros_like(pieces), pieces)
+        ends = np.minimum(starts + reach, np.repeat(ends, pieces)) + windows.length - 1
+        cut = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        yield text_id, digest, count, starts, np.repeat(stretches.buckets[wanted], pieces), cut
 
 
 def _sort_blocks(length: int, block_bytes: int, rows: Rows) -> Iterator[tuple]:
     buckets = (list(bucket) for _, bucket in groupby(rows, itemgetter(0)))
-    for block in in_groups(buckets, lambda bucket: sum(len(row[3]) for row in bucket), block_bytes):
-        _, names, copies, pieces = zip(*chain.from_iterable(block))
+    for block in in_groups(buckets, lambda bucket: sum(len(row[-1]) for row in bucket), block_bytes):
+        _, *numbers, pieces = zip(*chain.from_iterable(block))
+        ids, digests, copies = map(np.array, numbers)
         sizes = np.fromiter(map(len, pieces), np.int64)
         starts, counts = np.cumsum(sizes) - sizes, sizes - length + 1
         suffixes, owners = index_ranges(starts, counts), np.repeat(np.arange(len(pieces)), counts)
-        repeats = _matches_neighbour(b"".join(pieces), suffixes, length) | (np.array(copies) > 1)[owners]
+        repeats = _matches_neighbour(b"".join(pieces), suffixes, length) | (copies > 1)[owners]
         suffixes, owners = suffixes[repeats], owners[repeats]
         opens = changes(suffixes - np.arange(len(suffixes))) | changes(owners)
-        offsets = suffixes - starts[owners]
-        yield [names[owner] for owner in owners[opens]], offsets[opens], offsets[np.roll(opens, -1)]
+        offsets, of_run = suffixes - starts[owners], owners[opens]
+        yield ids[of_run], digests[of_run], offsets[opens], offsets[np.roll(opens, -1)]
 
 
 def _matches_neighbour(text: bytes, suffixes: np.ndarray, length: int) -> np.ndarray:
