@@ -62,7 +62,8 @@ def odd_rows() -> list[tuple]:
         *[(200 + n, prose(300, 90, "south")) for n in range(12)],
     ]
     sources, langs = ("web", "web", "books", None, "Ärchive"), ("north", None, "north")
-    return [(doc_id, text, langs[len(text or "") % 3], sources[len(text or "") % 5]) for doc_id, text in texts]
+    sizes = [len(text or "") for _, text in texts]
+    return [(*row, langs[size % 3], sources[size % 5]) for row, size in zip(texts, sizes)]
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -68,7 +68,7 @@ def test_targets_are_capped_reshared_and_met(spark):
     draw, counts = random.Random(5), {"hot": 400, "mid": 60, "small": 22, "tiny": 2, None: 80}
     weights = {"hot": 1, "mid": 5, "small": 2, "tiny": 5, None: 2}
     sources = [source for source, count in counts.items() for _ in range(count)]
-    rows = [(n, "w " * (9 if n % 3 else draw.randrange(60)), None, source) for n, source in enumerate(sources)]
+    rows = [(n, "w " * (9 if n % 3 else draw.randrange(60)), None, name) for n, name in enumerate(sources)]
     given = small_frame(spark, weights.items(), "source string, weight int")
     docs = documents(spark, [*rows, (-1, "left out", None, "unweighted")])
     planned = plan_mix(docs, given, fitted_words=200)

@@ -43,7 +43,7 @@ def expected() -> list[tuple]:
     group = groups_of(prints, close_pairs(prints))
 
     def first(of: int) -> int | None:
-        return min((doc_id for doc_id, each in rows if each in group[of] and doc_id is not None), default=None)
+        return min({doc_id for doc_id, each in rows if each in group[of]} - {None}, default=None)
 
     return [(doc_id, each, first(each), group[each]) for doc_id, each in rows]
 

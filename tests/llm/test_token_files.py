@@ -16,7 +16,8 @@ from walletlake.llm.elias_fano import EliasFano
 from walletlake.llm.token_files import Shard, read_token_files, write_token_files
 from walletlake.llm.tokenizing import Vocabulary
 
-FRAGMENTS = [*map(chr, range(0x100)), *"  \n\u0301\u2003İΣ😀", "The", "ñu", "'s", "'ll", "...", "<|endoftext|>"]
+CHARACTERS = [*map(chr, range(0x100)), *"  \n\u0301\u2003İΣ😀"]
+FRAGMENTS = [*CHARACTERS, "The", "ñu", "'s", "'ll", "...", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -63,7 +64,8 @@ def test_odd_rows_come_back_in_order(spark, odd_docs, tmp_path, name, end_id):
     read = read_token_files(spark, str(folder)).orderBy("start").collect()
     ids = [np.frombuffer(row.ids, "<u4").tolist() for row in read]
     assert unordered(zip((row.doc_id for row in read), ids)) == unordered(
-        (row[0], [*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, end_id]) for row in odd_rows()
+        (doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id])
+        for doc_id, text, *_ in odd_rows()
     )
     assert read == sorted(read, key=lambda row: (row.doc_id is None, row.doc_id or 0))
     assert [row.start + row.n_tokens for row in read] == list(accumulate(map(len, ids)))
