@@ -105,3 +105,8 @@ def test_money_rounds_halves_away_from_zero(check):
 def test_an_empty_total_is_zero_and_its_percentage_null(spark):
     nothing = spark.range(0).agg(total("id"), percent(total("id"), F.count("*")))
     assert tuple(nothing.first()) == (0, None)
+
+
+def test_money_is_rounded_once_and_stays_finite(check):
+    check(lambda text: from_cents(to_cents(as_number(text))), {"0.0049996": 0.0, "0.005": 0.01})
+    check(lambda text: from_cents(to_cents(as_number(text))) < float("inf"), {"1e303": True})

@@ -26,14 +26,19 @@ def distinct_sketch(column: str) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """Express money in hundredths, keeping fractions down to a millionth of the unit.
+    """Express money in hundredths, unrounded. Only the error of binary fractions is taken off.
 
-    Whole cents add up exactly in a double, in any order, to about 9e13 units of currency. Unlike
-    a decimal, a double does not overflow on an absurd amount.
+    Whole and half cents add up exactly in a double, in any order, to about 4e13 units of currency.
+    Unlike a decimal, a double holds absurd amounts too, up to 1e306.
     """
-    return F.rint(amount * 1e6) / 1e4
+    cents = amount * 100
+    halves = F.rint(cents * 2) / 2
+    return F.when(F.abs(cents - halves) <= F.abs(cents) * 1e-15, halves).otherwise(cents)
 
 
 def from_cents(cents: Column) -> Column:
-    """Turn hundredths into money rounded to two decimals, halves away from zero."""
-    return F.round(F.round(cents, 4)) / 100
+    """Turn hundredths into money rounded to two decimals, halves away from zero.
+
+    The inner rounding only keeps a sum that is a half, but for the error of adding doubles, a half.
+    """
+    return F.round(F.round(cents, 7)) / 100
