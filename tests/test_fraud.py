@@ -120,3 +120,17 @@ def test_money_passes_through_only_if_it_leaves_after_it_came(given):
         transfer("too early", 3, 9),
     )
     assert values(flows.pass_through_days(rows), "msisdn", "received", "moved_on") == [(phone(1), 100, 90)]
+
+
+def test_legs_without_a_timely_closing_leg_are_never_paired(given, monkeypatch):
+    sizes, join = [], circles.balanced_join
+
+    def measured_join(*arguments, **options):
+        joined = join(*arguments, **options)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(circles, "balanced_join", measured_join)
+    legs = [transfer(f"{leg}-{n}", leg, leg + 1, 300 * leg + n) for leg in (1, 2) for n in range(200)]
+    assert circles.circles(given(*legs, transfer("too early", 3, 1, 550))).isEmpty()
+    assert max(sizes) <= 2 * (len(legs) + 1)

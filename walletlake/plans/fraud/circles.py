@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletlake.functions.times import shifted, time_block, time_blocks
+from walletlake.functions.times import micros, shifted, time_block, time_blocks
+from walletlake.operators.frames import union_all
 from walletlake.operators.graphs import directed_triangles
 from walletlake.operators.joins import balanced_join
 from walletlake.plans.fraud.mirrors import transfer_legs
@@ -23,7 +24,7 @@ def circles(transactions: DataFrame, within: timedelta = CIRCLE_WINDOW) -> DataF
     """List three equal transfers from a to b, b to c and c to a, in that order of time.
 
     Rings are first found among wallets, for each amount and each frame of time in which a circle
-    can start. Only the few transfers that lie on a ring are then joined to one another.
+    can start. Only the few transfers that close a ring in time are then joined to one another.
     """
     legs = transfer_legs(transactions).toDF("id", "source", "target", "amount", "at")
     frames = F.explode(time_blocks(shifted("at", -within), "at", within))
@@ -32,12 +33,20 @@ def circles(transactions: DataFrame, within: timedelta = CIRCLE_WINDOW) -> DataF
     rings = directed_triangles(legs.select(edge).distinct(), _SCOPE)
     on_ring = materialize(balanced_join(legs, rings, edge, "inner"))
 
+    turns = [
+        on_ring.select(*edge, "third", "id", "at", F.lit(turn)).toDF(
+            *_SCOPE, *_WALLETS[turn:], *_WALLETS[:turn], "id", "at", "turn"
+        )
+        for turn in range(3)
+    ]
+    turns[0] = turns[0].where(F.col("frame") == time_block("at", within))
+    timely = materialize(_on_a_circle(union_all(turns), within))
+
     def step(turn: int, id_name: str, time_name: str) -> DataFrame:
-        wallets = _WALLETS[turn:] + _WALLETS[:turn]
-        ordered = on_ring.select(*edge, "third", "id", "at")
-        return ordered.toDF(*_SCOPE, *wallets, id_name, time_name)
+        of_turn = timely.where(F.col("turn") == turn).drop("turn")
+        return of_turn.withColumnsRenamed({"id": id_name, "at": time_name})
 
-    found = step(0, "first_id", "started_at").where(F.col("frame") == time_block("started_at", within))
+    found = step(0, "first_id", "started_at")
     later_steps = [(1, "second_id", "started_at", "passed_at"), (2, "third_id", "passed_at", "ended_at")]
     for turn, id_name, previous, time in later_steps:
         found = balanced_join(
@@ -51,3 +60,21 @@ def circles(transactions: DataFrame, within: timedelta = CIRCLE_WINDOW) -> DataF
     return found.select(
         "first_id", "second_id", "third_id", *_WALLETS, "amount", "started_at", "ended_at"
     )
+
+
+def _on_a_circle(legs: DataFrame, within: timedelta) -> DataFrame:
+    """Keep the legs whose tightest circle, from its latest start to its earliest end, is short enough.
+
+    Running extremes along each ring find these without pairing any legs.
+    """
+    at, turn, start, end = F.unix_micros("at"), F.col("turn"), F.col("start"), F.col("end")
+    ring = Window.partitionBy(*_SCOPE, *_WALLETS)
+    before, after = (ring.orderBy(way).rangeBetween(Window.unboundedPreceding, -1) for way in (at, -at))
+    legs = legs.withColumns({"start": F.when(turn == 0, at), "end": F.when(turn == 2, at)})
+    for own in (1, 2):
+        latest = F.max(F.when(turn == own - 1, start)).over(before)
+        legs = legs.withColumn("start", F.when(turn == own, latest).otherwise(start))
+    for own in (1, 0):
+        earliest = F.min(F.when(turn == own + 1, end)).over(after)
+        legs = legs.withColumn("end", F.when(turn == own, earliest).otherwise(end))
+    return legs.where(end - start <= micros(within)).drop("start", "end")
