@@ -1,9 +1,10 @@
 """Parquet tables that change in one step.
 
 Spark writes each change to a new folder, and a small numbered commit file then lists the folders
-that make up the table. Readers follow the last commit, so they never see a half-written change,
-and a job can read the table it is replacing. A table has one writer at a time. Nothing is ever
-deleted here: ``unused_folders`` tells a retention policy what may go.
+that make up the table, or single files where only some of a folder still count. Readers follow the
+last commit, so they never see a half-written change, and a job can read the table it is replacing.
+A table has one writer at a time. Nothing is ever deleted here: ``unused_folders`` tells a retention
+policy what may go.
 """
 
 from __future__ import annotations
@@ -12,13 +13,17 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from posixpath import dirname
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from walletlake.runtime import batched_listing, small_frame
 from walletlake.sources.folders import Folder
 
+FILE = "_file"
+
 _COMMITS = "_commits"
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -42,15 +47,16 @@ class _Commit:
         wanted = {_directory(self.partition_by[0], value) for value in partitions}
         return [name for name in self.folders if name.split("/")[1] in wanted]
 
-    def scan(self, root: Folder, folders: Sequence[str]) -> DataFrame:
-        """Read some of the folders, with a column that names the write of each row."""
+    def scan(self, root: Folder, folders: Sequence[str], with_file: bool = False) -> DataFrame:
+        """Read some of the folders, with a column that names the write of each row, and perhaps its file."""
         schema = StructType.fromJson(self.schema).add(_WRITE, "string")
         if not folders:
-            return small_frame(root.spark, [], schema)
+            return small_frame(root.spark, [], schema.add(FILE, "string") if with_file else schema)
         reader = root.spark.read.schema(schema).option("basePath", root.path)
         with batched_listing(root.spark):
             rows = reader.parquet(*[(root / name).path for name in folders])
-        return rows.select(schema.names)
+        file = F.substring_index("_metadata.file_path", "/", -2 - len(self.partition_by)).alias(FILE)
+        return rows.select(*schema.names, file) if with_file else rows.select(schema.names)
 
 
 @dataclass(frozen=True)
@@ -107,6 +113,20 @@ class Table:
         folders = commit.folders if partitions is None else commit.holding(partitions)
         return commit.scan(self.folder, folders).drop(_WRITE)
 
+    @property
+    def commit_log(self) -> Folder:
+        """The folder in which one JSON file appears for each committed change."""
+        return self.folder / _COMMITS
+
+    def parts(self, partitions: Iterable[object] | None = None) -> list[str]:
+        """Return the relative paths that make up the table, or some values of its first partition column."""
+        commit = self._last_commit()
+        return commit.folders if partitions is None else commit.holding(partitions)
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """Read some ``parts`` or single files of them, with each row's own in the column ``FILE``."""
+        return self._last_commit().scan(self.folder, parts, with_file=True).drop(_WRITE)
+
     def locations(self) -> list[str]:
         """Return the folders of plain Parquet files that make up the table now, for other readers."""
         return [(self.folder / name).uri() for name in self._last_commit().folders]
@@ -116,8 +136,11 @@ class Table:
         commit = self._last_commit()
         writes = {name.split("/")[0] for name in commit.folders}
         unused = set(self._written("*", ())) - writes
+        used_in_part = set(map(dirname, commit.folders))
         for name in set(self._written("*", commit.partition_by)) - set(commit.folders):
-            if name.split("/")[0] in writes:
+            if name in used_in_part:
+                unused |= set(self._files(name)) - set(commit.folders)
+            elif name.split("/")[0] in writes:
                 unused.add(name)
         return [(self.folder / name).uri() for name in sorted(unused)]
 
@@ -144,6 +167,14 @@ class Table:
         commit = self._last_commit()
         self._write(commit, rows, commit.holding(partitions), labels).publish()
 
+    def replace_files(self, rows: DataFrame, files: Iterable[str], *labels: str) -> None:
+        """Take some files, as ``read_parts`` names them, out of the table and add ``rows``."""
+        commit, files = self._last_commit(), set(files)
+        broken_up = set(map(dirname, files)) & set(commit.folders)
+        singly = [file for folder in broken_up for file in self._files(folder)]
+        base = replace(commit, folders=commit.folders + singly)
+        self._write(base, rows, files | broken_up, labels).publish()
+
     def merge(
         self,
         incoming: DataFrame,
@@ -178,6 +209,9 @@ class Table:
             return _Commit(0, self.partition_by, self.cluster)
         return _Commit(**json.loads((self.folder / _COMMITS).read_text(f"{number:010d}.json")))
 
+    def _files(self, folder: str) -> list[str]:
+        return self.folder.find(f"{folder}/*.parquet")
+
     def _written(self, write_id: str, partition_by: Sequence[str]) -> list[str]:
         partitions = [_directory(column, "*") for column in partition_by]
         return self.folder.find("/".join([_directory(_WRITE, write_id), *partitions]))
