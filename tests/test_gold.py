@@ -1,6 +1,6 @@
 """Customer history, the star schema and the refresh of its fact."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from hashlib import md5
 
 import pytest
@@ -160,3 +160,26 @@ def test_a_refresh_rewrites_only_the_days_that_change(spark, lake, built):
     assert unchanged_day in table.locations()
     refresh.refresh_fact(lake, raw, loaded, *lookups)
     assert table.version() == 2
+
+
+def test_the_rest_of_an_extract_is_refused_aloud(spark, built):
+    rest = frame(spark, CUSTOMERS, [customer("straggler", delivery_date=MARCH.date())])
+    with pytest.raises(ValueError, match="come in parts"):
+        snapshot.snapshot_extracts(built, rest, RUN_DATE)
+
+
+def test_other_customers_at_the_time_of_the_last_run_revise_it(spark, lake):
+    def run(at: datetime, *rows: dict) -> None:
+        customers = clean_frame(spark, CUSTOMERS, rows)
+        snapshot.snapshot_customers(lake, customers, at.replace(tzinfo=timezone.utc))
+
+    run(JANUARY, customer("undone"))
+    run(FEBRUARY, customer("undone", kyc_level="LEVEL_2"), customer("early"))
+    for _ in range(2):
+        run(FEBRUARY, customer("undone"), customer("late"))
+    assert lake.snapshot().version() == 3
+    assert values(snapshot.read_snapshot(lake), "customer_id", "valid_from", "valid_to") == [
+        ("early", FEBRUARY, None),
+        ("late", FEBRUARY, None),
+        ("undone", JANUARY, None),
+    ]

@@ -43,10 +43,10 @@ def refresh_fact(
     before = table.read()
     is_new = F.col("delivery_date") > loaded_through
     mentioned = materialize(raw.where(is_new).select(_ID).distinct())
-    earlier = balanced_join(raw.where(~is_new), mentioned, _ID, "left_semi")
+    earlier = _rows_of(raw.where(~is_new), mentioned, "delivery_date")
     added, removed = _differences(
         _facts(union_all([raw.where(is_new), earlier]), registry, dimensions),
-        balanced_join(before, mentioned, _ID, "left_semi"),
+        _rows_of(before, mentioned, _DAY),
     )
     # As text, because an offset can carry a time past the last day that Python knows.
     if days := distinct_days(union_all([added, removed]), F.col(_DAY).cast("string")):
@@ -54,7 +54,16 @@ def refresh_fact(
         rewritten = table.read(days).select("*", row_key)
         kept = rewritten.join(removed.select(row_key), "row_key", "left_anti").drop("row_key")
         table.replace_partitions(kept.unionByName(added), days)
-    return _daily_counts(rows_before=before, rows_after=table.read(), rows_added=added, rows_removed=removed)
+    counts = _daily_counts(rows_before=before, rows_added=added, rows_removed=removed)
+    after = F.col("rows_before") + F.col("rows_added") - F.col("rows_removed")
+    return counts.select(_DAY, "rows_before", after.alias("rows_after"), "rows_added", "rows_removed")
+
+
+def _rows_of(rows: DataFrame, ids: DataFrame, day: str) -> DataFrame:
+    """Return the rows with some ids. A scan of the ids alone finds the days whose wide rows are read."""
+    name = F.coalesce(F.col(day).cast("string"), F.lit(""))
+    days = distinct_days(balanced_join(rows.select(*_ID, day), ids, _ID, "left_semi"), name)
+    return balanced_join(rows.where(name.isin(days)), ids, _ID, "left_semi")
 
 
 def _differences(fresh: DataFrame, stale: DataFrame) -> tuple[DataFrame, DataFrame]:

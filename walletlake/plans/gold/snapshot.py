@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlake.datasets import CUSTOMERS
 from walletlake.functions.times import day_start, midnight, utc_day, utc_text
-from walletlake.operators.frames import distinct_days, union_all
+from walletlake.operators.frames import union_all
 from walletlake.operators.history import mark_changes, to_versions
 from walletlake.operators.rules import passes
 from walletlake.plans.lake import Lake
@@ -47,34 +47,55 @@ def read_snapshot(lake: Lake) -> DataFrame:
     return lake.snapshot().read().drop("state")
 
 
-def _label(run_at: datetime) -> str:
+def _instant(run_at: datetime) -> str:
     return run_at.astimezone(timezone.utc).isoformat(timespec="microseconds")
 
 
-def _pending(lake: Lake, run_times: Sequence[datetime]) -> list[datetime]:
-    """Return the runs that are not in the snapshot yet. History can only be added to at its end."""
-    applied = lake.snapshot().labels()
-    pending = sorted(run_at for run_at in run_times if _label(run_at) not in applied)
-    if pending and applied and _label(pending[0]) < applied[-1]:
-        raise ValueError(f"The run of {pending[0]} is older than the last run, of {applied[-1]}")
-    return pending
+def _identity() -> Column:
+    """Sum up a source's rows in a way that their order does not change."""
+    return F.concat_ws(":", F.count("*"), F.sum(F.hash(*CUSTOMERS.columns)))
 
 
-def _merge(lake: Lake, states: DataFrame, run_times: Sequence[datetime]) -> None:
+def _applied(lake: Lake) -> dict[str, str]:
+    """Return the identity of the last source that was merged at each run time."""
+    return dict(label.partition("|")[::2] for label in lake.snapshot().labels())
+
+
+def _pending(applied: Mapping[str, str], sources: Mapping[datetime, str]) -> dict[datetime, str]:
+    """Return the labels of the runs that are not in the snapshot yet, which grows at its end only."""
+    pending = sorted(run_at for run_at, source in sources.items() if applied.get(_instant(run_at)) != source)
+    if pending and applied and _instant(pending[0]) < max(applied):
+        raise ValueError(f"The run of {pending[0]} is older than the last run, of {max(applied)}")
+    return {run_at: f"{_instant(run_at)}|{sources[run_at]}" for run_at in pending}
+
+
+def _with_state(states: DataFrame) -> DataFrame:
+    state = F.when(F.col("valid_to").isNull(), _OPEN).otherwise(_CLOSED)
+    return customer_versions(states).withColumn("state", state)
+
+
+def _merge(lake: Lake, states: DataFrame, labels: Collection[str]) -> None:
     table = lake.snapshot()
     if table.exists():
-        if not run_times:
+        if not labels:
             return
         states = table.read([_OPEN]).select(states.columns).unionByName(states)
-    state = F.when(F.col("valid_to").isNull(), _OPEN).otherwise(_CLOSED)
-    versions = customer_versions(states).withColumn("state", state)
-    table.replace_partitions(versions, [_OPEN], *map(_label, run_times))
+    table.replace_partitions(_with_state(states), [_OPEN], *labels)
 
 
 def snapshot_customers(lake: Lake, customers: DataFrame, run_at: datetime) -> None:
-    """Merge clean customers into the stored history. Repeating a run changes nothing."""
+    """Merge clean customers into the stored history. Repeating a run changes nothing.
+
+    Other customers at the time of the last run revise that run, which rewrites the closed versions too.
+    """
     states = customers.select(*CUSTOMERS.columns, F.lit(run_at).alias("valid_from"))
-    _merge(lake, states, _pending(lake, [run_at]))
+    applied, table = _applied(lake), lake.snapshot()
+    labels = _pending(applied, {run_at: customers.agg(_identity()).first()[0]}).values()
+    if not labels or _instant(run_at) not in applied:
+        _merge(lake, states, labels)
+        return
+    unrevised = table.read().join(states, [CUSTOMERS.key, "valid_from"], "left_anti").select(states.columns)
+    table.replace(_with_state(unrevised.unionByName(states)), *table.labels(), *labels)
 
 
 def snapshot_extracts(
@@ -82,12 +103,19 @@ def snapshot_extracts(
 ) -> None:
     """Merge the raw extracts of some ``days``, or of all, unless they are in the history already.
 
-    Each extract counts as a run of its own, but catching up on several costs a single pass.
+    Each extract counts as a run of its own, but catching up on several costs a single pass. An extract
+    is cleaned as a whole, so other rows for a day that is already in raise an error.
     """
-    days = distinct_days(extracts, "delivery_date") if days is None else days
-    pending = _pending(lake, [midnight(day) for day in days])
-    fresh = extracts.where(F.col("delivery_date").isin([run_at.date() for run_at in pending]))
-    _merge(lake, extract_states(fresh, run_date), pending)
+    day = F.col("delivery_date")
+    offered = extracts if days is None else extracts.where(day.isin(list(days)))
+    sources = {midnight(each): source for each, source in offered.groupBy(day).agg(_identity()).collect()}
+    applied = _applied(lake)
+    for run_at, source in sources.items():
+        if applied.get(_instant(run_at), source) != source:
+            raise ValueError(f"The extract of {run_at.date()} is in with other rows. Did it come in parts?")
+    pending = _pending(applied, sources)
+    fresh = extracts.where(day.isin([run_at.date() for run_at in pending]))
+    _merge(lake, extract_states(fresh, run_date), pending.values())
 
 
 def run_report(extracts: DataFrame, run_date: date) -> DataFrame:
