@@ -12,6 +12,8 @@ from tests.conditions import stopped_before_commit
 from walletlake.datasets import DATASETS, TRANSACTIONS
 from walletlake.plans.bronze import queries
 from walletlake.plans.bronze.zone import Bronze
+from walletlake.runtime import changed_settings
+from walletlake.sources.csv_folders import MOST_RECORD_BYTES, named_files
 from walletlake.streaming.queries import stream_bronze_ingest
 
 RATES = b"rate_date,exchange_rate\n2026-01-02,0.0650\n"
@@ -71,6 +73,42 @@ def test_a_stopped_load_is_invisible_and_a_rerun_doubles_nothing(spark, bronze):
     assert (len(bronze.locations()), len(bronze.unused_folders())) == (3, 2)
 
 
+def test_a_stop_inside_one_ingest_keeps_the_finished_loads(spark, bronze, monkeypatch):
+    files, store = frame(spark, "landing_files", [landing_file(n, RATES) for n in range(4)]), Bronze.store
+
+    def store_or_stop(zone, load):
+        if zone.loads():
+            raise OSError("stopped on purpose")
+        store(zone, load)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(Bronze, "store", store_or_stop)
+        bronze.ingest(files, files_per_load=2)
+    assert values(bronze.read("fx_rates"), "_file_id") == [0, 1]
+    bronze.ingest(files, files_per_load=2)
+    assert values(bronze.read("fx_rates"), "_file_id") == [0, 1, 2, 3]
+    assert len(bronze.read("fx_rates").inputFiles()) == 2
+
+
+def test_odd_names_huge_records_and_late_files(spark, bronze, tmp_path):
+    names = {"fx_rates": "fx[1].csv", "hidden": "_fx.csv", "huge": "huge.csv", "late": "late.csv"}
+    # The stray quotes are made up for the test.
+    for name, content in zip(names.values(), (RATES, RATES, b'a,b\n"' + b"1,2\n" * 500 + b'",3\n')):
+        (tmp_path / name).write_bytes(content)
+
+    def failures() -> dict:
+        paths = {dataset: str(tmp_path / name) for dataset, name in names.items()}
+        with changed_settings(spark, {MOST_RECORD_BYTES: "1000"}):
+            bronze.ingest(named_files(spark, paths, "B1", DELIVERED))
+        return by_key(bronze.outcomes(), "dataset", "failure")
+
+    assert failures() == {"fx_rates": None, "hidden": "UNREADABLE", "huge": "MALFORMED", "late": "MISSING"}
+    assert "too large" in by_key(bronze.outcomes(), "dataset", "error_message")["huge"]
+    (tmp_path / "late.csv").write_bytes(RATES)
+    assert failures()["late"] is None
+    assert values(bronze.lineage(), "dataset") == ["fx_rates", "late"]
+
+
 def test_a_dataset_name_cannot_lead_out_of_the_zone(spark, lake, bronze):
     bronze.ingest(frame(spark, "landing_files", [landing_file(1, RATES, "../elsewhere")]))
     assert lake.root.find("*") == ["bronze"]

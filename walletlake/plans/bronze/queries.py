@@ -39,8 +39,9 @@ def bronze_header_drift(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse a recovery: stop half-way, resume, run once more, and list what bronze holds."""
     files = Deliveries(spark, folder).landing_files()
-    half_way = files.agg(F.approx_percentile("file_id", 0.5)).first()[0]
-    bronze = Bronze(Lake.scratch(spark).bronze)
-    for offered in (files.where(F.col("file_id") <= half_way), files, files):
-        bronze.ingest(offered)
+    bronze, half = Bronze(Lake.scratch(spark).bronze), files.count() // 2 + 1
+    for finished_before_the_stop in bronze.pending_loads(files, half)[:1]:
+        bronze.store(finished_before_the_stop)
+    for _ in range(2):
+        bronze.ingest(files)
     return inventory(bronze)

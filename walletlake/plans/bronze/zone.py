@@ -7,26 +7,31 @@ are committed to the log, so a load that stops half-way shows nothing and is sim
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import pairwise
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlake.datasets import DATASETS, Dataset
 from walletlake.operators.frames import labelled
 from walletlake.operators.joins import balanced_join
 from walletlake.runtime import batched_listing, concurrently, materialize, scratch_scope, small_frame
-from walletlake.sources.csv_files import extra_field, read_columns, split_records
-from walletlake.sources.csv_folders import scan_records
+from walletlake.sources.csv_files import extra_field, read_columns
+from walletlake.sources.csv_folders import take_apart
 from walletlake.sources.folders import Folder
 from walletlake.sources.tables import Table
 
 LINEAGE = ("_ingested_at", "_source_file", "_batch_id")
+FILES_PER_LOAD = 100_000
 
+# A file that failed in one of these ways is tried again when it is offered.
+_NEVER_READ = ("MISSING", "UNREADABLE")
 _COLUMNS = {dataset.name: dataset.columns for dataset in DATASETS}
 _ADDED_COLUMNS = (
     "_extra_fields array<struct<name: string, value: string>>, _ingested_at string, "
@@ -51,6 +56,10 @@ class Bronze:
     def _log(self) -> Table:
         return Table(self.folder / "ingestion.log")
 
+    @property
+    def _withdrawn(self) -> Table:
+        return Table(self.folder / "withdrawal.log")
+
     def loads(self) -> list[str]:
         """Return the ids of the finished loads, oldest first."""
         return self._log.labels()
@@ -61,17 +70,37 @@ class Bronze:
             return small_frame(self.folder.spark, [], _LOG_SCHEMA)
         return self._log.read()
 
-    def ingest(self, files: DataFrame) -> None:
-        """Store the landing ``files`` that are not in the log yet, as one load.
+    def ingest(self, files: DataFrame, files_per_load: int = FILES_PER_LOAD) -> None:
+        """Store the landing ``files`` that are not in the log yet, in loads that each outlast a stop.
 
-        Each row holds a file's ``content`` or its ``path``. A bad file is logged and affects no
-        other. A file is known by its ``file_id``, so a corrected file needs a new one.
+        Each row holds a file's ``content`` or its ``path``. A bad file is logged and affects no other.
+        A file is known by its ``file_id``, so a corrected one needs a new id. A missing one may come late.
         """
-        pending = self._not_logged(files)
-        take_apart = scan_records if "path" in files.columns else split_records
-        if not pending.select("file_id").isEmpty():
-            with scratch_scope(files.sparkSession):
-                self._store(materialize(take_apart(pending), partition_by=["dataset"]))
+        for load in self.pending_loads(files, files_per_load):
+            self.store(load)
+
+    def pending_loads(self, files: DataFrame, files_per_load: int = FILES_PER_LOAD) -> list[DataFrame]:
+        """Cut the files that are still to do into ranges of ids, of about ``files_per_load`` each."""
+        pending, file_id = self._not_logged(files), F.col("file_id")
+        loads = math.ceil(pending.select(file_id).count() / files_per_load)
+        if loads <= 1:
+            return [pending] * loads
+        shares = [number / loads for number in range(1, loads)]
+        cuts = sorted(set(pending.agg(F.approx_percentile(file_id, shares)).first()[0]))
+        between = [(file_id > low) & (file_id <= high) for low, high in pairwise(cuts)]
+        return [pending.where(ids) for ids in (file_id <= cuts[0], *between, file_id > cuts[-1])]
+
+    def withdraw(self, batches: DataFrame) -> None:
+        """Have the records of each ``batch_id`` stop counting. Their files stay, as evidence."""
+        new = batches.select("batch_id").dropna().distinct()
+        if self._withdrawn.exists():
+            new = new.join(self._withdrawn.read(), "batch_id", "left_anti")
+        if not new.isEmpty():
+            self._withdrawn.append(new)
+
+    def version(self) -> int:
+        """Return a number that rises with every load and every withdrawal."""
+        return len(self.loads()) + self._withdrawn.version()
 
     def read(self, dataset: str, loads: Sequence[str] | None = None) -> DataFrame:
         """Read all partitions of a dataset, from all finished loads or from the given ones."""
@@ -82,7 +111,10 @@ class Bronze:
             return small_frame(spark, [], schema).drop("_load")
         with batched_listing(spark):
             stored = spark.read.schema(schema).parquet(folder.path)
-        return stored.where(F.col("_load").isin(*loads)).drop("_load")
+        stored = stored.where(F.col("_load").isin(*loads)).drop("_load")
+        if not self._withdrawn.exists():
+            return stored
+        return balanced_join(stored, self._withdrawn.read().toDF("_batch_id"), ["_batch_id"], "left_anti")
 
     def read_wide(self, dataset: str) -> DataFrame:
         """Read a dataset, known or not, with a column for every name in the header of any of its files."""
@@ -133,11 +165,20 @@ class Bronze:
         """The log is first cut down to the offered ids, so that its growth never shuffles their content."""
         if not self._log.exists():
             return files
-        finished = self._log.read().select("file_id").join(files.select("file_id"), "file_id", "left_semi")
-        return balanced_join(files, finished, ["file_id"], "left_anti")
+        logged = self._log.read().join(files.select("file_id"), "file_id", "left_semi")
+        never_read = F.coalesce(F.col("failure").isin(*_NEVER_READ), F.lit(False))
+        finished = logged.groupBy("file_id").agg(F.min(never_read).alias("_never_read"))
+        still_absent = F.isnull("path" if "path" in files.columns else "content")
+        is_done = ~F.col("_never_read") | still_absent
+        return balanced_join(files, finished, ["file_id"], "left_anti", where=is_done)
+
+    def store(self, files: DataFrame) -> None:
+        """Store one of the ``pending_loads``. Files in a table are parsed straight into the zone."""
+        with scratch_scope(files.sparkSession):
+            self._store(take_apart(files))
 
     def _store(self, records: DataFrame) -> None:
-        per_file = records.where(F.col("record").isNull())
+        per_file = materialize(records.where(F.col("record").isNull()))
         load, now = uuid.uuid4().hex, datetime.now(timezone.utc).isoformat()
         tallies = per_file.groupBy("dataset", "failure").count().collect()
         concurrently(
@@ -145,7 +186,7 @@ class Bronze:
             lambda name: self._append(records, name, load, now),
             [dataset for dataset, failure, _ in tallies if not failure],
         )
-        self._log.append(_log_entries(per_file), load)
+        self._log.merge(_log_entries(per_file), ["file_id"], _latest_entries, load)
         if failed := sum(files for _, failure, files in tallies if failure):
             logger.warning("Refused %d files; the ingestion log gives the reasons", failed)
 
@@ -160,7 +201,8 @@ class Bronze:
             F.col("delivery_date").alias("ingestion_date"),
             F.lit(load).alias("_load"),
         )
-        writer = rows.write.mode("append").partitionBy("ingestion_date", "_load")
+        by_day = rows.hint("rebalance", "ingestion_date")
+        writer = by_day.write.mode("append").partitionBy("ingestion_date", "_load")
         writer.parquet(self._dataset_folder(dataset).path)
 
 
@@ -179,4 +221,11 @@ def _log_entries(files: DataFrame) -> DataFrame:
         "error_message",
         "rows_read",
         F.when(accepted, partition).alias("output_partition"),
-    ).hint("rebalance")
+        F.lit(True).alias("is_new"),
+    )
+
+
+def _latest_entries(entries: DataFrame) -> DataFrame:
+    """Let the entry of a file that came late take the place of the one that missed it."""
+    has_new = F.max("is_new").over(Window.partitionBy("file_id"))
+    return entries.withColumn("is_new", F.col("is_new").eqNullSafe(has_new)).where("is_new").drop("is_new")

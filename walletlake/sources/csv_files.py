@@ -18,9 +18,11 @@ from walletlake.functions import csv_text
 # What can be wrong with a file, in order of precedence: its failure code and its message.
 _PROBLEMS = {
     "missing": ("MISSING", "was not delivered"),
+    "hidden": ("UNREADABLE", "has a name that Spark skips; it must not start with _ or a dot"),
     "unreadable": ("MALFORMED", "is not valid UTF-8"),
     "blank": ("EMPTY", "has no header"),
     "unclosed": ("MALFORMED", "ends inside a quoted field"),
+    "too_large": ("MALFORMED", "has a record that is too large to read; a quote may be astray"),
     "too_wide": ("MALFORMED", "has a record with more fields than its header"),
     "header_only": ("NO_ROWS", "has a header but no records"),
 }
@@ -39,6 +41,7 @@ def verdict(rows_read: Column, **problems: Column) -> Column:
     failures = [
         F.when(problems[name], outcome(code, F.concat("file_name", F.lit(f" {text}")), F.lit(0)))
         for name, (code, text) in _PROBLEMS.items()
+        if name in problems
     ]
     return F.coalesce(*failures, outcome(None, F.lit(None), rows_read))
 

@@ -7,6 +7,7 @@ within each block and then across one summary row per block.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import date
 from posixpath import basename
@@ -20,9 +21,12 @@ from walletlake.operators.frames import union_all
 from walletlake.operators.joins import balanced_join
 from walletlake.operators.ordered import running_totals
 from walletlake.runtime import materialize, small_frame
-from walletlake.sources.csv_files import unusual_header, verdict
+from walletlake.sources.csv_files import split_records, unusual_header, verdict
 from walletlake.sources.folders import Folder
 
+# The session setting for the size above which a record of several lines fails its file.
+MOST_RECORD_BYTES = "spark.walletlake.most_record_bytes"
+
 _LINES = "file_id bigint, block bigint, line bigint, text string, ends_in_return boolean"
 _ORDER = ["block", "line"]
 
@@ -46,6 +50,11 @@ def named_files(
     return files.select(F.xxhash64("batch_id", "dataset").alias("file_id"), "*")
 
 
+def take_apart(files: DataFrame) -> DataFrame:
+    """Return the verdicts and records of files that are given by their ``content`` or by their ``path``."""
+    return materialize(scan_records(files), ["dataset"]) if "path" in files.columns else split_records(files)
+
+
 def scan_records(files: DataFrame) -> DataFrame:
     """Do what ``split_records`` does, for the few files of a batch that are given by ``path``."""
     records = _joined_records(_lines_with_state(_read_lines(files)))
@@ -58,13 +67,16 @@ def scan_records(files: DataFrame) -> DataFrame:
         F.max(width).alias("width"),
         F.bool_and(F.is_valid_utf8(text)).alias("is_readable"),
         F.bool_or("is_unclosed").alias("is_unclosed"),
+        F.bool_or("is_too_large").alias("is_too_large"),
     )
     outcome = verdict(
         found - 1,
         missing=F.col("path").isNull(),
+        hidden=F.col("file_name").rlike("^[_.]") & found.isNull(),
         unreadable=~F.col("is_readable"),
         blank=found.isNull(),
         unclosed=F.col("is_unclosed"),
+        too_large=F.col("is_too_large"),
         too_wide=F.col("width") > F.size("header"),
         header_only=found == 1,
     )
@@ -89,7 +101,8 @@ def _read_lines(files: DataFrame) -> DataFrame:
     parts = [small_frame(spark, [], _LINES)]
     for file_id, path in files.select("file_id", "path").dropna().collect():
         ends_in_return = F.lit(Folder(spark, path).last_byte() == b"\r")
-        lines = spark.read.text(path, lineSep="\n").select(F.lit(file_id), *place, "value", ends_in_return)
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+        lines = spark.read.text(literal, lineSep="\n").select(F.lit(file_id), *place, "value", ends_in_return)
         parts.append(lines.toDF(*parts[0].columns))
     return union_all(parts)
 
@@ -154,23 +167,31 @@ def _lines_with_state(lines: DataFrame) -> DataFrame:
 
 
 def _joined_records(lines: DataFrame) -> DataFrame:
-    """Put the lines of each record together. Those of an unclosed file are left as they are."""
+    """Put the lines of each record together. Those of an unclosed file are left as they are.
+
+    Records are measured first. One that is too large is never gathered, and only marks its file.
+    """
     is_piece = (F.col("starts_inside") | F.col("ends_inside")) & ~F.col("is_unclosed")
     columns = ["file_id", "is_unclosed", *_ORDER, "text"]
     opens = (~F.col("starts_inside")).cast("int").alias("opens")
     pieces = F.col("pieces")
+    numbered = running_totals(lines.where(is_piece).select(*columns, opens), ["file_id"], _ORDER, ["opens"])
+    sizes = numbered.groupBy("file_id", "running_opens").agg(F.sum(F.octet_length("text") + 1).alias("bytes"))
+    most_bytes = int(lines.sparkSession.conf.get(MOST_RECORD_BYTES, str(16 << 20)))
+    refused = materialize(sizes.where(F.col("bytes") > most_bytes).select("file_id").distinct())
     joined = (
-        running_totals(lines.where(is_piece).select(*columns, opens), ["file_id"], _ORDER, ["opens"])
+        balanced_join(numbered, refused, ["file_id"], "left_anti")
         .groupBy("file_id", "running_opens")
         .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("pieces"))
         .select(pieces[0].withField("text", F.array_join(pieces["text"], "\n")).alias("record"))
         .select("record.*")
     )
-    return (
+    records = (
         union_all([lines.where(~is_piece).select(columns), joined])
         .where(~F.col("text").isin("", "\r"))
         .withColumn("text", _without_carriage_return(F.col("text")))
     )
+    return union_all([records, refused.withColumn("is_too_large", F.lit(True))])
 
 
 def _without_carriage_return(text: Column) -> Column:
