@@ -144,3 +144,13 @@ def test_what_is_usual_for_one_wallet_is_a_departure_for_another(spark):
     for trait in traits:
         explained = ranked.where((F.col("anomaly_rank") <= len(traits)) & (F.col(f"{trait}_surprise") > 3))
         assert values(explained, "transaction_id") == [trait]
+
+
+def test_scores_that_barely_differ_are_not_ties(spark):
+    scored = small_frame(spark, [(0.5, False), (0.5000001, True)], "score double, label boolean")
+    assert risk.quality(scored).first().auc == 1.0
+
+
+def test_the_quality_of_a_model_can_be_read_as_a_table(spark, sample_tables):
+    queries.failure_risk_model(spark, sample_tables)
+    assert spark.table("failure_score_quality").first().auc > 0.65

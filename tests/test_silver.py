@@ -12,8 +12,16 @@ from walletlake.plans.lake import Lake
 from walletlake.plans.layers import Layers
 from walletlake.plans.periods import RUN_DATE
 from walletlake.plans.silver import incremental
-from walletlake.plans.silver.build import build_silver, clean, read_quarantine, read_silver, row_accounts
+from walletlake.plans.silver.build import (
+    build_silver,
+    clean,
+    read_cleaned,
+    read_quarantine,
+    read_silver,
+    row_accounts,
+)
 from walletlake.plans.silver.cleaning import current_records
+from walletlake.runtime import changed_settings
 
 LATER = date(2026, 2, 1)
 TRANSACTION_ROWS = [
@@ -134,15 +142,42 @@ def test_merges_equal_a_rebuild_despite_a_stop_and_a_repeat(spark, lake, awkward
     incremental.merge_by_month(lake, raw, known)
     assert table.version() == 3
     rebuilt = clean(layers.raw, TRANSACTIONS, RUN_DATE)
-    assert_same(table.read().select(rebuilt.columns), rebuilt)
+    assert_same(read_cleaned(lake, TRANSACTIONS).select(rebuilt.columns), rebuilt)
 
 
-def test_a_merge_after_a_rebuild_files_the_older_rows_by_week_too(spark, lake, delivered):
+def test_a_merge_after_a_rebuild_leaves_the_older_files_alone(spark, lake, delivered):
     build_silver(lake, delivered.raw, RUN_DATE, [TRANSACTIONS])
+    before = read_silver(lake, TRANSACTIONS)
     increment = frame(spark, TRANSACTIONS, [transaction("new", delivery_date=date(2026, 3, 4))])
     incremental.merge_increment(lake, increment, delivered.registry())
-    weeks = lake.cleaned(TRANSACTIONS).read().select("delivery_week").distinct()
-    assert values(weeks, "delivery_week") == [date(2025, 12, 29), date(2026, 1, 26), date(2026, 3, 2)]
+    after = read_silver(lake, TRANSACTIONS)
+    assert set(before.inputFiles()) < set(after.inputFiles()) and after.count() == before.count() + 1
+
+
+def test_only_a_winner_with_other_values_rewrites_and_only_its_own_file(spark, lake):
+    table, known = lake.cleaned(TRANSACTIONS), registry(spark)
+
+    def wide_rows_written(*rows: dict) -> list[str]:
+        before = set(table.read().inputFiles())
+        incremental.merge_increment(lake, frame(spark, TRANSACTIONS, rows), known)
+        new = set(table.read(["silver", "quarantine"]).inputFiles()) - before
+        return values(spark.read.parquet(*new), "transaction_id") if new else []
+
+    first = frame(spark, TRANSACTIONS, [transaction(name) for name in "abc"])
+    with changed_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        incremental.merge_increment(lake, first, known)
+    copy, loser = transaction("a", delivery_date=LATER), transaction("b", initiated_at=at(-1))
+    assert wide_rows_written(copy, loser) == []
+    assert wide_rows_written(transaction("a", amount="1", delivery_date=date(2026, 1, 20))) == []
+    assert wide_rows_written(transaction("b", initiated_at=at(1), amount="7")) == ["b"]
+    assert values(read_cleaned(lake, TRANSACTIONS), "transaction_id", "amount", "rows_seen") == [
+        ("a", 100, 3),
+        ("b", 7, 3),
+        ("c", 100, 1),
+    ]
+    assert by_key(read_cleaned(lake, TRANSACTIONS), "transaction_id", "delivery_date")["a"] == LATER
+    (replaced,) = table.unused_folders()
+    assert values(spark.read.parquet(replaced), "transaction_id") == ["b"]
 
 
 def test_a_replay_releases_only_what_waited_for_its_agent(spark, lake):

@@ -101,5 +101,9 @@ class TestEmptyTables:
             assert_same(result, specified(empty_tables, name))
         elif name == "approx_column_cardinality":
             assert result["distinct_estimate"].to_pylist() == [0] * 49
+        elif name == "landing_profile":
+            assert result.num_rows == 69 and not any(result["found"].to_pylist())
+        elif name == "warehouse_catalog":
+            assert sorted(result["rows_after"].to_pylist()) == [0] * 18 + [102]
         else:
             assert result.num_rows == 0

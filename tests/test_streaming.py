@@ -8,14 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import SCHEMAS, at, phone, registry, transaction, transfer
+from tests.builders import SCHEMAS, at, frame, phone, registry, transaction, transfer
 from tests.compare import assert_same, specified, values
 from tests.conditions import stopped_before_commit
 from walletlake.datasets import TRANSACTIONS
 from walletlake.plans.lake import Lake
 from walletlake.plans.layers import Layers
 from walletlake.plans.periods import RUN_DATE
-from walletlake.plans.silver.build import build_silver
+from walletlake.plans.silver.build import build_silver, read_cleaned
+from walletlake.plans.silver.incremental import merge_increment
 from walletlake.sources.folders import Folder
 from walletlake.streaming.alerts import MirrorAlerts, VelocityAlerts
 from walletlake.streaming.jobs import StreamJob
@@ -47,7 +48,7 @@ def test_a_winning_version_moves_its_transaction_and_a_losing_one_does_not(spark
             transaction(None),
         )
     feed(job)
-    assert values(table.read(), "transaction_id", "layer", "rows_seen") == [
+    assert values(read_cleaned(lake, TRANSACTIONS), "transaction_id", "layer", "rows_seen") == [
         ("kept", "silver", 2),
         ("mended", "silver", 2),
         ("spoilt", "quarantine", 2),
@@ -71,13 +72,22 @@ def test_extracts_are_never_read_in_parts(lake):
 def test_the_silver_folder_is_enriched_once_despite_a_stop(spark, lake, awkward_tables):
     layers = Layers(spark, awkward_tables)
     build_silver(lake, layers.raw, RUN_DATE, [TRANSACTIONS])
-    (silver,) = [name for name in lake.cleaned(TRANSACTIONS).locations() if name.endswith("layer=silver")]
-    job = FactEnrichment(lake, layers.dimensions())
+    job, silver = FactEnrichment(lake, layers.dimensions()), lake.cleaned(TRANSACTIONS).folder
     with stopped_before_commit(job.enriched.folder):
-        job.start(Folder(spark, silver)).awaitTermination()
+        job.start(silver).awaitTermination()
     for _ in range(2):
-        job.start(Folder(spark, silver)).awaitTermination()
-    assert_same(job.enriched.read(), specified(awkward_tables, "stream_fact_enrichment"))
+        job.start(silver).awaitTermination()
+    expected = specified(awkward_tables, "stream_fact_enrichment")
+    assert_same(job.enriched.read(), expected)
+
+    build_silver(lake, layers.raw, RUN_DATE, [TRANSACTIONS])
+    with stopped_before_commit(silver):
+        merge_increment(lake, frame(spark, TRANSACTIONS, [transaction("abandoned")]), registry(spark))
+    upserted = [transaction("upserted"), transaction("rejected", amount="-1")]
+    merge_increment(lake, frame(spark, TRANSACTIONS, upserted), registry(spark))
+    job.start(silver).awaitTermination()
+    assert_same(job.enriched.read().where("transaction_id != 'upserted'"), expected)
+    assert "upserted" in values(job.enriched.read(), "transaction_id")
 
 
 @pytest.mark.parametrize("stopped_at", ["events", "raised"])
@@ -100,7 +110,9 @@ def test_halves_from_different_increments_and_days_raise_one_alert(lake):
         feed(job, transfer("out", 1, 2, start, amount="1e2"))
     feed(job)
     assert values(job.result(), *job.keys, "delta_seconds") == [("back", "out", 60.0)]
+    raised = set(job.alerts.locations())
     feed(job, transfer("back", 2, 1, start + 5), transfer("out", 1, 2, start))
+    assert raised <= set(job.alerts.locations()) and job.alerts.read().count() == 1
     assert values(job.result(), *job.keys, "delta_seconds") == [("back", "out", 5.0)]
 
 

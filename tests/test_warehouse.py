@@ -29,12 +29,18 @@ USUAL_BATCH = {
 LEVELS = "SELECT transaction_id, kyc_level FROM fact_transaction JOIN dim_customer USING (customer_key)"
 
 
-def expected_fact(folder: str, scratch: Path):
-    """Read the landing files the plain way, and apply the specification of the fact to their records."""
+def landed_records(landed: list) -> dict[str, list[dict]]:
+    """Return the records of files that were read the plain way, by raw table."""
     datasets, tables = {dataset.name: dataset for dataset in DATASETS}, defaultdict(list)
-    for file, reading in plain_csv.landed(folder):
+    for file, reading in landed:
         dataset, day = datasets[file["dataset"]], file["delivery_date"]
         tables[dataset.table] += [{**row, "delivery_date": day} for row in reading.rows(dataset.columns)]
+    return tables
+
+
+def expected_fact(folder: str, scratch: Path):
+    """Read the landing files the plain way, and apply the specification of the fact to their records."""
+    tables = landed_records(plain_csv.landed(folder))
     customers = specified(write_tables(scratch / "records", **tables), "silver_customers").to_pylist()
     as_text = [{name: str(value) for name, value in row.items() if value is not None} for row in customers]
     tables["customer_extracts"] = [{**row, "delivery_date": PERIOD_START} for row in as_text]

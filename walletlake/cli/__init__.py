@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from walletlake.cli.arguments import build_parser
+from walletlake.cli.commands import CHANGING_COMMANDS
 from walletlake.plans.lake import Lake
+from walletlake.plans.publishing import republish
 from walletlake.runtime import build_session
 
 
@@ -17,7 +19,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("walletlake").setLevel(logging.INFO)
+    lake = Lake.at(spark or build_session(), arguments.folder)
     try:
-        return arguments.action(Lake.at(spark or build_session(), arguments.folder), arguments)
+        status = arguments.action(lake, arguments)
     except FileNotFoundError as error:
         raise SystemExit(f"{error}. Run the earlier stages first.") from error
+    if arguments.action in CHANGING_COMMANDS:
+        republish(lake)
+    return status

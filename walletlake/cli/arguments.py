@@ -9,6 +9,7 @@ from datetime import date, datetime, timezone
 
 from walletlake.cli.commands import COMMANDS, STREAMS
 from walletlake.plans.periods import CALENDAR_END, CALENDAR_START
+from walletlake.plans.publishing import PREFIX
 from walletlake.plans.staging.load import SCHEMA
 from walletlake.queries import all_queries
 
@@ -57,14 +58,13 @@ def _add_sources(commands: Parsers) -> None:
 
 
 def _add_dates(commands: Parsers) -> None:
-    for name in ("silver", "run", "stream"):
+    for name in ("silver", "run", "stream", "rollback", "profile"):
         _add_day(commands[name], "--run-date", "the latest valid birth date")
     for command in (commands["gold"], commands["run"]):
         command.add_argument(
             "--snapshot-at",
             type=_instant,
-            default=_today(),
-            help="when new customer versions start; back-date a first load (default: 00:00 UTC today)",
+            help="when new customer versions start; back-date a first load (default: now)",
         )
         command.add_argument(
             "--calendar",
@@ -74,6 +74,17 @@ def _add_dates(commands: Parsers) -> None:
             default=(CALENDAR_START, CALENDAR_END),
             help="the range of the date dimension",
         )
+    commands["query"].add_argument(
+        "--period",
+        type=date.fromisoformat,
+        nargs=2,
+        metavar=("FIRST", "LAST"),
+        default=(None, None),
+        help="the days that reports cover (default: the first quarter of 2026)",
+    )
+    commands["query"].add_argument(
+        "--run-date", type=date.fromisoformat, help="the day of the report (default: just after the period)"
+    )
     commands["refresh"].add_argument(
         "--loaded-through",
         type=date.fromisoformat,
@@ -87,6 +98,8 @@ def _add_targets(commands: Parsers) -> None:
     for name in ("stage", "export", "run"):
         commands[name].add_argument("--schema", default=SCHEMA, help="the schema of the staging tables")
     commands["export"].add_argument("--gold-schema", help="also export the star schema, into this schema")
+    commands["rollback"].add_argument("batch_ids", nargs="+", metavar="BATCH_ID", help="a batch to withdraw")
+    commands["publish"].add_argument("--prefix", default=PREFIX, help="how the names of the schemas begin")
 
 
 def _add_streaming(commands: Parsers) -> None:
@@ -100,6 +113,6 @@ def _add_streaming(commands: Parsers) -> None:
 def _add_reading(commands: Parsers) -> None:
     commands["query"].add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     commands["sql"].add_argument("statement", help="the statement, in quotes")
-    for name in ("query", "sql"):
+    for name in ("profile", "query", "sql"):
         commands[name].add_argument("--output", help="write the whole result to this new Parquet folder")
     commands["folders"].add_argument("--unused", action="store_true", help="list what may be deleted")

@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.datasets import TRANSACTIONS
-from walletlake.plans import warehouse
+from walletlake.plans import periods, publishing, warehouse
 from walletlake.plans.bronze.zone import Bronze
 from walletlake.plans.fraud.anomalies import build_anomaly_fact
 from walletlake.plans.gold.build import TEST_RESULTS, run_tests, table_summary
 from walletlake.plans.gold.refresh import refresh_fact
 from walletlake.plans.gold.star import Dimensions
 from walletlake.plans.lake import Lake
-from walletlake.plans.silver.build import row_accounts
+from walletlake.plans.layers import CsvLayers
+from walletlake.plans.profiling.landing import profile_files
+from walletlake.plans.silver.build import read_cleaned, row_accounts
 from walletlake.plans.silver.incremental import replay_quarantine
 from walletlake.plans.silver.validation import Registry
 from walletlake.plans.staging.load import export_star, load_catalog, load_database
 from walletlake.plans.views import register_views
 from walletlake.queries import all_queries
+from walletlake.runtime import changed_settings, small_frame
 from walletlake.sources.csv_folders import batch_files, named_files
-from walletlake.sources.deliveries import LANDING_SCHEMA
+from walletlake.sources.deliveries import LANDING_SCHEMA, Deliveries
 from walletlake.sources.folders import Folder
 from walletlake.sources.jdbc import SETTINGS_PREFIX, configured_database
 from walletlake.streaming.alerts import MirrorAlerts, VelocityAlerts
@@ -42,7 +45,7 @@ STREAMS: dict[str, Callable[[Lake, Namespace], StreamJob]] = {
     HourlyVolume.name: lambda lake, _: HourlyVolume(lake),
 }
 
-_SHOWN_ROWS = 50
+_SHOWN_ROWS = 100
 
 logger = logging.getLogger(__name__)
 
@@ -60,10 +63,13 @@ def _show_or_write(rows: DataFrame, output: str | None) -> int:
 
 
 def _conclude(report: DataFrame) -> int:
-    """Show a report with its failures first, and return the exit status that it earns."""
-    failed = F.col("status").isin("FAILED", "fail")
-    _show(report.orderBy(failed.desc(), *report.columns))
-    return 0 if report.where(failed).isEmpty() else 1
+    """Show the start of a report and then every failure in it, and return the exit status that it earns."""
+    failed, status = F.col("status").isin("FAILED", "fail"), 0
+    _show(report.where(~failed).orderBy(*report.columns))
+    for failure in report.where(failed).orderBy(*report.columns).toLocalIterator():
+        print(*(value for value in failure if value is not None), sep="\t")
+        status = 1
+    return status
 
 
 def _files(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -134,7 +140,7 @@ def refresh(lake: Lake, arguments: Namespace) -> int:
 
 def anomalies(lake: Lake, arguments: Namespace) -> int:
     """Rebuild the gold table of rejected, mirrored and too frequent transactions."""
-    cleaned, operators = lake.cleaned(TRANSACTIONS).read(), lake.gold("dim_operator").read()
+    cleaned, operators = read_cleaned(lake, TRANSACTIONS), lake.gold("dim_operator").read()
     return _show(build_anomaly_fact(lake, cleaned, operators).groupBy("anomaly_type").count())
 
 
@@ -161,8 +167,35 @@ def stream(lake: Lake, arguments: Namespace) -> int:
 
 
 def query(lake: Lake, arguments: Namespace) -> int:
-    """Run a ready-made query on a lake or on a folder of delivered tables."""
-    return _show_or_write(all_queries()[arguments.name](lake.spark, lake.root.path), arguments.output)
+    """Run a ready-made query on a lake, a folder of delivered tables or a folder of CSV files."""
+    names = (periods.START_SETTING, periods.END_SETTING, periods.RUN_DATE_SETTING)
+    days = {name: str(day) for name, day in zip(names, (*arguments.period, arguments.run_date)) if day}
+    with changed_settings(lake.spark, days):
+        return _show_or_write(all_queries()[arguments.name](lake.spark, lake.root.path), arguments.output)
+
+
+def profile(lake: Lake, arguments: Namespace) -> int:
+    """Profile the five CSV files in a folder, or its table of landing files, without ingesting them."""
+    if (lake.root / "landing_files.parquet").exists():
+        files = Deliveries(lake.spark, lake.root.path).landing_files()
+    else:
+        files = batch_files(lake.root, "", arguments.run_date)
+    report = profile_files(CsvLayers(lake.spark, lake.root.path, files), arguments.run_date)
+    return _show_or_write(report, arguments.output)
+
+
+def rollback(lake: Lake, arguments: Namespace) -> int:
+    """Withdraw batches from bronze, and rebuild silver and quarantine without them."""
+    batches = small_frame(lake.spark, zip(arguments.batch_ids), "batch_id string")
+    warehouse.roll_back(lake, batches, arguments.run_date)
+    return _show(row_accounts(lake, Bronze(lake.bronze).raw))
+
+
+def publish(lake: Lake, arguments: Namespace) -> int:
+    """Give the lake's tables names in Spark's catalog, which later commands keep up to date."""
+    for layer, table in publishing.publish(lake, arguments.prefix):
+        print(f"{arguments.prefix}_{layer}.{table}")
+    return 0
 
 
 def sql(lake: Lake, arguments: Namespace) -> int:
@@ -191,7 +224,12 @@ COMMANDS = (
     check,
     run,
     stream,
+    rollback,
+    publish,
+    profile,
     query,
     sql,
     folders,
 )
+# After these commands, the names that were published must point at the new files.
+CHANGING_COMMANDS = (silver, replay, gold, refresh, run, stream, rollback)

@@ -10,7 +10,7 @@ from walletlake.operators.frames import distinct_days
 from walletlake.plans.gold import audit, build, refresh, snapshot, star
 from walletlake.plans.lake import Lake
 from walletlake.plans.layers import open_layers
-from walletlake.plans.periods import CALENDAR_END, CALENDAR_START, FIRST_LOAD_END, RUN_DATE
+from walletlake.plans.periods import Period
 from walletlake.runtime import reusable, together
 from walletlake.sources.deliveries import Deliveries
 
@@ -28,14 +28,14 @@ def _built(spark: SparkSession, folder: str) -> Lake:
     last_extract = extracts.where(F.col("delivery_date") == max(days, default=None))
     staging = build.staging_views(
         {
-            CUSTOMERS: snapshot.extract_states(last_extract, RUN_DATE),
+            CUSTOMERS: snapshot.extract_states(last_extract, Period.of(spark).run_date),
             **{dataset: layers.silver(dataset) for dataset in (TRANSACTIONS, AGENTS, OPERATORS)},
         }
     )
     transactions, _ = together(
         spark,
         lambda: reusable(staging[TRANSACTIONS].select(*star.FACT_INPUTS)),
-        lambda: snapshot.snapshot_extracts(lake, extracts, RUN_DATE, days),
+        lambda: snapshot.snapshot_extracts(lake, extracts, Period.of(spark).run_date, days),
     )
     build.build_star(lake, {**staging, TRANSACTIONS: transactions})
     return lake
@@ -46,13 +46,13 @@ def customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     extracts, lake = Deliveries(spark, folder).customer_extracts(), Lake.scratch(spark)
     runs = [[day] for day in distinct_days(extracts, "delivery_date")]
     for days in runs or [[]]:
-        snapshot.snapshot_extracts(lake, extracts, RUN_DATE, days)
+        snapshot.snapshot_extracts(lake, extracts, Period.of(spark).run_date, days)
     return snapshot.read_snapshot(lake)
 
 
 def snapshot_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report what each customer extract opened, changed, ignored and no longer held."""
-    return snapshot.run_report(Deliveries(spark, folder).customer_extracts(), RUN_DATE)
+    return snapshot.run_report(Deliveries(spark, folder).customer_extracts(), Period.of(spark).run_date)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,8 +91,9 @@ def fact_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     layers, lake = open_layers(spark, folder), Lake.scratch(spark)
     raw = layers.raw_for(TRANSACTIONS, *star.FACT_ATTRIBUTES)
     registry, dimensions = layers.registry(), layers.dimensions()
-    refresh.load_fact(lake, raw.where(F.col("delivery_date") <= FIRST_LOAD_END), registry, dimensions)
-    return refresh.refresh_fact(lake, raw, FIRST_LOAD_END, registry, dimensions)
+    loaded_through = Period.of(spark).first_load_end
+    refresh.load_fact(lake, raw.where(F.col("delivery_date") <= loaded_through), registry, dimensions)
+    return refresh.refresh_fact(lake, raw, loaded_through, registry, dimensions)
 
 
 def fact_grain_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +116,7 @@ def shared_msisdn_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_date_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Build the date dimension and show its silent days and the transaction days that it lacks."""
-    calendar = _stored("dim_date", star.date_dimension(spark, CALENDAR_START, CALENDAR_END))
+    calendar = _stored("dim_date", star.date_dimension(spark, *Period.of(spark).calendar))
     return audit.calendar_coverage(calendar, open_layers(spark, folder).transactions())
 
 

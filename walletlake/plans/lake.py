@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from walletlake.datasets import TRANSACTIONS, Dataset
+from walletlake.datasets import Dataset
 from walletlake.runtime import scratch_folder
 from walletlake.sources.folders import Folder
 from walletlake.sources.tables import Table, find_tables
@@ -40,14 +40,11 @@ class Lake:
     def cleaned(self, dataset: Dataset) -> Table:
         """A dataset's silver folder and quarantine folder, as the two partitions of one table.
 
-        One pass fills both, and a record moves from one to the other in a single commit.
+        One pass fills both, and a record moves from one to the other in a single commit. Upserts add a
+        third partition of narrow tallies, so read the records with ``silver.build.read_cleaned``.
         """
         return Table(self.root / "cleaned" / dataset.name, ["layer"])
 
-    def cleaned_by_delivery(self) -> Table:
-        """The cleaned transactions, laid out so that an upsert rewrites only the weeks it touches."""
-        return Table(self.cleaned(TRANSACTIONS).folder, ["layer", "delivery_week"], cluster=True)
-
     def staging(self, dataset: Dataset) -> Table:
         """The storage behind a dataset's staging table."""
         return Table(self.root / "staging" / f"stg_{dataset.name}")

@@ -14,11 +14,13 @@ from walletlake.operators.rules import passes
 from walletlake.plans.bronze.zone import Bronze
 from walletlake.plans.gold import snapshot, star
 from walletlake.plans.lake import Lake
-from walletlake.plans.periods import RUN_DATE
-from walletlake.plans.silver.build import clean, read_silver
+from walletlake.plans.periods import Period
+from walletlake.plans.silver.build import clean, read_cleaned, read_silver
 from walletlake.plans.silver.cleaning import current_versions
 from walletlake.plans.silver.validation import QUARANTINE, Registry, customer_rules
 from walletlake.runtime import materialize, together
+from walletlake.sources.csv_files import read_columns
+from walletlake.sources.csv_folders import batch_files, take_apart
 from walletlake.sources.deliveries import Deliveries
 
 
@@ -55,7 +57,7 @@ class Layers:
         def read_raw(wanted: Dataset) -> DataFrame:
             return self.raw_for(dataset, *columns) if wanted is dataset else self.raw(wanted)
 
-        return clean(read_raw, dataset, RUN_DATE)
+        return clean(read_raw, dataset, Period.of(self.spark).run_date)
 
     def quarantine(self, dataset: Dataset, *columns: str) -> DataFrame:
         """Return the rejected records with their reasons."""
@@ -68,7 +70,7 @@ class Layers:
         if dataset is TRANSACTIONS:
             rows = self.registry().accept(rows, raw)
         elif dataset is CUSTOMERS:
-            rows = rows.where(passes(customer_rules(RUN_DATE)))
+            rows = rows.where(passes(customer_rules(Period.of(self.spark).run_date)))
         return rows.select(*(columns or dataset.columns))
 
     def transactions(self, through: str = "initiated_at") -> DataFrame:
@@ -78,7 +80,7 @@ class Layers:
 
     def customer_versions(self) -> DataFrame:
         """Return the customer history, without surrogate keys."""
-        states = snapshot.extract_states(self.deliveries.customer_extracts(), RUN_DATE)
+        states = snapshot.extract_states(self.deliveries.customer_extracts(), Period.of(self.spark).run_date)
         return snapshot.customer_versions(states)
 
     def dim_operator(self) -> DataFrame:
@@ -100,6 +102,10 @@ class Layers:
         clean_rows = self.silver(TRANSACTIONS, *star.FACT_INPUTS)
         return star.transaction_fact(*together(self.spark, lambda: materialize(clean_rows), self.dimensions))
 
+    def report(self, name: str, rows: DataFrame) -> None:
+        """Keep a job's side result where ``spark.table(name)`` finds it. A lake also stores it."""
+        rows.createOrReplaceTempView(name)
+
 
 class StoredLayers(Layers):
     """The layers as stored in a lake."""
@@ -112,7 +118,7 @@ class StoredLayers(Layers):
         return Bronze(self.lake.bronze).raw(dataset).select(*dataset.columns, "delivery_date")
 
     def cleaned(self, dataset: Dataset, *columns: str) -> DataFrame:
-        return self.lake.cleaned(dataset).read()
+        return read_cleaned(self.lake, dataset)
 
     def silver(self, dataset: Dataset, *columns: str) -> DataFrame:
         return read_silver(self.lake, dataset).select(*(columns or dataset.columns))
@@ -129,8 +135,36 @@ class StoredLayers(Layers):
     def fact(self) -> DataFrame:
         return self.lake.gold("fact_transaction").read()
 
+    def report(self, name: str, rows: DataFrame) -> None:
+        self.lake.report(name).replace(rows)
+        super().report(name, self.lake.report(name).read())
+
+
+class CsvLayers(Layers):
+    """The layers as derived from the good ones among some CSV files, which are not ingested."""
+
+    def __init__(self, spark: SparkSession, folder: str, files: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self._records = take_apart(files)
+        self._parsed: dict[str, DataFrame] = {}
+
+    def verdicts(self) -> DataFrame:
+        """Return one row per file, with its ``failure`` and ``rows_read``."""
+        return self._records.where(F.col("record").isNull())
+
+    def raw(self, dataset: Dataset) -> DataFrame:
+        if dataset.name not in self._parsed:
+            records = self._records.where(F.col("dataset") == dataset.name)
+            rows = read_columns(records, dataset.columns, F.col("delivery_date"))
+            self._parsed[dataset.name] = materialize(rows.drop("_extra_fields"))
+        return self._parsed[dataset.name]
+
 
 def open_layers(spark: SparkSession, folder: str) -> Layers:
-    """Open a lake, which is known by its bronze zone, or else a folder of delivered tables."""
-    is_lake = Lake.at(spark, folder).bronze.exists()
-    return StoredLayers(spark, folder) if is_lake else Layers(spark, folder)
+    """Open a lake, which is known by its bronze zone, a folder of CSV files or one of delivered tables."""
+    lake = Lake.at(spark, folder)
+    if lake.bronze.exists():
+        return StoredLayers(spark, folder)
+    if (lake.root / f"{TRANSACTIONS.name}.csv").exists():
+        return CsvLayers(spark, folder, batch_files(lake.root, "", Period.of(spark).run_date))
+    return Layers(spark, folder)

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlake.datasets import OPERATORS
-from walletlake.plans.layers import open_layers
+from walletlake.plans.layers import Layers, open_layers
 from walletlake.plans.models import behaviour, forecast, risk, segments
-from walletlake.plans.periods import FORECAST_START, PERIOD_END, PERIOD_START, SCORING_START
-
-logger = logging.getLogger(__name__)
+from walletlake.plans.periods import Period
 
 
-def _scores(labelled: DataFrame, name: str) -> DataFrame:
-    scored = risk.score_later_transactions(labelled, SCORING_START)
-    logger.info("Quality of %s on the later transactions: %s", name, risk.quality(scored).first())
+def _scores(layers: Layers, labelled: DataFrame, name: str) -> DataFrame:
+    """Score the later transactions, and report the model's quality on them as ``<name>_quality``."""
+    scored = risk.score_later_transactions(labelled, Period.of(layers.spark).scoring_start)
+    layers.report(f"{name}_quality", risk.quality(scored))
     return scored.select("transaction_id", F.col("score").alias(name))
 
 
@@ -25,13 +22,14 @@ def fraud_score_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from analysts' verdicts on earlier transactions to score the later ones for fraud."""
     layers = open_layers(spark, folder)
     transactions, reviews = layers.transactions(through="device_imei_hash"), layers.deliveries.fraud_reviews()
-    return _scores(risk.with_fraud_label(transactions, reviews), "fraud_score")
+    return _scores(layers, risk.with_fraud_label(transactions, reviews), "fraud_score")
 
 
 def failure_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from earlier outcomes to predict, at initiation, which later transactions will fail."""
-    transactions = open_layers(spark, folder).transactions(through="device_imei_hash")
-    return _scores(risk.with_failure_label(transactions), "failure_score")
+    layers = open_layers(spark, folder)
+    transactions = layers.transactions(through="device_imei_hash")
+    return _scores(layers, risk.with_failure_label(transactions), "failure_score")
 
 
 def wallet_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +39,9 @@ def wallet_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def operator_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each operator's daily transactions for two weeks, beside what really happened."""
-    layers = open_layers(spark, folder)
+    layers, period = open_layers(spark, folder), Period.of(spark)
     return forecast.forecast_volume(
-        layers.transactions(), layers.silver(OPERATORS), PERIOD_START, FORECAST_START, PERIOD_END
+        layers.transactions(), layers.silver(OPERATORS), period.start, period.forecast_start, period.end
     )
 
 

@@ -11,18 +11,17 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.functions.measures import total
 from walletlake.functions.times import midnight, utc_hour
+from walletlake.operators.ordered import running_totals
 from walletlake.plans.fraud.tracing import latest_verdicts
 from walletlake.plans.vocabulary import has_real_device, has_status, succeeded
 from walletlake.runtime import materialize, reusable
 
 _HASHED_FEATURES = 1 << 13
-# Scores are ranked at this many decimals, which bounds the rows behind the ROC curve.
-_SCORE_DECIMALS = 5
 
 
 def with_fraud_label(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -86,12 +85,14 @@ def quality(scored: DataFrame) -> DataFrame:
     Ties count half. The area is null unless both outcomes occur.
     """
     label, positives, negatives = F.col("label"), F.col("positives"), F.col("negatives")
-    beaten = F.sum(negatives).over(Window.orderBy("score")) - negatives / 2
-    return (
+    by_score = (
         scored.where(label.isNotNull())
-        .groupBy(F.round("score", _SCORE_DECIMALS).alias("score"))
+        .groupBy(F.lit("all").alias("curve"), "score")
         .agg(F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives"))
-        .withColumn("wins", positives * beaten)
+    )
+    return (
+        running_totals(by_score, ["curve"], ["score"], ["negatives"])
+        .withColumn("wins", positives * (F.col("running_negatives") - negatives / 2))
         .agg(
             total(positives).alias("positives"),
             total(negatives).alias("negatives"),

@@ -42,8 +42,8 @@ def _best_clustering(points: DataFrame, clusters: int) -> KMeansModel:
         models = concurrently(points.sparkSession, lambda start: start.fit(points), starts)
         best = min(models, key=lambda model: (unused(model), model.summary.trainingCost))
         if not unused(best):
-            break
-    return best
+            return best
+    raise RuntimeError(f"No start of k-means used all {clusters} clusters; ask for fewer segments.")
 
 
 def segment_wallets(transactions: DataFrame, segments: int = 4) -> DataFrame:

@@ -1,21 +1,71 @@
 """The reporting period that the ready-made queries use. The jobs take these dates as arguments."""
 
-from datetime import date
+from __future__ import annotations
 
-# The first quarter of 2026, reported on the day after it ends.
+from calendar import monthrange
+from dataclasses import dataclass
+from datetime import date, timedelta
+
+from pyspark.sql import SparkSession
+
+START_SETTING = "spark.walletlake.period_start"
+END_SETTING = "spark.walletlake.period_end"
+RUN_DATE_SETTING = "spark.walletlake.run_date"
+
+# Unless the settings say otherwise: the first quarter of 2026, reported on the day after it ends.
 PERIOD_START = date(2026, 1, 1)
 PERIOD_END = date(2026, 3, 31)
 RUN_DATE = date(2026, 4, 1)
-MONTH_STARTS = (date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1))
-MONTH_ENDS = (date(2026, 1, 31), date(2026, 2, 28), date(2026, 3, 31))
 
-# The date dimension covers the period with a few days to spare.
-CALENDAR_START = date(2025, 12, 25)
-CALENDAR_END = date(2026, 4, 5)
 
-# The last delivery in the first load of the partitioned fact table.
-FIRST_LOAD_END = date(2026, 3, 15)
+@dataclass(frozen=True)
+class Period:
+    """The first and last day that reports cover, and the day on which they are made."""
+
+    start: date = PERIOD_START
+    end: date = PERIOD_END
+    run_date: date = RUN_DATE
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Period:
+        """Read the period from the session's settings."""
+
+        def day(setting: str, default: date) -> date:
+            return date.fromisoformat(spark.conf.get(setting, default.isoformat()))
+
+        start, end = day(START_SETTING, PERIOD_START), day(END_SETTING, PERIOD_END)
+        if end < start:
+            raise ValueError(f"The period ends on {end}, before it starts on {start}.")
+        return cls(start, end, day(RUN_DATE_SETTING, end + timedelta(days=1)))
+
+    @property
+    def month_starts(self) -> list[date]:
+        first, last = (12 * day.year + day.month - 1 for day in (self.start, self.end))
+        return [date(month // 12, month % 12 + 1, 1) for month in range(first, last + 1)]
+
+    @property
+    def month_ends(self) -> list[date]:
+        return [day.replace(day=monthrange(day.year, day.month)[1]) for day in self.month_starts]
+
+    @property
+    def calendar(self) -> tuple[date, date]:
+        """The range of the date dimension: the period with a few days to spare."""
+        return self.start - timedelta(days=7), self.end + timedelta(days=5)
+
+    @property
+    def first_load_end(self) -> date:
+        """The last delivery in the first load of the partitioned fact table."""
+        return self.end - timedelta(days=16)
+
+    @property
+    def scoring_start(self) -> date:
+        """Risk models learn from the time before the last month and are applied to it."""
+        return self.month_starts[-1]
+
+    @property
+    def forecast_start(self) -> date:
+        """Forecasts cover the last two weeks."""
+        return self.end - timedelta(days=13)
+
 
-# Models learn from the time before these days and are applied from these days on.
-SCORING_START = date(2026, 3, 1)
-FORECAST_START = date(2026, 3, 18)
+CALENDAR_START, CALENDAR_END = Period().calendar

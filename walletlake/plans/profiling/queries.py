@@ -10,7 +10,7 @@ from walletlake.datasets import AGENTS, CUSTOMERS, DATASETS, OPERATORS, TRANSACT
 from walletlake.operators.assertions import failing_values, not_null, relationship, unique
 from walletlake.operators.frames import labelled
 from walletlake.plans.layers import open_layers
-from walletlake.plans.periods import RUN_DATE
+from walletlake.plans.periods import Period
 from walletlake.plans.profiling import columns, drift, duplicates, sketches, summary, values
 
 SOURCE_TESTS = (
@@ -46,7 +46,7 @@ def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Set each of ten anomalies of the raw files against the level that was expected."""
     layers = open_layers(spark, folder)
     return summary.anomaly_report(
-        layers.raw(TRANSACTIONS), layers.raw(CUSTOMERS), layers.registry(), RUN_DATE
+        layers.raw(TRANSACTIONS), layers.raw(CUSTOMERS), layers.registry(), Period.of(spark).run_date
     )
 
 
@@ -107,7 +107,7 @@ def profile_orphan_agents(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_birth_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Count the missing, unreadable, implausibly old and future birth dates."""
-    return values.birth_dates(open_layers(spark, folder).raw(CUSTOMERS), RUN_DATE)
+    return values.birth_dates(open_layers(spark, folder).raw(CUSTOMERS), Period.of(spark).run_date)
 
 
 def agents_missing_coordinates(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +118,7 @@ def agents_missing_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 def anomaly_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Give ten repeatable example records for each kind of raw anomaly."""
     raw = open_layers(spark, folder).raw
-    return summary.examples(raw(TRANSACTIONS), raw(CUSTOMERS), raw(AGENTS), RUN_DATE)
+    return summary.examples(raw(TRANSACTIONS), raw(CUSTOMERS), raw(AGENTS), Period.of(spark).run_date)
 
 
 def source_test_failures(spark: SparkSession, folder: str) -> DataFrame:

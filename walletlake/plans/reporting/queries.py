@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlake.datasets import AGENTS, CUSTOMERS, FX_RATES, OPERATORS
 from walletlake.plans.layers import open_layers
-from walletlake.plans.periods import (
-    CALENDAR_END,
-    CALENDAR_START,
-    MONTH_ENDS,
-    MONTH_STARTS,
-    RUN_DATE,
-)
+from walletlake.plans.periods import Period
 from walletlake.plans.reporting import agents, currency, customers, history, settlement, traffic
 
 
@@ -64,13 +58,15 @@ def agent_cash_position(spark: SparkSession, folder: str) -> DataFrame:
 def customer_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Give every customer's sending and receiving activity, and flag dormant accounts."""
     layers = open_layers(spark, folder)
-    return customers.activity_summary(layers.silver(CUSTOMERS), layers.transactions(), RUN_DATE)
+    return customers.activity_summary(
+        layers.silver(CUSTOMERS), layers.transactions(), Period.of(spark).run_date
+    )
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Show what share of each registration cohort is active in each reporting month."""
     layers = open_layers(spark, folder)
-    return customers.retention(layers.silver(CUSTOMERS), layers.transactions(), MONTH_STARTS)
+    return customers.retention(layers.silver(CUSTOMERS), layers.transactions(), Period.of(spark).month_starts)
 
 
 def inactive_account_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +79,7 @@ def kyc_level_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Report monthly volume by the verification level customers had then and have now."""
     layers = open_layers(spark, folder)
     return history.kyc_activity(
-        layers.transactions(), layers.customer_versions(), CALENDAR_START, CALENDAR_END
+        layers.transactions(), layers.customer_versions(), *Period.of(spark).calendar
     )
 
 
@@ -95,7 +91,9 @@ def customer_attribute_transitions(spark: SparkSession, folder: str) -> DataFram
 
 def month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Report the money held in customer wallets at each month's end."""
-    return history.closing_balances(open_layers(spark, folder).customer_versions(), MONTH_ENDS)
+    return history.closing_balances(
+        open_layers(spark, folder).customer_versions(), Period.of(spark).month_ends
+    )
 
 
 def merchant_settlement(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,4 +109,4 @@ def operator_settlement(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Show how much money is stuck in transactions that no later delivery settled, and for how long."""
-    return settlement.pending_by_age(open_layers(spark, folder).transactions(), RUN_DATE)
+    return settlement.pending_by_age(open_layers(spark, folder).transactions(), Period.of(spark).run_date)

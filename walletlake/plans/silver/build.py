@@ -12,7 +12,8 @@ from walletlake.datasets import AGENTS, CUSTOMERS, DATASETS, OPERATORS, TRANSACT
 from walletlake.functions.measures import total
 from walletlake.operators.frames import labelled
 from walletlake.plans.lake import Lake
-from walletlake.plans.silver.cleaning import current_records
+from walletlake.plans.silver.cleaning import current_records, keyed
+from walletlake.plans.silver.tallies import TALLY, with_tallies
 from walletlake.plans.silver.validation import (
     QUARANTINE,
     REASONS,
@@ -61,6 +62,16 @@ def quarantine_columns(dataset: Dataset) -> list[str]:
     return [*dataset.columns, *limit, REASONS]
 
 
+def read_cleaned(lake: Lake, dataset: Dataset) -> DataFrame:
+    """Read silver and quarantine together, with delivery date, lineage, ``rows_seen`` and verdicts."""
+    table = lake.cleaned(dataset)
+    records = table.read([SILVER, QUARANTINE])
+    if not table.parts([TALLY]):
+        return records
+    current = with_tallies(keyed(records, dataset), table.read([TALLY]))
+    return current.unionByName(records.where(F.isnull(dataset.key)))
+
+
 def read_silver(lake: Lake, dataset: Dataset) -> DataFrame:
     """Read a dataset's valid records, without lineage."""
     return lake.cleaned(dataset).read([SILVER]).select(*dataset.columns)
@@ -75,7 +86,7 @@ def row_accounts(lake: Lake, read_raw: RawReader) -> DataFrame:
     """Show where every raw row went. The inputs and the three fates are counted independently."""
 
     def accounts(dataset: Dataset) -> DataFrame:
-        stored = lake.cleaned(dataset).read().agg(
+        stored = read_cleaned(lake, dataset).agg(
             F.count_if(F.col("layer") == SILVER).alias("silver_rows"),
             F.count_if(F.col("layer") == QUARANTINE).alias("quarantine_rows"),
             total(F.col("rows_seen") - 1).alias("superseded_rows"),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.datasets import TRANSACTIONS
-from walletlake.operators.dedup import keep_latest_with
-from walletlake.operators.frames import distinct_days
+from walletlake.operators.dedup import keep_latest
+from walletlake.operators.frames import distinct_days, union_all
 from walletlake.operators.joins import balanced_join
 from walletlake.plans.lake import Lake
-from walletlake.plans.silver.cleaning import counted, current_records, keyed
+from walletlake.plans.silver.cleaning import current_records, keyed
+from walletlake.plans.silver.tallies import TALLY, as_tallies, with_tallies
 from walletlake.plans.silver.validation import (
     ORPHAN_AGENT,
     QUARANTINE,
@@ -22,26 +23,57 @@ from walletlake.plans.silver.validation import (
     with_verdict,
 )
 from walletlake.runtime import materialize
+from walletlake.sources.tables import FILE, Table
+
+_ID = [TRANSACTIONS.key]
+_JUDGED = [*TRANSACTIONS.columns, "transaction_limit_daily", REASONS]
 
 
 def merge_increment(lake: Lake, raw: DataFrame, registry: Registry, *labels: str) -> None:
     """Upsert raw transactions by id, unless an increment with these labels is already in.
 
-    A row is judged when it arrives and keeps its verdict, so a winning version takes its
-    transaction into whichever layer it belongs in, and a losing one only adds to ``rows_seen``.
+    A row is judged when it arrives and keeps its verdict. New ids are appended. A version that wins with
+    other values rewrites the one file that held its rival, and goes into whichever layer it belongs in.
+    Copies and losing versions only add a tally. Of all other files, just the ids are read.
     """
-    table = lake.cleaned_by_delivery()
+    table = lake.cleaned(TRANSACTIONS)
     if labels and set(labels) <= set(table.labels()):
         return
-    table.merge(registry.judge(counted(raw, TRANSACTIONS), raw), [TRANSACTIONS.key], _winners, *labels)
-
-
-def _winners(versions: DataFrame) -> DataFrame:
-    """Keep the latest version of each transaction, and all rows without an id, filed by delivery week."""
-    key = TRANSACTIONS.key
-    latest = keep_latest_with(keyed(versions, TRANSACTIONS), [key], TRANSACTIONS.recency, rows_seen=F.sum)
-    kept = latest.unionByName(versions.where(F.isnull(key)))
-    return kept.withColumn("delivery_week", F.trunc("delivery_date", "week"))
+    incoming = registry.judge(current_records(raw, TRANSACTIONS), raw)
+    if not table.exists():
+        table.append(incoming, *labels)
+        return
+    table.lay_out()
+    incoming = materialize(incoming)
+    contested = materialize(_against_stored(table, keyed(incoming, TRANSACTIONS)))
+    changes = F.col("wins") & ~F.struct(*_JUDGED).eqNullSafe(F.col("rival"))
+    winners = contested.where(changes).withColumn("rows_seen", F.col("rows_seen") + F.col("rival_rows"))
+    files = _files_of(winners)
+    rows = [
+        table.read_parts(files).drop(FILE).join(winners.select(_ID), _ID, "left_anti"),
+        winners.select(incoming.columns),
+        incoming.where(F.isnull(TRANSACTIONS.key)),
+        as_tallies(contested.where(~changes), F.col("wins")),
+    ]
+    table.replace_files(union_all(rows), files, *labels)
+
+
+def _files_of(rows: DataFrame) -> list[str]:
+    return [file for (file,) in rows.select(FILE).dropna().distinct().collect()]
+
+
+def _against_stored(table: Table, incoming: DataFrame) -> DataFrame:
+    """Add whether each version ``wins``, and its stored ``rival`` with its file and ``rival_rows``."""
+    ids = incoming.select(_ID)
+    holding = _files_of(table.read_parts(table.parts([SILVER, QUARANTINE])).join(ids, _ID, "left_semi"))
+    stored = table.read_parts(holding).join(ids, _ID, "left_semi")
+    stored = stored.withColumn("rival_rows", F.col("rows_seen"))
+    rivals = materialize(with_tallies(stored, table.read([TALLY]).join(ids, _ID, "left_semi")))
+    # The file comes last in the order and null loses, so a stored row wins a full tie.
+    both = union_all([rivals, incoming]).select(*TRANSACTIONS.columns, "delivery_date", FILE)
+    outcomes = keep_latest(both, _ID, TRANSACTIONS.recency).select(*_ID, F.isnull(FILE).alias("wins"))
+    rivals = rivals.select(*_ID, F.struct(*_JUDGED).alias("rival"), "rival_rows", FILE)
+    return incoming.join(outcomes, _ID).join(rivals, _ID, "left").fillna({"rival_rows": 0})
 
 
 def merge_by_month(lake: Lake, raw: DataFrame, registry: Registry) -> None:

@@ -16,15 +16,21 @@ from walletlake.datasets import (
 from walletlake.operators.frames import labelled
 from walletlake.plans.lake import Lake
 from walletlake.plans.layers import open_layers
-from walletlake.plans.periods import RUN_DATE
+from walletlake.plans.periods import Period
 from walletlake.plans.silver import audit, incremental
-from walletlake.plans.silver.build import build_silver, read_quarantine, read_silver, row_accounts
+from walletlake.plans.silver.build import (
+    build_silver,
+    read_cleaned,
+    read_quarantine,
+    read_silver,
+    row_accounts,
+)
 from walletlake.plans.silver.cleaning import keyed
 
 
 def _built(spark: SparkSession, folder: str, *datasets: Dataset) -> Lake:
     lake = Lake.scratch(spark)
-    build_silver(lake, open_layers(spark, folder).raw, RUN_DATE, datasets)
+    build_silver(lake, open_layers(spark, folder).raw, Period.of(spark).run_date, datasets)
     return lake
 
 
@@ -72,7 +78,7 @@ def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the deliveries month by month, and show where each transaction ends up."""
     layers, lake = open_layers(spark, folder), Lake.scratch(spark)
     incremental.merge_by_month(lake, layers.raw(TRANSACTIONS), layers.registry())
-    return keyed(lake.cleaned(TRANSACTIONS).read(), TRANSACTIONS).select(
+    return keyed(read_cleaned(lake, TRANSACTIONS), TRANSACTIONS).select(
         "transaction_id",
         "layer",
         "initiated_at",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlake.plans.lake import Lake
 from walletlake.plans.layers import open_layers
-from walletlake.plans.periods import RUN_DATE
+from walletlake.plans.periods import Period
 from walletlake.plans.silver.build import build_silver
 from walletlake.plans.staging import load
 from walletlake.sources.jdbc import configured_database, in_process_database
@@ -16,7 +16,7 @@ from walletlake.sources.jdbc import configured_database, in_process_database
 
 def _silver_lake(spark: SparkSession, folder: str) -> Lake:
     lake = Lake.scratch(spark)
-    build_silver(lake, open_layers(spark, folder).raw, RUN_DATE)
+    build_silver(lake, open_layers(spark, folder).raw, Period.of(spark).run_date)
     return lake
 
 

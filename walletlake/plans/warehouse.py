@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +11,31 @@ from pyspark.sql import functions as F
 
 from walletlake.datasets import AGENTS, CUSTOMERS, DATASETS, OPERATORS, TRANSACTIONS
 from walletlake.functions.times import midnight
+from walletlake.operators.frames import distinct_days, union_all
 from walletlake.plans.bronze.zone import Bronze
-from walletlake.plans.gold.build import FACT, build_star, run_tests, staging_views
+from walletlake.plans.gold.build import FACT, TEST_RESULTS, build_star, run_tests, staging_views
 from walletlake.plans.gold.snapshot import snapshot_customers
 from walletlake.plans.lake import Lake
-from walletlake.plans.periods import CALENDAR_END, CALENDAR_START, PERIOD_START, RUN_DATE
-from walletlake.plans.silver.build import build_silver
+from walletlake.plans.periods import CALENDAR_END, CALENDAR_START, Period
+from walletlake.plans.silver.build import build_silver, read_cleaned
 from walletlake.plans.silver.incremental import merge_increment
-from walletlake.plans.silver.validation import Registry
+from walletlake.plans.silver.validation import QUARANTINE, SILVER, Registry
 from walletlake.plans.staging.load import SCHEMA, load_catalog, scratch_schema
+from walletlake.runtime import small_frame
 from walletlake.sources.deliveries import Deliveries
 
+_LOAD_FIGURES = (
+    "files_ingested",
+    "files_failed",
+    "silver_rows",
+    "quarantine_rows",
+    "customer_versions",
+    "closed_versions",
+    "fact_rows",
+    "facts_without_customer",
+    "failed_tests",
+)
+
 
 def bronze_registry(lake: Lake) -> Registry:
     """Return the agents and operators that bronze holds now."""
@@ -46,12 +60,12 @@ def clean_bronze(lake: Lake, run_date: date, incremental: bool = False) -> None:
 
 
 def build_gold(
-    lake: Lake, snapshot_at: datetime, calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END)
+    lake: Lake, snapshot_at: datetime | None, calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END)
 ) -> None:
-    """Take a snapshot of the staged customers, then rebuild the star schema from staging."""
+    """Take a snapshot of the staged customers, by default as of now, then rebuild the star schema."""
     datasets = (TRANSACTIONS, CUSTOMERS, AGENTS, OPERATORS)
     staging = staging_views({dataset: lake.staging(dataset).read() for dataset in datasets})
-    snapshot_customers(lake, staging[CUSTOMERS], snapshot_at)
+    snapshot_customers(lake, staging[CUSTOMERS], snapshot_at or datetime.now(timezone.utc))
     build_star(lake, staging, calendar, by_day=True)
 
 
@@ -65,26 +79,30 @@ def run_stages(
     lake: Lake,
     files: DataFrame,
     run_date: date,
-    snapshot_at: datetime,
+    snapshot_at: datetime | None = None,
     schema: str = SCHEMA,
     calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END),
 ) -> Iterator[str]:
     """Run the stages that are still to do, yielding the name of each when it is stored.
 
     A finished stage leaves a marker for the state of bronze and the dates that it worked from, so a
-    restart skips it, and new files or dates start the stages afresh.
+    restart skips it, and new files or dates start the stages afresh. Without ``snapshot_at`` the run
+    time is the present instant, which is stored with the markers for a restart to use again.
     """
     bronze = Bronze(lake.bronze)
     bronze.ingest(files)
     yield "bronze"
+    inputs = (bronze.version(), run_date, snapshot_at.timestamp() if snapshot_at else "now", *calendar)
+    markers = lake.root / "progress" / "_".join(map(str, inputs))
+    if not (markers / "run_at").exists():
+        markers.publish_text("run_at", (snapshot_at or datetime.now(timezone.utc)).isoformat())
+    run_at = datetime.fromisoformat(markers.read_text("run_at"))
     stages = {
         "silver": lambda: clean_bronze(lake, run_date),
         "staging": lambda: _stage_all(lake, schema),
-        "gold": lambda: build_gold(lake, snapshot_at, calendar),
+        "gold": lambda: build_gold(lake, run_at, calendar),
         "tests": lambda: run_tests(lake),
     }
-    inputs = (len(bronze.loads()), run_date, snapshot_at.timestamp(), *calendar)
-    markers = lake.root / "progress" / "_".join(map(str, inputs))
     for name, run in stages.items():
         if not (markers / name).exists():
             run()
@@ -95,6 +113,65 @@ def run_stages(
 def files_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Do a first load of a scratch lake from the landing files alone, and return its fact table."""
     lake, files = Lake.scratch(spark), Deliveries(spark, folder).landing_files()
+    period = Period.of(spark)
     with scratch_schema(spark) as schema:
-        list(run_stages(lake, files, RUN_DATE, midnight(PERIOD_START), schema))
+        list(run_stages(lake, files, period.run_date, midnight(period.start), schema, period.calendar))
     return lake.gold(FACT).read()
+
+
+def _load_figures(lake: Lake, files: DataFrame) -> dict[str, int]:
+    """Count, in one job, what became of some files and what the warehouse holds now."""
+    outcomes = Bronze(lake.bronze).outcomes().join(files.select("file_id"), "file_id", "left_semi")
+    cleaned, customers, facts = lake.cleaned(TRANSACTIONS), lake.gold("dim_customer"), lake.gold(FACT)
+    counted = (
+        outcomes.where("status = 'SUCCESS'"),
+        outcomes.where("status = 'FAILED'"),
+        cleaned.read([SILVER]),
+        cleaned.read([QUARANTINE]),
+        customers.read(),
+        customers.read().where("valid_to IS NOT NULL"),
+        facts.read(),
+        facts.read().where("customer_key IS NULL"),
+        lake.report(TEST_RESULTS).read().where("status = 'fail'"),
+    )
+    names = union_all(rows.select(F.lit(name).alias("name")) for name, rows in zip(_LOAD_FIGURES, counted))
+    return dict.fromkeys(_LOAD_FIGURES, 0) | dict(names.groupBy("name").count().collect())
+
+
+def warehouse_load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a scratch lake month after month from the landing files, and describe it after each load."""
+    lake, landed, period = Lake.scratch(spark), Deliveries(spark, folder).landing_files(), Period.of(spark)
+    month, loads = F.trunc("delivery_date", "month"), []
+    with scratch_schema(spark) as schema:
+        for first_day in distinct_days(landed, month):
+            files = landed.where(month == first_day)
+            list(run_stages(lake, files, period.run_date, midnight(first_day), schema, period.calendar))
+            loads.append((first_day, *_load_figures(lake, files).values()))
+    columns = ["load_month date", *(f"{name} bigint" for name in _LOAD_FIGURES)]
+    return small_frame(spark, loads, ", ".join(columns))
+
+
+def roll_back(lake: Lake, batches: DataFrame, run_date: date) -> None:
+    """Withdraw each ``batch_id`` from bronze, and rebuild silver and quarantine from the other batches."""
+    Bronze(lake.bronze).withdraw(batches)
+    clean_bronze(lake, run_date)
+
+
+def batch_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Withdraw every batch with a failed file from a scratch lake, and show what each transaction becomes."""
+    lake, run_date, key = Lake.scratch(spark), Period.of(spark).run_date, TRANSACTIONS.key
+    bronze = Bronze(lake.bronze)
+    bronze.ingest(Deliveries(spark, folder).landing_files())
+    clean_bronze(lake, run_date)
+    before = read_cleaned(lake, TRANSACTIONS).select(key, "layer", "rows_seen").dropna(subset=[key])
+    roll_back(lake, bronze.outcomes().where("status = 'FAILED'"), run_date)
+    both = before.toDF(key, "layer_before", "rows_before").join(read_cleaned(lake, TRANSACTIONS), key, "left")
+    return both.select(
+        key,
+        "layer_before",
+        F.col("layer").alias("layer_after"),
+        "initiated_at",
+        "amount",
+        "transaction_status",
+        (F.col("rows_before") - F.coalesce("rows_seen", F.lit(0))).alias("withdrawn_rows"),
+    )

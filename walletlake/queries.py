@@ -16,7 +16,9 @@ _MODULES = (
     "plans.staging.queries",
     "plans.gold.queries",
     "plans.warehouse",
+    "plans.publishing",
     "plans.profiling.queries",
+    "plans.profiling.landing",
     "plans.fraud.queries",
     "plans.reporting.queries",
     "plans.models.queries",

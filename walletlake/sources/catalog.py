@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from walletlake.sources.folders import Folder
 from walletlake.sources.tables import Table
@@ -31,3 +34,19 @@ def replace_table(name: str, rows: DataFrame, storage: Table) -> None:
         return
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", arguments)
     spark.catalog.createTable(name, location, "parquet", rows.schema)
+
+
+def publish_view(
+    name: str, table: Table, schema: StructType, partitions: Sequence[str] | None = None
+) -> None:
+    """Point the lasting view ``name`` at the files that make up a table now, in one step."""
+    columns = {f"`{field.name}`": field.dataType.simpleString() for field in schema}
+    if parts := table.parts(partitions):
+        root = table.folder.uri()
+        files = f"{root}/{{{','.join(parts)}}}".replace("`", "``")
+        base = root.replace("'", "\\'")
+        values, source = columns, f"FROM parquet.`{files}` WITH (basePath = '{base}')"
+    else:
+        values, source = ["NULL"] * len(columns), "WHERE false"
+    typed = ", ".join(f"CAST({value} AS {columns[each]}) AS {each}" for value, each in zip(values, columns))
+    table.folder.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {typed} {source}")

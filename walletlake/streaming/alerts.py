@@ -1,7 +1,8 @@
 """Fraud alerts from the live feed of raw transactions.
 
-A further event can only add an alert or strengthen one. Each alert is therefore stored as the best
-of its old and new figures, and applying an increment twice or out of order does no harm.
+A further event can only add an alert or strengthen one. Each alert is appended once, and later figures
+for it go to a second table. The best of them count, so applying an increment twice or out of order does no
+harm, and no file is ever rewritten.
 """
 
 from __future__ import annotations
@@ -40,8 +41,8 @@ class _EventAlerts(StreamJob):
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake)
         self.events = EventLog(self.folder / "events")
-        # Alerts stay with the increment that raised them, so a revision rewrites only that part.
-        self.alerts = Table(self.folder / "raised", ["raised_in"])
+        self.alerts = Table(self.folder / "raised")
+        self.revisions = Table(self.folder / "revised")
 
     @abstractmethod
     def events_in(self, transactions: DataFrame) -> DataFrame:
@@ -56,19 +57,27 @@ class _EventAlerts(StreamJob):
             return
         events = materialize(self.events_in(typed(increment, TRANSACTIONS)))
         self.events.add(events, _TIME, label)
-        alerts = materialize(self.alerts_around(events).select(*self.keys, *self.best))
-        first_raised = F.coalesce(F.min("raised_in"), F.lit(label)).alias("raised_in")
-        figures = [pick(name).alias(name) for name, pick in self.best.items()]
-        self.alerts.merge(
-            alerts.withColumn("raised_in", F.lit(None).cast("string")),
-            self.keys,
-            lambda rows: rows.groupBy(*self.keys).agg(*figures, first_raised),
-            label,
-        )
+        alerts = materialize(self._strongest(self.alerts_around(events)))
+        if not self.alerts.exists():
+            self.alerts.append(alerts, label)
+            return
+        keys = list(self.keys)
+        known = self.alerts.read().join(alerts.select(keys), keys, "left_semi")
+        known = known.select(*keys, F.struct(*self.best).alias("was"))
+        compared = materialize(alerts.join(known, keys, "left"))
+        revised = compared.where(F.col("was") != F.struct(*self.best)).drop("was")
+        if not revised.isEmpty():
+            self.revisions.append(revised)
+        self.alerts.append(compared.where(F.col("was").isNull()).drop("was"), label)
 
     def result(self) -> DataFrame:
         """Return the alerts as they stand."""
-        return self.alerts.read().drop("raised_in")
+        if not self.revisions.exists():
+            return self.alerts.read()
+        return self._strongest(self.alerts.read().unionByName(self.revisions.read()))
+
+    def _strongest(self, alerts: DataFrame) -> DataFrame:
+        return alerts.groupBy(*self.keys).agg(*[pick(name).alias(name) for name, pick in self.best.items()])
 
 
 class VelocityAlerts(_EventAlerts):
@@ -87,9 +96,10 @@ class VelocityAlerts(_EventAlerts):
         # An event counts towards the alerts of its own day and perhaps the next. Working out a day
         # again takes the end of the day before.
         days = F.explode(F.sequence(day_number(_TIME) - 1, day_number(shifted(_TIME, BURST_WINDOW))))
-        crowded = near_bursts(self.events.on(distinct_days(events, days)))
-        senders = events.select("sender_msisdn").distinct()
-        return daily_alerts(balanced_join(crowded, senders, senders.columns, "left_semi").distinct())
+        touched = materialize(events.select("sender_msisdn", days.alias("day")).distinct())
+        remembered = self.events.on(distinct_days(touched, "day")).withColumn("day", day_number(_TIME))
+        relevant = balanced_join(remembered, touched, touched.columns, "left_semi").drop("day")
+        return daily_alerts(near_bursts(materialize(relevant)).distinct())
 
 
 class MirrorAlerts(_EventAlerts):

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +50,20 @@ class StreamJob(ABC):
         reader = self.lake.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if most_bytes:
             reader = reader.option("maxBytesPerTrigger", most_bytes)
+        return self._run(reader.parquet(inbox.path), self.apply, every)
+
+    def _run(
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], None], every: str | None
+    ) -> StreamingQuery:
         checkpoint = self.folder / "checkpoint"
         series = _series_name(checkpoint)
 
         def apply(increment: DataFrame, number: int) -> None:
             with scratch_scope(self.lake.spark):
-                self.apply(increment, f"{series}-{number}")
+                handle(increment, f"{series}-{number}")
 
         return (
-            reader.parquet(inbox.path)
-            .writeStream.option("checkpointLocation", checkpoint.path)
+            stream.writeStream.option("checkpointLocation", checkpoint.path)
             .foreachBatch(apply)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletlake.datasets import TRANSACTIONS
+from walletlake.operators.frames import distinct_days
 from walletlake.plans.bronze.reports import batch_summary
 from walletlake.plans.bronze.zone import Bronze
 from walletlake.plans.gold.snapshot import TRACKED, read_snapshot
 from walletlake.plans.lake import Lake
 from walletlake.plans.layers import open_layers
-from walletlake.plans.periods import RUN_DATE
-from walletlake.plans.silver.build import build_silver, read_silver
-from walletlake.plans.silver.validation import SILVER
+from walletlake.plans.periods import Period
+from walletlake.plans.silver.build import read_silver
+from walletlake.runtime import materialize
 from walletlake.sources.deliveries import Deliveries
 from walletlake.streaming.alerts import MirrorAlerts, VelocityAlerts
 from walletlake.streaming.jobs import backfill
@@ -42,16 +44,18 @@ def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the customer history as extracts arrive."""
     lake = Lake.scratch(spark)
-    backfill(CustomerHistory(lake, RUN_DATE), Deliveries(spark, folder).customer_extracts())
+    backfill(CustomerHistory(lake, Period.of(spark).run_date), Deliveries(spark, folder).customer_extracts())
     return read_snapshot(lake).select("customer_id", "msisdn", *TRACKED, "valid_from", "valid_to")
 
 
 def stream_fact_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich a stream of clean transactions with the attributes that applied at their time."""
+    """Follow the silver table as it grows by months, adding the attributes that applied at each time."""
     layers, lake = open_layers(spark, folder), Lake.scratch(spark)
-    build_silver(lake, layers.raw, RUN_DATE, [TRANSACTIONS])
-    job = FactEnrichment(lake, layers.dimensions())
-    backfill(job, lake.cleaned(TRANSACTIONS).read([SILVER]))
+    job, table = FactEnrichment(lake, layers.dimensions()), lake.cleaned(TRANSACTIONS)
+    cleaned, month = materialize(layers.cleaned(TRANSACTIONS)), F.trunc("delivery_date", "month")
+    for first_day in distinct_days(cleaned, month) or [None]:
+        table.append(cleaned.where(month == first_day))
+        job.start(table.folder).awaitTermination()
     return job.enriched.read()
 
 

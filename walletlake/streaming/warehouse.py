@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from walletlake.datasets import CUSTOMERS, TRANSACTIONS
 from walletlake.plans.bronze.zone import Bronze
@@ -13,7 +14,7 @@ from walletlake.plans.gold.snapshot import snapshot_extracts
 from walletlake.plans.gold.star import Dimensions, enrich
 from walletlake.plans.lake import Lake
 from walletlake.plans.silver.incremental import merge_increment
-from walletlake.plans.silver.validation import Registry
+from walletlake.plans.silver.validation import SILVER, Registry
 from walletlake.sources.deliveries import LANDING_SCHEMA
 from walletlake.sources.folders import Folder
 from walletlake.sources.tables import Table
@@ -59,7 +60,7 @@ class CustomerHistory(StreamJob):
 
     def start(self, inbox: Folder, every: str | None = None, most_bytes: int | None = None) -> StreamingQuery:
         if most_bytes:
-            raise ValueError("A limit on bytes could split an extract, whose rest would pass for a repeat.")
+            raise ValueError("A limit on bytes could split an extract, which must be cleaned as a whole.")
         return super().start(inbox, every)
 
 
@@ -78,9 +79,34 @@ class FactEnrichment(StreamJob):
         self.enriched = Table(self.folder / "rows")
 
     def apply(self, increment: DataFrame, label: str) -> None:
-        if label in self.enriched.labels():
-            return
+        if label not in self.enriched.labels():
+            self._append(increment, label)
+
+    def start(self, inbox: Folder, every: str | None = None, most_bytes: int | None = None) -> StreamingQuery:
+        """Follow the silver table in ``inbox`` by its commits, or else a plain folder of clean rows.
+
+        Commits tell finished writes from abandoned ones, and silver from quarantine. An increment is then
+        all that was committed since the last.
+        """
+        table = Table(inbox, ["layer"])
+        if not table.exists():
+            return super().start(inbox, every, most_bytes)
+        if most_bytes:
+            raise ValueError("A table is followed commit by commit, so a limit on bytes cannot apply.")
+        commits = self.lake.spark.readStream.schema("number bigint").json(table.commit_log.path)
+        return self._run(commits, lambda _, label: self._catch_up(table), every)
+
+    def _catch_up(self, table: Table) -> None:
+        """Enrich the silver rows of new writes. Each id is taken once, however often it is rewritten."""
+        seen = set(self.enriched.labels())
+        writes = {part: write for part in table.parts([SILVER]) if (write := part.split("/")[0]) not in seen}
+        rows = table.read_parts(list(writes)).to(StructType.fromDDL(self.schema))
+        if self.enriched.exists():
+            rows = rows.join(self.enriched.read().select(TRANSACTIONS.key), TRANSACTIONS.key, "left_anti")
+        self._append(rows, *sorted(set(writes.values())))
+
+    def _append(self, transactions: DataFrame, *labels: str) -> None:
         customer = ["customer_id", "kyc_level", "customer_status"]
-        rows = enrich(increment, self.dimensions, customer, agent=["city"], operator=["operator_name"])
+        rows = enrich(transactions, self.dimensions, customer, agent=["city"], operator=["operator_name"])
         rows = rows.drop("sender_msisdn", "agent_id", "operator_code")
-        self.enriched.append(rows.withColumnRenamed("city", "agent_city"), label)
+        self.enriched.append(rows.withColumnRenamed("city", "agent_city"), *labels)
