@@ -12,9 +12,10 @@ from tests.builders import clean_frame, operator, transaction, transfer
 from tests.compare import by_key, run_sql, specified, values
 from walletlake.datasets import OPERATORS, TRANSACTIONS
 from walletlake.plans.models import behaviour, forecast, queries, risk, segments
-from walletlake.plans.periods import SCORING_START
+from walletlake.plans.periods import Period
 from walletlake.runtime import small_frame
 
+SCORING_START = Period().scoring_start
 LATEST_VERDICTS = """
     SELECT transaction_id, last(is_fraud ORDER BY reviewed_at, review_id) AS label
     FROM fraud_reviews WHERE is_fraud IS NOT NULL GROUP BY ALL
