@@ -48,3 +48,10 @@ def test_copies_are_told_from_conflicts(spark):
             "conflicting_keys": 1,
         }
     ]
+
+
+def test_rows_whose_texts_only_run_together_alike_are_different(spark):
+    spellings = [("ab", "c"), ("a", "bc"), ("abc", ""), ("abc", None), ("", "abc"), (None, "abc")]
+    rows = [transaction(error_code=code, partner_merchant_id=merchant) for code, merchant in spellings]
+    summary = duplicates.duplicate_summary(frame(spark, TRANSACTIONS, rows), TRANSACTIONS)
+    assert values(summary, "identical_rows", "conflicting_keys") == [(0, 1)]

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from walletlake.functions.measures import total
 from walletlake.functions.times import seconds_between
-from walletlake.operators.frames import union_all
 from walletlake.operators.joins import balanced_join, band_join
 from walletlake.operators.windows import sliding_totals
 from walletlake.plans.vocabulary import has_type
@@ -97,12 +96,16 @@ def _traffic(routed: DataFrame, keys: Sequence[str], within: timedelta) -> DataF
 
 
 def count_mirror_pairs(transactions: DataFrame, within: timedelta = MIRROR_WINDOW) -> DataFrame:
-    """Return one row with the number of mirrored ``pairs`` of rows that have different ids."""
-    routed = _routed(transfer_legs(transactions))
+    """Return one row with the number of mirrored ``pairs`` of rows that have different ids.
+
+    These are all pairs less those within one id. One scan serves both counts: each leg enters once with
+    its id as ``scope`` and once with null.
+    """
+    scopes = F.explode(F.array(F.lit(None), "transaction_id"))
+    legs = _routed(transfer_legs(transactions)).withColumn("scope", scopes)
     twice = F.col("up") * F.col("down_in_window") * F.when(F.col("low") == F.col("high"), 1).otherwise(2)
-    of_any_ids = _traffic(routed, _ROUTE, within).select(twice.alias("twice"))
-    of_one_id = _traffic(routed, [*_ROUTE, "transaction_id"], within).select((-twice).alias("twice"))
-    return union_all([of_any_ids, of_one_id]).agg(F.shiftright(total("twice"), 1).alias("pairs"))
+    signed = F.when(F.isnull("scope"), twice).otherwise(-twice)
+    return _traffic(legs, [*_ROUTE, "scope"], within).agg(F.shiftright(total(signed), 1).alias("pairs"))
 
 
 def mirrored(transactions: DataFrame, within: timedelta = MIRROR_WINDOW) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.datasets import Dataset
@@ -11,11 +13,20 @@ from walletlake.operators.joins import balanced_join
 from walletlake.operators.rules import reasons
 
 
+def _digest(columns: Sequence[str]) -> Column:
+    """Return the SHA-256 of some texts. Their lengths go first, so no two different rows are spelt alike."""
+    lengths = F.array(*map(F.octet_length, columns)).cast("string")
+    return F.unhex(F.sha2(F.concat_ws("", lengths, *columns), 256))
+
+
 def duplicate_summary(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """Count the rows that repeat a key, and tell plain copies from conflicting versions."""
+    """Count the rows that repeat a key, and tell plain copies from conflicting versions.
+
+    Only the key and a digest of each row are shuffled.
+    """
     copies, extra = F.col("count"), F.col("extra_rows")
     return (
-        raw.groupBy(*dataset.columns)
+        raw.groupBy(dataset.key, _digest(dataset.columns).alias("digest"))
         .count()
         .groupBy(dataset.key)
         .agg(
