@@ -11,11 +11,12 @@ from walletlake.datasets import TRANSACTIONS
 from walletlake.operators.dedup import keep_latest
 from walletlake.plans.bronze.zone import LINEAGE
 from walletlake.plans.fraud import queries as fraud
+from walletlake.plans.fraud.mirrors import count_mirror_pairs
 from walletlake.plans.layers import Layers
 from walletlake.plans.periods import RUN_DATE
-from walletlake.plans.profiling import columns
+from walletlake.plans.profiling import columns, duplicates
 from walletlake.plans.silver.build import clean
-from walletlake.plans.silver.cleaning import counted
+from walletlake.plans.silver.cleaning import counted, parsed
 from walletlake.runtime import changed_settings
 
 
@@ -80,3 +81,17 @@ def test_missing_values_can_be_counted_from_file_footers(spark, plan, layers):
         pushed = columns.missing_values(layers.raw(TRANSACTIONS))
         assert "PushedAggregation: [COUNT(" in plan(pushed, "formatted")
         assert_same(pushed, scanned)
+
+
+def test_mirror_pairs_are_counted_in_one_scan(plan, layers):
+    assert plan(count_mirror_pairs(parsed(layers.raw(TRANSACTIONS), TRANSACTIONS))).count("FileScan") == 1
+
+
+def test_duplicates_are_counted_without_shuffling_wide_rows(plan, layers):
+    steps = plan(duplicates.duplicate_summary(layers.raw(TRANSACTIONS), TRANSACTIONS))
+    shuffled = re.findall(r"(\w+)#", "".join(re.findall("Exchange hashpartitioning.*", steps)))
+    assert set(shuffled) & set(TRANSACTIONS.columns) == {TRANSACTIONS.key}
+
+
+def test_transactions_are_not_stored_on_the_way_to_small_dimensions(layers):
+    assert set(layers.raw(TRANSACTIONS).inputFiles()) <= set(layers.fact().inputFiles())

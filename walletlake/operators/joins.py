@@ -46,7 +46,7 @@ def _counted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
 
 
-def _measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Tell whether rows can be broadcast. Estimates run high, so in doubt they are stored and measured."""
     if fits_broadcast(rows):
         return rows, True
@@ -106,7 +106,7 @@ def balanced_join(
     ``how`` is inner, left, left_semi or left_anti. The keys have the same names and types on both
     sides; wrap one in a struct to make null match null.
     """
-    other, is_small = _measured(other)
+    other, is_small = measured(other)
     if is_small:
         return _join(rows, F.broadcast(other), keys, how, where)
     if counts is None:
@@ -166,7 +166,7 @@ def point_in_time_join(
     one placeholder number can stand in most customer records.
     """
     holds = holds_at(F.col(time))
-    versions, is_small = _measured(versions)
+    versions, is_small = measured(versions)
     crowded = None if is_small else heavy_keys(_counted(versions, [key]), [key])
     if crowded is None:
         return balanced_join(events, versions, [key], how, where=holds, weigh=weigh)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from walletlake.datasets import AGENTS, CUSTOMERS, OPERATORS
 from walletlake.functions.times import utc_day
-from walletlake.operators.joins import balanced_join, point_in_time_join
+from walletlake.operators.joins import balanced_join, measured, point_in_time_join
 from walletlake.operators.ordered import number_rows
 from walletlake.plans.lake import Lake
+from walletlake.runtime import concurrently, reusable
 
 FACT_KEYS = ("transaction_date", "customer_key", "agent_key", "operator_key")
 FACT_ATTRIBUTES = (
@@ -101,13 +102,21 @@ def enrich(
     agent: list[str],
     operator: list[str],
 ) -> DataFrame:
-    """Add the named columns of each dimension; they are null where nothing matches."""
+    """Add the named columns of each dimension; they are null where nothing matches.
+
+    The transactions are stored, once, only if a dimension is too large to broadcast, because its join
+    then counts their keys first.
+    """
+    wanted = {
+        AGENTS.key: dimensions.agents.select(AGENTS.key, *agent),
+        OPERATORS.key: dimensions.operators.select(OPERATORS.key, *operator),
+    }
+    lookups, are_small = zip(*concurrently(transactions.sparkSession, measured, wanted.values()))
+    if not all(are_small):
+        transactions = reusable(transactions)
     rows = with_sender_version(transactions, dimensions.customers, *customer)
-    for dimension, key, columns in (
-        (dimensions.agents, AGENTS.key, agent),
-        (dimensions.operators, OPERATORS.key, operator),
-    ):
-        rows = balanced_join(rows, dimension.select(key, *columns), [key], weigh=transactions)
+    for key, lookup in zip(wanted, lookups):
+        rows = balanced_join(rows, lookup, [key], weigh=transactions)
     return rows
 
 

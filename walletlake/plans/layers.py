@@ -98,9 +98,9 @@ class Layers:
         return star.Dimensions(*built)
 
     def fact(self) -> DataFrame:
-        """Return the transaction fact. Its joins weigh the transactions, so those are stored meanwhile."""
-        clean_rows = self.silver(TRANSACTIONS, *star.FACT_INPUTS)
-        return star.transaction_fact(*together(self.spark, lambda: materialize(clean_rows), self.dimensions))
+        """Return the transaction fact."""
+        inputs = together(self.spark, lambda: self.silver(TRANSACTIONS, *star.FACT_INPUTS), self.dimensions)
+        return star.transaction_fact(*inputs)
 
     def report(self, name: str, rows: DataFrame) -> None:
         """Keep a job's side result where ``spark.table(name)`` finds it. A lake also stores it."""
