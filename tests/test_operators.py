@@ -171,6 +171,16 @@ def test_triangles_around_hubs(spark):
     assert values(found, "source", "target", "third") == expected
 
 
+def test_the_paths_through_a_dense_core_are_split(spark):
+    edges = small_frame(spark, permutations(range(12), 2), "source int, target int")
+    salted, salt = [], joins._salt
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "_salt", lambda *arguments: salted.append(arguments[2]) or salt(*arguments))
+        found = graphs.directed_triangles(edges, [])
+    assert ["b"] in salted
+    assert values(found, "source", "target", "third") == list(permutations(range(12), 3))
+
+
 def test_page_rank_with_a_hub_and_dead_ends(spark):
     size = 25
     edges = [(0, node, node) for node in range(1, size)] + [(node, node // 3, 1) for node in range(1, 12)]
@@ -208,3 +218,13 @@ def test_data_tests_count_rows_or_values_by_kind(spark):
         ("child", "parent_id", "relationships", 2, "fail"),
         ("parent", "id", "unique", 0, "pass"),
     ]
+
+
+def test_a_combination_fails_alike_whether_or_not_one_of_its_columns_screens_it(events):
+    tables = {"events": events.withColumn("id", F.nullif(F.least("id", F.col("id") % 300), F.lit(7)))}
+    tables["events"] = tables["events"].unionByName(tables["events"].where("id IS NULL"))
+    combination = assertions.unique("events", "key", "id")
+    alone = assertions.failing_values(tables, [combination])
+    screened = assertions.failing_values(tables, [combination, assertions.unique("events", "id")])
+    assert {value.endswith("NULL") for value in values(alone, "failing_value")} == {True, False}
+    assert_same(screened.where("test_kind = 'composite_unique'"), alone)

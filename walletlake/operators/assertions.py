@@ -2,7 +2,8 @@
 
 A whole suite costs one scan per table and one large shuffle. The tested values are counted, and a
 foreign key is counted in the same group as its parent, so no join is needed and a hot value is
-reduced to one row per task before it moves.
+reduced to one row per task before it moves. A combination that holds a column which is tested for
+uniqueness by itself takes a second scan instead, which shuffles only the rows where that column repeats.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.operators.frames import as_rows, union_all
+from walletlake.operators.joins import balanced_join
 from walletlake.operators.rules import passes
-from walletlake.runtime import small_frame
+from walletlake.runtime import materialize, small_frame
 
 _IDENTITY = ("table_name", "column_name", "test_kind")
 
@@ -96,6 +98,35 @@ def _count_values(
 
 def failing_values(tables: Mapping[str, DataFrame], suite: Sequence[Assertion]) -> DataFrame:
     """Return one row per test and ``failing_value``, with the ``row_count`` of that value."""
+    screened = {test: column for test in suite if (column := _screening_column(test, suite))}
+    failing = _counted_failures(tables, [test for test in suite if test not in screened])
+    if not screened:
+        return failing
+    parts = [failing := materialize(failing)]
+    for test, column in screened.items():
+        name = test.subject.table
+        suspects = _suspects(tables[name], column, failing, unique(name, column))
+        parts.append(_counted_failures({name: suspects}, [test]))
+    return union_all(parts)
+
+
+def _screening_column(test: Assertion, suite: Sequence[Assertion]) -> str | None:
+    """Find a column of a combination that the suite also tests for uniqueness alone, on the same rows."""
+    subject = test.subject
+    columns = subject.columns if test.kind == "composite_unique" else ()
+    return next((name for name in columns if unique(subject.table, name, where=subject.where) in suite), None)
+
+
+def _suspects(rows: DataFrame, column: str, failing: DataFrame, screen: Assertion) -> DataFrame:
+    """Keep the rows whose ``column`` failed the test ``screen``, or is null, which that test ignores."""
+    of_screen = F.array(*_IDENTITY) == F.lit(list(screen.identity))
+    repeated = failing.where(of_screen).select(F.col("failing_value").alias("_value"))
+    filled = rows.where(F.isnotnull(column)).withColumn("_value", screen.subject.text)
+    repeating = balanced_join(filled, repeated, ["_value"], "left_semi").drop("_value")
+    return repeating.unionByName(rows.where(F.isnull(column)))
+
+
+def _counted_failures(tables: Mapping[str, DataFrame], suite: Sequence[Assertion]) -> DataFrame:
     domains = {test.domain: [test.domain] for test in suite}
     for test in suite:
         if test.subject not in domains[test.domain]:

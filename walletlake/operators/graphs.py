@@ -94,7 +94,8 @@ def directed_triangles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Find the cycles ``source`` -> ``target`` -> ``third`` among distinct edges of equal ``scope``.
 
     Each cycle comes once per edge. Paths are only followed through the least connected of the three
-    nodes, so the edges into a hub are never paired with the edges out of it.
+    nodes, so the edges into a hub are never paired with the edges out of it. In a dense core even that
+    node has many edges, and its paths are then split over several tasks.
     """
     edges = reusable(edges)
     ends = edges.select(*scope, F.explode(F.array("source", "target")).alias("node"))
@@ -111,7 +112,8 @@ def directed_triangles(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     into = renamed(ranked.where(rank["source"] > rank["target"]), "a", "b")
     out_of = renamed(ranked.where(rank["source"] < rank["target"]), "b", "c")
-    paths = into.join(out_of, [*scope, "b"]).where(F.col("a") != F.col("c"))
+    is_open = F.col("a") != F.col("c")
+    paths = balanced_join(into, out_of, [*scope, "b"], "inner", where=is_open, many_partners=True)
     cycles = balanced_join(paths, renamed(edges, "c", "a"), [*scope, "c", "a"], "left_semi")
     rotations = as_rows(
         dict(zip(("source", "target", "third"), map(F.col, nodes))) for nodes in ("abc", "bca", "cab")
