@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.builders import clean_frame, operator, transaction, transfer
@@ -98,6 +99,12 @@ def test_four_mixes_fill_four_segments_however_rare_three_are(spark):
     assert values(sizes, "count") == [1, 1, 1, 200]
 
 
+def test_a_cluster_that_stays_empty_is_an_error(spark):
+    same_point = spark.range(3).select(array_to_vector(F.array(F.lit(1.0))), F.lit(1))
+    with pytest.raises(RuntimeError, match="fewer segments"):
+        segments._best_clustering(same_point.toDF("features", "count"), 2)
+
+
 def test_the_forecast_beats_the_daily_mean(spark, sample_tables):
     days = queries.operator_volume_forecast(spark, sample_tables).toArrow().to_pandas()
     silver = specified(sample_tables, "silver_transactions").to_pandas()

@@ -113,3 +113,10 @@ def test_the_period_follows_the_settings(spark):
         period = Period.of(spark)
     assert period.run_date == date(2028, 3, 1)
     assert period.month_ends == [date(2027, 12, 31), date(2028, 1, 31), date(2028, 2, 29)]
+
+
+def test_every_failed_file_is_printed(spark, lake, tmp_path, capsys):
+    files = [landing_file(number, None, batch_id=f"B{number}") for number in range(130)]
+    landing = f"{write_tables(tmp_path / 'in', landing_files=files)}/landing_files.parquet"
+    assert main(["ingest", lake.root.path, "--landing", landing], spark) == 1
+    assert capsys.readouterr().out.count("\tFAILED\t") == len(files)
