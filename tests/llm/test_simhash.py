@@ -7,6 +7,8 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.compare import values
 from tests.llm.corpora import assert_carried, odd_rows, unordered
@@ -79,5 +81,18 @@ def test_pools_get_finer_as_the_corpus_grows():
     assert [len(pool_masks(10**power, 3, 10**6)) for power in (6, 10, 13, 15)] == [1, 4, 10, 20]
 
 
+@pytest.mark.parametrize("power", range(6, 13))
+def test_pools_stay_near_their_size(power):
+    for mask in pool_masks(10**power, 3, 1 << 15):
+        assert 1 << 12 < 10**power >> (mask % 2**64).bit_count() <= 1 << 15
+
+
+@settings(deadline=None, database=None)
+@given(st.integers(0, 60), st.sets(st.integers(0, 63), max_size=8))
+def test_some_mask_avoids_any_bits_within_the_radius(power, flipped):
+    difference = sum(1 << bit for bit in flipped)
+    assert any(not mask & difference for mask in pool_masks(2**power, len(flipped), 1000))
+
+
 def test_no_documents(no_docs):
     assert simhash_groups(no_docs).isEmpty()

@@ -6,6 +6,7 @@ rule out a whole pair of tiles; the other pairs are compared by exclusive-or and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
@@ -31,7 +32,7 @@ def simhash_groups(
     shingle_words: int = 3,
     max_distance: int = 3,
     tile_size: int = 4096,
-    pool_size: int = 1 << 20,
+    pool_size: int = 1 << 15,
 ) -> DataFrame:
     """Add each document's ``fingerprint`` (64 bits, as a bigint) and its group's ``component_id``.
 
@@ -56,7 +57,7 @@ def drop_near_duplicates(
     shingle_words: int = 3,
     max_distance: int = 3,
     tile_size: int = 4096,
-    pool_size: int = 1 << 20,
+    pool_size: int = 1 << 15,
 ) -> DataFrame:
     """Keep exactly one row of each of the ``simhash_groups``: the smallest ``doc_id``, with null last.
 
@@ -100,19 +101,22 @@ def _groups(texts: DataFrame, shingle_words: int, radius: int, tile_size: int, p
 def pool_masks(fingerprints: int, radius: int, pool_size: int) -> list[int]:
     """Return bit masks such that any two close fingerprints are equal under at least one.
 
-    Tiles are compared within pools: the fingerprints that are equal under a mask. Up to ``pool_size``
-    they all form one pool. Beyond it the bits are cut into more blocks than the radius can spoil, which
-    keeps the comparisons per fingerprint from growing with the corpus.
+    Tiles are compared within pools: the fingerprints that are equal under a mask. The masks combine blocks
+    of bits, of which there are more than the radius can spoil. They have just enough bits for pools of about
+    ``pool_size``, so the comparisons per fingerprint do not grow with the corpus and tiles stay well filled.
+    There is a single pool while that takes no more comparisons than several masks would.
     """
-    if fingerprints <= pool_size:
+    bits = (max(fingerprints - 1, 0) // pool_size).bit_length()
+    if 1 << bits <= radius + 1:
         return [0]
     for agreeing in range(1, _MOST_AGREEING_BLOCKS + 1):
         blocks = radius + agreeing
-        if fingerprints >> (64 * agreeing // blocks) <= pool_size:
+        width = min(math.ceil(bits / agreeing), 64 // blocks)
+        if agreeing * width >= bits:
             break
-    cuts = [1 << (64 * block // blocks) for block in range(blocks + 1)]
-    masks = map(sum, combinations([high - low for low, high in zip(cuts, cuts[1:])], agreeing))
-    return np.fromiter(masks, np.uint64).view(np.int64).tolist()
+    fields = [((1 << width) - 1) << (block * width) for block in range(blocks)]
+    masks = sorted(set(map(sum, combinations(fields, agreeing))))
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def _tiles(distinct: DataFrame, tile_size: int, masks: list[int]) -> DataFrame:
