@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import product
+from collections import Counter
+from itertools import combinations, product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,45 @@ def test_a_long_url_that_fills_the_table_does_not_blow_up_the_mining(spark):
     assert by_key(judged, "url", "verdict") == {long_url: BLOCK, "http://a.test/": ALLOW}
 
 
+def rules_by_brute_force(examples: list[tuple[list[str], bool]]) -> set[TokenRule]:
+    seen, blocked = Counter(), Counter()
+    for words, is_blocked in examples:
+        tokens = sorted({"host:test", *(f"path:{word}" for word in words)})
+        subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
+        seen.update(subsets)
+        blocked.update(subsets if is_blocked else ())
+    confident = [subset for subset, count in blocked.items() if count >= 5 and count / seen[subset] >= 0.8]
+    return {
+        TokenRule(subset, blocked[subset], blocked[subset] / seen[subset])
+        for subset in confident
+        if not any(set(other) < set(subset) for other in confident)
+    }
+
+
+@pytest.mark.parametrize("basket_tokens", [3, 10, 20])
+def test_long_urls_give_the_rules_that_brute_force_finds(spark, basket_tokens):
+    random, examples = Random(3), []
+    for _ in range(90):
+        words = random.sample([f"w{n}" for n in range(24)], random.randint(2, 15))
+        words += [f"twin{word}" for word in words if word in ("w1", "w2")]
+        examples.append((words, random.random() < 0.55))
+    rows = [("http://test/" + "/".join(words), is_blocked) for words, is_blocked in examples]
+    rules = mine_url_rules(small_frame(spark, rows, EXAMPLES), basket_tokens=basket_tokens)
+    expected = rules_by_brute_force(examples)
+    assert len(rules) == len(expected) > 0 and set(rules) == expected
+
+
+def test_proposals_are_counted_in_as_many_passes_as_they_need(spark):
+    rows = [(f"http://h{host}.test/p{page}", host == page) for host, page in product(range(4), repeat=2)] * 5
+    rules = mine_url_rules(small_frame(spark, rows, EXAMPLES), proposals_at_once=8)
+    assert rules == [TokenRule((f"host:h{n}", f"path:p{n}"), 5, 1.0) for n in range(4)]
+
+
+def test_a_long_url_with_conflicting_labels_gives_no_rule(spark):
+    long_url = "http://a.test/" + "/".join(f"w{n}" for n in range(3000))
+    assert mine_url_rules(small_frame(spark, [(long_url, True), (long_url, False)] * 30, EXAMPLES)) == []
+
+
 def test_empty_tables(spark):
     assert mine_url_rules(small_frame(spark, [], EXAMPLES)) == []
     assert mine_url_rules(small_frame(spark, [("no scheme", True)] * 9, EXAMPLES)) == []

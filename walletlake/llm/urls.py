@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import string
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import chain, combinations, product
 
 import numpy as np
 from pyspark.ml.fpm import FPGrowth
@@ -14,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.llm.tasks import Rows, map_rows, per_row
-from walletlake.operators.joins import balanced_join
-from walletlake.runtime import materialize, scratch_scope
+from walletlake.runtime import materialize, materialize_counted, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -87,33 +87,36 @@ def mine_url_rules(
     min_examples: int = 5,
     rule_tokens: int = 3,
     basket_tokens: int = 10,
+    proposals_at_once: int = 200_000,
 ) -> list[TokenRule]:
     """Mine rules, best first, from rows with a ``url`` and a boolean ``blocked``; nulls are ignored.
 
-    FP-growth proposes the sets of up to ``rule_tokens`` tokens that ``min_support`` of the blocked URLs
-    have, and at least ``min_examples``. A URL offers it the ``basket_tokens`` of its tokens that lean most
-    towards blocking. That bounds the proposals by ``2 ** basket_tokens / min_support``, even if one long
-    URL fills the table. They are then counted over all tokens of all rows. A rule stays if it reaches
-    ``min_confidence`` and no part of it does. Without blocked examples there are no rules.
+    The rules are all sets of up to ``rule_tokens`` tokens that ``min_support`` of the blocked URLs have,
+    and at least ``min_examples``, and that reach ``min_confidence`` while no part of them does. FP-growth
+    proposes them from baskets of up to ``basket_tokens`` tokens, and passes over all rows count about
+    ``proposals_at_once`` each. These two change the cost only: URLs of any length are mined whole.
+
+    Repeated rows count as often as they occur. Without blocked examples there are no rules.
     """
+    if not 1 <= rule_tokens <= basket_tokens:
+        raise ValueError("rule_tokens must lie between 1 and basket_tokens.")
     examples = labelled.select("url", "blocked").dropna()
     with scratch_scope(labelled.sparkSession):
         baskets = materialize(examples.select(url_tokens(F.col("url")).alias("tokens"), "blocked"))
-        blocked = baskets.where("blocked").count()
-        least = max(min_examples, min_support * blocked, 1)
-        if blocked < least:
-            return []
-        offered = materialize(_offered_tokens(baskets, least, basket_tokens))
-        # Spark rounds the share times the rows up, so half a row less keeps the count itself.
-        share = min((np.ceil(least) - 0.5) / max(offered.count(), 1), 1.0)
-        frequent = FPGrowth(itemsCol="tokens", minSupport=share).fit(offered).freqItemsets
-        proposed = frequent.where(F.size("items") <= rule_tokens).select(F.array_sort("items")).collect()
-        rules = _measured(baskets, [tuple(tokens) for (tokens,) in proposed])
-    confident = {rule.tokens: rule for rule in rules if rule.confidence >= min_confidence}
+        least = math.ceil(max(min_examples, min_support * baskets.where("blocked").count(), 1))
+        singles, twins = _frequent_tokens(baskets, least)
+        confident = {rule.tokens: rule for rule in singles if rule.confidence >= min_confidence}
+        undecided = {token for token in twins if (token,) not in confident}
+        offered = _covering_baskets(baskets.where("blocked"), undecided, rule_tokens, basket_tokens)
+        for proposed in _proposals(offered, least, rule_tokens, proposals_at_once):
+            measured = _measured(baskets, proposed)
+            frequent = (rule for rule in measured if rule.support >= least)
+            confident |= {rule.tokens: rule for rule in frequent if rule.confidence >= min_confidence}
     minimal = [
-        rule
+        TokenRule(tuple(sorted(spelling)), rule.support, rule.confidence)
         for tokens, rule in confident.items()
         if not any(part in confident for size in range(1, len(tokens)) for part in combinations(tokens, size))
+        for spelling in product(*map(twins.get, tokens))
     ]
     return sorted(minimal, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
@@ -122,16 +125,54 @@ def _support_and_confidence() -> list[Column]:
     return [F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")]
 
 
-def _offered_tokens(baskets: DataFrame, least: float, basket_tokens: int) -> DataFrame:
-    numbered = baskets.select(F.monotonically_increasing_id().alias("basket"), "*")
-    tokens = materialize(numbered.select("basket", "blocked", F.explode("tokens").alias("token")))
-    frequent = tokens.groupBy("token").agg(*_support_and_confidence()).where(F.col("support") >= least)
-    ranked = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    return (
-        balanced_join(tokens.where("blocked"), frequent, ["token"], "inner")
-        .groupBy("basket")
-        .agg(F.slice(ranked, 1, basket_tokens)["token"].alias("tokens"))
-    )
+def _frequent_tokens(baskets: DataFrame, least: int) -> tuple[list[TokenRule], dict[str, list[str]]]:
+    """Measure the tokens of ``least`` blocked URLs, letting one stand for its twins: those of the same URLs.
+
+    There are no more of them than a URL's mean number of tokens over the least share, however many rows.
+    """
+    url = F.xxhash64("tokens").cast("decimal(38,0)").alias("url")
+    occurrences = baskets.select(url, "*").select("url", "blocked", F.explode("tokens").alias("token"))
+    measured = occurrences.groupBy("token").agg(*_support_and_confidence(), F.sum("url").alias("urls"))
+    alike = measured.where(F.col("support") >= least).groupBy("support", "confidence", "urls")
+    groups = alike.agg(F.array_sort(F.collect_list("token")).alias("twins")).collect()
+    singles = [TokenRule((group.twins[0],), group.support, group.confidence) for group in groups]
+    return singles, {group.twins[0]: group.twins for group in groups}
+
+
+def _covering_baskets(baskets: DataFrame, wanted: set[str], rule_tokens: int, most_tokens: int) -> DataFrame:
+    """Return baskets of ``most_tokens`` such that any ``rule_tokens`` wanted tokens of a URL share one.
+
+    FP-growth lists frequent sets of every size, so its work can double with each token of a basket. A longer
+    URL is therefore cut into blocks and offered as all combinations of ``rule_tokens`` blocks. That can
+    overstate the support of a set, but never understates it.
+    """
+    width = most_tokens // rule_tokens
+
+    def cover(rows: Rows) -> Iterator[tuple]:
+        for (basket,) in rows:
+            tokens = sorted(wanted.intersection(basket.split()))
+            if len(tokens) > most_tokens:
+                blocks = [tokens[start : start + width] for start in range(0, len(tokens), width)]
+                yield from (([list(chain(*chosen))],) for chosen in combinations(blocks, rule_tokens))
+            elif len(tokens) > 1:
+                yield ([tokens],)
+
+    return map_rows(baskets.select(F.array_join("tokens", " ")), cover, "tokens array<string>")
+
+
+def _proposals(offered: DataFrame, least: int, rule_tokens: int, at_once: int) -> Iterator[list[tuple]]:
+    """Yield the sets of two to ``rule_tokens`` tokens in ``least`` baskets, about ``at_once`` at a time."""
+    offered, baskets = materialize_counted(offered)
+    if baskets < least:
+        return
+    # Spark rounds the share times the rows up, so half a row less keeps the count itself.
+    frequent = FPGrowth(itemsCol="tokens", minSupport=(least - 0.5) / baskets).fit(offered).freqItemsets
+    short = frequent.where(F.size("items").between(2, rule_tokens))
+    proposed, count = materialize_counted(short.select(F.array_sort("items").alias("tokens")))
+    passes = math.ceil(count / at_once)
+    for turn in range(passes):
+        due = proposed.where(F.pmod(F.xxhash64("tokens"), passes) == turn)
+        yield [tuple(tokens) for (tokens,) in due.collect()]
 
 
 def _measured(baskets: DataFrame, proposed: list[tuple[str, ...]]) -> list[TokenRule]:
