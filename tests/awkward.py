@@ -10,7 +10,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-from tests.builders import agent, csv_bytes, landing_file, operator, phone, transfer, write_tables
+from tests.builders import agent, block, csv_bytes, landing_file, operator, phone, transfer, write_tables
 from walletlake.datasets import DATASETS
 
 _DELIVERIES = [date(2026, 1, 31), date(2026, 2, 1), date(2026, 3, 15), date(2026, 3, 16)]
@@ -175,6 +175,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         }
         for index in range(50)
     ]
+    prefixes = ["+2100", "002100", "210 000", "+210", phone(1), None]
+    tables["number_prefixes"] = [
+        block(maker.choice(prefixes), maker.choice(["OP", "OQ", " or", "OX", None]), day)
+        for day in _DELIVERIES * 6
+    ]
     return write_tables(
         folder, **tables, customer_extracts=extracts, landing_files=files, fraud_reviews=reviews
     )

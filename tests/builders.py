@@ -66,6 +66,10 @@ def operator(operator_code: str | None = "OP", **changes) -> dict:
     return _row(OPERATORS, {"operator_code": operator_code, **limits}, changes)
 
 
+def block(prefix: str | None, operator_code: str | None, delivery_date: date = DELIVERED) -> dict:
+    return {"prefix": prefix, "operator_code": operator_code, "delivery_date": delivery_date}
+
+
 def csv_bytes(dataset: Dataset, rows: Iterable[dict]) -> bytes:
     text = io.StringIO()
     writer = csv.DictWriter(text, dataset.columns, extrasaction="ignore")
@@ -101,6 +105,9 @@ SCHEMAS = {
             "content": pa.binary(),
         }
     ),
+    "number_prefixes": pa.schema(
+        {"prefix": pa.string(), "operator_code": pa.string(), "delivery_date": pa.date32()}
+    ),
     "fraud_reviews": pa.schema(
         {
             "review_id": pa.int64(),

@@ -1,10 +1,13 @@
 WITH transfers AS (
     SELECT initiated_at::DATE AS transaction_date, currency, amount::DECIMAL(30, 6) AS money,
         operator_code AS payer,
-        (SELECT s.operator_code FROM silver_transactions s
-            WHERE s.sender_msisdn = t.receiver_msisdn
-                AND s.operator_code IN (SELECT operator_code FROM silver_operators)
-            ORDER BY s.initiated_at DESC NULLS LAST, s.operator_code DESC LIMIT 1) AS payee
+        coalesce(
+            (SELECT arg_max(b.operator_code, length(b.prefix)) FROM number_blocks b
+                WHERE starts_with(t.receiver_msisdn, b.prefix)),
+            (SELECT s.operator_code FROM silver_transactions s
+                WHERE s.sender_msisdn = t.receiver_msisdn
+                    AND s.operator_code IN (SELECT operator_code FROM silver_operators)
+                ORDER BY s.initiated_at DESC NULLS LAST, s.operator_code DESC LIMIT 1)) AS payee
     FROM silver_transactions t
     WHERE transaction_status = 'SUCCESS' AND transaction_type = 'TRANSFER' AND amount IS NOT NULL)
 SELECT transaction_date, currency, operator_code, other_operator_code,

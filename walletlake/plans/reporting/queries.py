@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from walletlake.datasets import AGENTS, CUSTOMERS, FX_RATES, OPERATORS
 from walletlake.plans.layers import open_layers
 from walletlake.plans.periods import Period
-from walletlake.plans.reporting import agents, currency, customers, history, settlement, traffic
+from walletlake.plans.reporting import agents, currency, customers, history, numbering, settlement, traffic
 
 
 def daily_operator_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,9 @@ def merchant_settlement(spark: SparkSession, folder: str) -> DataFrame:
 def operator_settlement(spark: SparkSession, folder: str) -> DataFrame:
     """Give the daily net position between each pair of operators, from transfers between their wallets."""
     layers = open_layers(spark, folder)
-    return settlement.operator_positions(layers.transactions(), layers.silver(OPERATORS))
+    operators = layers.silver(OPERATORS)
+    blocks = numbering.number_blocks(layers.deliveries.number_prefixes(), operators)
+    return settlement.operator_positions(layers.transactions(), operators, blocks)
 
 
 def pending_backlog(spark: SparkSession, folder: str) -> DataFrame:

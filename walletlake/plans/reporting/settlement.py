@@ -11,6 +11,7 @@ from walletlake.functions.measures import from_cents, to_cents, total
 from walletlake.functions.parsing import as_number
 from walletlake.functions.times import utc_day
 from walletlake.operators.frames import as_rows
+from walletlake.plans.reporting.numbering import with_block_operator
 from walletlake.plans.silver.validation import of_known_operators
 from walletlake.plans.vocabulary import has_status, has_type, succeeded
 from walletlake.runtime import reusable
@@ -40,11 +41,11 @@ def merchant_days(transactions: DataFrame) -> DataFrame:
     )
 
 
-def operator_positions(transactions: DataFrame, operators: DataFrame) -> DataFrame:
+def operator_positions(transactions: DataFrame, operators: DataFrame, blocks: DataFrame) -> DataFrame:
     """Net each day's successful transfers between two operators, from the side of each.
 
-    The feed names only the sender's operator, so a receiver's is taken to be the last of ``operators``
-    that it sent through, or null if there is none. All positions of a day add up to 0.
+    The feed names only the sender's operator. A receiver's is that of its longest prefix in ``blocks``,
+    or else the last of ``operators`` that it sent through, or else null. All positions of a day add up to 0.
     """
     parties = ["sender_msisdn", "receiver_msisdn", "operator_code"]
     cents = F.when(succeeded() & has_type("TRANSFER"), to_cents(F.col("amount"))).alias("cents")
@@ -52,7 +53,7 @@ def operator_positions(transactions: DataFrame, operators: DataFrame) -> DataFra
     homes = (
         of_known_operators(rows, operators)
         .groupBy(F.col("sender_msisdn").alias("receiver_msisdn"))
-        .agg(F.max(F.struct("initiated_at", "operator_code"))["operator_code"].alias("payee"))
+        .agg(F.max(F.struct("initiated_at", "operator_code"))["operator_code"].alias("home"))
     )
     day = ["transaction_date", "currency"]
     payer, payee, moved = F.col("payer"), F.col("payee"), F.col("moved")
@@ -62,12 +63,16 @@ def operator_positions(transactions: DataFrame, operators: DataFrame) -> DataFra
             {"operator_code": payee, "other_operator_code": payer, "paid": 0.0, "received": moved},
         ]
     )
-    return (
+    sent = (
         rows.where(F.isnotnull("cents"))
         .withColumns({"transaction_date": utc_day("initiated_at"), "payer": F.col("operator_code")})
         .groupBy("receiver_msisdn", payer, *day)
         .agg(F.sum("cents").alias("moved"))
         .join(homes, "receiver_msisdn", "left")
+    )
+    return (
+        with_block_operator(sent, "receiver_msisdn", blocks, "planned")
+        .withColumn("payee", F.coalesce("planned", "home"))
         .where(~payer.eqNullSafe(payee))
         .select(*day, sides)
         .groupBy(*day, "operator_code", "other_operator_code")

@@ -7,12 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlake.datasets import CUSTOMERS, Dataset
+from walletlake.runtime import small_frame
+from walletlake.sources.folders import Folder
 
 LANDING_SCHEMA = (
     "file_id bigint, batch_id string, dataset string, file_name string, "
     "delivery_date date, content binary"
 )
 VERDICT_SCHEMA = "review_id bigint, transaction_id string, reviewed_at timestamp, is_fraud boolean"
+PREFIX_SCHEMA = "prefix string, operator_code string, delivery_date date"
 
 
 @dataclass(frozen=True)
@@ -38,5 +41,11 @@ class Deliveries:
         """Analysts' verdicts on transactions."""
         return self._read("fraud_reviews", VERDICT_SCHEMA)
 
+    def number_prefixes(self) -> DataFrame:
+        """The numbering plan, as text. It is optional: a folder without one gives no rows."""
+        if not (Folder(self.spark, self.folder) / "number_prefixes.parquet").exists():
+            return small_frame(self.spark, [], PREFIX_SCHEMA)
+        return self._read("number_prefixes", PREFIX_SCHEMA)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
