@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
 from tests.compare import by_key, values
 from tests.llm.corpora import SYLLABLES, assert_carried, documents, odd_rows, prose
+from walletlake.llm import language
 from walletlake.llm.language import fit_language_filters, identify_language
 
 TRAINING = [(seed, prose(seed, 200, lang), lang) for lang in SYLLABLES for seed in range(5)]
@@ -62,3 +64,16 @@ def test_empty_tables(odd_docs, no_docs, filters):
     assert identify_language(no_docs, filters).isEmpty()
     untaught = identify_language(odd_docs, fit_language_filters(no_docs))
     assert set(values(untaught, "lang_pred", "score")) == {("und", 0.0)}
+
+
+@pytest.mark.parametrize("most_held", [1, 150, 1 << 19])
+def test_ngram_counts_do_not_depend_on_how_many_a_task_holds(monkeypatch, most_held):
+    rows = [(f"l{n % 3}", ("abc " * (n % 5) + "defgé hij"[n % 10 :]).encode()) for n in range(200)]
+    ngrams = language._Ngrams()
+    expected = Counter((lang, ngram) for lang, data in rows for part in ngrams.of(data) for ngram in part)
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", 16)
+    monkeypatch.setattr(language, "_MOST_HELD_NGRAMS", most_held)
+    found = Counter()
+    for lang, hashes, counts in language._count_ngrams(iter(rows)):
+        found.update({(lang, ngram): count for ngram, count in zip(hashes, counts)})
+    assert found == expected

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from walletlake.llm.arrays import window_hashes
+from walletlake.llm.arrays import changes, window_hashes
 from walletlake.llm.documents import utf8
 from walletlake.llm.tasks import Rows, in_groups, map_rows, per_row
 from walletlake.runtime import materialize, materialize_counted, scratch_scope
@@ -28,6 +28,7 @@ _NGRAM_SIZES = (2, 3, 4, 5)
 # The slots of an n-gram are three fields of its hash, each of at most this many bits.
 _PROBES, _MOST_SLOT_BITS = 3, 21
 _CHARACTERS_AT_ONCE = 1 << 19
+_MOST_HELD_NGRAMS = 1 << 19
 _BREAK, _UNSEEN = ord(" "), 0
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(int)
 
@@ -107,14 +108,28 @@ def fit_language_filters(
 
 
 def _count_ngrams(rows: Rows) -> Iterator[tuple]:
-    ngrams = _Ngrams()
+    """Add up a task's n-grams by language, handing the counts on whenever they fill its table."""
+    ngrams, held = _Ngrams(), {}
     parts = ((lang, hashes) for lang, data in rows for hashes in ngrams.of(data))
     for group in in_groups(parts, lambda part: len(part[1]), len(_NGRAM_SIZES) * _CHARACTERS_AT_ONCE):
         by_language = defaultdict(list)
         for lang, hashes in group:
             by_language[lang].append(hashes)
         for lang, hashes in by_language.items():
-            yield lang, *np.unique(np.concatenate(hashes), return_counts=True)
+            counted = np.unique(np.concatenate(hashes), return_counts=True)
+            held[lang] = _added(held[lang], counted) if lang in held else counted
+        if sum(len(counts) for _, counts in held.values()) >= _MOST_HELD_NGRAMS:
+            yield from ((lang, *counted) for lang, counted in held.items())
+            held = {}
+    yield from ((lang, *counted) for lang, counted in held.items())
+
+
+def _added(*tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Add tables of ascending hashes and their counts. A stable sort merges such runs in linear time."""
+    hashes, counts = map(np.concatenate, zip(*tables))
+    order = np.argsort(hashes, kind="stable")
+    firsts = np.flatnonzero(changes(hashes[order]))
+    return hashes[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 def _bloom_filter(slots: int, ngrams: np.ndarray) -> bytes:
