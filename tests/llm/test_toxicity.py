@@ -45,6 +45,24 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert values(score_toxicity(documents(spark, [(1, "harmless " * 50)]), model), "score") == [0.0]
 
 
+@pytest.mark.parametrize("changed_words", [0, 2])
+def test_rare_insults_are_learned_when_one_toxic_text_holds_a_third_of_the_rows(spark, changed_words):
+    def rows(seeds: range) -> list[tuple[int, str]]:
+        return [(n, f"{prose(n, 60)} {'' if n % 10 else INSULTS[n // 10 % 4]}") for n in seeds]
+
+    def copy(doc_id: int) -> tuple[int, str]:
+        text = [f"harmless{n}" for n in range(80)]
+        for at in random.Random(doc_id).sample(range(80), changed_words):
+            text[at] = f"edit{doc_id}"
+        return doc_id, " ".join([*text, INSULTS[0]])
+
+    training = [*rows(range(200)), *map(copy, range(1000, 1100))]
+    labels = [(n, int(n >= 1000 or n % 10 == 0)) for n, _ in training]
+    fitted = fit_toxicity(documents(spark, training), small_frame(spark, labels, LABELS))
+    scored = score_toxicity(documents(spark, rows(range(500, 600))), fitted)
+    assert by_key(scored, "doc_id", "predicted") == {n: int(n % 10 == 0) for n in range(500, 600)}
+
+
 def test_abuse_at_the_end_of_a_long_text_counts(spark, model):
     text = f"{prose(1, 20_000)} {'BLORF, Zuffwhip! ' * 200}"
     assert values(score_toxicity(documents(spark, [(1, text)]), model), "predicted") == [1]

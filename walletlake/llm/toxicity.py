@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from walletlake.llm.copies import fold_copies
 from walletlake.llm.documents import utf8
 from walletlake.llm.tasks import Rows, in_groups, map_rows, per_row, stored_result
 from walletlake.operators.joins import balanced_join
@@ -35,6 +36,7 @@ _FILLER, _DICTIONARY_END = bytes(24), b"\x01" * 8
 _LEVEL, _LEAST_MATCH = 6, 6
 _CACHED_WINDOWS = 1 << 19
 _COUNTED_BYTES_AT_ONCE = 16 << 20
+_DECIMALS = 6
 
 _SUSPECTS_PER_PLACE = 5
 _NOMINATIONS = 2
@@ -93,9 +95,9 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, dictionary_windows: int = 20_000) -> ToxicityModel:
     """Train the dictionaries, of ``dictionary_windows`` windows at most, and calibrate the thresholds.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1), and every labelled document is used. Labels with a
-    null are ignored; of conflicting ones, toxic wins. Unless both classes occur, nothing is learned and
-    the model finds no text toxic.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1), and every labelled document is used. Copies and near
+    copies with the same label count as one text together. Labels with a null are ignored; of conflicting
+    ones, toxic wins. Unless both classes occur, nothing is learned and the model finds no text toxic.
     """
     with scratch_scope(docs.sparkSession):
         labelled = _labelled(docs, labels)
@@ -111,16 +113,21 @@ def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marks = labels.select(doc_id, (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     verdicts = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.select(doc_id, utf8("text").alias("data"))
-    return balanced_join(texts, verdicts, ["doc_id"], "inner").select("toxic", "data")
+    return fold_copies(balanced_join(texts, verdicts, ["doc_id"], "inner"), "toxic")
 
 
 def _count_windows(rows: Rows) -> Iterator[tuple]:
     for group in in_groups(rows, lambda row: len(row[1]) + 1, _COUNTED_BYTES_AT_ONCE):
-        counts = {False: Counter(), True: Counter()}
-        for toxic, data in group:
-            counts[toxic].update(set(_windows(data)))
-        for toxic, counter in counts.items():
-            yield toxic, list(counter), np.fromiter(counter.values(), np.int64)
+        counts = defaultdict(Counter)
+        for toxic, data, weight in group:
+            counts[toxic, weight].update(set(_windows(data)))
+        for (toxic, weight), counter in counts.items():
+            yield toxic, list(counter), weight * np.fromiter(counter.values(), np.int64)
+
+
+def _total(weights: Column | str) -> Column:
+    """Add up weights, rounded so that the order of the rows cannot decide a tie."""
+    return F.round(F.sum(weights), _DECIMALS)
 
 
 def _least_share(part: Column, whole: Column) -> Column:
@@ -132,11 +139,11 @@ def _train(labelled: DataFrame, size: int) -> Dictionaries:
     """Fill the toxic dictionary with the windows that best explain the toxic texts.
 
     Suspects are windows that at least double the odds of the label. Each toxic text nominates only its
-    strongest, so a text with many copies cannot bring in the harmless rare words that it happens to hold.
+    strongest, so it cannot bring in the harmless rare words that it happens to hold.
     """
-    counts = map_rows(labelled, _count_windows, "toxic boolean, window binary, texts bigint")
-    in_toxic = F.sum(F.col("toxic").cast("int") * F.col("texts")).alias("in_toxic")
-    counts = materialize(counts.groupBy("window").agg(in_toxic, F.sum("texts").alias("texts")))
+    counts = map_rows(labelled, _count_windows, "toxic boolean, window binary, texts double")
+    in_toxic = _total(F.col("toxic").cast("int") * F.col("texts")).alias("in_toxic")
+    counts = materialize(counts.groupBy("window").agg(in_toxic, _total("texts").alias("texts")))
     usual = counts.agg(F.try_divide(F.sum("in_toxic"), F.sum("texts"))).first()[0] or 0.0
     counts = counts.withColumn("strength", _least_share(F.col("in_toxic"), F.col("texts")))
     is_suspect = (F.col("in_toxic") > 1) & (F.col("strength") > 2 * usual / (1 + usual))
@@ -144,12 +151,13 @@ def _train(labelled: DataFrame, size: int) -> Dictionaries:
     places = {window: place for place, window in enumerate(suspects)}
 
     def nominate(rows: Rows) -> Iterator[tuple]:
-        for _, data in rows:
-            yield (heapq.nsmallest(_NOMINATIONS, places.keys() & _windows(data), places.get),)
+        for _, data, weight in rows:
+            yield weight, heapq.nsmallest(_NOMINATIONS, places.keys() & _windows(data), places.get)
 
-    votes = map_rows(labelled.where("toxic"), nominate, "window binary").groupBy("window").count()
+    nominated = map_rows(labelled.where("toxic"), nominate, "weight double, window binary")
+    votes = nominated.groupBy("window").agg(_total("weight").alias("votes"))
     ordinary = _top(counts.where(~is_suspect), F.col("texts") - F.col("in_toxic"), size)
-    return Dictionaries(_content(_top(votes, F.col("count"), size)), _content(ordinary))
+    return Dictionaries(_content(_top(votes, F.col("votes"), size)), _content(ordinary))
 
 
 def _top(windows: DataFrame, measure: Column, size: int) -> list[bytes]:
@@ -170,17 +178,17 @@ def _calibrate(labelled: DataFrame, dictionaries: Dictionaries) -> tuple[int, fl
 
     def steps(rows: Rows) -> Iterator[tuple]:
         margins_of = dictionaries.margin_reader()
-        for toxic, data in rows:
+        for toxic, data, weight in rows:
             margins = margins_of(data)
             shares = (margins >= _MARGINS[:, None]).sum(axis=1) / (len(margins) + _PRIOR_WINDOWS)
             step = _STEPS + np.floor(_STEPS_PER_DOUBLING * np.log2(np.maximum(shares, 1e-30)))
-            yield int(toxic), np.arange(len(_MARGINS)), np.maximum(step, 0).astype(int)
+            yield int(toxic), weight, np.arange(len(_MARGINS)), np.maximum(step, 0).astype(int)
 
-    cells = map_rows(labelled, steps, "toxic int, margin int, step int").groupBy("toxic", "margin", "step")
-    below = np.zeros((2, len(_MARGINS), _STEPS), np.int64)
-    for toxic, margin, step, texts in cells.count().collect():
+    cells = map_rows(labelled, steps, "toxic int, weight double, margin int, step int")
+    below = np.zeros((2, len(_MARGINS), _STEPS))
+    for toxic, margin, step, texts in cells.groupBy("toxic", "margin", "step").sum("weight").collect():
         below[toxic, margin, step:] += texts
-    errors = below[1] + below[0, :, -1:] - below[0]
+    errors = (below[1] + below[0, :, -1:] - below[0]).round(_DECIMALS)
     margin = errors.min(axis=1).argmin()
     best = np.flatnonzero(errors[margin] == errors.min())
     return int(_MARGINS[margin]), float(2 ** ((best[len(best) // 2] + 1 - _STEPS) / _STEPS_PER_DOUBLING))
