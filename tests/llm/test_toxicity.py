@@ -63,6 +63,15 @@ def test_rare_insults_are_learned_when_one_toxic_text_holds_a_third_of_the_rows(
     assert by_key(scored, "doc_id", "predicted") == {n: int(n % 10 == 0) for n in range(500, 600)}
 
 
+def test_an_insult_that_always_stands_beside_two_stronger_ones_is_learned(spark):
+    endings = ["blorf zuffwhip dweebax"] * 12 + ["blorf zuffwhip"] * 8 + [""] * 180
+    training = [(n, f"{prose(n, 60)} {ending}") for n, ending in enumerate(endings)]
+    labels = [(n, int(bool(ending))) for n, ending in enumerate(endings)]
+    fitted = fit_toxicity(documents(spark, training), small_frame(spark, labels, LABELS))
+    unseen = documents(spark, [(1, prose(500, 60) + " dweebax" * 3), (2, prose(500, 60))])
+    assert by_key(score_toxicity(unseen, fitted), "doc_id", "predicted") == {1: 1, 2: 0}
+
+
 def test_abuse_at_the_end_of_a_long_text_counts(spark, model):
     text = f"{prose(1, 20_000)} {'BLORF, Zuffwhip! ' * 200}"
     assert values(score_toxicity(documents(spark, [(1, text)]), model), "predicted") == [1]

@@ -40,6 +40,8 @@ _DECIMALS = 6
 
 _SUSPECTS_PER_PLACE = 5
 _NOMINATIONS = 2
+# From this strength on, a text with the window is more likely toxic than not, even by the lowest estimate.
+_CONCLUSIVE = 0.5
 _MARGINS = np.arange(2, 9)
 # Added to a text's number of windows, so that one odd word does not condemn a very short text.
 _PRIOR_WINDOWS = 50
@@ -139,7 +141,8 @@ def _train(labelled: DataFrame, size: int) -> Dictionaries:
     """Fill the toxic dictionary with the windows that best explain the toxic texts.
 
     Suspects are windows that at least double the odds of the label. Each toxic text nominates only its
-    strongest, so it cannot bring in the harmless rare words that it happens to hold.
+    strongest, so it cannot bring in the harmless rare words that it happens to hold. A suspect whose own
+    evidence is conclusive needs no nomination, and follows those that have one.
     """
     counts = map_rows(labelled, _count_windows, "toxic boolean, window binary, texts double")
     in_toxic = _total(F.col("toxic").cast("int") * F.col("texts")).alias("in_toxic")
@@ -157,7 +160,9 @@ def _train(labelled: DataFrame, size: int) -> Dictionaries:
     nominated = map_rows(labelled.where("toxic"), nominate, "weight double, window binary")
     votes = nominated.groupBy("window").agg(_total("weight").alias("votes"))
     ordinary = _top(counts.where(~is_suspect), F.col("texts") - F.col("in_toxic"), size)
-    return Dictionaries(_content(_top(votes, F.col("votes"), size)), _content(ordinary))
+    conclusive = _top(counts.where(is_suspect & (F.col("strength") >= _CONCLUSIVE)), F.col("strength"), size)
+    toxic = list(dict.fromkeys(_top(votes, F.col("votes"), size) + conclusive))
+    return Dictionaries(_content(toxic[:size]), _content(ordinary))
 
 
 def _top(windows: DataFrame, measure: Column, size: int) -> list[bytes]:
