@@ -81,6 +81,17 @@ def test_targets_are_capped_reshared_and_met(spark):
     assert Counter(values(apply_mix(again), "doc_id")) == +copies
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_quota_takes_part_of_the_repeats_of_one_row(spark):
+    weights = small_frame(spark, [("books", 5), ("news", 2), ("web", 1)], "source string, weight int")
+    rows = [(n, "w " * 100, None, "books") for n in range(1000)]
+    rows += [(1000, "w " * 100, None, "web"), (None, "w " * 100, None, "news")] * 1000
+    planned = plan_mix(documents(spark, rows), weights)
+    assert Counter(values(apply_mix(planned), "source")) == {"books": 1875, "news": 750, "web": 375}
+    assert Counter(values(planned.where("source = 'web'"), "copies")) == {1: 375, 0: 625}
+    assert_carried(planned, "size")
+
+
 def test_odd_rows(odd_docs):
     weights = source_weights(odd_docs)
     given = dict(values(weights, "source", "weight"))

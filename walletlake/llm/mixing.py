@@ -19,6 +19,7 @@ from walletlake.operators.joins import balanced_join
 from walletlake.operators.ordered import running_totals
 from walletlake.runtime import materialize
 
+_ITEM = [*KEY, "source"]
 _WORD = r"[^\x20\x09-\x0D]+"
 # A fit that misses by more than this share of its budget is tried again, with a table up to this size.
 _TOLERANCE, _MOST_FITTED_WORDS = 1e-4, 1 << 22
@@ -47,13 +48,18 @@ def plan_mix(
 
     Null is a source like any other, and one without a positive weight gets nothing. Weights given twice
     add up. A null or empty text has size 0 and is taken only with its whole source. A text of any length
-    is taken whole or not at all. Rows equal in id, text and source are taken together. Ties go by a hash
-    of ``seed``, id and text, so reruns agree. An empty table gives no rows.
+    is taken whole or not at all. Rows equal in id, text and source each count as a document of their own.
+    Ties go by a hash of ``seed``, id and text, then of the row, so reruns agree. An empty table gives
+    no rows.
     """
     rows = keyed(docs).select(*KEY, _source("row.source"), "row")
     plan = _copies(rows, weights, budget_share, max_copies, seed, fitted_words)
     outputs = {name: F.col(name) for name in ("size", "source_size", "target", "copies")}
-    return restored(rows.join(plan, [*KEY, "source"]), **outputs)
+    planned = rows.join(plan.where("extra = 0"), _ITEM)
+    divided = plan.where("extra > 0")
+    if not divided.isEmpty():
+        planned = planned.unionByName(_dealt_out(rows, divided))
+    return restored(planned, **outputs)
 
 
 def apply_mix(planned: DataFrame) -> DataFrame:
@@ -66,10 +72,10 @@ def apply_mix(planned: DataFrame) -> DataFrame:
 def _copies(
     rows: DataFrame, weights: DataFrame, budget_share: float, max_copies: int, seed: int, fitted_words: int
 ) -> DataFrame:
+    """Return each ``_ITEM`` once: all its rows get ``copies``, and ``extra`` of them get one more."""
     size = F.coalesce(F.regexp_count(F.col("row.text").cast("string"), F.lit(_WORD)), F.lit(0))
-    items = rows.groupBy(*KEY, "source", size.cast("bigint").alias("size")).count()
-    items = materialize(items.withColumn("length", F.col("size") * F.col("count")).drop("count"))
-    lengths = materialize(items.groupBy("source", "length").count())
+    items = materialize(rows.groupBy(*_ITEM, size.cast("bigint").alias("length")).count())
+    lengths = materialize(items.groupBy("source", "length").agg(F.sum("count").alias("count")))
     sources = _targets(lengths, weights, budget_share, max_copies)
     histogram = F.array_sort(F.collect_list(F.struct("length", "count")))
     histograms = lengths.groupBy("source").agg(histogram.alias("lengths")).join(sources, "source")
@@ -78,14 +84,27 @@ def _copies(
         partial(_quotas, seed, fitted_words),
         "source string, source_size bigint, target double, epochs bigint, length bigint, quota bigint",
     ).withColumn("source", _source("source"))
-    drawn = items.withColumns({"draw": F.xxhash64(F.lit(seed), *KEY), "place": F.lit(1)})
-    ranked = running_totals(drawn, ["source", "length"], ["draw", *KEY], ["place"])
-    copies = F.col("epochs") + (F.col("running_place") <= F.col("quota")).cast("bigint")
+    drawn = items.withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
+    ranked = running_totals(drawn, ["source", "length"], ["draw", *KEY], ["count"])
+    beyond = F.col("running_count") - F.col("quota")
+    copies = F.col("epochs") + (beyond <= 0).cast("bigint")
+    extra = F.when(beyond.between(1, F.col("count")), F.col("count") - beyond).otherwise(0).alias("extra")
     return balanced_join(ranked, quotas, ["source", "length"], "inner", counts=lengths).select(
-        *KEY, "source", "size", "source_size", "target", copies.alias("copies")
+        *_ITEM, F.col("length").alias("size"), "source_size", "target", copies.alias("copies"), extra
     )
 
 
+@stored_result
+def _dealt_out(rows: DataFrame, divided: DataFrame) -> DataFrame:
+    """Number the rows of the items that a quota ends in, and give the first ``extra`` one more copy."""
+    order = {"tie": F.xxhash64(F.col("row").cast("string")), "serial": F.monotonically_increasing_id()}
+    repeats = balanced_join(rows, divided, _ITEM, "inner")
+    stored = materialize(repeats.withColumns({**order, "place": F.lit(1)}))
+    numbered = running_totals(stored, _ITEM, list(order), ["place"])
+    copies = F.col("copies") + (F.col("running_place") <= F.col("extra")).cast("bigint")
+    return numbered.withColumn("copies", copies).select(repeats.columns)
+
+
 def _targets(lengths: DataFrame, weights: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
     """Return each source's ``source_size`` and ``target``.
 
