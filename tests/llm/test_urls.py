@@ -78,7 +78,7 @@ def rules_by_brute_force(examples: list[tuple[list[str], bool]]) -> set[TokenRul
     seen, blocked = Counter(), Counter()
     for words, is_blocked in examples:
         tokens = sorted({"host:test", *(f"path:{word}" for word in words)})
-        subsets = [subset for size in (1, 2, 3) for subset in combinations(tokens, size)]
+        subsets = [subset for size in range(1, len(tokens) + 1) for subset in combinations(tokens, size)]
         seen.update(subsets)
         blocked.update(subsets if is_blocked else ())
     confident = [subset for subset, count in blocked.items() if count >= 5 and count / seen[subset] >= 0.8]
@@ -102,6 +102,16 @@ def test_long_urls_give_the_rules_that_brute_force_finds(spark, basket_tokens):
     assert len(rules) == len(expected) > 0 and set(rules) == expected
 
 
+def test_a_rule_may_need_five_tokens(spark):
+    whole = "http://a.test/v/w/x/y/z"
+    shorter = ["http://a.test/" + "/".join(part) for part in combinations("vwxyz", 4)]
+    rows = [(url, url == whole) for url in (whole, *shorter)] * 5
+    rules = mine_url_rules(small_frame(spark, rows, EXAMPLES))
+    assert rules == [TokenRule(tuple(f"path:{word}" for word in "vwxyz"), 5, 1.0)]
+    judged = filter_urls(pages(spark, [whole, *shorter]), token_rules=rules)
+    assert by_key(judged, "url", "verdict") == {whole: BLOCK, **dict.fromkeys(shorter, ALLOW)}
+
+
 def test_proposals_are_counted_in_as_many_passes_as_they_need(spark):
     rows = [(f"http://h{host}.test/p{page}", host == page) for host, page in product(range(4), repeat=2)] * 5
     rules = mine_url_rules(small_frame(spark, rows, EXAMPLES), proposals_at_once=8)

@@ -7,6 +7,7 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, combinations, product
 
 import numpy as np
@@ -15,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from walletlake.llm.tasks import Rows, map_rows, per_row
-from walletlake.runtime import materialize, materialize_counted, scratch_scope
+from walletlake.runtime import materialize, materialize_counted, scratch_scope, small_frame
 
 ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
+# FP-growth proposes the sets of up to this many tokens. Longer ones are grown from those still undecided.
+_SEED_TOKENS = 3
+_UNDECIDED = "tokens array<string>, allowed bigint"
 
 
 @dataclass(frozen=True)
@@ -85,38 +89,34 @@ def mine_url_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.8,
     min_examples: int = 5,
-    rule_tokens: int = 3,
+    *,
     basket_tokens: int = 10,
     proposals_at_once: int = 200_000,
 ) -> list[TokenRule]:
     """Mine rules, best first, from rows with a ``url`` and a boolean ``blocked``; nulls are ignored.
 
-    The rules are all sets of up to ``rule_tokens`` tokens that ``min_support`` of the blocked URLs have,
-    and at least ``min_examples``, and that reach ``min_confidence`` while no part of them does. FP-growth
-    proposes them from baskets of up to ``basket_tokens`` tokens, and passes over all rows count about
-    ``proposals_at_once`` each. These two change the cost only: URLs of any length are mined whole.
+    The rules are all sets of tokens, of any size, that ``min_support`` of the blocked URLs have, and at
+    least ``min_examples``, and that reach ``min_confidence`` while no part of them does. FP-growth proposes
+    the short ones from baskets of up to ``basket_tokens`` tokens, and the undecided sets then grow token by
+    token until none is left. Passes over all URLs count about ``proposals_at_once`` sets each. These two
+    change the cost only: URLs of any length are mined whole.
 
     Repeated rows count as often as they occur. Without blocked examples there are no rules.
     """
-    if not 1 <= rule_tokens <= basket_tokens:
-        raise ValueError("rule_tokens must lie between 1 and basket_tokens.")
+    if basket_tokens < _SEED_TOKENS:
+        raise ValueError(f"basket_tokens must be at least {_SEED_TOKENS}.")
     examples = labelled.select("url", "blocked").dropna()
     with scratch_scope(labelled.sparkSession):
         baskets = materialize(examples.select(url_tokens(F.col("url")).alias("tokens"), "blocked"))
         least = math.ceil(max(min_examples, min_support * baskets.where("blocked").count(), 1))
         singles, twins = _frequent_tokens(baskets, least)
-        confident = {rule.tokens: rule for rule in singles if rule.confidence >= min_confidence}
-        undecided = {token for token in twins if (token,) not in confident}
-        offered = _covering_baskets(baskets.where("blocked"), undecided, rule_tokens, basket_tokens)
-        for proposed in _proposals(offered, least, rule_tokens, proposals_at_once):
-            measured = _measured(baskets, proposed)
-            frequent = (rule for rule in measured if rule.support >= least)
-            confident |= {rule.tokens: rule for rule in frequent if rule.confidence >= min_confidence}
+        confident = [rule for rule in singles if rule.confidence >= min_confidence]
+        undecided = [rule for rule in singles if rule.confidence < min_confidence]
+        confident += _combined(baskets, undecided, least, min_confidence, basket_tokens, proposals_at_once)
     minimal = [
         TokenRule(tuple(sorted(spelling)), rule.support, rule.confidence)
-        for tokens, rule in confident.items()
-        if not any(part in confident for size in range(1, len(tokens)) for part in combinations(tokens, size))
-        for spelling in product(*map(twins.get, tokens))
+        for rule in confident
+        for spelling in product(*map(twins.get, rule.tokens))
     ]
     return sorted(minimal, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
@@ -139,51 +139,110 @@ def _frequent_tokens(baskets: DataFrame, least: int) -> tuple[list[TokenRule], d
     return singles, {group.twins[0]: group.twins for group in groups}
 
 
-def _covering_baskets(baskets: DataFrame, wanted: set[str], rule_tokens: int, most_tokens: int) -> DataFrame:
-    """Return baskets of ``most_tokens`` such that any ``rule_tokens`` wanted tokens of a URL share one.
+def _combined(
+    baskets: DataFrame, singles: list[TokenRule], least: int, bar: float, basket_tokens: int, at_once: int
+) -> Iterator[TokenRule]:
+    """Yield the smallest combinations of ``singles`` whose confidence reaches ``bar``, size by size.
+
+    Two kinds of frequent sets are part of no such rule, and do not grow. One has a token that rules out no
+    allowed URL, so any rule would be as confident without it. The other lies only in baskets that miss the
+    bar themselves, so no choice among them reaches it.
+    """
+    spark, wanted = baskets.sparkSession, {rule.tokens[0] for rule in singles}
+    offered, count = materialize_counted(_covering_baskets(baskets.where("blocked"), wanted, basket_tokens))
+    if count < least:
+        return
+    seeds, tallies = _seeds(offered, count, least), _tallies(baskets, wanted)
+    rows = [(rule.tokens, round(rule.support / rule.confidence) - rule.support) for rule in singles]
+    growing, size = [small_frame(spark, rows, _UNDECIDED)], 1
+    while growing:
+        undecided, growing, size = reduce(DataFrame.union, growing), [], size + 1
+        proposed = seeds.where(F.size("tokens") == size) if size <= _SEED_TOKENS else _grown(undecided)
+        for allowed_by_part in _passes(proposed, undecided, at_once):
+            rows = []
+            for tokens, support, urls, best in _measured(tallies, list(allowed_by_part), least):
+                if support / urls >= bar:
+                    yield TokenRule(tokens, support, support / urls)
+                elif urls - support < allowed_by_part[tokens] and best >= bar:
+                    rows.append((tokens, urls - support))
+            if rows:
+                growing.append(materialize(small_frame(spark, rows, _UNDECIDED)))
+
+
+def _covering_baskets(baskets: DataFrame, wanted: set[str], most_tokens: int) -> DataFrame:
+    """Return baskets of ``most_tokens`` such that any ``_SEED_TOKENS`` wanted tokens of a URL share one.
 
     FP-growth lists frequent sets of every size, so its work can double with each token of a basket. A longer
-    URL is therefore cut into blocks and offered as all combinations of ``rule_tokens`` blocks. That can
+    URL is therefore cut into blocks and offered as all combinations of ``_SEED_TOKENS`` blocks. That can
     overstate the support of a set, but never understates it.
     """
-    width = most_tokens // rule_tokens
+    width = most_tokens // _SEED_TOKENS
 
     def cover(rows: Rows) -> Iterator[tuple]:
         for (basket,) in rows:
             tokens = sorted(wanted.intersection(basket.split()))
             if len(tokens) > most_tokens:
                 blocks = [tokens[start : start + width] for start in range(0, len(tokens), width)]
-                yield from (([list(chain(*chosen))],) for chosen in combinations(blocks, rule_tokens))
+                yield from (([list(chain(*chosen))],) for chosen in combinations(blocks, _SEED_TOKENS))
             elif len(tokens) > 1:
                 yield ([tokens],)
 
     return map_rows(baskets.select(F.array_join("tokens", " ")), cover, "tokens array<string>")
 
 
-def _proposals(offered: DataFrame, least: int, rule_tokens: int, at_once: int) -> Iterator[list[tuple]]:
-    """Yield the sets of two to ``rule_tokens`` tokens in ``least`` baskets, about ``at_once`` at a time."""
-    offered, baskets = materialize_counted(offered)
-    if baskets < least:
-        return
+def _seeds(offered: DataFrame, baskets: int, least: int) -> DataFrame:
+    """Return the sets of two to ``_SEED_TOKENS`` tokens that ``least`` of the offered baskets have."""
     # Spark rounds the share times the rows up, so half a row less keeps the count itself.
     frequent = FPGrowth(itemsCol="tokens", minSupport=(least - 0.5) / baskets).fit(offered).freqItemsets
-    short = frequent.where(F.size("items").between(2, rule_tokens))
-    proposed, count = materialize_counted(short.select(F.array_sort("items").alias("tokens")))
+    short = frequent.where(F.size("items").between(2, _SEED_TOKENS))
+    return materialize(short.select(F.array_sort("items").alias("tokens")))
+
+
+def _tallies(baskets: DataFrame, wanted: set[str]) -> DataFrame:
+    """Count the ``urls``, and the ``blocked`` ones, that have each distinct ``basket`` of wanted tokens."""
+
+    def narrowed(basket: str) -> str:
+        return " ".join(sorted(wanted.intersection(basket.split())))
+
+    basket = per_row(lambda: narrowed, "string", F.array_join("tokens", " ")).alias("basket")
+    alike = baskets.select(basket, "blocked").groupBy("basket")
+    return materialize(alike.agg(F.count_if("blocked").alias("blocked"), F.count("*").alias("urls")))
+
+
+def _grown(undecided: DataFrame) -> DataFrame:
+    """Unite each two sorted sets that differ in their last token only."""
+    ends = undecided.select(F.slice("tokens", 1, F.size("tokens") - 1), F.element_at("tokens", -1))
+    pairs = ends.toDF("stem", "one").join(ends.toDF("stem", "other"), "stem").where("one < other")
+    return pairs.select(F.concat("stem", F.array("one", "other")).alias("tokens"))
+
+
+def _passes(proposed: DataFrame, undecided: DataFrame, at_once: int) -> Iterator[dict[tuple, int]]:
+    """Yield the proposed sets whose parts are all undecided, about ``at_once`` at a time.
+
+    Each comes with the fewest allowed URLs that any of its parts has.
+    """
+    without_one = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    parts = proposed.select("tokens", F.explode(without_one).alias("part"))
+    found = parts.join(undecided.toDF("part", "allowed"), "part").groupBy("tokens")
+    found = found.agg(F.min("allowed").alias("allowed"), F.count("*").alias("parts"))
+    viable, count = materialize_counted(found.where(F.col("parts") == F.size("tokens")).drop("parts"))
     passes = math.ceil(count / at_once)
     for turn in range(passes):
-        due = proposed.where(F.pmod(F.xxhash64("tokens"), passes) == turn)
-        yield [tuple(tokens) for (tokens,) in due.collect()]
+        due = viable.where(F.pmod(F.xxhash64("tokens"), passes) == turn)
+        yield {tuple(tokens): allowed for tokens, allowed in due.collect()}
+
 
+def _measured(tallies: DataFrame, proposed: list[tuple[str, ...]], least: int) -> list[tuple]:
+    """Return each frequent set with its blocked URLs, all its URLs, and the best confidence of a basket."""
 
-def _measured(baskets: DataFrame, proposed: list[tuple[str, ...]]) -> list[TokenRule]:
     def matched(rows: Rows) -> Iterator[tuple]:
         index = _InvertedIndex(proposed)
-        return ((blocked, np.array(index.matches(basket), int)) for basket, blocked in rows)
+        return ((blocked, urls, np.array(index.matches(basket), int)) for basket, blocked, urls in rows)
 
-    flat = baskets.select(F.array_join("tokens", " "), "blocked")
-    counts = map_rows(flat, matched, "blocked boolean, rule int").groupBy("rule")
-    measures = counts.agg(*_support_and_confidence()).collect()
-    return [TokenRule(proposed[rule], support, confidence) for rule, support, confidence in measures]
+    counts = map_rows(tallies, matched, "blocked bigint, urls bigint, rule int").groupBy("rule")
+    best = F.max(F.col("blocked") / F.col("urls"))
+    measures = counts.agg(F.sum("blocked").alias("support"), F.sum("urls"), best)
+    return [(proposed[rule], *rest) for rule, *rest in measures.where(F.col("support") >= least).collect()]
 
 
 def filter_urls(
