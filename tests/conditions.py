@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -50,3 +51,20 @@ def read_while_losing_shuffles(rows: DataFrame) -> list[tuple]:
         fetched += [row[:-1] for row in of_task]
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     return fetched
+
+
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job with only the tiniest tables broadcast, and weigh the shuffle files that it leaves."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
+        job()
+    return sum(size for file, size in sizes().items() if file not in before)

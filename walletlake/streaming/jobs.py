@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from walletlake.plans.lake import Lake
-from walletlake.runtime import scratch_scope
+from walletlake.runtime import scratch_scope, unsorted_writes
 from walletlake.sources.folders import Folder
 
 # A backfill cuts each increment into one file per core, unless they would be smaller than this.
@@ -100,4 +100,5 @@ def _split_by_delivery(history: DataFrame, columns: list[str], increments: int,
     files = len(first_days) * target.spark.sparkContext.defaultParallelism
     rows_per_file = max(math.ceil(sum(rows_by_day.values()) / files), _LEAST_ROWS_PER_FILE)
     writer = history.select(*columns, first_day.alias("first_day")).write.partitionBy("first_day")
-    writer.option("maxRecordsPerFile", rows_per_file).parquet(target.path)
+    with unsorted_writes(history.sparkSession, len(first_days)):
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(target.path)
