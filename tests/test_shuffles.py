@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tests.builders import DELIVERED, frame, registry, transaction
-from tests.compare import values
+from tests.compare import by_key, values
 from tests.conditions import bytes_shuffled
 from walletlake.datasets import TRANSACTIONS
-from walletlake.plans.silver import build
+from walletlake.plans.silver import build, incremental
 from walletlake.runtime import materialize
 from walletlake.streaming.jobs import backfill
 from walletlake.streaming.warehouse import SilverUpsert
@@ -38,3 +38,10 @@ def test_an_upsert_does_not_shuffle_the_stored_rows(spark, lake):
     raw, job = two_deliveries(spark, "transaction_ref"), SilverUpsert(lake, registry(spark))
     assert bytes_shuffled(spark, lambda: backfill(job, raw)) < 1.3 * ALL_BYTES
     assert values(build.read_silver(lake, TRANSACTIONS), "amount") == [7] + [100] * (ROWS - 1)
+
+
+def test_a_merge_does_not_shuffle_rows_whose_id_comes_once(spark, lake):
+    raw, known = two_deliveries(spark, "transaction_ref"), registry(spark)
+    assert bytes_shuffled(spark, lambda: incremental.merge_by_month(lake, raw, known)) < 0.1 * ALL_BYTES
+    seen = by_key(build.read_cleaned(lake, TRANSACTIONS), "transaction_id", "rows_seen")
+    assert seen == {f"T{n}": 1 if n else 2 for n in range(ROWS)}
