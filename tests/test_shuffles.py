@@ -9,8 +9,9 @@ from tests.builders import DELIVERED, frame, registry, transaction
 from tests.compare import by_key, values
 from tests.conditions import bytes_shuffled
 from walletlake.datasets import TRANSACTIONS
+from walletlake.plans.gold import refresh, star
 from walletlake.plans.silver import build, incremental
-from walletlake.runtime import materialize
+from walletlake.runtime import materialize, small_frame
 from walletlake.streaming.jobs import backfill
 from walletlake.streaming.warehouse import SilverUpsert
 
@@ -45,3 +46,18 @@ def test_a_merge_does_not_shuffle_rows_whose_id_comes_once(spark, lake):
     assert bytes_shuffled(spark, lambda: incremental.merge_by_month(lake, raw, known)) < 0.1 * ALL_BYTES
     seen = by_key(build.read_cleaned(lake, TRANSACTIONS), "transaction_id", "rows_seen")
     assert seen == {f"T{n}": 1 if n else 2 for n in range(ROWS)}
+
+
+def test_a_refresh_does_not_shuffle_the_facts_that_stay(spark, lake):
+    raw = two_deliveries(spark, "fees")
+    versions = "customer_key bigint, msisdn string, valid_from timestamp, valid_to timestamp"
+    dimensions = star.Dimensions(
+        small_frame(spark, [], versions),
+        small_frame(spark, [(1, "A1")], "agent_key bigint, agent_id string"),
+        small_frame(spark, [(1, "OP")], "operator_key bigint, operator_code string"),
+    )
+    lookups = registry(spark), dimensions
+    refresh.load_fact(lake, raw.where(raw.delivery_date <= DELIVERED), *lookups)
+    moved = bytes_shuffled(spark, lambda: refresh.refresh_fact(lake, raw, DELIVERED, *lookups))
+    assert moved < 0.4 * ALL_BYTES
+    assert values(lake.fact_by_day().read(), "amount") == [7] + [100] * (ROWS - 1)

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 from walletlake.datasets import TRANSACTIONS
 from walletlake.operators.frames import distinct_days, labelled, union_all
 from walletlake.operators.joins import balanced_join
+from walletlake.operators.sieve import with_keys, without_keys
 from walletlake.plans.gold.star import Dimensions, transaction_fact
 from walletlake.plans.lake import Lake
-from walletlake.plans.silver.cleaning import current_versions
+from walletlake.plans.silver.cleaning import current_versions, typed
 from walletlake.plans.silver.validation import Registry
-from walletlake.runtime import materialize
+from walletlake.runtime import fits_broadcast, materialize
 
 _ID = [TRANSACTIONS.key]
 _DAY = "transaction_date"
 
 
 def _facts(raw: DataFrame, registry: Registry, dimensions: Dimensions) -> DataFrame:
-    return transaction_fact(registry.accept(current_versions(raw, TRANSACTIONS), raw), dimensions)
+    accepted = registry.accept(current_versions(raw, TRANSACTIONS), raw)
+    return transaction_fact(accepted, dimensions, weigh=typed(raw, TRANSACTIONS))
 
 
 def load_fact(lake: Lake, raw: DataFrame, registry: Registry, dimensions: Dimensions) -> None:
@@ -43,7 +45,7 @@ def refresh_fact(
     before = table.read()
     is_new = F.col("delivery_date") > loaded_through
     mentioned = materialize(raw.where(is_new).select(_ID).distinct())
-    earlier = _rows_of(raw.where(~is_new), mentioned, "delivery_date")
+    earlier = materialize(_rows_of(raw.where(~is_new), mentioned, "delivery_date"))
     added, removed = _differences(
         _facts(union_all([raw.where(is_new), earlier]), registry, dimensions),
         _rows_of(before, mentioned, _DAY),
@@ -52,18 +54,23 @@ def refresh_fact(
     if days := distinct_days(union_all([added, removed]), F.col(_DAY).cast("string")):
         row_key = F.struct(*_ID, "customer_key").alias("row_key")
         rewritten = table.read(days).select("*", row_key)
-        kept = rewritten.join(removed.select(row_key), "row_key", "left_anti").drop("row_key")
-        table.replace_partitions(kept.unionByName(added), days)
+        kept = without_keys(rewritten, removed.select(row_key), "row_key").drop("row_key")
+        table.replace_partitions(added, days, staying=kept)
     counts = _daily_counts(rows_before=before, rows_added=added, rows_removed=removed)
     after = F.col("rows_before") + F.col("rows_added") - F.col("rows_removed")
     return counts.select(_DAY, "rows_before", after.alias("rows_after"), "rows_added", "rows_removed")
 
 
 def _rows_of(rows: DataFrame, ids: DataFrame, day: str) -> DataFrame:
-    """Return the rows with some ids. A scan of the ids alone finds the days whose wide rows are read."""
+    """Return the rows with some ids.
+
+    A scan of the ids alone finds the few that occur at all, and the days whose wide rows are read.
+    """
     name = F.coalesce(F.col(day).cast("string"), F.lit(""))
-    days = distinct_days(balanced_join(rows.select(*_ID, day), ids, _ID, "left_semi"), name)
-    return balanced_join(rows.where(name.isin(days)), ids, _ID, "left_semi")
+    found = balanced_join(rows.select(*_ID, day), ids, _ID, "left_semi")
+    if not fits_broadcast(ids):
+        ids = found = materialize(found.distinct())
+    return with_keys(rows.where(name.isin(distinct_days(found, name))), ids, TRANSACTIONS.key)
 
 
 def _differences(fresh: DataFrame, stale: DataFrame) -> tuple[DataFrame, DataFrame]:
