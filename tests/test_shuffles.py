@@ -5,13 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tests.builders import DELIVERED, frame, registry, transaction
-from tests.compare import by_key, values
+from tests.builders import DELIVERED, at, clean_frame, frame, phone, registry, transaction
+from tests.compare import assert_same, by_key, values
 from tests.conditions import bytes_shuffled
 from walletlake.datasets import TRANSACTIONS
 from walletlake.plans.gold import refresh, star
+from walletlake.plans.models import behaviour
 from walletlake.plans.silver import build, incremental
-from walletlake.runtime import materialize, small_frame
+from walletlake.runtime import ROWS_PER_SLICE, changed_settings, materialize, small_frame
 from walletlake.streaming.jobs import backfill
 from walletlake.streaming.warehouse import SilverUpsert
 
@@ -61,3 +62,38 @@ def test_a_refresh_does_not_shuffle_the_facts_that_stay(spark, lake):
     moved = bytes_shuffled(spark, lambda: refresh.refresh_fact(lake, raw, DELIVERED, *lookups))
     assert moved < 0.4 * ALL_BYTES
     assert values(lake.fact_by_day().read(), "amount") == [7] + [100] * (ROWS - 1)
+
+
+def test_behaviour_is_scored_in_one_shuffle_and_ranked_in_another(spark):
+    rows = [
+        transaction(
+            padding(n),
+            sender_msisdn=phone(n % 200),
+            receiver_msisdn=phone(n // 800),
+            device_imei_hash=f"d{n // 800}",
+            initiated_at=at(n // 800 * 20_000),
+        )
+        for n in range(ROWS)
+    ]
+    stored = materialize(clean_frame(spark, TRANSACTIONS, rows))
+    assert bytes_shuffled(spark, lambda: behaviour.behaviour_scores(stored)) < 2.3 * ALL_BYTES
+
+
+def test_a_wallet_scores_the_same_in_one_task_or_spread_over_many(spark):
+    draw = random.Random(3)
+    rows = [
+        transaction(
+            f"T{n}",
+            sender_msisdn=phone(draw.choice([1, draw.randrange(40)])),
+            receiver_msisdn=draw.choice([None, phone(draw.randrange(9))]),
+            amount=draw.choice([None, "0", str(draw.randrange(900))]),
+            currency=draw.choice([None, "XOF", "XOF", "GNF"]),
+            device_imei_hash=draw.choice([None, "a", "a", "b"]),
+            initiated_at=draw.choice([None, at(draw.randrange(86_400))]),
+        )
+        for n in range(300)
+    ]
+    transactions = materialize(clean_frame(spark, TRANSACTIONS, rows))
+    together = behaviour.behaviour_scores(transactions)
+    with changed_settings(spark, {ROWS_PER_SLICE: "3"}):
+        assert_same(behaviour.behaviour_scores(transactions), together)

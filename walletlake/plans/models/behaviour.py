@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from walletlake.functions.times import utc_hour
-from walletlake.operators.joins import balanced_join
+from walletlake.operators.joins import balanced_join, split_heavy
 from walletlake.operators.ordered import number_rows
 from walletlake.plans.vocabulary import counterparty, has_real_device
 from walletlake.runtime import materialize, reusable
@@ -49,18 +49,48 @@ def _rarities(rows: DataFrame, traits: list[str]) -> DataFrame:
     return materialize(rated, partition_by=["trait"])
 
 
-def _with_amount_surprise(rows: DataFrame) -> DataFrame:
+def _moments() -> dict[str, Column]:
+    size = F.col("size")
+    return {"amounts": F.count(size), "sum": F.sum(size), "squares": F.sum(size * size)}
+
+
+def _amount_surprise() -> Column:
     """Compare each amount with the wallet's other amounts in its currency, by a Student's t density."""
     size, others = F.col("size"), F.col("amounts") - 1
-    moments = rows.groupBy(_SENDER, "currency").agg(
-        F.count(size).alias("amounts"), F.sum(size).alias("sum"), F.sum(size * size).alias("squares")
-    )
     mean = (F.col("sum") - size) / others
     scatter = F.col("squares") - size * size - others * mean * mean + _PRIOR_AMOUNTS * _PRIOR_VARIANCE
     distance = (size - mean) ** 2 * others / (others + 1) / scatter
-    surprise = F.when(others > 0, (others + _PRIOR_AMOUNTS) / 2 * F.log1p(distance))
-    compared = balanced_join(rows, moments, [_SENDER, "currency"])
-    return compared.select(*rows.columns, surprise.alias("amount_surprise"))
+    comparable = (others > 0) & F.col("currency").isNotNull()
+    return F.when(comparable, (others + _PRIOR_AMOUNTS) / 2 * F.log1p(distance)).alias("amount_surprise")
+
+
+def _surprises_by_window(rows: DataFrame, traits: list[str]) -> DataFrame:
+    """Add all surprises after one shuffle, for wallets that fit a task. Rarity is as in ``_rarities``."""
+    wallet, purse = Window.partitionBy(_SENDER), Window.partitionBy(_SENDER, "currency")
+    moments = {name: moment.over(purse) for name, moment in _moments().items()}
+    scored = rows.repartition(_SENDER).withColumns(moments).select(*rows.columns, _amount_surprise())
+    for trait in traits:
+        has_value = F.col(trait).isNotNull()
+        share = F.count(trait).over(wallet.orderBy("_alike")) / F.count(trait).over(wallet)
+        scored = (
+            scored.withColumn("_alike", F.count(trait).over(Window.partitionBy(_SENDER, trait)))
+            .withColumn(f"{trait}_surprise", F.when(has_value, F.abs(F.log(share))))
+            .drop("_alike")
+        )
+    return scored
+
+
+def _surprises_by_join(rows: DataFrame, traits: list[str]) -> DataFrame:
+    """Add all surprises to the stored rows of bulk payers, each of which is spread over many tasks."""
+    moments = rows.groupBy(_SENDER, "currency").agg(*[each.alias(name) for name, each in _moments().items()])
+    scored = balanced_join(rows, moments, [_SENDER, "currency"]).select(*rows.columns, _amount_surprise())
+    rarities = _rarities(rows, traits)
+    for trait in traits:
+        rated = rarities.where(F.col("trait") == trait).select(_SENDER, "value", "surprise")
+        rated = rated.toDF(_SENDER, trait, f"{trait}_surprise")
+        # Stored alone, a trait with few values is seen to be small enough to broadcast.
+        scored = balanced_join(scored, materialize(rated), [_SENDER, trait], weigh=rows)
+    return scored
 
 
 def behaviour_scores(transactions: DataFrame) -> DataFrame:
@@ -72,11 +102,10 @@ def behaviour_scores(transactions: DataFrame) -> DataFrame:
         .withColumns(habits)
         .select(*described, *habits, F.log1p("amount").alias("size"))
     )
-    rarities, scored = _rarities(rows, list(habits)), _with_amount_surprise(rows)
-    for trait in habits:
-        rated = rarities.where(F.col("trait") == trait).select(_SENDER, "value", "surprise")
-        rated = rated.toDF(_SENDER, trait, f"{trait}_surprise")
-        scored = balanced_join(scored, rated, [_SENDER, trait], weigh=rows)
+    usual, bulk = split_heavy(rows, [_SENDER])
+    scored = _surprises_by_window(usual, list(habits))
+    if bulk is not None:
+        scored = scored.unionByName(_surprises_by_join(materialize(bulk), list(habits)))
 
     # Rounding keeps the ranking the same whatever order the sums were taken in.
     names = [f"{trait}_surprise" for trait in ("amount", *habits)]
