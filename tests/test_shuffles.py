@@ -5,12 +5,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tests.builders import DELIVERED, at, clean_frame, frame, phone, registry, transaction
+from tests.builders import (
+    DELIVERED,
+    agent,
+    at,
+    clean_frame,
+    customer,
+    frame,
+    operator,
+    phone,
+    registry,
+    transaction,
+)
 from tests.compare import assert_same, by_key, values
 from tests.conditions import bytes_shuffled
-from walletlake.datasets import TRANSACTIONS
-from walletlake.plans.gold import refresh, star
+from walletlake.datasets import AGENTS, CUSTOMERS, OPERATORS, TRANSACTIONS
+from walletlake.plans.gold import refresh, snapshot, star
 from walletlake.plans.models import behaviour
+from walletlake.plans.periods import RUN_DATE
 from walletlake.plans.silver import build, incremental
 from walletlake.runtime import ROWS_PER_SLICE, changed_settings, materialize, small_frame
 from walletlake.streaming.jobs import backfill
@@ -97,3 +109,18 @@ def test_a_wallet_scores_the_same_in_one_task_or_spread_over_many(spark):
     together = behaviour.behaviour_scores(transactions)
     with changed_settings(spark, {ROWS_PER_SLICE: "3"}):
         assert_same(behaviour.behaviour_scores(transactions), together)
+
+
+def test_a_rebuild_shuffles_each_customer_state_once_and_no_single_transaction(spark, lake):
+    raw = {
+        TRANSACTIONS: two_deliveries(spark, "transaction_ref"),
+        AGENTS: frame(spark, AGENTS, [agent()]),
+        OPERATORS: frame(spark, OPERATORS, [operator()]),
+    }
+    moved = bytes_shuffled(spark, lambda: build.build_silver(lake, raw.get, RUN_DATE, [TRANSACTIONS]))
+    assert moved < 0.1 * ALL_BYTES
+    people = [customer(f"C{n}", last_name=padding(n)) for n in range(ROWS)]
+    extract = materialize(frame(spark, CUSTOMERS, people))
+    moved = bytes_shuffled(spark, lambda: snapshot.snapshot_extracts(lake, extract, RUN_DATE))
+    assert moved < 1.3 * ALL_BYTES
+    assert build.read_silver(lake, TRANSACTIONS).count() == snapshot.read_snapshot(lake).count() == ROWS
